@@ -1,0 +1,44 @@
+"""Joining many rows to the few facts about their tile, scene or site."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from canopygrid.session import materialise
+
+SALTS = 16
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark puts the rows' size within ``spark.sql.autoBroadcastJoinThreshold``."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= _broadcast_limit(rows)
+
+
+def attach(
+    rows: DataFrame, facts: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to their facts, such as pixels to headers, although one key may own most rows.
+
+    Facts grow with the data, so they are broadcast only if their size allows. Spark's estimate is
+    far too high for aggregated or joined facts; those are written out and measured, which is cheap
+    next to shuffling ``rows``. Facts that are still too large are joined on a salted key, which
+    spreads each key over several tasks and lets adaptive execution split those further.
+
+    ``how`` is inner, left, left_semi or left_anti.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    if not fits_broadcast(facts) and _broadcast_limit(facts) > 0:
+        facts = materialise(facts)
+    if fits_broadcast(facts):
+        return rows.join(F.broadcast(facts), keys, how)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
+    copies = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -1,0 +1,240 @@
+"""A job's output folder: tables that become visible together, and only when complete.
+
+Spark writes every table to a new subfolder. A commit then adds one small JSON record that names
+the subfolders now in force, and readers follow the newest record::
+
+    <root>/_commits/0000000002.json
+    <root>/pixels/<write id>/part=0/*.parquet
+
+A stopped job therefore leaves the previous state intact, and nothing depends on renaming folders,
+which object stores can't do atomically. One job may write to a folder at a time.
+"""
+
+from __future__ import annotations
+
+import functools
+import json
+import os
+import uuid
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from canopygrid.files import Location
+from canopygrid.session import run_together, scratch_folder
+
+Output = str | os.PathLike | None
+
+BUCKETS_SETTING = "spark.canopygrid.buckets"
+COMMITS = "_commits"
+
+_PART = "part"
+_FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": "true"}}
+
+
+@dataclass(frozen=True)
+class Clustered:
+    """Rows to be stored so that one tile, scene or site can be read or rewritten alone.
+
+    The first key is hashed to one of a fixed number of *parts*, so many small tiles don't make
+    many small files. Files are sorted by all keys, so Parquet's statistics skip the other ids.
+    Spark splits a part that is too large for one task.
+
+    The rows replace the whole table, or only the parts listed in ``replacing``; with an empty list
+    they are added. ``gathered`` rows stem from ``Store.gather`` and aren't shuffled again.
+    """
+
+    rows: DataFrame
+    keys: Sequence[str]
+    replacing: Collection[int] | None = None
+    gathered: bool = False
+
+
+@dataclass(frozen=True)
+class Parted:
+    """Rows to be stored in the parts that an integer expression picks; see ``Clustered``."""
+
+    rows: DataFrame
+    part: Column
+    replacing: Collection[int] | None = None
+
+
+Table = DataFrame | Clustered | Parted
+
+
+class Store:
+    """The tables in one output folder; a new scratch folder if ``root`` is None.
+
+    Writes are seen at once through this object, and by everyone else after ``commit``.
+    """
+
+    def __init__(self, spark: SparkSession, root: Output = None):
+        self.spark = spark
+        self._location = Location(spark, scratch_folder(spark) if root is None else os.fspath(root))
+        self.root = self._location.uri
+        commits = [name for name in self._location.names(COMMITS) if name.endswith(".json")]
+        record = json.loads(self._location.read_text(f"{COMMITS}/{commits[-1]}")) if commits else {}
+        self.notes: dict = record.get("notes", {})
+        self._version: int = record.get("version", 0)
+        self._tables: dict[str, dict] = record.get("tables", {})
+        self._buckets: int = record.get("buckets") or int(
+            spark.conf.get(BUCKETS_SETTING, str(spark.sparkContext.defaultParallelism))
+        )
+        self._made_here: set[str] = set()
+        self._last_commit: set[str] = set()
+
+    def __contains__(self, name: str) -> bool:
+        return name in self._tables
+
+    @property
+    def names(self) -> list[str]:
+        return sorted(self._tables)
+
+    def resuming(self, inputs: Sequence[str]) -> Store:
+        """Go on from the stored tables only if they were made from the same inputs."""
+        if self.notes.get("inputs") != list(inputs):
+            self._tables, self.notes = {}, {"inputs": list(inputs)}
+        return self
+
+    def checkpoint(self, inputs: Sequence[str]) -> Store:
+        """A store below this one for intermediate tables, from which a stopped job resumes."""
+        return Store(self.spark, f"{self.root}/checkpoint").resuming(inputs)
+
+    def folders(self, name: str, parts: Collection[int] | None = None) -> list[str]:
+        """The folders that hold a table's files, or those of some of its parts."""
+        if name not in self:
+            raise FileNotFoundError(f"no complete table {name!r} in {self.root}")
+        return [
+            f"{self.root}/{folder}"
+            for folder, part in self._tables[name]["folders"].items()
+            if parts is None or part in parts
+        ]
+
+    def parts(self, name: str) -> set[int]:
+        """The parts of a table that hold rows."""
+        return set(self._tables[name]["folders"].values())
+
+    def read(self, name: str, parts: Collection[int] | None = None) -> DataFrame:
+        """A table, or only some of its parts."""
+        folders = self.folders(name, parts)
+        table = self._tables[name]
+        reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
+        options = _FORMAT_OPTIONS[table["format"]]
+        return reader.load(folders, table["format"], recursiveFileLookup=True, **options)
+
+    def read_id(self, name: str, value: int) -> DataFrame:
+        """The rows of one id in a clustered table, read from that id's folder alone."""
+        part = self.spark.range(1).select(self._bucket(F.lit(value))).first()[0]
+        return self.read(name, {part}).where(F.col(self._tables[name]["key"]) == value)
+
+    def parts_of(self, rows: DataFrame, key: str) -> set[int]:
+        """The parts of clustered tables in which these rows' ids lie; at most one per bucket."""
+        return {row[0] for row in rows.select(self._bucket(F.col(key))).distinct().collect()}
+
+    def gather(self, rows: DataFrame, key: str) -> DataFrame:
+        """Shuffle rows into tasks of even size that each serve few parts of a clustered table."""
+        return rows.withColumn(_PART, self._bucket(F.col(key))).hint("rebalance", _PART).drop(_PART)
+
+    def put(self, name: str, table: Table, *, file_format: str = "parquet") -> None:
+        """Write a table, or some parts of it."""
+        key = table.keys[0] if isinstance(table, Clustered) else None
+        rows = self._arrange(table)
+        folder = f"{name}/{uuid.uuid4().hex}"
+        writer = rows.write.format(file_format).options(**_FORMAT_OPTIONS[file_format])
+        if isinstance(table, DataFrame):
+            writer.save(f"{self.root}/{folder}")
+            folders, schema = {folder: 0}, table.schema
+        else:
+            writer.partitionBy(_PART).save(f"{self.root}/{folder}")
+            folders, schema = self._kept(name, table.replacing), table.rows.schema
+            for child in self._location.names(folder):
+                if child.startswith(f"{_PART}="):
+                    folders[f"{folder}/{child}"] = int(child.removeprefix(f"{_PART}="))
+        self._made_here.update(path for path in folders if path.startswith(folder))
+        self._tables[name] = {
+            "schema": schema.jsonValue(),
+            "format": file_format,
+            "key": key,
+            "folders": folders,
+        }
+
+    def upsert(
+        self, name: str, changes: Clustered, merge: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> set[int]:
+        """Rewrite the parts that ``changes`` touch as ``merge(stored, changes)``; return them.
+
+        The changes are computed once. Without a stored table they become the table.
+        """
+        if name not in self:
+            self.put(name, changes)
+            return self.parts(name)
+        staged = f"{name}-changes"
+        self.put(staged, changes)
+        incoming, parts = self.read(staged), self.parts(staged)
+        del self._tables[staged]
+        merged = merge(self.read(name, parts), incoming)
+        self.put(name, Clustered(merged, changes.keys, replacing=parts))
+        return parts
+
+    def stage(self, name: str, build: Callable[[], Table]) -> DataFrame:
+        """Read a table, first building and committing it unless a complete one is stored."""
+        if name not in self:
+            self.put(name, build())
+            self.commit()
+        return self.read(name)
+
+    def put_all(self, **tables: Table) -> None:
+        """Write several tables side by side."""
+        writes = [functools.partial(self.put, name, table) for name, table in tables.items()]
+        run_together(self.spark, writes)
+
+    def publish(self, **tables: Table) -> None:
+        """Write several tables and commit them together."""
+        self.put_all(**tables)
+        self.commit()
+
+    def commit(self, **notes: object) -> None:
+        """Make all writes since the last commit visible, together with these JSON notes.
+
+        What this object wrote itself is removed once it is two commits out of date, so loops and
+        streams don't pile up files. What earlier runs wrote is never removed.
+        """
+        self.notes = self.notes | notes
+        self._version += 1
+        record = {
+            "version": self._version,
+            "buckets": self._buckets,
+            "notes": self.notes,
+            "tables": self._tables,
+        }
+        record_name = f"{COMMITS}/{self._version:010d}.json"
+        self._location.create_text(record_name, json.dumps(record))
+        self._made_here.add(record_name)
+
+        in_force = {record_name}.union(*(table["folders"] for table in self._tables.values()))
+        for outdated in self._made_here - in_force - self._last_commit:
+            self._location.remove(outdated)
+            self._made_here.remove(outdated)
+        self._last_commit = in_force
+
+    def _bucket(self, key: Column) -> Column:
+        return F.pmod(F.xxhash64(key.cast("bigint")), F.lit(self._buckets)).cast("int")
+
+    def _arrange(self, table: Table) -> DataFrame:
+        if isinstance(table, DataFrame):
+            return table
+        if isinstance(table, Parted):
+            return table.rows.withColumn(_PART, table.part)
+        key = table.keys[0]
+        rows = table.rows if table.gathered else self.gather(table.rows, key)
+        parted = rows.withColumn(_PART, self._bucket(F.col(key)))
+        return parted.sortWithinPartitions(_PART, *table.keys)
+
+    def _kept(self, name: str, replacing: Collection[int] | None) -> dict[str, int]:
+        if replacing is None or name not in self:
+            return {}
+        stored = self._tables[name]["folders"]
+        return {folder: part for folder, part in stored.items() if part not in replacing}
