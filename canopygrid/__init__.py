@@ -1,6 +1,7 @@
 """Vegetation-height rasters from laser scans, combined with satellite scenes, on Spark."""
 
+from canopygrid.scratch import release_scratch
 from canopygrid.session import build_session
 from canopygrid.sinks.store import Store
 
-__all__ = ["Store", "build_session"]
+__all__ = ["Store", "build_session", "release_scratch"]

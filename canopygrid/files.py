@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
 from urllib.parse import quote
@@ -20,9 +21,9 @@ class Location:
     The methods take names relative to it.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str | os.PathLike):
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        given = self._new_path(path)
+        given = self._new_path(os.fspath(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
         self.uri: str = self._path.toString()

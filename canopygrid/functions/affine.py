@@ -56,7 +56,7 @@ def pixel_centre() -> dict[str, Column]:
 def containing_pixel(x: ColumnOrName, y: ColumnOrName) -> dict[str, Column]:
     """The ``pix_row`` and ``pix_col`` of a position. A pixel owns its north and west edges."""
     row, column = to_fraction(x, y)
-    return {"pix_row": F.floor(row), "pix_col": F.floor(column)}
+    return {"pix_row": F.floor(row).try_cast("int"), "pix_col": F.floor(column).try_cast("int")}
 
 
 def shifted(row: ColumnOrName, column: ColumnOrName) -> Column:

@@ -36,16 +36,19 @@ def median(ascending: ColumnOrName, slots: int | None = None) -> Column:
     return percentile(ascending, 0.5, slots)
 
 
-def densify(entries: ColumnOrName, length: Column) -> Column:
-    """Spread sorted ``struct<place, value>`` entries over an array of zeros, in linear time."""
+def densify(entries: ColumnOrName, length: Column, repeat: int = 1) -> Column:
+    """Spread sorted ``struct<place, value>`` entries over an array of zeros, in linear time.
+
+    Each of the ``length`` places is given ``repeat`` times.
+    """
     entries = as_column(entries)
 
     def zeros_up_to(place: Column, entry_no: Column) -> Column:
         previous = F.coalesce(F.get(entries, entry_no - 1)["place"], F.lit(-1))
-        return F.array_repeat(F.lit(0), (place - previous - 1).cast("int"))
+        return F.array_repeat(F.lit(0), ((place - previous - 1) * repeat).cast("int"))
+
+    def run(entry: Column, entry_no: Column) -> Column:
+        values = F.array_repeat(entry["value"], repeat)
+        return F.concat(zeros_up_to(entry["place"], entry_no), values)
 
-    runs = F.transform(
-        entries,
-        lambda entry, no: F.concat(zeros_up_to(entry["place"], no), F.array(entry["value"])),
-    )
-    return F.concat(F.flatten(runs), zeros_up_to(length, F.size(entries)))
+    return F.concat(F.flatten(F.transform(entries, run)), zeros_up_to(length, F.size(entries)))

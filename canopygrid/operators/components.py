@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canopygrid.operators.joins import attach
-from canopygrid.session import materialise, ship_with_tasks
+from canopygrid.scratch import materialise
+from canopygrid.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -58,5 +59,7 @@ def _large_star(edges: DataFrame, scope: str) -> DataFrame:
 def _small_star(edges: DataFrame, scope: str) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     least = edges.groupBy(scope, "node").agg(F.min("root").alias("least"))
-    linked = attach(edges, least, [scope, "node"])
-    return linked.selectExpr(scope, "IF(root = least, node, root) AS node", "least AS root").distinct()
+    linked = attach(edges, least, [scope, "node"]).selectExpr(
+        scope, "IF(root = least, node, root) AS node", "least AS root"
+    )
+    return linked.distinct()

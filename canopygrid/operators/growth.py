@@ -69,7 +69,9 @@ def grow_ground(cells: DataFrame, rounds: int, block_size: int = BLOCK_SIZE) ->
         )
 
         filled_in = _grow(ground, in_tile, rounds)
-        at_home = np.outer(xs // block_size == facts["block_x"], ys // block_size == facts["block_y"])
+        at_home = np.outer(
+            xs // block_size == facts["block_x"], ys // block_size == facts["block_y"]
+        )
         at = np.nonzero(at_home & ~np.isnan(ground))
         return pa.table(
             {

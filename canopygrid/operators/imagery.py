@@ -13,12 +13,17 @@ from canopygrid.operators.boxes import points_in_boxes
 from canopygrid.operators.joins import attach
 from canopygrid.operators.scenes import SCENE_PIXEL, distinct_pixels
 from canopygrid.schemas import BANDS
+from canopygrid.scratch import materialise
 
 MAP_SQUARE = ("square_x", "square_y")
 
-# Copies of one point are handed back in lots of this size, to keep arrays small.
+# Copies of one point travel in lots of this size, so that no task hands back all of them.
 _COPIES_PER_LOT = 10_000
 
+# A scene's precedence leaves room for this many with one shot time, and puts the undated ones last.
+_SCENES_PER_SECOND = 2**25
+_UNDATED = 2**62
+
 
 def map_square(size: float) -> dict[str, Column]:
     """The ``square_x`` and ``square_y`` of (``x``, ``y``) among squares of this many metres."""
@@ -36,12 +41,11 @@ def sample_scenes(
     footprints = scenes.withColumns(affine.footprint()).select(
         "scene_id", "site_id", "affine", "west", "south", "east", "north", *fields
     )
-    wanted = points_in_boxes(points, footprints, ["site_id"])
-    wanted = wanted.withColumns(affine.containing_pixel("x", "y")).drop("affine")
+    covered = points_in_boxes(points, footprints, ["site_id"])
+    wanted = covered.withColumns(affine.containing_pixel("x", "y")).drop("affine")
     # Pixel files compress too well for their size to tell whether they could be broadcast.
     observed = distinct_pixels(pixels.where(is_observed())).hint("merge")
-    found = wanted.join(observed, list(SCENE_PIXEL))
-    return found.withColumns({axis: F.col(axis).cast("int") for axis in ("pix_row", "pix_col")})
+    return wanted.join(observed, list(SCENE_PIXEL))
 
 
 def with_newest_pixel(points: DataFrame, scenes: DataFrame, pixels: DataFrame) -> DataFrame:
@@ -50,19 +54,28 @@ def with_newest_pixel(points: DataFrame, scenes: DataFrame, pixels: DataFrame) -
     Scenes without a shot time count as oldest, and ties go to the lowest id. Equal points are
     looked up once and handed back as often as they came.
     """
-    distinct = points.groupBy(*points.columns).agg(F.count("*").alias("copies"))
-    age = F.coalesce(-F.unix_seconds(shot_time()), F.lit(2**63 - 1)).alias("age")
-    hits = sample_scenes(distinct, scenes, pixels, age).select(
-        *distinct.columns, F.struct("age", "scene_id", *BANDS).alias("pixel")
+    counted = points.groupBy(*points.columns).count()
+    lots = materialise(
+        counted.selectExpr("*", f"explode(sequence(1, count, {_COPIES_PER_LOT})) AS first_copy")
     )
+    hits = sample_scenes(lots, scenes, pixels, _precedence().alias("precedence"))
+    chosen = ("scene_id", *BANDS)
     newest = (
-        distinct.unionByName(hits, allowMissingColumns=True)
-        .groupBy(*distinct.columns)
-        .agg(F.min("pixel").alias("pixel"))
+        lots.unionByName(hits, allowMissingColumns=True)
+        .groupBy(*lots.columns)
+        .agg(*(F.min_by(name, "precedence").alias(name) for name in chosen))
+    )
+    copies = F.expr(f"sequence(first_copy, least(count, first_copy + {_COPIES_PER_LOT - 1}))")
+    return newest.withColumn("copy", F.explode(copies)).select(*points.columns, *chosen)
+
+
+def _precedence() -> Column:
+    """One number that orders a site's scenes, so that picking the first needs no sort."""
+    among_equals = F.row_number().over(
+        Window.partitionBy("site_id", shot_time()).orderBy("scene_id")
     )
-    lots = newest.withColumn("lot", F.expr(f"explode(sequence(1, copies, {_COPIES_PER_LOT}))"))
-    each = F.expr(f"explode(sequence(lot, least(copies, lot + {_COPIES_PER_LOT - 1})))")
-    return lots.withColumn("copy", each).select(*points.columns, "pixel.*").drop("age")
+    by_time = -F.unix_seconds(shot_time()) * _SCENES_PER_SECOND
+    return F.coalesce(by_time, F.lit(_UNDATED)) + among_equals
 
 
 def merged_headers(scenes: DataFrame) -> DataFrame:

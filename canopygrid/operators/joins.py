@@ -1,44 +1,79 @@
-"""Joining many rows to the few facts about their tile, scene or site."""
+"""Joining many rows to a smaller table that nevertheless grows with the data.
+
+The smaller side is broadcast only once its size is known to suit
+``spark.sql.autoBroadcastJoinThreshold``. Where Spark's estimate can't tell, the table is written
+out and measured, which is cheap next to shuffling the many rows. Beyond that size, both sides are
+shuffled in a way that spreads frequent keys.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from canopygrid.session import materialise
+from canopygrid.scratch import materialise
 
 SALTS = 16
 
-
-def _broadcast_limit(rows: DataFrame) -> int:
-    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark puts the rows' size within ``spark.sql.autoBroadcastJoinThreshold``."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= _broadcast_limit(rows)
+# Spark holds compressed files against its threshold, so unpacked rows may take this many times it.
+_UNPACKED_ALLOWANCE = 8
+_BYTES_PER_FIELD = 8
 
 
 def attach(
     rows: DataFrame, facts: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows to their facts, such as pixels to headers, although one key may own most rows.
+    """Join rows to the few facts about their tile, scene or site, which may own most of the rows.
 
-    Facts grow with the data, so they are broadcast only if their size allows. Spark's estimate is
-    far too high for aggregated or joined facts; those are written out and measured, which is cheap
-    next to shuffling ``rows``. Facts that are still too large are joined on a salted key, which
-    spreads each key over several tasks and lets adaptive execution split those further.
+    Facts that are too large to broadcast are joined on a salted key. That spreads each key over
+    several tasks, which adaptive execution splits further. The salt is the number of a row's
+    partition: it stays the same when a task is retried, parts copies of one row, and keeps
+    neighbouring rows together for the aggregation that usually follows.
 
     ``how`` is inner, left, left_semi or left_anti.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if not fits_broadcast(facts) and _broadcast_limit(facts) > 0:
-        facts = materialise(facts)
-    if fits_broadcast(facts):
+    is_small = _estimated_bytes(facts) <= _broadcast_threshold(facts)
+    if not is_small:
+        facts, is_small = _measure(facts)
+    if is_small:
         return rows.join(F.broadcast(facts), keys, how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
-    copies = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
+    copies = facts.withColumn("_salt", F.explode(F.lit(list(range(SALTS)))))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def join_index(rows: DataFrame, index: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Join rows to a spatial index, whose entries are filed under small parts of the map.
+
+    An index is always measured, as Spark's estimate overlooks that entries are filed many times.
+    Its keys are fine enough without a salt; adaptive execution splits a crowded one.
+    """
+    index, is_small = _measure(index)
+    return rows.join(index.hint("broadcast" if is_small else "merge"), list(on))
+
+
+def _broadcast_threshold(table: DataFrame) -> int:
+    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _measure(table: DataFrame) -> tuple[DataFrame, bool]:
+    """The table, computed once, and whether its unpacked rows are small enough to broadcast."""
+    limit = _broadcast_threshold(table) * _UNPACKED_ALLOWANCE
+    if limit <= 0:
+        return table, False
+    sizes = [f"count(*) * {_BYTES_PER_FIELD * len(table.columns)}"] + [
+        f"coalesce(sum(octet_length(CAST({field.name} AS STRING))), 0)"
+        for field in table.schema
+        if not isinstance(field.dataType, NumericType)
+    ]
+    measured = Observation()
+    stored = materialise(table.observe(measured, F.expr(" + ".join(sizes)).alias("n_bytes")))
+    return stored, measured.get["n_bytes"] <= limit

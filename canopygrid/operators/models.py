@@ -20,6 +20,9 @@ from canopygrid.schemas import BANDS
 
 SEED = 7
 
+# Spark 4.1 can't always ship a forest of two classes to the tasks, so unused ones are declared.
+_MIN_CLASSES = 3
+
 # A trained model: it adds its prediction to rows of pixels.
 Model = Callable[[DataFrame], DataFrame]
 
@@ -48,9 +51,11 @@ def train_cover_model(examples: DataFrame) -> Model:
         return lambda rows: rows.withColumn("predicted_cover", F.lit(None).cast("string"))
     features = pixel_features()
     indexer = StringIndexer(inputCol="cover", outputCol="label").fit(examples)
+    classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(indexer.labels), _MIN_CLASSES)}}
+    labelled = indexer.transform(examples).withMetadata("label", classes)
     forest = RandomForestClassifier(
         numTrees=15, maxDepth=6, seed=SEED, probabilityCol="", rawPredictionCol=""
-    ).fit(_with_vector(indexer.transform(examples), features))
+    ).fit(_with_vector(labelled, features))
     cover = F.get(F.lit(indexer.labels), F.col("prediction").cast("int")).alias("predicted_cover")
     return lambda rows: forest.transform(_with_vector(rows, features)).select(*rows.columns, cover)
 
@@ -73,6 +78,8 @@ def train_height_model(examples: DataFrame) -> Model:
 
 def with_clusters(pixels: DataFrame, n_clusters: int) -> DataFrame:
     """Add ``cluster_no`` from k-means on the pixel features."""
+    if pixels.isEmpty():
+        return pixels.withColumn("cluster_no", F.lit(None).cast("int"))
     vectors = _with_vector(pixels, pixel_features())
     # Seeding can miss rare kinds of pixel among very many equal ones; more steps then find them.
     for steps in (2, 10 * n_clusters):

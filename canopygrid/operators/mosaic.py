@@ -17,6 +17,7 @@ from canopygrid.functions.heights import NODATA
 from canopygrid.operators.frames import GRID_PIXEL, bounding_frames, grid_pixel, with_frames
 from canopygrid.operators.joins import attach
 
+SITE = ("site_id",)
 SITE_PIXEL = ("site_id", *GRID_PIXEL)
 
 
@@ -60,7 +61,7 @@ def with_height_code(rows: DataFrame, mosaic: DataFrame) -> DataFrame:
     """
     codes = mosaic.select(*SITE_PIXEL, F.col("code").alias("height_code"))
     found = rows.withColumns(grid_pixel()).join(codes, list(SITE_PIXEL), "left")
-    return found.select(*rows.columns, F.coalesce("height_code", F.lit(NODATA)).alias("height_code"))
+    return found.select(*rows.columns, "height_code").fillna(NODATA, ["height_code"])
 
 
 def compare_with_winners(placed: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from canopygrid.functions.arrays import densify
 from canopygrid.functions.heights import encode_height
 from canopygrid.operators.cells import tile_extents
 from canopygrid.operators.frames import PIXELS_PER_METRE, frame_pixel
+from canopygrid.session import spread
 
 _WITHIN_CELL = f"explode(sequence(0, {PIXELS_PER_METRE - 1}))"
 
@@ -55,7 +56,8 @@ def tile_pixels(framed: DataFrame) -> DataFrame:
 def scan_lines(cells: DataFrame) -> DataFrame:
     """Each tile's raster as whole lines (``tile_id``, ``pix_row``, ``codes``), 0 for nodata.
 
-    Lines are put together at one metre and doubled afterwards, so only cells are shuffled.
+    Only cells and one small row per line are shuffled. Nodata is added afterwards, in whole runs,
+    so a stray point far from its tile costs little.
     """
     every_line = tile_extents(cells).selectExpr(
         "tile_id", "min_cx", "max_cx", "max_cy", "explode(sequence(min_cy, max_cy)) AS cy"
@@ -63,21 +65,17 @@ def scan_lines(cells: DataFrame) -> DataFrame:
     coded = cells.where("height IS NOT NULL").select(
         "tile_id", "cy", F.struct("cx", encode_height("height").alias("code")).alias("cell")
     )
+    entries = F.expr("transform(cells, c -> struct(c.cx - min_cx AS place, c.code AS value))")
     lines = (
-        coded.unionByName(every_line, allowMissingColumns=True)
+        spread(coded.unionByName(every_line, allowMissingColumns=True), "tile_id", "cy")
         .groupBy("tile_id", "cy")
         .agg(
             F.sort_array(F.collect_list("cell")).alias("cells"),
             *(F.max(bound).alias(bound) for bound in ("min_cx", "max_cx", "max_cy")),
         )
-        .withColumn(
-            "entries",
-            F.expr("transform(cells, c -> struct(c.cx - min_cx AS place, c.code AS value))"),
-        )
-        .withColumn("metres", densify("entries", F.expr("max_cx - min_cx + 1")))
+        .withColumn("entries", entries)
+        .withColumn("codes", densify("entries", F.expr("max_cx - min_cx + 1"), PIXELS_PER_METRE))
     )
     return lines.withColumn("down", F.expr(_WITHIN_CELL)).selectExpr(
-        "tile_id",
-        f"CAST((max_cy - cy) * {PIXELS_PER_METRE} + down AS INT) AS pix_row",
-        f"flatten(transform(metres, code -> array_repeat(code, {PIXELS_PER_METRE}))) AS codes",
+        "tile_id", f"CAST((max_cy - cy) * {PIXELS_PER_METRE} + down AS INT) AS pix_row", "codes"
     )

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from canopygrid.functions.numeric import floor_div
 from canopygrid.operators.blocks import BLOCK, BLOCK_SIZE, into_blocks
 from canopygrid.operators.components import component_roots, least_connected
-from canopygrid.session import materialise, ship_with_tasks
+from canopygrid.scratch import materialise
+from canopygrid.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 

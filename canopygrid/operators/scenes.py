@@ -14,6 +14,7 @@ from canopygrid.operators.joins import attach
 from canopygrid.operators.mosaic import with_height_code
 from canopygrid.schemas import BANDS, GRID_SRID
 
+SCENE = ("scene_id",)
 SCENE_PIXEL = ("scene_id", "pix_row", "pix_col")
 SIX_BANDS = (*BANDS, "ndvi", "height_code")
 

@@ -1,7 +1,8 @@
 """Cutting mosaics, rasters, scenes and point clouds to a site's boundary files.
 
-Each job that writes also lists the shapes it didn't use in ``refused``. The reason is the shape's
-status if that is wrong for the job, else ``nothing_to_crop``.
+``systems`` picks the boundaries: those on the ``grid``, those in ``degrees``, or both. Jobs that
+write rasters list the shapes they didn't use in ``refused``. The reason is the shape's status if
+that is wrong for the job, else ``nothing_to_crop``.
 """
 
 from __future__ import annotations
@@ -17,39 +18,35 @@ from canopygrid.operators.frames import frame_headers, one_byte_band
 from canopygrid.operators.joins import attach
 from canopygrid.operators.mosaic import build_mosaic, site_frames
 from canopygrid.operators.scenes import ON_GRID, accepted, located_pixels, refused
-from canopygrid.operators.zones import inside_zones
+from canopygrid.operators.zones import SHAPE, inside_zones
 from canopygrid.plans.boundaries import read_polygons, read_shapes
 from canopygrid.plans.mosaics import HEIGHT_TABLES
-from canopygrid.schemas import BANDS
-from canopygrid.session import materialise
+from canopygrid.schemas import BANDS, HEIGHT_BANDS
+from canopygrid.scratch import materialise
+from canopygrid.sinks.rasters import PIXEL, Rasters, publish_rasters
 from canopygrid.sinks.store import Clustered, Output, Store
 from canopygrid.sources.geojson import DEGREES, GRID
 from canopygrid.sources.tables import Source, read_table, read_tables
 
+Systems = tuple[str, ...]
+
 
 def mosaic_and_crop(
-    spark: SparkSession,
-    source: Source,
-    output: Output = None,
-    *,
-    systems: tuple[str, ...] = (GRID,),
+    spark: SparkSession, source: Source, output: Output = None, *, systems: Systems = (GRID,)
 ) -> DataFrame:
     """Merge each site's height rasters and cut the mosaic to each of its boundary files.
 
-    ``systems`` picks the boundaries: those on the ``grid``, those in ``degrees``, or both. Writes
-    one raster per shape as ``pixels``, without nodata, and ``headers``.
+    Writes one raster per shape as ``pixels``, without nodata, and ``headers``.
     """
     rasters, pixels = read_tables(spark, source, *HEIGHT_TABLES)
     polygons = read_polygons(spark, source, systems)
     frames = materialise(crop.cut_frames(crop.shape_bounds(polygons), site_frames(rasters)))
     cropped = crop.crop_mosaic(build_mosaic(rasters, pixels), polygons, frames)
-    store = Store(spark, output)
-    store.publish(
-        pixels=Clustered(cropped, ("shape_id", "pix_row", "pix_col")),
-        headers=frame_headers(frames),
+    return publish_rasters(
+        Store(spark, output),
+        Rasters(SHAPE, HEIGHT_BANDS, frame_headers(frames), cropped),
         refused=_unused_shapes(read_shapes(spark, source), frames, systems),
     )
-    return store.read("pixels")
 
 
 def crop_with_degree_shapes(
@@ -60,13 +57,15 @@ def crop_with_degree_shapes(
     return cropped.select("shape_id", "x", "y", "code")
 
 
-def crop_height_rasters(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
+def crop_height_rasters(
+    spark: SparkSession, source: Source, output: Output = None, *, systems: Systems = (GRID,)
+) -> DataFrame:
     """Cut single height rasters to their site's boundary files, with nodata outside the boundary.
 
     Writes every pixel of each window as ``pixels``, and ``headers``.
     """
     rasters, pixels = read_tables(spark, source, *HEIGHT_TABLES)
-    polygons = read_polygons(spark, source)
+    polygons = read_polygons(spark, source, systems)
     headers = materialise(crop.crop_headers(rasters, polygons))
     places = rasters.select("raster_id", "site_id", "affine")
     valid = attach(pixels.where(f"code != {NODATA}"), places, "raster_id")
@@ -74,35 +73,34 @@ def crop_height_rasters(spark: SparkSession, source: Source, output: Output = No
     inside = crop.crop_pixels(centres, "raster_id", polygons, headers)
 
     pair = ("raster_id", "shape_id")
-    store = Store(spark, output)
-    store.publish(
-        pixels=Clustered(crop.pad_with_nodata(inside, headers, pair), (*pair, "pix_row", "pix_col")),
-        headers=headers.withColumns(one_byte_band()),
-        refused=_unused_shapes(read_shapes(spark, source), headers),
+    padded = crop.pad_with_nodata(inside, headers, pair)
+    return publish_rasters(
+        Store(spark, output),
+        Rasters(pair, HEIGHT_BANDS, headers.withColumns(one_byte_band()), padded),
+        refused=_unused_shapes(read_shapes(spark, source), headers, systems),
     )
-    return store.read("pixels")
 
 
-def crop_scenes(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
+def crop_scenes(
+    spark: SparkSession, source: Source, output: Output = None, *, systems: Systems = (GRID,)
+) -> DataFrame:
     """Cut satellite scenes, with all their bands, to their site's boundary files.
 
     Writes ``pixels`` inside the boundary, ``headers`` that declare the rest nodata, and
     ``refused_scenes`` for those on another grid than the boundaries'.
     """
     scenes, pixels = read_tables(spark, source, "scenes", "scene_pixels")
-    polygons = read_polygons(spark, source)
+    polygons = read_polygons(spark, source, systems)
     headers = materialise(crop.crop_headers(scenes, polygons))
     centres = located_pixels(accepted(scenes, ON_GRID), pixels)
-    key = ("scene_id", "shape_id", "pix_row", "pix_col")
-    cropped = crop.crop_pixels(centres, "scene_id", polygons, headers).select(*key, *BANDS)
-    store = Store(spark, output)
-    store.publish(
-        pixels=Clustered(cropped, key),
-        headers=headers.withColumn("nodata", F.lit(NODATA)),
-        refused=_unused_shapes(read_shapes(spark, source), headers),
+    pair = ("scene_id", "shape_id")
+    cropped = crop.crop_pixels(centres, "scene_id", polygons, headers).select(*pair, *PIXEL, *BANDS)
+    return publish_rasters(
+        Store(spark, output),
+        Rasters(pair, BANDS, headers.withColumn("nodata", F.lit(NODATA)), cropped),
+        refused=_unused_shapes(read_shapes(spark, source), headers, systems),
         refused_scenes=refused(scenes, ON_GRID),
     )
-    return store.read("pixels")
 
 
 def crop_windows(spark: SparkSession, source: Source) -> DataFrame:
@@ -122,23 +120,23 @@ def crop_windows(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def clip_points(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
+def clip_points(
+    spark: SparkSession, source: Source, output: Output = None, *, systems: Systems = (GRID,)
+) -> DataFrame:
     """Keep the laser points inside each of their site's boundary files.
 
     Writes ``points``, from which one shape can be read alone.
     """
     points, files = read_tables(spark, source, "lidar_points", "lidar_files")
     sited = attach(located(points), files.select("tile_id", "site_id"), "tile_id")
-    clipped = inside_zones(sited, read_polygons(spark, source), ["shape_id"]).drop("site_id")
+    clipped = inside_zones(sited, read_polygons(spark, source, systems), SHAPE).drop("site_id")
     store = Store(spark, output)
-    store.publish(points=Clustered(clipped, ("shape_id", "tile_id")))
+    store.publish(points=Clustered(clipped, ("shape_id", "x", "y")))
     return store.read("points")
 
 
-def _unused_shapes(
-    shapes: DataFrame, used: DataFrame, systems: tuple[str, ...] = (GRID,)
-) -> DataFrame:
+def _unused_shapes(shapes: DataFrame, used: DataFrame, systems: Systems) -> DataFrame:
     status = F.col("status")
     reason = F.when(status.isin(*systems), "nothing_to_crop").otherwise(status)
     listed = shapes.select("shape_id", "file_path", reason.alias("reason"))
-    return listed.join(used, "shape_id", "left_anti")
+    return listed.join(used.select("shape_id").distinct(), "shape_id", "left_anti")

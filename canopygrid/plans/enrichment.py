@@ -17,7 +17,9 @@ from canopygrid.operators.scenes import (
     ENRICHABLE,
     FOUR_BANDS,
     ON_GRID,
+    SCENE,
     SCENE_PIXEL,
+    SIX_BANDS,
     accepted,
     located_pixels,
     pixels_of,
@@ -26,10 +28,11 @@ from canopygrid.operators.scenes import (
     six_band_headers,
     six_band_pixels,
 )
-from canopygrid.operators.zones import inside_zones
+from canopygrid.operators.zones import SHAPE, inside_zones
 from canopygrid.plans.boundaries import read_polygons
 from canopygrid.plans.mosaics import read_mosaic
-from canopygrid.sinks.store import Clustered, Output, Store
+from canopygrid.sinks.rasters import PIXEL, Rasters, publish_rasters
+from canopygrid.sinks.store import Output, Store
 from canopygrid.sources.tables import Source, fingerprints, read_tables
 
 SCENE_TABLES = ("scenes", "scene_pixels")
@@ -38,12 +41,9 @@ SCENE_TABLES = ("scenes", "scene_pixels")
 def _publish_six_bands(
     store: Store, scenes: DataFrame, pixels: DataFrame, mosaic: DataFrame
 ) -> DataFrame:
-    store.publish(
-        pixels=Clustered(six_band_pixels(scenes, pixels, mosaic), SCENE_PIXEL),
-        headers=six_band_headers(scenes),
-        refused=refused(scenes, ENRICHABLE),
-    )
-    return store.read("pixels")
+    stacked = six_band_pixels(scenes, pixels, mosaic)
+    rasters = Rasters(SCENE, SIX_BANDS, six_band_headers(scenes), stacked)
+    return publish_rasters(store, rasters, refused=refused(scenes, ENRICHABLE))
 
 
 def enrich_scenes(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
@@ -63,11 +63,12 @@ def enrich_scene_folder(
     *,
     pattern: str = "201[8|9]*cropped.tif",
 ) -> DataFrame:
-    """Run ``enrich_scenes`` on the scenes that a file pattern selects, and list what was written."""
+    """Run ``enrich_scenes`` on the scenes that a pattern selects, and list what was written."""
     scenes, pixels = read_tables(spark, source, *SCENE_TABLES)
     selected = scenes.where(name_matches(pattern))
     wanted = attach(pixels, selected.select("scene_id"), "scene_id", "left_semi")
-    written = _publish_six_bands(Store(spark, output), selected, wanted, read_mosaic(spark, source))
+    mosaic = read_mosaic(spark, source, sites=selected)
+    written = _publish_six_bands(Store(spark, output), selected, wanted, mosaic)
     totals = written.groupBy("scene_id").agg(
         F.expr("count(*) AS n_pixels"),
         F.expr("count_if(height_code != 0) AS n_with_height"),
@@ -108,11 +109,12 @@ def points_to_enriched_scenes(
         return painted.selectExpr(*SITE_PIXEL, "code", "tile_id AS raster_id")
 
     def cropped_mosaics() -> DataFrame:
-        mosaic = first_wins(stages.stage("tile_rasters", tile_rasters))
-        inside = inside_zones(mosaic.withColumns(grid_centre()), read_polygons(spark, source), [])
-        return inside.drop("x", "y")
+        # Cropping first leaves less to shuffle, and the merge unites overlapping shapes as well.
+        centres = stages.stage("tile_rasters", tile_rasters).withColumns(grid_centre())
+        return first_wins(inside_zones(centres, read_polygons(spark, source), SHAPE))
 
-    return _publish_six_bands(store, scenes, pixels, stages.stage("cropped_mosaics", cropped_mosaics))
+    mosaic = stages.stage("cropped_mosaics", cropped_mosaics)
+    return _publish_six_bands(store, scenes, pixels, mosaic)
 
 
 def ndvi_only_rasters(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
@@ -125,13 +127,9 @@ def ndvi_only_rasters(spark: SparkSession, source: Source, output: Output = None
     index = pixels_of(usable, pixels, "sample_bits").select(
         *SCENE_PIXEL, ndvi_wrapped_byte("sample_bits").alias("ndvi")
     )
-    store = Store(spark, output)
-    store.publish(
-        pixels=Clustered(index, SCENE_PIXEL),
-        headers=usable.withColumns({"band_count": F.lit(1), "file_path": output_path("ndvi_raster")}),
-        refused=refused(scenes, FOUR_BANDS),
-    )
-    return store.read("pixels")
+    headers = usable.withColumns({"band_count": F.lit(1), "file_path": output_path("ndvi_raster")})
+    rasters = Rasters(SCENE, ["ndvi"], headers, index)
+    return publish_rasters(Store(spark, output), rasters, refused=refused(scenes, FOUR_BANDS))
 
 
 def ndvi_height_stack(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
@@ -147,16 +145,20 @@ def ndvi_height_stack(spark: SparkSession, source: Source, output: Output = None
         .selectExpr("* EXCEPT (samples)", "posexplode(samples) AS (pix_col, ndvi)")
         .withColumns(affine.pixel_centre())
     )
-    key = ("ndvi_id", "pix_row", "pix_col")
-    stacked = with_height_code(centres, read_mosaic(spark, source))
-    header = {"band_count": F.lit(2), "file_path": output_path("ndvi_height_stack")}
-    store = Store(spark, output)
-    store.publish(
-        pixels=Clustered(stacked.select(*key, "ndvi", "height_code"), key),
-        headers=usable.withColumns(header | {"sample_bits": F.lit(8)}),
+    bands = ("ndvi", "height_code")
+    stacked = with_height_code(centres, read_mosaic(spark, source, sites=usable))
+    headers = usable.withColumns(
+        {
+            "file_path": output_path("ndvi_height_stack"),
+            "band_count": F.lit(len(bands)),
+            "sample_bits": F.lit(8),
+        }
+    )
+    return publish_rasters(
+        Store(spark, output),
+        Rasters(["ndvi_id"], bands, headers, stacked.select("ndvi_id", *PIXEL, *bands)),
         refused=refused(rasters, ON_GRID, "ndvi_id"),
     )
-    return store.read("pixels")
 
 
 def georeferenced_ndvi(spark: SparkSession, source: Source) -> DataFrame:

@@ -12,7 +12,7 @@ from canopygrid.operators.growth import grow_ground
 from canopygrid.operators.neighbours import with_adjacent_heights, with_axis_neighbours
 from canopygrid.operators.regions import find_gaps
 from canopygrid.operators.scan_order import NEIGHBOURS, with_scan_neighbours
-from canopygrid.session import materialise
+from canopygrid.scratch import materialise
 from canopygrid.sinks.store import Output, Store
 from canopygrid.sources.tables import Source, fingerprints, read_table, read_tables
 

@@ -48,27 +48,24 @@ SCAN_ORDER_FILL = f"""
 
 GROUND_MODEL = f"""
     WITH RECURSIVE {CELLS},
-    places AS (
-        SELECT tile_id, unnest(range(west, east + 1)) AS cx, cy
-        FROM (
-            SELECT tile_id, min(cx) AS west, max(cx) AS east,
-                   unnest(range(min(cy), max(cy) + 1)) AS cy
-            FROM cells GROUP BY tile_id
-        )
+    extents AS (
+        SELECT tile_id, min(cx) AS west, max(cx) AS east, min(cy) AS south, max(cy) AS north
+        FROM cells GROUP BY tile_id
     ),
     states AS (
-        SELECT tile_id, cx, cy, z_ground, if(z_ground IS NULL, NULL, 0) AS fill_round, 0 AS turn
-        FROM places LEFT JOIN cells USING (tile_id, cx, cy)
+        SELECT tile_id, cx, cy, z_ground, 0 AS fill_round, 0 AS turn
+        FROM cells WHERE z_ground IS NOT NULL
         UNION ALL
         SELECT tile_id, cx, cy, coalesce(z_ground, {middle("around")}),
-               coalesce(fill_round, if(around IS NULL, NULL, turn + 1)), turn + 1
-        FROM states LEFT JOIN (
-            SELECT tile_id, cx + dx AS cx, cy + dy AS cy, list(z_ground ORDER BY z_ground) AS around
-            FROM states, {STEPS} WHERE z_ground IS NOT NULL GROUP BY ALL
-        ) USING (tile_id, cx, cy)
-        WHERE turn < 5
+               coalesce(fill_round, now), now
+        FROM states FULL JOIN (
+            SELECT tile_id, cx + dx AS cx, cy + dy AS cy,
+                   list(z_ground ORDER BY z_ground) AS around, max(turn) + 1 AS now
+            FROM states, {STEPS} GROUP BY ALL
+        ) USING (tile_id, cx, cy) JOIN extents USING (tile_id)
+        WHERE now <= 5 AND cx BETWEEN west AND east AND cy BETWEEN south AND north
     )
-    SELECT * EXCLUDE (turn) FROM states WHERE turn = 5 AND z_ground IS NOT NULL"""
+    SELECT * EXCLUDE (turn) FROM states WHERE turn = 5"""
 
 GAP_REGIONS = f"""
     WITH RECURSIVE {CELLS},

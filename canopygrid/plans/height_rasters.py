@@ -9,16 +9,16 @@ from canopygrid.functions.heights import encode_height
 from canopygrid.functions.paths import name_matches, output_path
 from canopygrid.operators.cells import TILE, TILE_CELL, cell_grid
 from canopygrid.operators.fill import fill_from_adjacent
-from canopygrid.operators.frames import FRAME, PIXELS_PER_METRE, frame_headers
+from canopygrid.operators.frames import PIXELS_PER_METRE, frame_headers
 from canopygrid.operators.joins import attach
 from canopygrid.operators.rasterise import scan_lines, tile_frames, tile_pixels, unknown_as_bare
-from canopygrid.session import materialise
+from canopygrid.schemas import HEIGHT_BANDS
+from canopygrid.scratch import materialise
+from canopygrid.sinks.rasters import PIXEL, Rasters, publish_rasters
 from canopygrid.sinks.store import Clustered, Output, Store
 from canopygrid.sinks.vector import publish_vector
 from canopygrid.sources.tables import Source, fingerprints, read_table, read_tables
 
-TILE_PIXEL = ("tile_id", "pix_row", "pix_col")
-
 
 def point_cloud_to_cell_grid(
     spark: SparkSession, source: Source, output: Output = None
@@ -56,13 +56,16 @@ def point_cloud_to_height_raster(
         cells = unknown_as_bare(checkpoint.stage("cells", lambda: grid))
 
     frames = materialise(tile_frames(cells))
-    # Pixels are painted after the shuffle that groups the tiles, which thus moves only cells.
-    framed = attach(cells.select(*TILE_CELL, "height"), frames, TILE)
-    store.publish(
-        pixels=Clustered(tile_pixels(store.gather(framed, "tile_id")), TILE_PIXEL, gathered=True),
-        headers=frame_headers(frames),
-    )
-    return store.read("pixels")
+    pixels = _gathered_pixels(cells, frames, store)
+    rasters = Rasters(TILE, HEIGHT_BANDS, frame_headers(frames), pixels)
+    return publish_rasters(store, rasters, gathered=True)
+
+
+def _gathered_pixels(cells: DataFrame, frames: DataFrame, store: Store) -> DataFrame:
+    """Paint the pixels after the shuffle that groups the tiles, which thus moves only cells."""
+    corners = frames.select(*TILE, "row_from", "col_from")
+    framed = attach(cells.select(*TILE_CELL, "height"), corners, TILE)
+    return tile_pixels(store.gather(framed, (*TILE, "cy", "cx")))
 
 
 def point_cloud_to_filled_raster(
@@ -91,6 +94,8 @@ def convert_survey_folder(
     files are committed in ``batches`` lots: more lots lose less work to a stop, but each one scans
     the points.
     """
+    if batches < 1:
+        raise ValueError("batches must be at least 1")
     points, files = read_tables(spark, source, "lidar_points", "lidar_files")
     selected = files.where(name_matches(pattern)).select(
         "tile_id",
@@ -132,14 +137,14 @@ def _convert_files(points: DataFrame, files: DataFrame, store: Store) -> None:
             (F.sum(encode_height("height")) * per_cell).alias("code_sum"),
         )
     )
-    framed = attach(cells, frames.select("tile_id", *FRAME), TILE)
-    pixels = tile_pixels(store.gather(framed, "tile_id"))
+    pixels = _gathered_pixels(cells, frames, store)
     headers = files.join(frame_headers(frames), "tile_id", "left")
-    store.publish(
+    store.put_all(
         cells=Clustered(grid, TILE_CELL, replacing=()),
-        pixels=Clustered(pixels, TILE_PIXEL, replacing=(), gathered=True),
+        pixels=Clustered(pixels, (*TILE, *PIXEL), replacing=(), gathered=True),
         headers=Clustered(headers.fillna(0, ["n_pixels", "code_sum"]), TILE, replacing=()),
     )
+    store.commit(raster_keys=TILE, bands=HEIGHT_BANDS)
 
 
 def dense_height_raster(spark: SparkSession, source: Source) -> DataFrame:

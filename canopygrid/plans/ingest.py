@@ -1,22 +1,20 @@
-"""Getting raw points and scene files into tables, with broken input set aside."""
+"""Getting raw and delivered points into clean tables, with broken input set aside."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopygrid.functions import affine
 from canopygrid.functions.numeric import finite
 from canopygrid.operators.cells import TILE, has_position, is_kept_class, located
 from canopygrid.operators.joins import attach
-from canopygrid.operators.scenes import SCENE_PIXEL
-from canopygrid.schemas import BANDS
-from canopygrid.session import materialise
+from canopygrid.scratch import materialise
 from canopygrid.sinks.store import Clustered, Output, Store
-from canopygrid.sources import geotiff, las
-from canopygrid.sources.listing import list_files
-from canopygrid.sources.tables import Source, read_tables
+from canopygrid.sources import las
+from canopygrid.sources.listing import defects
+from canopygrid.sources.tables import Source, read_table, read_tables
 
+_TILE_POSITION = ("tile_id", "x", "y")
 _POINT_COUNTS = ["n_rows", "n_rejected", "n_stored", "n_no_z", "n_usable"]
 
 
@@ -55,7 +53,7 @@ def ingest_points(spark: SparkSession, source: Source, output: Output = None) ->
             tables[name] = rows.unionByName(others)
     store.publish(
         account=account,
-        **{name: Clustered(rows, TILE, replacing=parts) for name, rows in tables.items()},
+        **{name: Clustered(rows, _TILE_POSITION, replacing=parts) for name, rows in tables.items()},
     )
     return store.read("account")
 
@@ -66,56 +64,8 @@ def decode_las_files(spark: SparkSession, source: Source, output: Output = None)
     Writes ``points``, and ``refused`` with the reason for each unsound delivery. Those give no
     points at all, as a cut-off file would leave a hole that looks like real data.
     """
-    (deliveries,) = read_tables(spark, source, "las_deliveries")
+    deliveries = read_table(spark, source, "las_deliveries")
     checked = las.check_deliveries(deliveries)
     store = Store(spark, output)
-    store.publish(points=las.decode_deliveries(checked), refused=_defects(checked, "delivery_id"))
+    store.publish(points=las.decode_deliveries(checked), refused=defects(checked, "delivery_id"))
     return store.read("points")
-
-
-def import_point_folder(
-    spark: SparkSession, folder: str, output: Output = None, *, pattern: str = "*.[Ll][Aa][SsZz]"
-) -> DataFrame:
-    """Decode a folder of LAS and LAZ files into one row per point.
-
-    Writes ``lidar_points``, ``files`` with each file's ``tile_id``, and ``refused``. LAZ files need
-    ``laspy[lazrs]`` on the executors.
-    """
-    checked = materialise(las.check_files(list_files(spark, folder, pattern, "tile_id")))
-    sound = checked.where("defect IS NULL")
-    store = Store(spark, output)
-    store.publish(
-        lidar_points=las.decode_files(checked),
-        files=sound.select("tile_id", "file_path", "modified_at", "n_records"),
-        refused=_defects(checked, "tile_id"),
-    )
-    return store.read("lidar_points")
-
-
-def import_scene_folder(
-    spark: SparkSession,
-    folder: str,
-    output: Output = None,
-    *,
-    pattern: str = "*.tif",
-    site_id: int = 0,
-) -> DataFrame:
-    """Read a site's folder of GeoTIFF scenes into pixels with their map positions.
-
-    Writes the tables ``scenes`` and ``scene_pixels``, and ``refused`` for unreadable files.
-    """
-    described = materialise(geotiff.describe_files(list_files(spark, folder, pattern, "scene_id")))
-    headers = described.where("defect IS NULL").drop("file_length", "defect", "encoding", "chunks")
-    store = Store(spark, output)
-    store.publish(
-        scenes=headers.withColumn("site_id", F.lit(site_id).cast("bigint")),
-        scene_pixels=geotiff.decode_pixels(described, "scene_id"),
-        refused=_defects(described, "scene_id"),
-    )
-    affines = store.read("scenes").select("scene_id", "affine")
-    placed = attach(store.read("scene_pixels"), affines, "scene_id")
-    return placed.withColumns(affine.pixel_centre()).select(*SCENE_PIXEL, "x", "y", *BANDS)
-
-
-def _defects(checked: DataFrame, key: str) -> DataFrame:
-    return checked.where("defect IS NOT NULL").selectExpr(key, "file_path", "defect AS reason")

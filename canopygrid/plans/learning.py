@@ -16,7 +16,7 @@ from canopygrid.plans.enrichment import SCENE_TABLES
 from canopygrid.plans.mosaics import read_mosaic
 from canopygrid.plans.vegetation import read_plots
 from canopygrid.schemas import BANDS
-from canopygrid.session import materialise
+from canopygrid.scratch import materialise
 from canopygrid.sinks.store import Clustered, Output, Store
 from canopygrid.sources.tables import Source, read_table, read_tables
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from canopygrid.functions.heights import TALL_METRES, decode_height
 from canopygrid.functions.paths import name_matches
-from canopygrid.operators.frames import frame_headers, in_frames, one_byte_band
+from canopygrid.operators.frames import frame_headers, in_frames
 from canopygrid.operators.joins import attach
 from canopygrid.operators.mosaic import (
+    SITE,
     build_mosaic,
     compare_with_winners,
     overviews,
@@ -20,24 +21,30 @@ from canopygrid.operators.mosaic import (
     site_frames,
 )
 from canopygrid.operators.outlines import find_stands
-from canopygrid.session import materialise
-from canopygrid.sinks.geotiff import write_geotiffs
+from canopygrid.schemas import HEIGHT_BANDS
+from canopygrid.scratch import materialise
+from canopygrid.sinks.rasters import PIXEL, Rasters, publish_rasters
 from canopygrid.sinks.store import Clustered, Output, Store
 from canopygrid.sinks.vector import publish_vector
 from canopygrid.sources.tables import Source, read_tables
 
 HEIGHT_TABLES = ("height_rasters", "height_pixels")
-MOSAIC_PIXEL = ("site_id", "pix_row", "pix_col")
 
 
-def read_mosaic(spark: SparkSession, source: Source) -> DataFrame:
-    """The mosaic of all height rasters in ``source``, on the shared half-metre grid."""
-    return build_mosaic(*read_tables(spark, source, *HEIGHT_TABLES))
+def read_mosaic(spark: SparkSession, source: Source, sites: DataFrame | None = None) -> DataFrame:
+    """The mosaic of the height rasters in ``source``, on the shared half-metre grid.
+
+    Given rows with a ``site_id``, only the rasters of those ``sites`` are merged.
+    """
+    rasters, pixels = read_tables(spark, source, *HEIGHT_TABLES)
+    if sites is not None:
+        rasters = attach(rasters, sites.select(*SITE).distinct(), SITE, "left_semi")
+    return build_mosaic(rasters, pixels)
 
 
 def _framed_mosaic(rasters: DataFrame, pixels: DataFrame) -> DataFrame:
     framed = in_frames(build_mosaic(rasters, pixels), site_frames(rasters), "site_id")
-    return framed.select(*MOSAIC_PIXEL, "code", "raster_id")
+    return framed.select(*SITE, *PIXEL, "code", "raster_id")
 
 
 def site_mosaic(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
@@ -46,12 +53,9 @@ def site_mosaic(spark: SparkSession, source: Source, output: Output = None) -> D
     Writes ``pixels`` and ``headers``.
     """
     rasters, pixels = read_tables(spark, source, *HEIGHT_TABLES)
-    store = Store(spark, output)
-    store.publish(
-        pixels=Clustered(_framed_mosaic(rasters, pixels), MOSAIC_PIXEL),
-        headers=frame_headers(site_frames(rasters)),
-    )
-    return store.read("pixels")
+    headers = frame_headers(site_frames(rasters))
+    mosaics = Rasters(SITE, HEIGHT_BANDS, headers, _framed_mosaic(rasters, pixels))
+    return publish_rasters(Store(spark, output), mosaics)
 
 
 def merge_tile_folder(
@@ -72,15 +76,11 @@ def merge_tile_folder(
         (F.count("*") - int(drop_last)).alias("n_files"),
         F.when(F.lit(drop_last), F.max("raster_id")).alias("dropped_raster_id"),
     )
-    kept = materialise(attach(listed, lists, "site_id").where("NOT raster_id <=> dropped_raster_id"))
+    kept = materialise(attach(listed, lists, SITE).where("NOT raster_id <=> dropped_raster_id"))
+    headers = frame_headers(site_frames(kept)).join(lists, "site_id")
     store = Store(spark, output)
-    store.publish(
-        pixels=Clustered(_framed_mosaic(kept, pixels), MOSAIC_PIXEL),
-        headers=frame_headers(site_frames(kept)).join(lists, "site_id"),
-    )
-
     totals = (
-        store.read("pixels")
+        publish_rasters(store, Rasters(SITE, HEIGHT_BANDS, headers, _framed_mosaic(kept, pixels)))
         .groupBy("site_id")
         .agg(F.count("*").alias("n_pixels"), F.sum("code").alias("code_sum"))
     )
@@ -148,21 +148,3 @@ def vegetation_polygons(
     """
     tall = read_mosaic(spark, source).where(decode_height("code") >= min_metres)
     return publish_vector(Store(spark, output), "stands", find_stands(tall, whole=whole))
-
-
-def write_geotiff_files(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Export every height raster as ``<raster_id>.tif``, and describe the files as written."""
-    rasters, pixels = read_tables(spark, source, *HEIGHT_TABLES)
-    headers = rasters.withColumns(one_byte_band())
-    files = write_geotiffs(headers, pixels, "raster_id", ["code"], Store(spark, output).root)
-    return rasters.join(files, "raster_id").selectExpr(
-        "raster_id",
-        "file_name",
-        "width_px",
-        "height_px",
-        "affine.c AS origin_x",
-        "affine.f AS origin_y",
-        "n_samples AS n_pixels",
-        "sample_sum AS code_sum",
-        "n_bytes",
-    )

@@ -17,19 +17,19 @@ from canopygrid.operators import imagery
 from canopygrid.operators.cells import has_position, located
 from canopygrid.operators.frames import grid_centre
 from canopygrid.operators.joins import attach
-from canopygrid.operators.mosaic import with_height_code
+from canopygrid.operators.mosaic import SITE, with_height_code
 from canopygrid.operators.ranks import value_at, with_ranks
 from canopygrid.operators.scenes import COMPARABLE, SCENE_PIXEL, accepted, observations, shot_at
-from canopygrid.operators.zones import inside_zones
+from canopygrid.operators.zones import FEATURE, inside_zones
 from canopygrid.plans.boundaries import read_polygons, read_shapes
 from canopygrid.plans.enrichment import SCENE_TABLES
-from canopygrid.plans.mosaics import MOSAIC_PIXEL, read_mosaic
+from canopygrid.plans.mosaics import read_mosaic
 from canopygrid.schemas import BANDS
-from canopygrid.sinks.store import Clustered, Output, Store
+from canopygrid.sinks.rasters import Rasters, publish_rasters
+from canopygrid.sinks.store import Output, Store
 from canopygrid.sources.geojson import GRID, shape_features
 from canopygrid.sources.tables import Source, read_table, read_tables
 
-FEATURE = ("shape_id", "feature_no")
 NO_HEIGHT = -1
 
 
@@ -111,12 +111,8 @@ def scene_mosaic(spark: SparkSession, source: Source, output: Output = None) ->
     scenes, pixels = read_tables(spark, source, *SCENE_TABLES)
     upright = accepted(scenes, COMPARABLE).where(~affine.is_rotated())
     headers = imagery.merged_headers(upright)
-    store = Store(spark, output)
-    store.publish(
-        pixels=Clustered(imagery.merge_scenes(upright, pixels, headers), MOSAIC_PIXEL),
-        headers=headers,
-    )
-    return store.read("pixels")
+    merged = imagery.merge_scenes(upright, pixels, headers)
+    return publish_rasters(Store(spark, output), Rasters(SITE, BANDS, headers, merged))
 
 
 def colourise_points(spark: SparkSession, source: Source) -> DataFrame:

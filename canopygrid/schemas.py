@@ -7,7 +7,9 @@ from pyspark.sql import types as T
 # EPSG code of the metre grid on which all positions are given.
 GRID_SRID = 28992
 
+# The pixel columns that hold the samples of a scene and of a height raster.
 BANDS = ("b1", "b2", "b3", "b4")
+HEIGHT_BANDS = ("code",)
 
 _LONG, _INT, _DOUBLE = T.LongType(), T.IntegerType(), T.DoubleType()
 _TEXT, _TIME = T.StringType(), T.TimestampType()

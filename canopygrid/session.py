@@ -1,26 +1,22 @@
-"""Spark session set-up, scratch space and small helpers for running actions."""
+"""Spark session set-up, and small helpers for running work on it."""
 
 from __future__ import annotations
 
-import atexit
-import functools
-import shutil
 import sys
-import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
-
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A stored pixel can take less than a byte, so splits of the usual size would be far too large.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "512k",
     # Recording the Python call site of every column costs more than planning most jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -36,39 +32,6 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """Name a new folder below ``spark.checkpoint.dir``, which all executors can reach.
-
-    Only a local session may leave that setting unset. It then gets a temporary folder that
-    lasts as long as the process.
-    """
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not root:
-        if context.master.split("[")[0] != "local":
-            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = _process_folder()
-    return f"{root.rstrip('/')}/canopygrid-{uuid.uuid4().hex}"
-
-
-@functools.cache
-def _process_folder() -> str:
-    folder = tempfile.mkdtemp(prefix="canopygrid-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return folder
-
-
-def materialise(rows: DataFrame) -> DataFrame:
-    """Write rows to shared scratch space and read them back.
-
-    This cuts the lineage in a way that survives lost executors, lets several branches of a plan
-    share one computation, and tells the planner the real size.
-    """
-    folder = scratch_folder(rows.sparkSession)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def spread(work: DataFrame, *keys: str) -> DataFrame:
     """Deal out small rows that each stand for much work.
 

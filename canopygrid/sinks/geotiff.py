@@ -8,6 +8,7 @@ Files beyond 4 GB become big TIFFs.
 from __future__ import annotations
 
 import itertools
+import posixpath
 import struct
 import uuid
 import zlib
@@ -19,8 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canopygrid.files import Location, task_file_system
+from canopygrid.functions.paths import file_name
 from canopygrid.operators.joins import attach
-from canopygrid.session import materialise, ship_with_tasks, spread
+from canopygrid.scratch import materialise
+from canopygrid.session import ship_with_tasks, spread
+from canopygrid.sinks.rasters import PIXEL, Rasters
 from canopygrid.tiff_tags import BIG_TIFF, CLASSIC_TIFF, FIELD_TYPES, Compression, GeoKey, Tag
 
 ship_with_tasks(__name__)
@@ -33,84 +37,110 @@ CLASSIC_MAX_BYTES = 2**32 - 1
 # directory can stand at the start of the file, and writing never has to seek.
 _HEADER, _TILE_SUMMARY, _TILE_DATA = range(3)
 
+_LAYOUT = ("width_px", "height_px", "band_count", "sample_bits", "side")
+_TOTALS = "n_bytes bigint, n_samples bigint, sample_sum bigint"
+
 _Fields = dict[Tag, tuple[str, Sequence]]
 
 
 def write_geotiffs(
-    headers: DataFrame,
-    pixels: DataFrame,
-    key: str,
-    bands: Sequence[str],
+    rasters: Rasters,
     folder: str,
     *,
+    name_column: str | None = None,
     compress: bool = True,
     tile_size: int = TILE_SIZE,
 ) -> DataFrame:
-    """Write ``<key>.tif`` into ``folder`` for every header, replacing a file of that name.
+    """Write a file into ``folder`` for every header, replacing a file of that name.
 
-    Headers need a size, ``srid``, ``affine``, ``band_count`` and ``sample_bits``, and may have
-    ``nodata``. A file takes the first ``band_count`` of the pixel columns ``bands``. Absent pixels
-    and null samples are stored as 0. A file gets its name only when it is complete.
+    A file is named ``<id>.tif``, or ``<id>/<file name>`` after a path in the header's
+    ``name_column``, and gets that name only when it is complete. It takes the first ``band_count``
+    of the bands. Absent pixels and null samples are stored as 0.
 
-    Returns ``key``, ``file_name`` and ``n_bytes`` of each file, with the number of its non-zero
+    Returns the keys, ``file_name`` and ``n_bytes`` of each file, with the number of its non-zero
     samples, ``n_samples``, and their ``sample_sum``.
     """
     if tile_size <= 0 or tile_size % 16:
         raise ValueError("TIFF needs a tile size that is a multiple of 16")
-    target = Location(headers.sparkSession, folder).uri
-    if "nodata" not in headers.columns:
-        headers = headers.withColumn("nodata", F.lit(None).cast("int"))
-    fitting_side = f"least({tile_size}, 16 * ceil(greatest(width_px, height_px) / 16))"
-    headers = headers.withColumn("side", F.expr(fitting_side))
+    keys = list(rasters.keys)
+    target = Location(rasters.headers.sparkSession, folder).uri
+
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for ids, raster in itertools.groupby(rows, lambda row: {key: row[key] for key in keys}):
+            yield pa.RecordBatch.from_pylist([ids | _write_file(target, raster, compress)])
+
+    headers = _file_headers(rasters, name_column, tile_size)
+    tiles = (
+        _packed_tiles(rasters, headers, compress)
+        .withColumn("turn", F.explode(F.lit([_TILE_SUMMARY, _TILE_DATA])))
+        .withColumn("data", F.expr(f"IF(turn = {_TILE_DATA}, data, NULL)"))
+    )
+    openers = headers.select(*keys, F.struct("*").alias("header"), F.lit(_HEADER).alias("turn"))
+    by_file = spread(tiles.unionByName(openers, allowMissingColumns=True), *keys)
+    files = by_file.sortWithinPartitions(*keys, "turn", "tile_no").mapInArrow(
+        write_files, f"{_id_columns(keys)}, file_name string, {_TOTALS}"
+    )
+    return materialise(files)
+
+
+def _id_columns(keys: Sequence[str]) -> str:
+    return ", ".join(f"{key} bigint" for key in keys)
+
+
+def _file_headers(rasters: Rasters, name_column: str | None, tile_size: int) -> DataFrame:
+    """What each file states about itself, with its ``file_name`` and the ``side`` of its tiles."""
+    ending = F.concat(F.lit("/"), file_name(name_column)) if name_column else F.lit(".tif")
+    nodata = F.col("nodata") if "nodata" in rasters.headers.columns else F.lit(None).cast("int")
+    side = F.expr(f"least({tile_size}, 16 * ceil(greatest(width_px, height_px) / 16))")
+    return (
+        rasters.headers.where("width_px > 0")
+        .withColumn("side", side)
+        .select(
+            *rasters.keys,
+            *_LAYOUT,
+            "srid",
+            "affine",
+            nodata.alias("nodata"),
+            F.concat(F.concat_ws("_", *rasters.keys), ending).alias("file_name"),
+        )
+    )
+
+
+def _packed_tiles(rasters: Rasters, headers: DataFrame, compress: bool) -> DataFrame:
+    """One row for each tile that has pixels: its ``tile_no``, its totals and its ``data``."""
+    tile_key, bands = [*rasters.keys, "tile_no"], list(rasters.bands)
 
     def pack_tile(rows: pa.Table) -> pa.Table:
         facts = rows.slice(0, 1).to_pylist()[0]
         side, sample = facts["side"], np.dtype(f"<u{facts['sample_bits'] // 8}")
         tile = np.zeros((side, side, facts["band_count"]), sample)
-        at = tuple(rows[axis].to_numpy() % side for axis in ("pix_row", "pix_col"))
+        at = tuple(rows[axis].to_numpy() % side for axis in PIXEL)
         for number, band in enumerate(bands[: facts["band_count"]]):
             tile[(*at, number)] = rows[band].fill_null(0).cast(pa.from_numpy_dtype(sample))
         data = zlib.compress(tile.tobytes()) if compress else tile.tobytes()
-        summary = {
+        packed = {
             "n_bytes": len(data),
             "n_samples": int(np.count_nonzero(tile)),
             "sample_sum": int(tile.sum()),
+            "data": data,
         }
-        return pa.Table.from_pylist(
-            [{key: facts[key], "tile_no": facts["tile_no"], **summary, "data": data}]
-        )
+        return pa.Table.from_pylist([{key: facts[key] for key in tile_key} | packed])
 
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for raster_id, raster in itertools.groupby(rows, lambda row: row[key]):
-            name = f"{raster_id}.tif"
-            written = {key: raster_id, "file_name": name, **_write_file(target, name, raster, compress)}
-            yield pa.RecordBatch.from_pylist([written])
-
-    layout = ("width_px", "height_px", "band_count", "sample_bits", "side")
-    distinct = pixels.select(key, "pix_row", "pix_col", *bands).distinct()
-    totals = "n_bytes bigint, n_samples bigint, sample_sum bigint"
-    tiles = (
-        attach(distinct, headers.select(key, *layout), key)
+    distinct = rasters.pixels.select(*rasters.keys, *PIXEL, *bands).distinct()
+    tile_no = F.expr("pix_row DIV side * ceil(width_px / side) + pix_col DIV side")
+    return (
+        attach(distinct, headers.select(*rasters.keys, *_LAYOUT), rasters.keys)
         .where("pix_row BETWEEN 0 AND height_px - 1 AND pix_col BETWEEN 0 AND width_px - 1")
-        .withColumn("tile_no", F.expr("pix_row DIV side * ceil(width_px / side) + pix_col DIV side"))
-        .groupBy(key, "tile_no")
-        .applyInArrow(pack_tile, f"{key} bigint, tile_no bigint, {totals}, data binary")
-        .withColumn("turn", F.explode(F.lit([_TILE_SUMMARY, _TILE_DATA])))
-        .withColumn("data", F.expr(f"IF(turn = {_TILE_DATA}, data, NULL)"))
-    )
-    header = F.struct(*layout, "srid", "affine", "nodata").alias("header")
-    openers = headers.select(key, header, F.lit(_HEADER).alias("turn"))
-    in_order = spread(tiles.unionByName(openers, allowMissingColumns=True), key)
-    files = in_order.sortWithinPartitions(key, "turn", "tile_no").mapInArrow(
-        write_files, f"{key} bigint, file_name string, {totals}"
+        .withColumn("tile_no", tile_no)
+        .groupBy(*tile_key)
+        .applyInArrow(pack_tile, f"{_id_columns(tile_key)}, {_TOTALS}, data binary")
     )
-    return materialise(files)
 
 
-def _write_file(folder: str, name: str, rows: Iterator[dict], compress: bool) -> dict[str, int]:
+def _write_file(folder: str, rows: Iterator[dict], compress: bool) -> dict[str, str | int]:
     header = next(rows)["header"]
-    side = header["side"]
+    name, side = header["file_name"], header["side"]
     sizes = np.zeros(-(-header["width_px"] // side) * -(-header["height_px"] // side), np.int64)
     n_samples = sample_sum = 0
     first_tile = b""
@@ -128,16 +158,17 @@ def _write_file(folder: str, name: str, rows: Iterator[dict], compress: bool) ->
         blank = bytes(side * side * header["band_count"] * header["sample_bits"] // 8)
         blank = zlib.compress(blank) if compress else blank
     starts = np.where(sizes > 0, len(blank) + sizes.cumsum() - sizes, 0)
-    directory = _directory(_fields(header, compress), starts, np.where(sizes > 0, sizes, len(blank)))
+    sizes[sizes == 0] = len(blank)
+    directory = _directory(_fields(header, compress), starts, sizes)
 
     file_system, path = task_file_system(folder)
-    file_system.create_dir(path)
-    draft = f"{path}/.{name}.{uuid.uuid4().hex}.draft"
+    file_system.create_dir(posixpath.dirname(f"{path}/{name}"))
+    draft = f"{path}/.{uuid.uuid4().hex}.draft"
     with file_system.open_output_stream(draft, compression=None) as file:
         n_bytes = file.write(directory + blank + first_tile)
         n_bytes += sum(file.write(row["data"]) for row in rows)
     file_system.move(draft, f"{path}/{name}")
-    return {"n_bytes": n_bytes, "n_samples": n_samples, "sample_sum": sample_sum}
+    return {"file_name": name, "n_bytes": n_bytes, "n_samples": n_samples, "sample_sum": sample_sum}
 
 
 def _fields(header: dict, compress: bool) -> _Fields:
@@ -185,15 +216,16 @@ def _directory(fields: _Fields, starts: np.ndarray, sizes: np.ndarray) -> bytes:
             Tag.TILE_OFFSETS: (pointer, (starts + data_start).tolist()),
             Tag.TILE_BYTES: (pointer, sizes.tolist()),
         }
-        opening = ("<2sHHHQ", b"II", BIG_TIFF, 8, 0, 16) if big else ("<2sHI", b"II", CLASSIC_TIFF, 8)
-        head = struct.pack(*opening) + struct.pack(f"<{counter}", len(complete))
+        opening = ("<HHHQ", BIG_TIFF, 8, 0, 16) if big else ("<HI", CLASSIC_TIFF, 8)
+        entry = struct.Struct(f"<HH{pointer}{width}s")
+        head = b"II" + struct.pack(*opening) + struct.pack(f"<{counter}", len(complete))
         overflow_start, overflow = len(head) + len(complete) * (4 + 2 * width) + width, b""
         for tag, (letter, values) in sorted(complete.items()):
             value = struct.pack(f"<{len(values)}{letter}", *values)
             if len(value) > width:
                 place = struct.pack(f"<{pointer}", overflow_start + len(overflow))
                 overflow, value = overflow + value + bytes(len(value) % 2), place
-            head += struct.pack(f"<HH{pointer}{width}s", tag, FIELD_TYPES[letter], len(values), value)
+            head += entry.pack(tag, FIELD_TYPES[letter], len(values), value)
         return head + bytes(width) + overflow
 
     big = len(encode(True, 0)) + (starts + sizes).max() > CLASSIC_MAX_BYTES

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from canopygrid.files import Location
-from canopygrid.session import run_together, scratch_folder
+from canopygrid.scratch import scratch_folder
+from canopygrid.session import run_together
 
 Output = str | os.PathLike | None
 
@@ -34,6 +35,11 @@ COMMITS = "_commits"
 _PART = "part"
 _FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": "true"}}
 
+# Several tasks write each part, taking turns at stripes of this many lines or metres.
+_WRITERS_PER_PART = 8
+_STRIPE_WIDTH = 32
+_MIN_BUCKETS = 4
+
 
 @dataclass(frozen=True)
 class Clustered:
@@ -41,7 +47,8 @@ class Clustered:
 
     The first key is hashed to one of a fixed number of *parts*, so many small tiles don't make
     many small files. Files are sorted by all keys, so Parquet's statistics skip the other ids.
-    Spark splits a part that is too large for one task.
+    Of three or more keys, the last two are a position, along which a large id is shared out among
+    several writers. Spark splits further what is still too large for one task.
 
     The rows replace the whole table, or only the parts listed in ``replacing``; with an empty list
     they are added. ``gathered`` rows stem from ``Store.gather`` and aren't shuffled again.
@@ -65,6 +72,11 @@ class Parted:
 Table = DataFrame | Clustered | Parted
 
 
+def _default_buckets(spark: SparkSession) -> int:
+    for_all_cores = spark.sparkContext.defaultParallelism // _WRITERS_PER_PART
+    return int(spark.conf.get(BUCKETS_SETTING, str(max(_MIN_BUCKETS, for_all_cores))))
+
+
 class Store:
     """The tables in one output folder; a new scratch folder if ``root`` is None.
 
@@ -73,16 +85,14 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: Output = None):
         self.spark = spark
-        self._location = Location(spark, scratch_folder(spark) if root is None else os.fspath(root))
+        self._location = Location(spark, scratch_folder(spark) if root is None else root)
         self.root = self._location.uri
         commits = [name for name in self._location.names(COMMITS) if name.endswith(".json")]
         record = json.loads(self._location.read_text(f"{COMMITS}/{commits[-1]}")) if commits else {}
         self.notes: dict = record.get("notes", {})
         self._version: int = record.get("version", 0)
         self._tables: dict[str, dict] = record.get("tables", {})
-        self._buckets: int = record.get("buckets") or int(
-            spark.conf.get(BUCKETS_SETTING, str(spark.sparkContext.defaultParallelism))
-        )
+        self._buckets: int = record.get("buckets") or _default_buckets(spark)
         self._made_here: set[str] = set()
         self._last_commit: set[str] = set()
 
@@ -91,6 +101,7 @@ class Store:
 
     @property
     def names(self) -> list[str]:
+        """The names of the stored tables."""
         return sorted(self._tables)
 
     def resuming(self, inputs: Sequence[str]) -> Store:
@@ -134,9 +145,13 @@ class Store:
         """The parts of clustered tables in which these rows' ids lie; at most one per bucket."""
         return {row[0] for row in rows.select(self._bucket(F.col(key))).distinct().collect()}
 
-    def gather(self, rows: DataFrame, key: str) -> DataFrame:
+    def gather(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Shuffle rows into tasks of even size that each serve few parts of a clustered table."""
-        return rows.withColumn(_PART, self._bucket(F.col(key))).hint("rebalance", _PART).drop(_PART)
+        writer = self._bucket(F.col(keys[0])) * _WRITERS_PER_PART
+        if len(keys) >= 3:
+            stripe = F.floor(F.col(keys[-2]) / _STRIPE_WIDTH) % _WRITERS_PER_PART
+            writer += F.pmod(F.hash(*keys[:-2]) + stripe, F.lit(_WRITERS_PER_PART))
+        return rows.withColumn("_writer", writer).hint("rebalance", "_writer").drop("_writer")
 
     def put(self, name: str, table: Table, *, file_format: str = "parquet") -> None:
         """Write a table, or some parts of it."""
@@ -228,9 +243,8 @@ class Store:
             return table
         if isinstance(table, Parted):
             return table.rows.withColumn(_PART, table.part)
-        key = table.keys[0]
-        rows = table.rows if table.gathered else self.gather(table.rows, key)
-        parted = rows.withColumn(_PART, self._bucket(F.col(key)))
+        rows = table.rows if table.gathered else self.gather(table.rows, table.keys)
+        parted = rows.withColumn(_PART, self._bucket(F.col(table.keys[0])))
         return parted.sortWithinPartitions(_PART, *table.keys)
 
     def _kept(self, name: str, replacing: Collection[int] | None) -> dict[str, int]:

@@ -39,6 +39,7 @@ _DESCRIPTION = """
     encoding struct<byte_order: string, compression: int, differenced: boolean, chunk_width: int>,
     chunks array<struct<row: int, col: int, rows: int, starts: array<bigint>, sizes: array<bigint>>>
 """
+_PIXEL_COLUMNS = ("pix_row", "pix_col", *BANDS)
 _USER_DEFINED_SYSTEM = 32767
 
 
@@ -65,16 +66,16 @@ def describe_files(files: DataFrame) -> DataFrame:
 
 
 def decode_pixels(described: DataFrame, key: str) -> DataFrame:
-    """Every pixel of the sound files: ``key``, ``pix_row``, ``pix_col`` and ``b1`` to ``b4``."""
-    chunks = described.select(
-        key,
-        "file_path",
-        "width_px",
-        "band_count",
-        "sample_bits",
-        "encoding.*",
-        F.inline("chunks"),
-    ).withColumn("read_no", F.expr(f"CAST(row AS BIGINT) * width_px DIV {PIXELS_PER_READ}"))
+    """Every pixel of the sound files: ``key``, ``pix_row``, ``pix_col`` and ``b1`` to ``b4``.
+
+    A chunk that turns out to be damaged gives one row that is null but for its ``key``.
+    """
+    layout = ("width_px", "band_count", "sample_bits", "encoding.*")
+    chunks = (
+        described.where("defect IS NULL")
+        .select(key, "file_path", *layout, F.inline("chunks"))
+        .withColumn("read_no", F.expr(f"CAST(row AS BIGINT) * width_px DIV {PIXELS_PER_READ}"))
+    )
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         listed = (chunk for batch in batches for chunk in batch.to_pylist())
@@ -82,10 +83,13 @@ def decode_pixels(described: DataFrame, key: str) -> DataFrame:
             file_system, path = task_file_system(uri)
             with file_system.open_input_file(path) as file:
                 for chunk in same_file:
-                    yield _as_batch(key, chunk, _read_chunk(file, chunk))
+                    try:
+                        yield _as_batch(key, chunk, _read_chunk(file, chunk))
+                    except (zlib.error, ValueError):
+                        nulls = dict.fromkeys(_PIXEL_COLUMNS, pa.nulls(1, pa.int32()))
+                        yield pa.record_batch({key: [chunk[key]], **nulls})
 
-    bands = ", ".join(f"{band} int" for band in BANDS)
-    schema = f"{key} bigint, pix_row int, pix_col int, {bands}"
+    schema = ", ".join([f"{key} bigint", *(f"{name} int" for name in _PIXEL_COLUMNS)])
     return spread(chunks, key, "read_no").mapInArrow(decode, schema)
 
 

@@ -1,25 +1,52 @@
-"""Listing the files in a folder, without reading them."""
+"""Finding the files below a folder, and giving them ids."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from canopygrid.files import Location
 from canopygrid.functions.paths import file_name, name_matches
 
 
-def list_files(spark: SparkSession, folder: str, pattern: str, key: str) -> DataFrame:
-    """The ``file_path``, ``file_length`` and ``modified_at`` of the files that match a pattern.
+def list_files(
+    spark: SparkSession, folder: str, pattern: str, key: str, *extra: Column
+) -> DataFrame:
+    """The files at any depth whose name matches a pattern, without reading them.
 
-    The id column ``key`` is the number of a file named like ``123.tif``. For other names it is a
-    hash of the name, which stays the same from run to run.
+    Gives ``key``, ``site_id``, ``file_path``, ``file_length`` and ``modified_at``. The id ``key``
+    is the number of a file named like ``123.tif``, unless another file has the same number, and
+    otherwise a hash of its path below ``folder``. The first subfolder on that path is the file's
+    site, whose id is likewise its number or a hash; files directly in ``folder`` have site 0.
+
+    ``extra`` columns can use that path, ``below``, and the file's bytes, ``content``.
     """
-    files = spark.read.format("binaryFile").load(folder).where(name_matches(pattern, "path"))
-    name = file_name("path")
-    number = F.regexp_substr(name, F.lit(r"\A(0|-?[1-9]\d*)(?=\.[^.]*\z)")).try_cast("bigint")
-    return files.select(
-        F.coalesce(number, F.xxhash64(name)).alias(key),
+    root = Location(spark, folder).uri.rstrip("/")
+    files = (
+        spark.read.load(root, "binaryFile", recursiveFileLookup=True)
+        .where(name_matches(pattern, "path"))
+        .withColumn("below", F.substr("path", F.lit(len(root) + 2)))
+        .withColumn("number", _as_number(F.regexp_replace(file_name("path"), r"\.[^.]*\z", "")))
+    )
+    unique = files.groupBy("number").agg(F.expr("IF(count(*) = 1, number, NULL) AS own_number"))
+    site = F.substring_index("below", "/", 1)
+    site_id = F.coalesce(_as_number(site), F.xxhash64(site))
+    # Files without a number get a key of their own, so that they don't all meet in one task.
+    keyed = files.withColumn("number", F.coalesce("number", F.xxhash64("below")))
+    return keyed.join(unique, "number", "left").select(
+        F.coalesce("own_number", F.xxhash64("below")).alias(key),
+        F.when(site != F.col("below"), site_id).otherwise(0).alias("site_id"),
         F.col("path").alias("file_path"),
         F.col("length").alias("file_length"),
         F.col("modificationTime").alias("modified_at"),
+        *extra,
     )
+
+
+def defects(checked: DataFrame, key: str) -> DataFrame:
+    """The id, ``file_path`` and ``reason`` of the files in which a reader found a ``defect``."""
+    return checked.where("defect IS NOT NULL").selectExpr(key, "file_path", "defect AS reason")
+
+
+def _as_number(name: Column) -> Column:
+    return F.regexp_substr(name, F.lit(r"\A-?\d+\z")).try_cast("bigint")

@@ -1,8 +1,8 @@
 """Input tables, read with their declared schemas.
 
-A job's ``source`` is either a folder that holds ``<table>.parquet`` for each table it reads, or a
-mapping from table names to paths or DataFrames. A path may name a Parquet file, folder or glob,
-ORC or CSV files (by their ending), or a table in another job's output folder.
+A job's ``source`` is a folder that holds ``<table>.parquet`` for each table it reads, the output
+folder of other jobs, or a mapping from table names to paths or DataFrames. A path may name a
+Parquet file, folder or glob, ORC or CSV files (by their ending), or a table in an output folder.
 """
 
 from __future__ import annotations
@@ -22,10 +22,11 @@ from canopygrid.sinks.store import COMMITS, Store
 Source = str | os.PathLike | Mapping[str, str | os.PathLike | DataFrame]
 
 
-def locate(source: Source, name: str) -> str | DataFrame:
+def locate(spark: SparkSession, source: Source, name: str) -> str | DataFrame:
     """The path or DataFrame that ``source`` gives for a table."""
     if not isinstance(source, Mapping):
-        return posixpath.join(source, f"{name}.parquet")
+        is_output = Location(spark, source).is_folder(COMMITS)
+        return posixpath.join(source, name if is_output else f"{name}.parquet")
     if name not in source:
         raise KeyError(f"this job also reads the table {name}")
     return source[name] if isinstance(source[name], DataFrame) else os.fspath(source[name])
@@ -36,7 +37,7 @@ def read_table(
 ) -> DataFrame:
     """Read a table's declared columns; raise ``SchemaError`` if one is missing or mistyped."""
     schema = schema or TABLES[name]
-    place = locate(source, name)
+    place = locate(spark, source, name)
     if isinstance(place, DataFrame):
         rows = place
     elif place.endswith(".csv"):
@@ -62,7 +63,7 @@ def read_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFr
 
 def fingerprints(spark: SparkSession, source: Source, *names: str) -> list[str]:
     """Describe the tables' present state, so that a job can tell whether stored work is stale."""
-    places = [locate(source, name) for name in names]
+    places = [locate(spark, source, name) for name in names]
     return [
         Location(spark, place).fingerprint()
         if isinstance(place, str)

@@ -28,7 +28,7 @@ def read_arrivals(
     schema: StructType | None = None,
 ) -> DataFrame:
     """Stream a table's Parquet files with its declared schema, checking those already there."""
-    path = locate(source, name)
+    path = locate(spark, source, name)
     if isinstance(path, DataFrame):
         raise TypeError(f"{name} is read as a stream, so it must be given as a path")
     location = Location(spark, path)

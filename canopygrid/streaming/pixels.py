@@ -12,7 +12,7 @@ from canopygrid.operators.joins import attach
 from canopygrid.operators.mosaic import SITE_PIXEL, build_mosaic, first_wins
 from canopygrid.operators.scenes import ENRICHABLE, SCENE_PIXEL, refusal, six_band_pixels
 from canopygrid.plans.mosaics import read_mosaic
-from canopygrid.session import materialise
+from canopygrid.scratch import materialise
 from canopygrid.sinks.store import Clustered, Output, Store
 from canopygrid.sources.tables import Source, read_table
 from canopygrid.streaming.batches import FILES_PER_BATCH, apply_batches, read_arrivals
@@ -63,7 +63,9 @@ def stream_enrich_scenes(
     def apply(pixels: DataFrame) -> None:
         fresh = pixels
         if "pixels" in store:
-            written = store.read("pixels", store.parts_of(pixels, "scene_id"))
+            arriving = materialise(pixels.select("scene_id").distinct())
+            nearby = store.read("pixels", store.parts_of(arriving, "scene_id"))
+            written = attach(nearby, arriving, "scene_id", "left_semi")
             fresh = pixels.join(written.hint("merge"), list(SCENE_PIXEL), "left_anti")
         judged = attach(pixels, verdicts, "scene_id", "left").fillna("no_header", ["reason"])
         store.put_all(
