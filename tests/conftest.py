@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import itertools
 import os
 from collections.abc import Iterator
 from pathlib import Path
@@ -9,7 +11,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from canopygrid import build_session
+from canopygrid import Store, build_session
 from tests.tables import awkward_tables, write_tables
 
 
@@ -18,8 +20,12 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "6g",
+        # Many tiny jobs run fastest with the quick compiler and small memory pages.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn400m"
+        ),
+        "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "8",
-        "spark.canopygrid.buckets": "4",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -53,3 +59,23 @@ def awkward(tmp_path_factory) -> Path:
 def empty(tmp_path_factory) -> Path:
     """A folder of tables without rows."""
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(awkward_tables(0), []))
+
+
+@pytest.fixture
+def stopping(monkeypatch):
+    """A context in which the job must stop, after writing but before making its n-th commit."""
+
+    @contextlib.contextmanager
+    def before_commit(number: int) -> Iterator[None]:
+        commit, numbers = Store.commit, itertools.count(1)
+
+        def commit_or_stop(store: Store, **notes: object) -> None:
+            if next(numbers) == number:
+                raise RuntimeError("stopped by the test")
+            commit(store, **notes)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(Store, "commit", commit_or_stop)
+            yield
+
+    return before_commit

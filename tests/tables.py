@@ -36,6 +36,12 @@ def write_tables(folder: Path, **tables: list[tuple]) -> Path:
     return folder
 
 
+def echoes(tile: int, heights: dict[tuple[int, int], float | None]) -> list[tuple]:
+    """Points that give cells these heights; None leaves a cell without a ground echo."""
+    tops = [(tile, x, y, 9.0 if h is None else h, 1) for (x, y), h in heights.items()]
+    return tops + [(tile, x, y, 0.0, 2) for (x, y), h in heights.items() if h is not None]
+
+
 def header(key, site, west, north, width, height, *more, step=0.5, turn=(0, 0), **given) -> tuple:
     """A raster header; ``more`` holds a scene's band count and sample bits."""
     affine = dict(a=step, b=turn[0], c=west, d=turn[1], e=given.get("y_step", -step), f=north)
@@ -57,12 +63,15 @@ def collection(*geometries, crs: str | None = "EPSG:28992") -> str:
     return json.dumps({"type": "FeatureCollection", **system, "features": features})
 
 
-def las_file(records, *, point_format=0, length=20, start=227, scale=0.01, offset=(0, 0, 0)) -> bytes:
+def las_file(
+    records, *, point_format=0, length=20, start=227, scale=0.01, offset=(0, 0, 0)
+) -> bytes:
     """A LAS file of (x, y, z, class byte) records; version 1.4 from point format 6 on."""
     wide = point_format % 128 >= 6
     content = bytearray(start + len(records) * length)
     struct.pack_into("<4s20xBB", content, 0, b"LASF", 1, 4 if wide else 2)
-    struct.pack_into("<I4xBHI", content, 96, start, point_format, length, 0 if wide else len(records))
+    narrow_count = 0 if wide else len(records)
+    struct.pack_into("<I4xBHI", content, 96, start, point_format, length, narrow_count)
     struct.pack_into("<6d", content, 131, scale, scale, scale, *offset)
     if wide:
         struct.pack_into("<Q", content, 247, len(records))
@@ -101,7 +110,8 @@ def _add_scans(tables, rng, site, west, south) -> None:
         start = NEW_YEAR - timedelta(days=rng.choice((0, 18262)), seconds=90)
         for _ in range({2: 60, 5: 1, 6: 0}.get(number, 900)):
             x, y = x0 + rng.randrange(72) / 4, y0 + rng.randrange(72) / 4
-            kind = 1 if math.dist((x, y), thicket) < 4.5 else rng.choice((1, 1, 2, 2, 2, 6, 9, None))
+            in_thicket = math.dist((x, y), thicket) < 4.5
+            kind = 1 if in_thicket else rng.choice((1, 1, 2, 2, 2, 6, 9, None))
             z = rng.choice((0.255, 2.0, 40.0, rng.randrange(-2000, 9000) / 1000))
             z = z if kind == 1 else rng.choice((0.0, 0.0, -0.35, 1.2))
             time = start + timedelta(seconds=rng.choice((0.5, 29.9, 30, 89.999, 89.999, 90, 1e6)))
@@ -155,14 +165,15 @@ def _add_scenes(tables, rng, site, west, south) -> None:
                 tables["ndvi_lines"].append((scene, row, rng.choices(range(256), k=width)))
             for column in range(width - (number % 2 and row == 3)):
                 bands = [rng.choice((0, 1, 50, 100, top, rng.randrange(250))) for _ in range(4)]
-                bands = [given["level"]] * 4 if "level" in given else _sometimes(rng, bands, [0] * 4)
+                level = given.get("level")
+                bands = _sometimes(rng, bands, [0] * 4) if level is None else [level] * 4
                 infrared = _sometimes(rng, bands[3], None) if given["bands"] == 4 else None
                 tables["scene_pixels"].append((scene, row, column, *bands[:3], infrared))
 
 
 def _add_shapes(tables, rng, site, west, south) -> None:
     def tangle(corners: int) -> list[list[float]]:
-        ring = [[west + rng.randrange(88) / 4, south + rng.randrange(88) / 4] for _ in range(corners)]
+        ring = [[v + rng.randrange(88) / 4 for v in (west, south)] for _ in range(corners)]
         return [*ring, ring[-1], ring[0]]
 
     def box(*offsets: float) -> list[list[float]]:

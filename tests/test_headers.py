@@ -1,0 +1,92 @@
+"""What the jobs write beside their pixels: headers, and lists of refused input."""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+import pytest
+
+from canopygrid import Store
+from canopygrid.operators.mosaic import unpack_blocks
+from canopygrid.plans import (
+    cropping,
+    enrichment,
+    height_rasters,
+    mosaics,
+    scene_quality,
+    upserts,
+    vegetation,
+)
+from tests.compare import rows_of
+from tests.tables import NEW_YEAR, collection, echoes, header, polygon, rectangle, write_tables
+
+GEOMETRY = ("width_px", "height_px", "affine.c", "affine.f", "affine.a", "affine.e")
+SAMPLES = ("band_count", "sample_bits")
+MOSAIC = (12, 8, 0, 4, 0.5, -0.5, 1, 8)
+UNUSED_SHAPES = [(2, "nothing_to_crop"), (3, "degrees"), (4, "other_crs"), (5, "unreadable")]
+
+# Per job: its headers, and the id and reason of what it refuses.
+EXPECTED = {
+    height_rasters.point_cloud_to_height_raster: ([(4, 6, 5, 9, 0.5, -0.5, 1, 8)], None),
+    mosaics.site_mosaic: ([MOSAIC], None),
+    upserts.mosaic_upsert: ([MOSAIC], None),
+    cropping.mosaic_and_crop: ([(7, 4, 0.5, 4, 0.5, -0.5, 1, 8)], UNUSED_SHAPES),
+    cropping.crop_height_rasters: ([(3, 4, 0.5, 4, 0.5, -0.5, 1, 8)], UNUSED_SHAPES),
+    cropping.crop_scenes: (
+        [(2, 2, 0, 6, 2, -2, 3, 8), (2, 2, 0, 6, 2, -2, 4, 16)],
+        UNUSED_SHAPES,
+    ),
+    enrichment.enrich_scenes: (
+        [(5, 5, -2, 8, 2, -2, 6, 16)],
+        [(2, "not_four_bands"), (3, "wrong_srid")],
+    ),
+    enrichment.ndvi_only_rasters: ([(5, 5, -2, 8, 2, -2, 1, 16)] * 2, [(2, "not_four_bands")]),
+    enrichment.ndvi_height_stack: ([(1, 1, 0, 4, 0.5, -0.5, 2, 8)], [(2, "wrong_srid")]),
+    scene_quality.normalise_scenes: ([(5, 5, -2, 8, 2, -2, 5, 8)] * 2, [(2, "not_four_bands")]),
+    vegetation.scene_mosaic: ([(5, 5, -2, 8, 2, -2, 4, 16)], None),
+}
+
+
+@pytest.fixture(scope="module")
+def site(tmp_path_factory):
+    near, far = polygon(rectangle(0.7, 2.2, 3.9, 5)), polygon(rectangle(50, 50, 60, 60))
+    texts = [collection(near), collection(far)]
+    texts += [collection(near, crs=None), collection(near, crs="EPSG:3857"), None]
+    return write_tables(
+        tmp_path_factory.mktemp("site"),
+        lidar_points=echoes(1, {(5, 7): 1.0, (6, 9): None}),
+        height_rasters=[
+            header(1, 1, 0, 4, 4, 4, stored=NEW_YEAR - timedelta(days=1)),
+            header(2, 1, 4, 1, 4, 2),
+        ],
+        height_pixels=[(1, 1, 2, 40), (2, 1, 3, 50)],
+        scenes=[
+            header(1, 1, -2, 8, 5, 5, 4, 16, step=2),
+            header(2, 1, -2, 8, 5, 5, 3, 8, step=2),
+            header(3, 1, -2, 8, 5, 5, 4, 16, step=2, srid=None),
+        ],
+        scene_pixels=[(scene, 2, 1, 1, 2, 3, 4) for scene in (1, 2, 3)],
+        ndvi_rasters=[header(1, 1, 0, 4, 1, 1), header(2, 1, 0, 4, 1, 1, srid=4326)],
+        ndvi_lines=[(1, 0, [9])],
+        crop_shapes=[(number, 1, "a.geojson", text) for number, text in enumerate(texts, 1)],
+    )
+
+
+@pytest.mark.parametrize("job", EXPECTED)
+def test_headers_and_refusals(spark, site, tmp_path, job):
+    headers, refusals = EXPECTED[job]
+    job(spark, site, tmp_path)
+    store = Store(spark, tmp_path)
+    assert rows_of(store.read("headers"), *GEOMETRY, *SAMPLES) == headers
+    if refusals:
+        assert rows_of(store.read("refused").drop("file_path")) == refusals
+
+
+def test_unpacking_blocks_gives_the_mosaic_back(spark, site):
+    blocks = mosaics.mosaic_blocks(spark, site, block_size=5)
+    assert rows_of(unpack_blocks(blocks, "site_id", 5)) == [(1, 1, 2, 40), (1, 7, 11, 50)]
+
+
+def test_a_folder_can_be_merged_with_its_last_file(spark, site):
+    merged = mosaics.merge_tile_folder(spark, site, pattern="r?.tif", drop_last=False)
+    assert rows_of(merged) == [(1, 2, None, 0, 4, 12, 8, 2, 90)]
