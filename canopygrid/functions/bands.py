@@ -42,6 +42,13 @@ def ndvi_wrapped_byte(
     return (F.floor(ratio * BYTE_MAX) % (BYTE_MAX + 1)).cast("int")
 
 
+def ndvi_byte(red: str = RED, infrared: str = NEAR_INFRARED, wrap: bool = True) -> Column:
+    """The index byte of a pixel that has its scene's ``sample_bits``: wrapped, or else clamped."""
+    if wrap:
+        return ndvi_wrapped_byte("sample_bits", red, infrared)
+    return ndvi_clamped_byte(ndvi(red, infrared))
+
+
 def stretch(sample: ColumnOrName, low: ColumnOrName, high: ColumnOrName) -> Column:
     """Map the range from ``low`` to ``high`` onto a byte; null if the two are equal."""
     low = as_column(low)

@@ -129,22 +129,24 @@ def _link_open_cells(cells: DataFrame) -> DataFrame:
 def _run_to_fixpoint(cells: DataFrame, step: Step, rounds_per_step: int, store: Store) -> DataFrame:
     if GRID not in store:
         start = cells.withColumn("fill_round", F.expr("IF(height IS NULL, NULL, 0)"))
-        _commit_round(store, start, 0)
+        _commit_rounds(store, start, range(1))
     done = store.notes["round"]
     while store.parts(GRID) >= {_OPEN_PART, done}:
         active = store.read(GRID, {_OPEN_PART, done})
+        _commit_rounds(store, step(active), range(done + 1, done + 1 + rounds_per_step))
         done += rounds_per_step
-        _commit_round(store, step(active), done)
     return store.read(GRID)
 
 
-def _commit_round(store: Store, cells: DataFrame, round_no: int) -> None:
-    """Store a round, and report its null heights in the log and in the store's notes."""
+def _commit_rounds(store: Store, cells: DataFrame, rounds: range) -> None:
+    """Store some rounds, and report the null heights after each in the log and in the notes."""
     counts = Observation()
-    counted = cells.observe(counts, F.expr("count_if(height IS NULL) AS n_null"))
+    left = (F.expr(f"count_if(height IS NULL OR fill_round > {n}) AS after_{n}") for n in rounds)
     part = F.expr(f"coalesce(fill_round, {_OPEN_PART})")
-    store.put(GRID, Parted(counted, part, replacing={_OPEN_PART}))
-    n_null = counts.get["n_null"] if _OPEN_PART in store.parts(GRID) else 0
-    history = store.notes.get("null_heights", []) if round_no else []
-    store.commit(round=round_no, null_heights=[*history, n_null])
-    log.info("fill round %d: %d null heights", round_no, n_null)
+    store.put(GRID, Parted(cells.observe(counts, *left), part, replacing={_OPEN_PART}))
+
+    null_heights = [counts.get[f"after_{number}"] for number in rounds]
+    earlier = store.notes.get("null_heights", [])[: rounds.start]
+    store.commit(round=rounds[-1], null_heights=earlier + null_heights)
+    for number, n_null in zip(rounds, null_heights):
+        log.info("fill round %d: %d null heights", number, n_null)

@@ -2,8 +2,12 @@
 
 The smaller side is broadcast only once its size is known to suit
 ``spark.sql.autoBroadcastJoinThreshold``. Where Spark's estimate can't tell, the table is written
-out and measured, which is cheap next to shuffling the many rows. Beyond that size, both sides are
-shuffled in a way that spreads frequent keys.
+out and measured, which is cheap next to shuffling the many rows.
+
+Beyond that size, the join key is salted. That spreads each key over several tasks, which adaptive
+execution splits further. The salt is the number of a row's partition: it stays the same when a
+task is retried, parts copies of one row, and keeps neighbouring rows together for the aggregation
+that usually follows.
 """
 
 from __future__ import annotations
@@ -16,7 +20,9 @@ from pyspark.sql.types import NumericType
 
 from canopygrid.scratch import materialise
 
-SALTS = 16
+# Every salt costs a copy of the smaller table. An index is larger and has finer keys than facts.
+FACT_SALTS = 16
+INDEX_SALTS = 4
 
 # Spark holds compressed files against its threshold, so unpacked rows may take this many times it.
 _UNPACKED_ALLOWANCE = 8
@@ -28,11 +34,6 @@ def attach(
 ) -> DataFrame:
     """Join rows to the few facts about their tile, scene or site, which may own most of the rows.
 
-    Facts that are too large to broadcast are joined on a salted key. That spreads each key over
-    several tasks, which adaptive execution splits further. The salt is the number of a row's
-    partition: it stays the same when a task is retried, parts copies of one row, and keeps
-    neighbouring rows together for the aggregation that usually follows.
-
     ``how`` is inner, left, left_semi or left_anti.
     """
     keys = [on] if isinstance(on, str) else list(on)
@@ -41,19 +42,26 @@ def attach(
         facts, is_small = _measure(facts)
     if is_small:
         return rows.join(F.broadcast(facts), keys, how)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-    copies = facts.withColumn("_salt", F.explode(F.lit(list(range(SALTS)))))
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return _salted_join(rows, facts, keys, how, FACT_SALTS)
 
 
 def join_index(rows: DataFrame, index: DataFrame, on: Sequence[str]) -> DataFrame:
     """Join rows to a spatial index, whose entries are filed under small parts of the map.
 
     An index is always measured, as Spark's estimate overlooks that entries are filed many times.
-    Its keys are fine enough without a salt; adaptive execution splits a crowded one.
     """
     index, is_small = _measure(index)
-    return rows.join(index.hint("broadcast" if is_small else "merge"), list(on))
+    if is_small:
+        return rows.join(F.broadcast(index), list(on))
+    return _salted_join(rows, index, on, "inner", INDEX_SALTS)
+
+
+def _salted_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, salts: int
+) -> DataFrame:
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copies = other.withColumn("_salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def _broadcast_threshold(table: DataFrame) -> int:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canopygrid.functions import affine
-from canopygrid.functions.bands import is_observed, ndvi, ndvi_wrapped_byte
+from canopygrid.functions.bands import is_observed, ndvi
 from canopygrid.functions.paths import file_name, output_path, shot_time
 from canopygrid.operators.joins import attach
 from canopygrid.operators.mosaic import with_height_code
@@ -79,10 +79,12 @@ def band_samples(pixels: DataFrame, key: str) -> DataFrame:
     return samples.where("value IS NOT NULL")
 
 
-def six_band_pixels(scenes: DataFrame, pixels: DataFrame, mosaic: DataFrame) -> DataFrame:
-    """The distinct pixels of the enrichable scenes, with an index byte and a height code added."""
+def six_band_pixels(
+    scenes: DataFrame, pixels: DataFrame, mosaic: DataFrame, index: Column
+) -> DataFrame:
+    """The enrichable scenes' distinct pixels, with ``index`` as ``ndvi`` and a height code."""
     located = located_pixels(accepted(scenes, ENRICHABLE), pixels, "sample_bits")
-    indexed = located.withColumn("ndvi", ndvi_wrapped_byte("sample_bits"))
+    indexed = located.withColumn("ndvi", index)
     return with_height_code(indexed, mosaic).select(*SCENE_PIXEL, *SIX_BANDS)
 
 

@@ -1,12 +1,16 @@
-"""Adding vegetation-index and height bands to satellite scenes."""
+"""Adding vegetation-index and height bands to satellite scenes.
+
+``red`` and ``infrared`` name the bands of the index. Its byte wraps around below zero, as in the
+rasters that are stored already; with ``wrap`` off, negative indexes become 0.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopygrid.functions import affine
-from canopygrid.functions.bands import ndvi, ndvi_clamped_byte, ndvi_wrapped_byte
+from canopygrid.functions.bands import NEAR_INFRARED, RED, ndvi, ndvi_byte, ndvi_clamped_byte
 from canopygrid.functions.paths import file_name, name_matches, output_path
 from canopygrid.operators.cells import TILE, cell_grid
 from canopygrid.operators.frames import grid_centre
@@ -39,21 +43,30 @@ SCENE_TABLES = ("scenes", "scene_pixels")
 
 
 def _publish_six_bands(
-    store: Store, scenes: DataFrame, pixels: DataFrame, mosaic: DataFrame
+    store: Store, scenes: DataFrame, pixels: DataFrame, mosaic: DataFrame, index: Column
 ) -> DataFrame:
-    stacked = six_band_pixels(scenes, pixels, mosaic)
+    stacked = six_band_pixels(scenes, pixels, mosaic, index)
     rasters = Rasters(SCENE, SIX_BANDS, six_band_headers(scenes), stacked)
     return publish_rasters(store, rasters, refused=refused(scenes, ENRICHABLE))
 
 
-def enrich_scenes(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
+def enrich_scenes(
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    *,
+    red: str = RED,
+    infrared: str = NEAR_INFRARED,
+    wrap: bool = True,
+) -> DataFrame:
     """Add a vegetation-index band and the site's resampled heights to every four-band scene.
 
     Writes the six-band ``pixels`` and ``headers``, and ``refused`` for scenes with another band
     count or coordinate system.
     """
     scenes, pixels = read_tables(spark, source, *SCENE_TABLES)
-    return _publish_six_bands(Store(spark, output), scenes, pixels, read_mosaic(spark, source))
+    mosaic, index = read_mosaic(spark, source), ndvi_byte(red, infrared, wrap)
+    return _publish_six_bands(Store(spark, output), scenes, pixels, mosaic, index)
 
 
 def enrich_scene_folder(
@@ -68,7 +81,7 @@ def enrich_scene_folder(
     selected = scenes.where(name_matches(pattern))
     wanted = attach(pixels, selected.select("scene_id"), "scene_id", "left_semi")
     mosaic = read_mosaic(spark, source, sites=selected)
-    written = _publish_six_bands(Store(spark, output), selected, wanted, mosaic)
+    written = _publish_six_bands(Store(spark, output), selected, wanted, mosaic, ndvi_byte())
     totals = written.groupBy("scene_id").agg(
         F.expr("count(*) AS n_pixels"),
         F.expr("count_if(height_code != 0) AS n_with_height"),
@@ -114,10 +127,18 @@ def points_to_enriched_scenes(
         return first_wins(inside_zones(centres, read_polygons(spark, source), SHAPE))
 
     mosaic = stages.stage("cropped_mosaics", cropped_mosaics)
-    return _publish_six_bands(store, scenes, pixels, mosaic)
+    return _publish_six_bands(store, scenes, pixels, mosaic, ndvi_byte())
 
 
-def ndvi_only_rasters(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
+def ndvi_only_rasters(
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    *,
+    red: str = RED,
+    infrared: str = NEAR_INFRARED,
+    wrap: bool = True,
+) -> DataFrame:
     """Write a one-band, one-byte vegetation-index raster for every four-band scene.
 
     Writes ``pixels``, ``headers`` with each output's ``file_path``, and ``refused``.
@@ -125,7 +146,7 @@ def ndvi_only_rasters(spark: SparkSession, source: Source, output: Output = None
     scenes, pixels = read_tables(spark, source, *SCENE_TABLES)
     usable = accepted(scenes, FOUR_BANDS)
     index = pixels_of(usable, pixels, "sample_bits").select(
-        *SCENE_PIXEL, ndvi_wrapped_byte("sample_bits").alias("ndvi")
+        *SCENE_PIXEL, ndvi_byte(red, infrared, wrap).alias("ndvi")
     )
     headers = usable.withColumns({"band_count": F.lit(1), "file_path": output_path("ndvi_raster")})
     rasters = Rasters(SCENE, ["ndvi"], headers, index)
@@ -161,10 +182,12 @@ def ndvi_height_stack(spark: SparkSession, source: Source, output: Output = None
     )
 
 
-def georeferenced_ndvi(spark: SparkSession, source: Source) -> DataFrame:
+def georeferenced_ndvi(
+    spark: SparkSession, source: Source, *, red: str = RED, infrared: str = NEAR_INFRARED
+) -> DataFrame:
     """Every scene pixel's map position and true vegetation index, with a byte that doesn't wrap."""
     scenes, pixels = read_tables(spark, source, *SCENE_TABLES)
-    indexed = located_pixels(accepted(scenes, ENRICHABLE), pixels).withColumn("ndvi", ndvi())
-    return indexed.select(
+    located = located_pixels(accepted(scenes, ENRICHABLE), pixels)
+    return located.withColumn("ndvi", ndvi(red, infrared)).select(
         *SCENE_PIXEL, "x", "y", "ndvi", ndvi_clamped_byte("ndvi").alias("ndvi_byte")
     )

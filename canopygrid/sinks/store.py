@@ -35,7 +35,7 @@ COMMITS = "_commits"
 _PART = "part"
 _FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": "true"}}
 
-# Several tasks write each part, taking turns at stripes of this many lines or metres.
+# Several tasks write each part, taking turns at stripes of this many lines.
 _WRITERS_PER_PART = 8
 _STRIPE_WIDTH = 32
 _MIN_BUCKETS = 4
@@ -47,8 +47,9 @@ class Clustered:
 
     The first key is hashed to one of a fixed number of *parts*, so many small tiles don't make
     many small files. Files are sorted by all keys, so Parquet's statistics skip the other ids.
-    Of three or more keys, the last two are a position, along which a large id is shared out among
-    several writers. Spark splits further what is still too large for one task.
+    A large id is shared out among several writers, and Spark splits further what is still too
+    large for one task. Of three or more keys, the last two must be a unique position; a writer
+    then gets whole stripes of the grid.
 
     The rows replace the whole table, or only the parts listed in ``replacing``; with an empty list
     they are added. ``gathered`` rows stem from ``Store.gather`` and aren't shuffled again.
@@ -147,10 +148,11 @@ class Store:
 
     def gather(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Shuffle rows into tasks of even size that each serve few parts of a clustered table."""
-        writer = self._bucket(F.col(keys[0])) * _WRITERS_PER_PART
+        turn = F.spark_partition_id()
         if len(keys) >= 3:
-            stripe = F.floor(F.col(keys[-2]) / _STRIPE_WIDTH) % _WRITERS_PER_PART
-            writer += F.pmod(F.hash(*keys[:-2]) + stripe, F.lit(_WRITERS_PER_PART))
+            turn = F.hash(*keys[:-2]) + F.floor(F.col(keys[-2]) / _STRIPE_WIDTH)
+        writers = F.lit(_WRITERS_PER_PART)
+        writer = self._bucket(F.col(keys[0])) * writers + F.pmod(turn, writers)
         return rows.withColumn("_writer", writer).hint("rebalance", "_writer").drop("_writer")
 
     def put(self, name: str, table: Table, *, file_format: str = "parquet") -> None:

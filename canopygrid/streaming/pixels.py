@@ -7,10 +7,17 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from canopygrid.functions.bands import ndvi_byte
 from canopygrid.operators.frames import grid_centre
 from canopygrid.operators.joins import attach
 from canopygrid.operators.mosaic import SITE_PIXEL, build_mosaic, first_wins
-from canopygrid.operators.scenes import ENRICHABLE, SCENE_PIXEL, refusal, six_band_pixels
+from canopygrid.operators.scenes import (
+    ENRICHABLE,
+    SCENE_PIXEL,
+    distinct_pixels,
+    refusal,
+    six_band_pixels,
+)
 from canopygrid.plans.mosaics import read_mosaic
 from canopygrid.scratch import materialise
 from canopygrid.sinks.store import Clustered, Output, Store
@@ -65,11 +72,12 @@ def stream_enrich_scenes(
         if "pixels" in store:
             arriving = materialise(pixels.select("scene_id").distinct())
             nearby = store.read("pixels", store.parts_of(arriving, "scene_id"))
-            written = attach(nearby, arriving, "scene_id", "left_semi")
-            fresh = pixels.join(written.hint("merge"), list(SCENE_PIXEL), "left_anti")
+            written = attach(nearby, arriving, "scene_id", "left_semi").hint("merge")
+            fresh = distinct_pixels(pixels).join(written, list(SCENE_PIXEL), "left_anti")
         judged = attach(pixels, verdicts, "scene_id", "left").fillna("no_header", ["reason"])
+        enriched = six_band_pixels(scenes, fresh, mosaic(), ndvi_byte())
         store.put_all(
-            pixels=Clustered(six_band_pixels(scenes, fresh, mosaic()), SCENE_PIXEL, replacing=()),
+            pixels=Clustered(enriched, SCENE_PIXEL, replacing=()),
             set_aside=Clustered(judged.where("reason != ''"), SCENE_PIXEL, replacing=()),
         )
 

@@ -47,10 +47,13 @@ def filled_by_hand(heights: dict) -> list[tuple]:
 @pytest.mark.parametrize("rounds_per_commit", [1, 2, 7])
 def test_blocks_and_commits_do_not_affect_the_fill(spark, heights, source, rounds_per_commit):
     cells = cell_grid(read_table(spark, source, "lidar_points")).select(*TILE_CELL, "height")
+    store, expected = Store(spark), filled_by_hand(heights)
     filled = fill_from_adjacent(
-        cells, TILE, Store(spark), rounds_per_commit=rounds_per_commit, block_size=4
+        cells, TILE, store, rounds_per_commit=rounds_per_commit, block_size=4
     )
-    assert rows_of(filled) == filled_by_hand(heights)
+    assert rows_of(filled) == expected
+    for number, n_null in enumerate(store.notes["null_heights"]):
+        assert n_null == sum(row[-1] is None or row[-1] > number for row in expected)
 
 
 def test_blocks_do_not_affect_the_ground_model(spark, source):

@@ -1,4 +1,4 @@
-"""What the jobs write beside their pixels: headers, and lists of refused input."""
+"""What the jobs write beside their pixels, and what their options change."""
 
 from __future__ import annotations
 
@@ -90,3 +90,16 @@ def test_unpacking_blocks_gives_the_mosaic_back(spark, site):
 def test_a_folder_can_be_merged_with_its_last_file(spark, site):
     merged = mosaics.merge_tile_folder(spark, site, pattern="r?.tif", drop_last=False)
     assert rows_of(merged) == [(1, 2, None, 0, 4, 12, 8, 2, 90)]
+
+
+def test_the_index_can_take_other_bands_without_wrapping(spark, site):
+    index = enrichment.ndvi_only_rasters(spark, site, red="b1", infrared="b2")
+    enriched = enrichment.enrich_scenes(spark, site, red="b4", infrared="b1", wrap=False)
+    assert (rows_of(index, "ndvi"), rows_of(enriched, "ndvi")) == ([(84,), (84,)], [(0,)])
+
+
+def test_the_stretch_can_leave_out_black_samples(spark, tmp_path):
+    pixels = [(1, 0, 0, 0, 0, 0, 0), (1, 0, 1, 100, 120, 180, 200)]
+    source = write_tables(tmp_path, scenes=[header(1, 1, 0, 0, 2, 1, 4, 16)], scene_pixels=pixels)
+    stretched = scene_quality.normalise_scenes(spark, source, count_black=False)
+    assert rows_of(stretched) == [(1, 0, 0, 0, 0, 0, 255, 0), (1, 0, 1, 0, 51, 204, 255, 255)]

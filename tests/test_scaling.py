@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canopygrid import Store
+from canopygrid.functions.bands import ndvi_byte
 from canopygrid.operators.cells import cell_grid
 from canopygrid.operators.joins import attach, join_index
 from canopygrid.operators.scenes import six_band_pixels
@@ -51,7 +52,7 @@ def test_the_grid_takes_one_pruned_scan_and_one_shuffle(spark, sample, plan_of):
 
 def test_enrichment_stays_in_the_jvm(spark, sample, plan_of):
     scenes, pixels = read_tables(spark, sample, "scenes", "scene_pixels")
-    plan = plan_of(six_band_pixels(scenes, pixels, mosaics.read_mosaic(spark, sample)))
+    plan = plan_of(six_band_pixels(scenes, pixels, mosaics.read_mosaic(spark, sample), ndvi_byte()))
     assert "Python" not in plan
     assert plan.count("Exchange hashpartitioning") <= 3
 
