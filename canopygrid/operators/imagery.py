@@ -60,8 +60,10 @@ def with_newest_pixel(points: DataFrame, scenes: DataFrame, pixels: DataFrame) -
     )
     hits = sample_scenes(lots, scenes, pixels, _precedence().alias("precedence"))
     chosen = ("scene_id", *BANDS)
+    # A point's hits lie in different tasks, so aggregating before the shuffle would gain nothing.
     newest = (
         lots.unionByName(hits, allowMissingColumns=True)
+        .repartition(*lots.columns)
         .groupBy(*lots.columns)
         .agg(*(F.min_by(name, "precedence").alias(name) for name in chosen))
     )

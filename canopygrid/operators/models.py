@@ -1,13 +1,13 @@
-"""Models of pixels, trained and applied with Spark ML."""
+"""Models of pixels, trained with Spark ML."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import itertools
+from collections.abc import Callable, Iterable
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import PolynomialExpansion, StringIndexer
+from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -17,9 +17,15 @@ from canopygrid.functions.bands import SENSOR_MAX, ndvi
 from canopygrid.functions.heights import MAX_CODE
 from canopygrid.functions.numeric import clamp
 from canopygrid.schemas import BANDS
+from canopygrid.scratch import materialise
 
 SEED = 7
 
+# Training sums up pixels in bins of features. Pixels that fill too few bins are kept apart instead.
+_BINS_PER_UNIT = 32
+_BINS_PER_CLUSTER = 20
+_BINS_FOR_EVERY_VALUE = 1e12
+
 # Spark 4.1 can't always ship a forest of two classes to the tasks, so unused ones are declared.
 _MIN_CLASSES = 3
 
@@ -38,10 +44,6 @@ def pixel_features() -> dict[str, Column]:
     return spectral_features() | {"height": F.col("height_code") / MAX_CODE}
 
 
-def _with_vector(rows: DataFrame, features: dict[str, Column]) -> DataFrame:
-    return rows.withColumn("features", array_to_vector(F.array(*features.values())))
-
-
 def train_cover_model(examples: DataFrame) -> Model:
     """Learn ``cover`` with a random forest. The model adds ``predicted_cover``.
 
@@ -49,7 +51,7 @@ def train_cover_model(examples: DataFrame) -> Model:
     """
     if examples.isEmpty():
         return lambda rows: rows.withColumn("predicted_cover", F.lit(None).cast("string"))
-    features = pixel_features()
+    features = pixel_features().values()
     indexer = StringIndexer(inputCol="cover", outputCol="label").fit(examples)
     classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(indexer.labels), _MIN_CLASSES)}}
     labelled = indexer.transform(examples).withMetadata("label", classes)
@@ -63,27 +65,65 @@ def train_cover_model(examples: DataFrame) -> Model:
 def train_height_model(examples: DataFrame) -> Model:
     """Learn ``height_code`` from the bands alone. The model adds ``predicted_code``.
 
-    It is a quadratic least-squares fit, which takes one pass over any number of pixels. Without
-    examples it gives null.
+    It is a quadratic least-squares fit, applied as a plain column expression. Without examples it
+    gives null.
     """
-    if examples.isEmpty():
-        return lambda rows: rows.withColumn("predicted_code", F.lit(None).cast("double"))
     features = spectral_features()
-    terms = PolynomialExpansion(degree=2, inputCol="features", outputCol="terms")
-    regression = LinearRegression(featuresCol="terms", labelCol="height_code", solver="normal")
-    fit = Pipeline(stages=[terms, regression]).fit(_with_vector(examples, features))
-    code = clamp(F.col("prediction"), 1.0, float(MAX_CODE)).alias("predicted_code")
-    return lambda rows: fit.transform(_with_vector(rows, features)).select(*rows.columns, code)
-
-
-def with_clusters(pixels: DataFrame, n_clusters: int) -> DataFrame:
-    """Add ``cluster_no`` from k-means on the pixel features."""
-    if pixels.isEmpty():
-        return pixels.withColumn("cluster_no", F.lit(None).cast("int"))
-    vectors = _with_vector(pixels, pixel_features())
-    # Seeding can miss rare kinds of pixel among very many equal ones; more steps then find them.
+    bins = _summarise(examples, features, _BINS_PER_UNIT, F.avg("height_code").alias("label"))
+    if bins.isEmpty():
+        return lambda rows: rows.withColumn("predicted_code", F.lit(None).cast("double"))
+    fit = LinearRegression(weightCol="weight", solver="normal").fit(
+        _with_vector(bins, _quadratic_terms(map(F.col, features)))
+    )
+    terms = zip(_quadratic_terms(features.values()), fit.coefficients.toArray().tolist())
+    estimate = sum((term * factor for term, factor in terms), F.lit(fit.intercept))
+    return lambda rows: rows.withColumn("predicted_code", clamp(estimate, 1.0, float(MAX_CODE)))
+
+
+def train_cluster_model(pixels: DataFrame, n_clusters: int) -> Model:
+    """Find clusters of the pixel features by k-means. The model adds ``cluster_no``."""
+    features = pixel_features()
+    bins = _summarise(pixels, features, _BINS_PER_UNIT)
+    n_bins = bins.count()
+    if not n_bins:
+        return lambda rows: rows.withColumn("cluster_no", F.lit(None).cast("int"))
+    if n_bins < _BINS_PER_CLUSTER * n_clusters:
+        bins = _summarise(pixels, features, _BINS_FOR_EVERY_VALUE)
+
+    vectors = _with_vector(bins, map(F.col, features))
+    # Seeding can miss kinds of pixel that are nearly alike; more steps then find them.
     for steps in (2, 10 * n_clusters):
-        model = KMeans(k=n_clusters, seed=SEED, initSteps=steps, tol=1e-3, maxIter=50).fit(vectors)
-        if len(model.clusterCenters()) == n_clusters:
+        k_means = KMeans(k=n_clusters, weightCol="weight", initSteps=steps, tol=1e-3, maxIter=50)
+        centres = k_means.setSeed(SEED).fit(vectors).clusterCenters()
+        if len(centres) == n_clusters:
             break
-    return model.transform(vectors).select(*pixels.columns, F.col("prediction").alias("cluster_no"))
+    distances = F.array(*(_squared_distance(features.values(), c.tolist()) for c in centres))
+    nearest = (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    return lambda rows: rows.withColumn("cluster_no", nearest)
+
+
+def _summarise(
+    rows: DataFrame, features: dict[str, Column], bins_per_unit: float, *extra: Column
+) -> DataFrame:
+    """The mean features, ``weight`` and extra aggregates of the rows in each bin of features.
+
+    All rows count, but the number of bins is bounded. So one pass over the pixels is enough,
+    however often the training goes over its input.
+    """
+    cuts = (F.floor(value * bins_per_unit).alias(f"{name}_bin") for name, value in features.items())
+    means = (F.avg(value).alias(name) for name, value in features.items())
+    return materialise(rows.groupBy(*cuts).agg(*means, F.count("*").alias("weight"), *extra))
+
+
+def _with_vector(rows: DataFrame, features: Iterable[Column]) -> DataFrame:
+    return rows.withColumn("features", array_to_vector(F.array(*features)))
+
+
+def _quadratic_terms(features: Iterable[Column]) -> list[Column]:
+    linear = list(features)
+    return linear + [a * b for a, b in itertools.combinations_with_replacement(linear, 2)]
+
+
+def _squared_distance(features: Iterable[Column], centre: list[float]) -> Column:
+    offsets = (feature - value for feature, value in zip(features, centre))
+    return sum(offset * offset for offset in offsets)

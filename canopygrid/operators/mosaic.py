@@ -60,7 +60,8 @@ def with_height_code(rows: DataFrame, mosaic: DataFrame) -> DataFrame:
     With pixel centres as the positions, this is nearest-neighbour resampling onto any grid.
     """
     codes = mosaic.select(*SITE_PIXEL, F.col("code").alias("height_code"))
-    found = rows.withColumns(grid_pixel()).join(codes, list(SITE_PIXEL), "left")
+    # A stored mosaic compresses too well for its size to tell whether it could be broadcast.
+    found = rows.withColumns(grid_pixel()).join(codes.hint("merge"), list(SITE_PIXEL), "left")
     return found.select(*rows.columns, "height_code").fillna(NODATA, ["height_code"])
 
 

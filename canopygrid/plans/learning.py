@@ -85,7 +85,8 @@ def pixel_clusters(
 
     Writes ``pixels``, and ``clusters`` with each cluster's size and mean features.
     """
-    grouped = models.with_clusters(_observed_with_heights(spark, source), n_clusters)
+    pixels = _observed_with_heights(spark, source)
+    grouped = models.train_cluster_model(pixels, n_clusters)(pixels)
     means = [F.avg(value).alias(f"mean_{name}") for name, value in models.pixel_features().items()]
     store = Store(spark, output)
     store.publish(

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from canopygrid.files import Location
+from canopygrid.operators.joins import attach
 from canopygrid.scratch import scratch_folder
 from canopygrid.session import run_together
 
@@ -142,6 +143,12 @@ class Store:
         part = self.spark.range(1).select(self._bucket(F.lit(value))).first()[0]
         return self.read(name, {part}).where(F.col(self._tables[name]["key"]) == value)
 
+    def read_ids(self, name: str, wanted: DataFrame) -> DataFrame:
+        """The rows of a clustered table whose id occurs in ``wanted``, read from their folders."""
+        key = self._tables[name]["key"]
+        nearby = self.read(name, self.parts_of(wanted, key))
+        return attach(nearby, wanted.select(key).distinct(), key, "left_semi")
+
     def parts_of(self, rows: DataFrame, key: str) -> set[int]:
         """The parts of clustered tables in which these rows' ids lie; at most one per bucket."""
         return {row[0] for row in rows.select(self._bucket(F.col(key))).distinct().collect()}

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import functools
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,15 +11,16 @@ from canopygrid.operators.joins import attach
 from canopygrid.operators.mosaic import SITE_PIXEL, build_mosaic, first_wins
 from canopygrid.operators.scenes import (
     ENRICHABLE,
+    SCENE,
     SCENE_PIXEL,
     distinct_pixels,
     refusal,
     six_band_pixels,
 )
-from canopygrid.plans.mosaics import read_mosaic
+from canopygrid.plans.mosaics import HEIGHT_TABLES, read_mosaic
 from canopygrid.scratch import materialise
 from canopygrid.sinks.store import Clustered, Output, Store
-from canopygrid.sources.tables import Source, read_table
+from canopygrid.sources.tables import Source, fingerprints, read_table
 from canopygrid.streaming.batches import FILES_PER_BATCH, apply_batches, read_arrivals
 
 _WORD_BITS = 64
@@ -60,25 +59,27 @@ def stream_enrich_scenes(
     """Add the index and height bands to scene pixels as they arrive, writing each pixel once.
 
     Appends to ``pixels``, against which repeats are checked however late they come. Rows of refused
-    and unlisted scenes go to ``set_aside`` with the reason.
+    and unlisted scenes go to ``set_aside`` with the reason. The height mosaic is built once, below
+    ``checkpoint``, and a batch takes from it and from ``pixels`` only what concerns its scenes.
     """
     scenes = read_table(spark, source, "scenes")
     verdicts = scenes.select("scene_id", F.coalesce(refusal(ENRICHABLE), F.lit("")).alias("reason"))
-    mosaic = functools.cache(lambda: materialise(read_mosaic(spark, source)))
     store = Store(spark, output)
+    heights = store.checkpoint(fingerprints(spark, source, *HEIGHT_TABLES))
+    heights.stage("mosaic", lambda: Clustered(read_mosaic(spark, source), SITE_PIXEL))
 
     def apply(pixels: DataFrame) -> None:
-        fresh = pixels
+        arriving = materialise(pixels.select("scene_id").distinct().join(scenes, "scene_id"))
+        fresh = distinct_pixels(pixels)
         if "pixels" in store:
-            arriving = materialise(pixels.select("scene_id").distinct())
-            nearby = store.read("pixels", store.parts_of(arriving, "scene_id"))
-            written = attach(nearby, arriving, "scene_id", "left_semi").hint("merge")
-            fresh = distinct_pixels(pixels).join(written, list(SCENE_PIXEL), "left_anti")
+            written = store.read_ids("pixels", arriving).hint("merge")
+            fresh = fresh.join(written, list(SCENE_PIXEL), "left_anti")
+        mosaic = heights.read_ids("mosaic", arriving)
+        enriched = six_band_pixels(arriving, fresh, mosaic, ndvi_byte())
         judged = attach(pixels, verdicts, "scene_id", "left").fillna("no_header", ["reason"])
-        enriched = six_band_pixels(scenes, fresh, mosaic(), ndvi_byte())
         store.put_all(
             pixels=Clustered(enriched, SCENE_PIXEL, replacing=()),
-            set_aside=Clustered(judged.where("reason != ''"), SCENE_PIXEL, replacing=()),
+            set_aside=Clustered(judged.where("reason != ''"), SCENE, replacing=()),
         )
 
     arrivals = read_arrivals(spark, source, "scene_pixels", files_per_batch)
