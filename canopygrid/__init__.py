@@ -2,6 +2,6 @@
 
 from canopygrid.scratch import release_scratch
 from canopygrid.session import build_session
-from canopygrid.sinks.store import Store
+from canopygrid.store import Store
 
 __all__ = ["Store", "build_session", "release_scratch"]

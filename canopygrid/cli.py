@@ -14,8 +14,8 @@ from canopygrid.jobs import JOBS
 from canopygrid.schemas import TABLES
 from canopygrid.scratch import release_scratch
 from canopygrid.session import build_session
-from canopygrid.sinks.store import Store
 from canopygrid.sources.tables import locate
+from canopygrid.store import Store
 
 PREVIEW_ROWS = 10
 

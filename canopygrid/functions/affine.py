@@ -66,8 +66,12 @@ def shifted(row: ColumnOrName, column: ColumnOrName) -> Column:
 
 
 def footprint() -> dict[str, Column]:
-    """The ``west``, ``south``, ``east`` and ``north`` bounds of the four outer corners."""
-    rows, columns = (0, F.col("height_px")), (0, F.col("width_px"))
+    """The ``bounds`` of the whole raster."""
+    return bounds((0, F.col("height_px")), (0, F.col("width_px")))
+
+
+def bounds(rows: tuple[Number, Number], columns: tuple[Number, Number]) -> dict[str, Column]:
+    """The ``west``, ``south``, ``east`` and ``north`` bounds of a window's four corners."""
     xs, ys = zip(*(to_position(row, column) for row in rows for column in columns))
     return {
         "west": F.least(*xs),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from canopygrid.functions.heights import snap, vegetation_height
 from canopygrid.functions.numeric import finite, is_finite
-from canopygrid.operators.joins import attach
+from canopygrid.joins import attach
 
 # The point classes that count; buildings, water and noise are left out.
 VEGETATION = 1

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canopygrid.operators.joins import attach
+from canopygrid.joins import attach
 from canopygrid.scratch import materialise
 from canopygrid.session import ship_with_tasks
 

@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from canopygrid.functions.arrays import median, sorted_values
 from canopygrid.functions.numeric import pair_key
+from canopygrid.layouts import Parted
 from canopygrid.operators.blocks import BLOCK_SIZE
 from canopygrid.operators.cells import TILE_CELL
 from canopygrid.operators.growth import grow_into_open_cells
 from canopygrid.operators.neighbours import with_adjacent_heights
 from canopygrid.operators.scan_order import NEIGHBOURS, with_scan_neighbours
-from canopygrid.sinks.store import Parted, Store
+from canopygrid.store import Store
 
 log = logging.getLogger(__name__)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from canopygrid.functions import affine
 from canopygrid.functions.heights import NODATA
 from canopygrid.functions.numeric import floor_div
-from canopygrid.operators.joins import attach
+from canopygrid.joins import attach
 from canopygrid.schemas import GRID_SRID
 
 PIXELS_PER_METRE = 2

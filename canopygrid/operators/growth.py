@@ -12,9 +12,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from canopygrid.joins import attach
 from canopygrid.operators.blocks import BLOCK, BLOCK_SIZE, into_blocks, is_at_home
 from canopygrid.operators.cells import TILE_CELL, tile_extents
-from canopygrid.operators.joins import attach
 from canopygrid.session import ship_with_tasks
 
 ship_with_tasks(__name__)

@@ -1,4 +1,4 @@
-"""Work across scenes of differing grids: sampling them, merging them and comparing them."""
+"""Work across scenes of differing grids: merging them and comparing them."""
 
 from __future__ import annotations
 
@@ -8,78 +8,18 @@ from pyspark.sql import functions as F
 from canopygrid.functions import affine
 from canopygrid.functions.bands import is_observed, ndvi
 from canopygrid.functions.numeric import floor_div
-from canopygrid.functions.paths import shot_time
-from canopygrid.operators.boxes import points_in_boxes
-from canopygrid.operators.joins import attach
-from canopygrid.operators.scenes import SCENE_PIXEL, distinct_pixels
+from canopygrid.joins import attach
+from canopygrid.operators.scenes import SCENE_PIXEL
 from canopygrid.schemas import BANDS
-from canopygrid.scratch import materialise
 
 MAP_SQUARE = ("square_x", "square_y")
 
-# Copies of one point travel in lots of this size, so that no task hands back all of them.
-_COPIES_PER_LOT = 10_000
-
-# A scene's precedence leaves room for this many with one shot time, and puts the undated ones last.
-_SCENES_PER_SECOND = 2**25
-_UNDATED = 2**62
-
 
 def map_square(size: float) -> dict[str, Column]:
     """The ``square_x`` and ``square_y`` of (``x``, ``y``) among squares of this many metres."""
     return {"square_x": floor_div("x", size), "square_y": floor_div("y", size)}
 
 
-def sample_scenes(
-    points: DataFrame, scenes: DataFrame, pixels: DataFrame, *fields: Column | str
-) -> DataFrame:
-    """Pair points (``site_id``, ``x``, ``y``) with the observed pixel of each scene at that spot.
-
-    Points first find the scenes whose footprint holds them. Each scene's affine then gives the one
-    pixel to look up. ``fields`` of the header are added too.
-    """
-    footprints = scenes.withColumns(affine.footprint()).select(
-        "scene_id", "site_id", "affine", "west", "south", "east", "north", *fields
-    )
-    covered = points_in_boxes(points, footprints, ["site_id"])
-    wanted = covered.withColumns(affine.containing_pixel("x", "y")).drop("affine")
-    # Pixel files compress too well for their size to tell whether they could be broadcast.
-    observed = distinct_pixels(pixels.where(is_observed())).hint("merge")
-    return wanted.join(observed, list(SCENE_PIXEL))
-
-
-def with_newest_pixel(points: DataFrame, scenes: DataFrame, pixels: DataFrame) -> DataFrame:
-    """Add the ``scene_id`` and bands of the newest observed pixel at each point, or nulls.
-
-    Scenes without a shot time count as oldest, and ties go to the lowest id. Equal points are
-    looked up once and handed back as often as they came.
-    """
-    counted = points.groupBy(*points.columns).count()
-    lots = materialise(
-        counted.selectExpr("*", f"explode(sequence(1, count, {_COPIES_PER_LOT})) AS first_copy")
-    )
-    hits = sample_scenes(lots, scenes, pixels, _precedence().alias("precedence"))
-    chosen = ("scene_id", *BANDS)
-    # A point's hits lie in different tasks, so aggregating before the shuffle would gain nothing.
-    newest = (
-        lots.unionByName(hits, allowMissingColumns=True)
-        .repartition(*lots.columns)
-        .groupBy(*lots.columns)
-        .agg(*(F.min_by(name, "precedence").alias(name) for name in chosen))
-    )
-    copies = F.expr(f"sequence(first_copy, least(count, first_copy + {_COPIES_PER_LOT - 1}))")
-    return newest.withColumn("copy", F.explode(copies)).select(*points.columns, *chosen)
-
-
-def _precedence() -> Column:
-    """One number that orders a site's scenes, so that picking the first needs no sort."""
-    among_equals = F.row_number().over(
-        Window.partitionBy("site_id", shot_time()).orderBy("scene_id")
-    )
-    by_time = -F.unix_seconds(shot_time()) * _SCENES_PER_SECOND
-    return F.coalesce(by_time, F.lit(_UNDATED)) + among_equals
-
-
 def merged_headers(scenes: DataFrame) -> DataFrame:
     """Per site, the header of one image that spans its unrotated scenes.
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from canopygrid.functions.arrays import densify
 from canopygrid.functions.heights import NODATA
+from canopygrid.joins import attach
 from canopygrid.operators.frames import GRID_PIXEL, bounding_frames, grid_pixel, with_frames
-from canopygrid.operators.joins import attach
 
 SITE = ("site_id",)
 SITE_PIXEL = ("site_id", *GRID_PIXEL)

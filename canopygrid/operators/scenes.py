@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from canopygrid.functions import affine
 from canopygrid.functions.bands import is_observed, ndvi
 from canopygrid.functions.paths import file_name, output_path, shot_time
-from canopygrid.operators.joins import attach
+from canopygrid.joins import attach
 from canopygrid.operators.mosaic import with_height_code
 from canopygrid.schemas import BANDS, GRID_SRID
 
@@ -57,7 +57,14 @@ def pixels_of(scenes: DataFrame, pixels: DataFrame, *fields: Column | str) -> Da
 
 def located_pixels(scenes: DataFrame, pixels: DataFrame, *fields: Column | str) -> DataFrame:
     """As ``pixels_of``, with the ``site_id`` and the centre ``x`` and ``y`` of each pixel."""
-    placed = pixels_of(scenes, pixels, "site_id", "affine", *fields)
+    return with_centres(distinct_pixels(pixels), scenes, "scene_id", *fields)
+
+
+def with_centres(
+    pixels: DataFrame, headers: DataFrame, key: str, *fields: Column | str
+) -> DataFrame:
+    """Add ``site_id``, the centre ``x`` and ``y`` and header fields to any raster's pixels."""
+    placed = attach(pixels, headers.select(key, "site_id", "affine", *fields), key)
     return placed.withColumns(affine.pixel_centre()).drop("affine")
 
 

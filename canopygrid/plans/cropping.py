@@ -10,23 +10,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopygrid.functions import affine
 from canopygrid.functions.heights import NODATA
+from canopygrid.joins import attach
+from canopygrid.layouts import Clustered
 from canopygrid.operators import crop
 from canopygrid.operators.cells import located
 from canopygrid.operators.frames import frame_headers, one_byte_band
-from canopygrid.operators.joins import attach
 from canopygrid.operators.mosaic import build_mosaic, site_frames
-from canopygrid.operators.scenes import ON_GRID, accepted, located_pixels, refused
+from canopygrid.operators.scenes import ON_GRID, accepted, located_pixels, refused, with_centres
 from canopygrid.operators.zones import SHAPE, inside_zones
 from canopygrid.plans.boundaries import read_polygons, read_shapes
 from canopygrid.plans.mosaics import HEIGHT_TABLES
 from canopygrid.schemas import BANDS, HEIGHT_BANDS
 from canopygrid.scratch import materialise
 from canopygrid.sinks.rasters import PIXEL, Rasters, publish_rasters
-from canopygrid.sinks.store import Clustered, Output, Store
 from canopygrid.sources.geojson import DEGREES, GRID
 from canopygrid.sources.tables import Source, read_table, read_tables
+from canopygrid.store import Output, Store
 
 Systems = tuple[str, ...]
 
@@ -67,9 +67,7 @@ def crop_height_rasters(
     rasters, pixels = read_tables(spark, source, *HEIGHT_TABLES)
     polygons = read_polygons(spark, source, systems)
     headers = materialise(crop.crop_headers(rasters, polygons))
-    places = rasters.select("raster_id", "site_id", "affine")
-    valid = attach(pixels.where(f"code != {NODATA}"), places, "raster_id")
-    centres = valid.withColumns(affine.pixel_centre()).drop("affine")
+    centres = with_centres(pixels.where(f"code != {NODATA}"), rasters, "raster_id")
     inside = crop.crop_pixels(centres, "raster_id", polygons, headers)
 
     pair = ("raster_id", "shape_id")

@@ -9,12 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopygrid.functions import affine
 from canopygrid.functions.bands import NEAR_INFRARED, RED, ndvi, ndvi_byte, ndvi_clamped_byte
 from canopygrid.functions.paths import file_name, name_matches, output_path
+from canopygrid.joins import attach
 from canopygrid.operators.cells import TILE, cell_grid
 from canopygrid.operators.frames import grid_centre
-from canopygrid.operators.joins import attach
 from canopygrid.operators.mosaic import SITE_PIXEL, first_wins, with_height_code
 from canopygrid.operators.rasterise import paint, unknown_as_bare
 from canopygrid.operators.scenes import (
@@ -31,13 +30,14 @@ from canopygrid.operators.scenes import (
     refused,
     six_band_headers,
     six_band_pixels,
+    with_centres,
 )
 from canopygrid.operators.zones import SHAPE, inside_zones
 from canopygrid.plans.boundaries import read_polygons
 from canopygrid.plans.mosaics import read_mosaic
 from canopygrid.sinks.rasters import PIXEL, Rasters, publish_rasters
-from canopygrid.sinks.store import Output, Store
 from canopygrid.sources.tables import Source, fingerprints, read_tables
+from canopygrid.store import Output, Store
 
 SCENE_TABLES = ("scenes", "scene_pixels")
 
@@ -160,12 +160,10 @@ def ndvi_height_stack(spark: SparkSession, source: Source, output: Output = None
     """
     rasters, lines = read_tables(spark, source, "ndvi_rasters", "ndvi_lines")
     usable = accepted(rasters, ON_GRID)
-    places = usable.select("ndvi_id", "site_id", "affine")
-    centres = (
-        attach(lines.dropDuplicates(["ndvi_id", "pix_row"]), places, "ndvi_id")
-        .selectExpr("* EXCEPT (samples)", "posexplode(samples) AS (pix_col, ndvi)")
-        .withColumns(affine.pixel_centre())
+    samples = lines.dropDuplicates(["ndvi_id", "pix_row"]).selectExpr(
+        "ndvi_id", "pix_row", "posexplode(samples) AS (pix_col, ndvi)"
     )
+    centres = with_centres(samples, usable, "ndvi_id")
     bands = ("ndvi", "height_code")
     stacked = with_height_code(centres, read_mosaic(spark, source, sites=usable))
     headers = usable.withColumns(

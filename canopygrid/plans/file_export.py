@@ -12,8 +12,8 @@ from canopygrid.schemas import HEIGHT_BANDS
 from canopygrid.scratch import scratch_folder
 from canopygrid.sinks.geotiff import write_geotiffs
 from canopygrid.sinks.rasters import Rasters, read_rasters
-from canopygrid.sinks.store import Output, Store
 from canopygrid.sources.tables import Source, read_tables
+from canopygrid.store import Output, Store
 
 
 def export_geotiffs(

@@ -12,16 +12,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopygrid.functions import affine
 from canopygrid.functions.heights import NODATA
-from canopygrid.operators.joins import attach
-from canopygrid.operators.scenes import SCENE_PIXEL
+from canopygrid.joins import attach
+from canopygrid.operators.scenes import SCENE_PIXEL, with_centres
 from canopygrid.schemas import BANDS, TABLES
 from canopygrid.scratch import materialise
 from canopygrid.sinks.rasters import PIXEL
-from canopygrid.sinks.store import Output, Store
 from canopygrid.sources import geotiff, las
 from canopygrid.sources.listing import defects, list_files
+from canopygrid.store import Output, Store
 
 
 def import_point_folder(
@@ -56,8 +55,8 @@ def import_scene_folder(
     files = geotiff.describe_files(list_files(spark, folder, pattern, "scene_id"))
     store = Store(spark, output)
     pixels = _import_geotiffs(store, files, "scenes", "scene_pixels", lambda decoded: decoded)
-    placed = attach(pixels, store.read("scenes").select("scene_id", "affine"), "scene_id")
-    return placed.withColumns(affine.pixel_centre()).select(*SCENE_PIXEL, "x", "y", *BANDS)
+    placed = with_centres(pixels, store.read("scenes"), "scene_id")
+    return placed.select(*SCENE_PIXEL, "x", "y", *BANDS)
 
 
 def import_height_folder(

@@ -13,8 +13,8 @@ from canopygrid.operators.neighbours import with_adjacent_heights, with_axis_nei
 from canopygrid.operators.regions import find_gaps
 from canopygrid.operators.scan_order import NEIGHBOURS, with_scan_neighbours
 from canopygrid.scratch import materialise
-from canopygrid.sinks.store import Output, Store
 from canopygrid.sources.tables import Source, fingerprints, read_table, read_tables
+from canopygrid.store import Output, Store
 
 
 def _tile_heights(spark: SparkSession, source: Source) -> DataFrame:

@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 
 from canopygrid.functions.heights import encode_height
 from canopygrid.functions.paths import name_matches, output_path
+from canopygrid.joins import attach
+from canopygrid.layouts import Clustered
 from canopygrid.operators.cells import TILE, TILE_CELL, cell_grid
 from canopygrid.operators.fill import fill_from_adjacent
 from canopygrid.operators.frames import PIXELS_PER_METRE, frame_headers
-from canopygrid.operators.joins import attach
 from canopygrid.operators.rasterise import scan_lines, tile_frames, tile_pixels, unknown_as_bare
 from canopygrid.schemas import HEIGHT_BANDS
 from canopygrid.scratch import materialise
 from canopygrid.sinks.rasters import PIXEL, Rasters, publish_rasters
-from canopygrid.sinks.store import Clustered, Output, Store
 from canopygrid.sinks.vector import publish_vector
 from canopygrid.sources.tables import Source, fingerprints, read_table, read_tables
+from canopygrid.store import Output, Store
 
 
 def point_cloud_to_cell_grid(

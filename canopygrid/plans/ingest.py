@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopygrid.functions.numeric import finite
+from canopygrid.joins import attach
+from canopygrid.layouts import Clustered
 from canopygrid.operators.cells import TILE, has_position, is_kept_class, located
-from canopygrid.operators.joins import attach
 from canopygrid.scratch import materialise
-from canopygrid.sinks.store import Clustered, Output, Store
 from canopygrid.sources import las
 from canopygrid.sources.listing import defects
 from canopygrid.sources.tables import Source, read_table, read_tables
+from canopygrid.store import Output, Store
 
 _POINT_COUNTS = ["n_rows", "n_rejected", "n_stored", "n_no_z", "n_usable"]
 
@@ -46,7 +47,7 @@ def ingest_points(spark: SparkSession, source: Source, output: Output = None) ->
     store, parts = Store(spark, output), None
     if "lidar_points" in store:
         account = materialise(account)
-        parts = store.parts_of(account, "tile_id")
+        parts = store.parts_of("lidar_points", account)
         for name, rows in tables.items():
             others = attach(store.read(name, parts), account.select("tile_id"), TILE, "left_anti")
             tables[name] = rows.unionByName(others)

@@ -8,17 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopygrid.functions.heights import NODATA
+from canopygrid.layouts import Clustered
 from canopygrid.operators import models
-from canopygrid.operators.imagery import sample_scenes
 from canopygrid.operators.mosaic import with_height_code
+from canopygrid.operators.sampling import sample_scenes
 from canopygrid.operators.scenes import COMPARABLE, SCENE_PIXEL, accepted, observations
 from canopygrid.plans.enrichment import SCENE_TABLES
 from canopygrid.plans.mosaics import read_mosaic
 from canopygrid.plans.vegetation import read_plots
 from canopygrid.schemas import BANDS
 from canopygrid.scratch import materialise
-from canopygrid.sinks.store import Clustered, Output, Store
 from canopygrid.sources.tables import Source, read_table, read_tables
+from canopygrid.store import Output, Store
 
 log = logging.getLogger(__name__)
 

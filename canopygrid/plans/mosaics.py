@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from canopygrid.functions.heights import TALL_METRES, decode_height
 from canopygrid.functions.paths import name_matches
+from canopygrid.joins import attach
+from canopygrid.layouts import Clustered
 from canopygrid.operators.frames import frame_headers, in_frames
-from canopygrid.operators.joins import attach
 from canopygrid.operators.mosaic import (
     SITE,
     build_mosaic,
@@ -24,9 +25,9 @@ from canopygrid.operators.outlines import find_stands
 from canopygrid.schemas import HEIGHT_BANDS
 from canopygrid.scratch import materialise
 from canopygrid.sinks.rasters import PIXEL, Rasters, publish_rasters
-from canopygrid.sinks.store import Clustered, Output, Store
 from canopygrid.sinks.vector import publish_vector
 from canopygrid.sources.tables import Source, read_tables
+from canopygrid.store import Output, Store
 
 HEIGHT_TABLES = ("height_rasters", "height_pixels")
 

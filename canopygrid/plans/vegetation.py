@@ -13,10 +13,10 @@ from canopygrid.functions import affine
 from canopygrid.functions.bands import ndvi
 from canopygrid.functions.heights import TALL_METRES, decode_height
 from canopygrid.functions.paths import shot_time
-from canopygrid.operators import imagery
+from canopygrid.joins import attach
+from canopygrid.operators import imagery, sampling
 from canopygrid.operators.cells import has_position, located
 from canopygrid.operators.frames import grid_centre
-from canopygrid.operators.joins import attach
 from canopygrid.operators.mosaic import SITE, with_height_code
 from canopygrid.operators.ranks import value_at, with_ranks
 from canopygrid.operators.scenes import COMPARABLE, SCENE_PIXEL, accepted, observations, shot_at
@@ -26,9 +26,9 @@ from canopygrid.plans.enrichment import SCENE_TABLES
 from canopygrid.plans.mosaics import read_mosaic
 from canopygrid.schemas import BANDS
 from canopygrid.sinks.rasters import Rasters, publish_rasters
-from canopygrid.sinks.store import Output, Store
 from canopygrid.sources.geojson import GRID, shape_features
 from canopygrid.sources.tables import Source, read_table, read_tables
+from canopygrid.store import Output, Store
 
 NO_HEIGHT = -1
 
@@ -120,14 +120,14 @@ def colourise_points(spark: SparkSession, source: Source) -> DataFrame:
     points, files = read_tables(spark, source, "lidar_points", "lidar_files")
     scenes, pixels = read_tables(spark, source, *SCENE_TABLES)
     sited = attach(located(points), files.select("tile_id", "site_id"), "tile_id", "left")
-    return imagery.with_newest_pixel(sited, accepted(scenes, COMPARABLE), pixels).drop("site_id")
+    return sampling.with_newest_pixel(sited, accepted(scenes, COMPARABLE), pixels).drop("site_id")
 
 
 def sample_rasters_at_plots(spark: SparkSession, source: Source) -> DataFrame:
     """Look up bands, vegetation index and height at every field plot, in each scene showing it."""
     scenes, pixels = read_tables(spark, source, *SCENE_TABLES)
     measured = with_height_code(read_plots(spark, source), read_mosaic(spark, source))
-    samples = imagery.sample_scenes(measured, accepted(scenes, COMPARABLE), pixels)
+    samples = sampling.sample_scenes(measured, accepted(scenes, COMPARABLE), pixels)
     return samples.select(
         "plot_id", *SCENE_PIXEL, *BANDS, ndvi().alias("ndvi"), "height_code", "cover"
     )

@@ -1 +1 @@
-"""Writers for the output tables and for GeoTIFF and vector files."""
+"""Writers for rasters, as tables or GeoTIFF files, and for vector files."""

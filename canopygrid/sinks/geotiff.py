@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from canopygrid.files import Location, task_file_system
 from canopygrid.functions.paths import file_name
-from canopygrid.operators.joins import attach
+from canopygrid.joins import attach
 from canopygrid.scratch import materialise
 from canopygrid.session import ship_with_tasks, spread
 from canopygrid.sinks.rasters import PIXEL, Rasters

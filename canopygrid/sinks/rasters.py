@@ -7,7 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from canopygrid.sinks.store import Clustered, Store, Table
+from canopygrid.layouts import Clustered, Table
+from canopygrid.store import Store
 
 PIXEL = ("pix_row", "pix_col")
 

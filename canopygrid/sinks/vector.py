@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canopygrid.schemas import GRID_SRID
-from canopygrid.sinks.store import Store
+from canopygrid.store import Store
 
 
 def publish_vector(store: Store, name: str, features: DataFrame) -> DataFrame:

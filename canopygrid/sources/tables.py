@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from canopygrid.files import Location
 from canopygrid.schemas import TABLES, check_schema
-from canopygrid.sinks.store import COMMITS, Store
+from canopygrid.store import COMMITS, Store
 
 Source = str | os.PathLike | Mapping[str, str | os.PathLike | DataFrame]
 

@@ -12,72 +12,30 @@ which object stores can't do atomically. One job may write to a folder at a time
 
 from __future__ import annotations
 
+import dataclasses
 import functools
 import json
 import os
 import uuid
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from canopygrid.files import Location
-from canopygrid.operators.joins import attach
-from canopygrid.scratch import scratch_folder
+from canopygrid.joins import attach
+from canopygrid.layouts import Clustered, Parted, Table, cluster_of, default_buckets, writer_of
+from canopygrid.scratch import materialise, scratch_folder
 from canopygrid.session import run_together
 
 Output = str | os.PathLike | None
 
-BUCKETS_SETTING = "spark.canopygrid.buckets"
 COMMITS = "_commits"
 
 _PART = "part"
 _FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": "true"}}
 
-# Several tasks write each part, taking turns at stripes of this many lines.
-_WRITERS_PER_PART = 8
-_STRIPE_WIDTH = 32
-_MIN_BUCKETS = 4
-
-
-@dataclass(frozen=True)
-class Clustered:
-    """Rows to be stored so that one tile, scene or site can be read or rewritten alone.
-
-    The first key is hashed to one of a fixed number of *parts*, so many small tiles don't make
-    many small files. Files are sorted by all keys, so Parquet's statistics skip the other ids.
-    A large id is shared out among several writers, and Spark splits further what is still too
-    large for one task. Of three or more keys, the last two must be a unique position; a writer
-    then gets whole stripes of the grid.
-
-    The rows replace the whole table, or only the parts listed in ``replacing``; with an empty list
-    they are added. ``gathered`` rows stem from ``Store.gather`` and aren't shuffled again.
-    """
-
-    rows: DataFrame
-    keys: Sequence[str]
-    replacing: Collection[int] | None = None
-    gathered: bool = False
-
-
-@dataclass(frozen=True)
-class Parted:
-    """Rows to be stored in the parts that an integer expression picks; see ``Clustered``."""
-
-    rows: DataFrame
-    part: Column
-    replacing: Collection[int] | None = None
-
-
-Table = DataFrame | Clustered | Parted
-
-
-def _default_buckets(spark: SparkSession) -> int:
-    for_all_cores = spark.sparkContext.defaultParallelism // _WRITERS_PER_PART
-    return int(spark.conf.get(BUCKETS_SETTING, str(max(_MIN_BUCKETS, for_all_cores))))
-
 
 class Store:
     """The tables in one output folder; a new scratch folder if ``root`` is None.
@@ -94,7 +52,7 @@ class Store:
         self.notes: dict = record.get("notes", {})
         self._version: int = record.get("version", 0)
         self._tables: dict[str, dict] = record.get("tables", {})
-        self._buckets: int = record.get("buckets") or _default_buckets(spark)
+        self._buckets: int = record.get("buckets") or default_buckets(spark)
         self._made_here: set[str] = set()
         self._last_commit: set[str] = set()
 
@@ -118,89 +76,89 @@ class Store:
 
     def folders(self, name: str, parts: Collection[int] | None = None) -> list[str]:
         """The folders that hold a table's files, or those of some of its parts."""
-        if name not in self:
-            raise FileNotFoundError(f"no complete table {name!r} in {self.root}")
         return [
             f"{self.root}/{folder}"
-            for folder, part in self._tables[name]["folders"].items()
+            for folder, part in self._table(name)["folders"].items()
             if parts is None or part in parts
         ]
 
     def parts(self, name: str) -> set[int]:
         """The parts of a table that hold rows."""
-        return set(self._tables[name]["folders"].values())
+        return set(self._table(name)["folders"].values())
+
+    def parts_of(self, name: str, rows: DataFrame) -> set[int]:
+        """The parts of a clustered table to which rows with its keys belong."""
+        return self._parts_of(rows.select(self._cluster(name)))
 
     def read(self, name: str, parts: Collection[int] | None = None) -> DataFrame:
         """A table, or only some of its parts."""
-        folders = self.folders(name, parts)
-        table = self._tables[name]
+        table = self._table(name)
         reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
-        options = _FORMAT_OPTIONS[table["format"]]
-        return reader.load(folders, table["format"], recursiveFileLookup=True, **options)
+        reader = reader.options(recursiveFileLookup=True, **_FORMAT_OPTIONS[table["format"]])
+        return reader.load(self.folders(name, parts), table["format"])
 
     def read_id(self, name: str, value: int) -> DataFrame:
-        """The rows of one id in a clustered table, read from that id's folder alone."""
-        part = self.spark.range(1).select(self._bucket(F.lit(value))).first()[0]
-        return self.read(name, {part}).where(F.col(self._tables[name]["key"]) == value)
-
-    def read_ids(self, name: str, wanted: DataFrame) -> DataFrame:
-        """The rows of a clustered table whose id occurs in ``wanted``, read from their folders."""
-        key = self._tables[name]["key"]
-        nearby = self.read(name, self.parts_of(wanted, key))
-        return attach(nearby, wanted.select(key).distinct(), key, "left_semi")
-
-    def parts_of(self, rows: DataFrame, key: str) -> set[int]:
-        """The parts of clustered tables in which these rows' ids lie; at most one per bucket."""
-        return {row[0] for row in rows.select(self._bucket(F.col(key))).distinct().collect()}
-
-    def gather(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """One id's rows in a clustered table. Unless that is cut by area, one part is read."""
+        table = self._table(name)
+        key = table["keys"][0]
+        wanted = self.spark.range(1).select(F.lit(value).alias(key))
+        parts = None if table["by_area"] else self.parts_of(name, wanted)
+        return self.read(name, parts).where(F.col(key) == value)
+
+    def read_near(self, name: str, rows: DataFrame) -> DataFrame:
+        """Those clusters of a table to which rows with its keys belong."""
+        clusters = materialise(rows.select(self._cluster(name)).distinct())
+        return self._read_clusters(name, self._parts_of(clusters), clusters, "left_semi")
+
+    def gather(self, rows: DataFrame, keys: Sequence[str], by_area: bool = False) -> DataFrame:
         """Shuffle rows into tasks of even size that each serve few parts of a clustered table."""
-        turn = F.spark_partition_id()
-        if len(keys) >= 3:
-            turn = F.hash(*keys[:-2]) + F.floor(F.col(keys[-2]) / _STRIPE_WIDTH)
-        writers = F.lit(_WRITERS_PER_PART)
-        writer = self._bucket(F.col(keys[0])) * writers + F.pmod(turn, writers)
+        writer = writer_of(self._bucket(cluster_of(keys, by_area)), keys)
         return rows.withColumn("_writer", writer).hint("rebalance", "_writer").drop("_writer")
 
     def put(self, name: str, table: Table, *, file_format: str = "parquet") -> None:
         """Write a table, or some parts of it."""
-        key = table.keys[0] if isinstance(table, Clustered) else None
-        rows = self._arrange(table)
         folder = f"{name}/{uuid.uuid4().hex}"
-        writer = rows.write.format(file_format).options(**_FORMAT_OPTIONS[file_format])
+        writer = self._arrange(table).write.options(**_FORMAT_OPTIONS[file_format])
         if isinstance(table, DataFrame):
-            writer.save(f"{self.root}/{folder}")
+            writer.save(f"{self.root}/{folder}", file_format)
             folders, schema = {folder: 0}, table.schema
         else:
-            writer.partitionBy(_PART).save(f"{self.root}/{folder}")
+            writer.partitionBy(_PART).save(f"{self.root}/{folder}", file_format)
             folders, schema = self._kept(name, table.replacing), table.rows.schema
             for child in self._location.names(folder):
                 if child.startswith(f"{_PART}="):
                     folders[f"{folder}/{child}"] = int(child.removeprefix(f"{_PART}="))
         self._made_here.update(path for path in folders if path.startswith(folder))
-        self._tables[name] = {
-            "schema": schema.jsonValue(),
-            "format": file_format,
-            "key": key,
-            "folders": folders,
-        }
+        entry = {"schema": schema.jsonValue(), "format": file_format, "folders": folders}
+        if isinstance(table, Clustered):
+            entry |= {"keys": list(table.keys), "by_area": table.by_area}
+        self._tables[name] = entry
+
+    def put_all(self, **tables: Table) -> None:
+        """Write several tables side by side."""
+        writes = [functools.partial(self.put, name, table) for name, table in tables.items()]
+        run_together(self.spark, writes)
 
     def upsert(
         self, name: str, changes: Clustered, merge: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> set[int]:
-        """Rewrite the parts that ``changes`` touch as ``merge(stored, changes)``; return them.
+        """Replace the clusters that ``changes`` touch by ``merge(stored, changes)``.
 
-        The changes are computed once. Without a stored table they become the table.
+        Only their parts are rewritten, and returned. The other clusters there are copied without a
+        shuffle. The changes are computed once; without a stored table they become the table.
         """
         if name not in self:
             self.put(name, changes)
             return self.parts(name)
-        staged = f"{name}-changes"
-        self.put(staged, changes)
-        incoming, parts = self.read(staged), self.parts(staged)
-        del self._tables[staged]
-        merged = merge(self.read(name, parts), incoming)
-        self.put(name, Clustered(merged, changes.keys, replacing=parts))
+        incoming = materialise(changes.rows)
+        clusters = incoming.select(self._cluster(name)).distinct()
+        parts = self._parts_of(clusters)
+        touched, others = (
+            self._read_clusters(name, parts, clusters, how) for how in ("left_semi", "left_anti")
+        )
+        merged = self.gather(merge(touched, incoming), changes.keys, changes.by_area)
+        rows = merged.unionByName(others)
+        self.put(name, dataclasses.replace(changes, rows=rows, replacing=parts, gathered=True))
         return parts
 
     def stage(self, name: str, build: Callable[[], Table]) -> DataFrame:
@@ -210,11 +168,6 @@ class Store:
             self.commit()
         return self.read(name)
 
-    def put_all(self, **tables: Table) -> None:
-        """Write several tables side by side."""
-        writes = [functools.partial(self.put, name, table) for name, table in tables.items()]
-        run_together(self.spark, writes)
-
     def publish(self, **tables: Table) -> None:
         """Write several tables and commit them together."""
         self.put_all(**tables)
@@ -244,16 +197,36 @@ class Store:
             self._made_here.remove(outdated)
         self._last_commit = in_force
 
-    def _bucket(self, key: Column) -> Column:
-        return F.pmod(F.xxhash64(key.cast("bigint")), F.lit(self._buckets)).cast("int")
+    def _table(self, name: str) -> dict:
+        if name not in self:
+            raise FileNotFoundError(f"no complete table {name!r} in {self.root}")
+        return self._tables[name]
+
+    def _cluster(self, name: str) -> Column:
+        table = self._table(name)
+        return cluster_of(table["keys"], table["by_area"]).alias("_cluster")
+
+    def _bucket(self, cluster: Column) -> Column:
+        return F.pmod(cluster, F.lit(self._buckets)).cast("int")
+
+    def _parts_of(self, clusters: DataFrame) -> set[int]:
+        """Collects at most one row per bucket."""
+        parts = clusters.select(self._bucket(F.col("_cluster"))).distinct()
+        return {part for (part,) in parts.collect()}
+
+    def _read_clusters(
+        self, name: str, parts: Collection[int], clusters: DataFrame, how: str
+    ) -> DataFrame:
+        stored = self.read(name, parts).select("*", self._cluster(name))
+        return attach(stored, clusters, "_cluster", how).drop("_cluster")
 
     def _arrange(self, table: Table) -> DataFrame:
         if isinstance(table, DataFrame):
             return table
         if isinstance(table, Parted):
             return table.rows.withColumn(_PART, table.part)
-        rows = table.rows if table.gathered else self.gather(table.rows, table.keys)
-        parted = rows.withColumn(_PART, self._bucket(F.col(table.keys[0])))
+        rows = table.rows if table.gathered else self.gather(table.rows, table.keys, table.by_area)
+        parted = rows.withColumn(_PART, self._bucket(cluster_of(table.keys, table.by_area)))
         return parted.sortWithinPartitions(_PART, *table.keys)
 
     def _kept(self, name: str, replacing: Collection[int] | None) -> dict[str, int]:

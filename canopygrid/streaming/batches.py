@@ -14,8 +14,8 @@ from pyspark.sql.types import StructType
 
 from canopygrid.files import Location
 from canopygrid.schemas import TABLES
-from canopygrid.sinks.store import Store
 from canopygrid.sources.tables import Source, locate, read_table
+from canopygrid.store import Store
 
 FILES_PER_BATCH = 10_000
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopygrid.functions.bands import ndvi_byte
-from canopygrid.operators.frames import grid_centre
-from canopygrid.operators.joins import attach
+from canopygrid.joins import attach
+from canopygrid.layouts import Clustered
+from canopygrid.operators.frames import grid_centre, grid_pixel
 from canopygrid.operators.mosaic import SITE_PIXEL, build_mosaic, first_wins
 from canopygrid.operators.scenes import (
     ENRICHABLE,
@@ -16,11 +17,11 @@ from canopygrid.operators.scenes import (
     distinct_pixels,
     refusal,
     six_band_pixels,
+    with_centres,
 )
 from canopygrid.plans.mosaics import HEIGHT_TABLES, read_mosaic
-from canopygrid.scratch import materialise
-from canopygrid.sinks.store import Clustered, Output, Store
 from canopygrid.sources.tables import Source, fingerprints, read_table
+from canopygrid.store import Output, Store
 from canopygrid.streaming.batches import FILES_PER_BATCH, apply_batches, read_arrivals
 
 _WORD_BITS = 64
@@ -39,7 +40,7 @@ def stream_site_mosaic(
     store = Store(spark, output)
 
     def apply(pixels: DataFrame) -> None:
-        changes = Clustered(build_mosaic(rasters, pixels), SITE_PIXEL)
+        changes = Clustered(build_mosaic(rasters, pixels), SITE_PIXEL, by_area=True)
         store.upsert("mosaic", changes, lambda stored, new: first_wins(stored.unionByName(new)))
 
     arrivals = read_arrivals(spark, source, "height_pixels", files_per_batch)
@@ -60,25 +61,24 @@ def stream_enrich_scenes(
 
     Appends to ``pixels``, against which repeats are checked however late they come. Rows of refused
     and unlisted scenes go to ``set_aside`` with the reason. The height mosaic is built once, below
-    ``checkpoint``, and a batch takes from it and from ``pixels`` only what concerns its scenes.
+    ``checkpoint``, and a batch takes from it and from ``pixels`` only the areas that it covers.
     """
     scenes = read_table(spark, source, "scenes")
     verdicts = scenes.select("scene_id", F.coalesce(refusal(ENRICHABLE), F.lit("")).alias("reason"))
     store = Store(spark, output)
     heights = store.checkpoint(fingerprints(spark, source, *HEIGHT_TABLES))
-    heights.stage("mosaic", lambda: Clustered(read_mosaic(spark, source), SITE_PIXEL))
+    heights.stage("mosaic", lambda: Clustered(read_mosaic(spark, source), SITE_PIXEL, by_area=True))
 
     def apply(pixels: DataFrame) -> None:
-        arriving = materialise(pixels.select("scene_id").distinct().join(scenes, "scene_id"))
         fresh = distinct_pixels(pixels)
         if "pixels" in store:
-            written = store.read_ids("pixels", arriving).hint("merge")
+            written = store.read_near("pixels", pixels).hint("merge")
             fresh = fresh.join(written, list(SCENE_PIXEL), "left_anti")
-        mosaic = heights.read_ids("mosaic", arriving)
-        enriched = six_band_pixels(arriving, fresh, mosaic, ndvi_byte())
+        covered = with_centres(pixels, scenes, "scene_id").withColumns(grid_pixel())
+        enriched = six_band_pixels(scenes, fresh, heights.read_near("mosaic", covered), ndvi_byte())
         judged = attach(pixels, verdicts, "scene_id", "left").fillna("no_header", ["reason"])
         store.put_all(
-            pixels=Clustered(enriched, SCENE_PIXEL, replacing=()),
+            pixels=Clustered(enriched, SCENE_PIXEL, by_area=True, replacing=()),
             set_aside=Clustered(judged.where("reason != ''"), SCENE, replacing=()),
         )
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopygrid.functions.numeric import finite
+from canopygrid.layouts import Clustered
 from canopygrid.operators.cells import (
     GROUND,
     TILE,
@@ -16,8 +17,8 @@ from canopygrid.operators.cells import (
     pool_cells,
 )
 from canopygrid.schemas import TIMED_POINTS
-from canopygrid.sinks.store import Clustered, Output, Store
 from canopygrid.sources.tables import Source
+from canopygrid.store import Output, Store
 from canopygrid.streaming.batches import FILES_PER_BATCH, apply_batches, read_arrivals
 
 
@@ -37,7 +38,7 @@ def stream_cell_grid(
 
     def apply(points: DataFrame) -> None:
         cells = cell_grid(points, F.count("*").alias("n_points"))
-        store.upsert("cells", Clustered(cells, TILE_CELL), merge)
+        store.upsert("cells", Clustered(cells, TILE_CELL, by_area=True), merge)
 
     arrivals = read_arrivals(spark, source, "lidar_points", files_per_batch)
     apply_batches(arrivals, store, apply, follow)

@@ -20,11 +20,13 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "6g",
-        # Many tiny jobs run fastest with the quick compiler and small memory pages.
+        # Many tiny jobs run fastest with quick compiling, small pages and much reuse of code.
         "spark.driver.extraJavaOptions": (
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn400m"
         ),
         "spark.buffer.pageSize": "1m",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -8,13 +8,22 @@ from pyspark.sql import functions as F
 
 from canopygrid import Store
 from canopygrid.functions.bands import ndvi_byte
+from canopygrid.joins import attach, join_index
 from canopygrid.operators.cells import cell_grid
-from canopygrid.operators.joins import attach, join_index
 from canopygrid.operators.scenes import six_band_pixels
 from canopygrid.operators.zones import SHAPE, inside_zones
-from canopygrid.plans import cropping, gap_filling, mosaics, point_reports, scene_quality
+from canopygrid.plans import (
+    cropping,
+    gap_filling,
+    mosaics,
+    point_reports,
+    scene_quality,
+    vegetation,
+)
 from canopygrid.plans.boundaries import read_polygons
 from canopygrid.sources.tables import read_table, read_tables
+from tests.compare import rows_of
+from tests.tables import NEW_YEAR, header, write_tables
 
 
 @pytest.fixture
@@ -75,10 +84,11 @@ def test_few_boundaries_crop_points_without_shuffling_them(spark, sample, plan_o
         scene_quality.stretch_limits,
     ],
 )
-def test_no_step_gathers_or_pairs_all_rows(shuffling_spark, sample, plan_of, job):
-    plan = plan_of(job(shuffling_spark, sample))
-    for step in ("SinglePartition", "CartesianProduct", "NestedLoopJoin", "Broadcast"):
-        assert step not in plan
+def test_no_step_gathers_or_pairs_all_rows(spark, shuffling_spark, sample, plan_of, job):
+    for_small_tables, for_large = (plan_of(job(each, sample)) for each in (spark, shuffling_spark))
+    for step in ("SinglePartition", "CartesianProduct", "NestedLoopJoin"):
+        assert step not in for_small_tables + for_large
+    assert "Broadcast" not in for_large
 
 
 def test_copies_of_one_row_are_joined_by_many_tasks(wide_spark):
@@ -100,3 +110,16 @@ def test_one_huge_raster_is_written_by_many_tasks(wide_spark):
         "IF(id % 3 = 0, 0, id % 100) AS scene_id", "id DIV 100 AS pix_row", "id % 100 AS pix_col"
     )
     assert largest_share(Store(wide_spark).gather(pixels, pixels.columns)) < 0.2
+
+
+def test_copies_of_one_point_are_handed_back_by_many_tasks(wide_spark, tmp_path):
+    source = write_tables(
+        tmp_path,
+        lidar_points=[(1, 0.25, -0.25, 3.0, 1)] * 85_001 + [(1, 9.0, 9.0, 3.0, 1)],
+        lidar_files=[(1, 1, 2020, "a.LAZ", NEW_YEAR)],
+        scenes=[header(scene, 1, 0, 0, 1, 1, 4, 16) for scene in (4, 5)],
+        scene_pixels=[(scene, 0, 0, scene, 2, 3, 4) for scene in (4, 5)],
+    )
+    coloured = vegetation.colourise_points(wide_spark, source)
+    assert rows_of(coloured.groupBy("b1").count()) == [(None, 1), (4, 85_001)]
+    assert largest_share(coloured) < 0.4

@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from canopygrid import Store, release_scratch
+from canopygrid.layouts import AREA_SIDE, Clustered
 from canopygrid.scratch import CHECKPOINT_SETTING, materialise, scratch_folder
-from canopygrid.sinks.store import Clustered
 from tests.compare import rows_of
 
 
@@ -59,6 +59,19 @@ def test_an_upsert_rewrites_only_the_parts_it_touches(spark, tmp_path):
     assert rows_of(store.read("rows")) == [(number,) for number in range(41)]
 
 
+def test_a_local_change_to_a_huge_tile_touches_only_its_area(spark, tmp_path):
+    keys = ("tile_id", "cx", "cy")
+    cells = spark.range(0, 20 * AREA_SIDE, AREA_SIDE // 2).selectExpr("1L", "id", "0L").toDF(*keys)
+    store, change = Store(spark, tmp_path), cells.where("cx = 0")
+    store.publish(cells=Clustered(cells, keys, by_area=True))
+    before = set(store.folders("cells"))
+    assert rows_of(store.read_near("cells", change)) == [(1, 0, 0), (1, AREA_SIDE // 2, 0)]
+
+    store.upsert("cells", Clustered(change, keys, by_area=True), lambda stored, new: new)
+    assert len(before - set(store.folders("cells"))) == 1 < len(before)
+    assert store.read_id("cells", 1).count() == 39
+
+
 def test_a_run_removes_its_own_outdated_files_and_no_others(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     Store(spark, tmp_path).publish(a=spark.range(1).coalesce(1))
