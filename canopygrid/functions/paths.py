@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 
 from canopygrid.functions.numeric import ColumnOrName
 
+# The files that the folder jobs select by default: point files, finished rasters and scenes.
+POINT_FILES = "*[!HN1].LAZ"
+FINISHED_RASTERS = "*[!empty].tif"
+CROPPED_SCENES = "201[8|9]*cropped.tif"
+
 # For each product, the text in its source's name that is replaced, and by what.
 OUTPUT_ENDINGS = {
     "cell_grid": (".LAZ", ".parquet"),

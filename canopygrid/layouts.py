@@ -30,10 +30,10 @@ class Clustered:
     so that a local change to a huge tile touches little of the table.
 
     Clusters are hashed to a fixed number of parts, so many small tiles don't make many small
-    files. Files are sorted by all keys, so Parquet's statistics skip the other ids.
+    files. Rows are sorted by the keys, so Parquet's statistics skip the other ids.
 
     The rows replace the whole table, or only the parts listed in ``replacing``; with an empty list
-    they are added. ``gathered`` rows stem from ``Store.gather`` and aren't shuffled again.
+    they are added. ``gathered`` rows stem from ``Store.gather`` and are written as they come.
     """
 
     rows: DataFrame

@@ -21,13 +21,13 @@ def with_adjacent_heights(
     """Add ``around``: the sorted non-null heights of each cell's eight adjacent cells.
 
     Cells are shuffled once, by block; the ninefold fan-out to their neighbours happens after
-    that, inside each task. ``extra`` are aggregates over a cell and its neighbours.
+    that, inside each task. ``extra`` are aggregates over a cell and those neighbours.
     """
     carried = [name for name in cells.columns if name not in (*keys, "cx", "cy")]
     offered = (
         into_blocks(cells, 1, block_size)
         .repartition(*keys, *BLOCK)
-        .selectExpr("*", "explode(sequence(0, 8)) AS place")
+        .selectExpr("*", f"explode(IF(height IS NULL, array({_CENTRE}), sequence(0, 8))) AS place")
         .withColumns({"cx": F.expr("cx + place % 3 - 1"), "cy": F.expr("cy + place DIV 3 - 1")})
         .where(is_at_home(block_size))
     )

@@ -24,6 +24,8 @@ _PATCH_SIDE = 8
 _FIRST_ROW = f"pix_row - pmod(pix_row, {_PATCH_SIDE})"
 _FIRST_COL = f"pix_col - pmod(pix_col, {_PATCH_SIDE})"
 _BIT = f"pmod(pix_row, {_PATCH_SIDE}) * {_PATCH_SIDE} + pmod(pix_col, {_PATCH_SIDE})"
+# Its box is wider by this part of a pixel, so that rounding loses no point on its border.
+_PATCH_MARGIN = 1e-6
 
 # A scene's precedence leaves room for this many with one shot time, and puts the undated ones last.
 _SCENES_PER_SECOND = 2**25
@@ -87,12 +89,15 @@ def _observed_patches(scenes: DataFrame, pixels: DataFrame) -> DataFrame:
         .agg(F.expr(f"bit_or(shiftleft(1L, {_BIT})) AS observed"))
     )
     ranked = scenes.select("scene_id", "site_id", "affine", _precedence().alias("precedence"))
-    rows, columns = ((F.col(c), F.col(c) + _PATCH_SIDE) for c in ("first_row", "first_col"))
     patches = (
         attach(bitmaps, ranked, "scene_id")
         .groupBy("site_id", "affine", "first_row", "first_col", "observed")
         .agg(*(F.min_by(name, "precedence").alias(name) for name in ("scene_id", "precedence")))
     )
+    rows, columns = (
+        (F.col(first) - _PATCH_MARGIN, F.col(first) + _PATCH_SIDE + _PATCH_MARGIN)
+        for first in ("first_row", "first_col")
+    )
     return materialise(patches.withColumns(affine.bounds(rows, columns)))
 
 

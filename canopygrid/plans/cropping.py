@@ -16,11 +16,11 @@ from canopygrid.layouts import Clustered
 from canopygrid.operators import crop
 from canopygrid.operators.cells import located
 from canopygrid.operators.frames import frame_headers, one_byte_band
-from canopygrid.operators.mosaic import build_mosaic, site_frames
+from canopygrid.operators.mosaic import site_frames
 from canopygrid.operators.scenes import ON_GRID, accepted, located_pixels, refused, with_centres
 from canopygrid.operators.zones import SHAPE, inside_zones
 from canopygrid.plans.boundaries import read_polygons, read_shapes
-from canopygrid.plans.mosaics import HEIGHT_TABLES
+from canopygrid.plans.mosaics import HEIGHT_TABLES, read_mosaic
 from canopygrid.schemas import BANDS, HEIGHT_BANDS
 from canopygrid.scratch import materialise
 from canopygrid.sinks.rasters import PIXEL, Rasters, publish_rasters
@@ -38,10 +38,10 @@ def mosaic_and_crop(
 
     Writes one raster per shape as ``pixels``, without nodata, and ``headers``.
     """
-    rasters, pixels = read_tables(spark, source, *HEIGHT_TABLES)
+    rasters = read_table(spark, source, "height_rasters")
     polygons = read_polygons(spark, source, systems)
     frames = materialise(crop.cut_frames(crop.shape_bounds(polygons), site_frames(rasters)))
-    cropped = crop.crop_mosaic(build_mosaic(rasters, pixels), polygons, frames)
+    cropped = crop.crop_mosaic(read_mosaic(spark, source, sites=frames), polygons, frames)
     return publish_rasters(
         Store(spark, output),
         Rasters(SHAPE, HEIGHT_BANDS, frame_headers(frames), cropped),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopygrid.functions.bands import NEAR_INFRARED, RED, ndvi, ndvi_byte, ndvi_clamped_byte
-from canopygrid.functions.paths import file_name, name_matches, output_path
+from canopygrid.functions.paths import CROPPED_SCENES, file_name, name_matches, output_path
 from canopygrid.joins import attach
 from canopygrid.operators.cells import TILE, cell_grid
 from canopygrid.operators.frames import grid_centre
@@ -74,7 +74,7 @@ def enrich_scene_folder(
     source: Source,
     output: Output = None,
     *,
-    pattern: str = "201[8|9]*cropped.tif",
+    pattern: str = CROPPED_SCENES,
 ) -> DataFrame:
     """Run ``enrich_scenes`` on the scenes that a pattern selects, and list what was written."""
     scenes, pixels = read_tables(spark, source, *SCENE_TABLES)

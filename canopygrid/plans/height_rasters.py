@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopygrid.functions.heights import encode_height
-from canopygrid.functions.paths import name_matches, output_path
+from canopygrid.functions.paths import POINT_FILES, name_matches, output_path
 from canopygrid.joins import attach
 from canopygrid.layouts import Clustered
 from canopygrid.operators.cells import TILE, TILE_CELL, cell_grid
@@ -63,7 +63,7 @@ def point_cloud_to_height_raster(
 
 
 def _gathered_pixels(cells: DataFrame, frames: DataFrame, store: Store) -> DataFrame:
-    """Paint the pixels after the shuffle that groups the tiles, which thus moves only cells."""
+    """Paint the pixels after grouping the tiles, so that only cells are shuffled and sorted."""
     corners = frames.select(*TILE, "row_from", "col_from")
     framed = attach(cells.select(*TILE_CELL, "height"), corners, TILE)
     return tile_pixels(store.gather(framed, (*TILE, "cy", "cx")))
@@ -86,7 +86,7 @@ def convert_survey_folder(
     source: Source,
     output: Output = None,
     *,
-    pattern: str = "*[!HN1].LAZ",
+    pattern: str = POINT_FILES,
     batches: int = 1,
 ) -> DataFrame:
     """Convert every point file that a pattern selects into a grid and a raster, and list them.

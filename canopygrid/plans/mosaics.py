@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopygrid.functions.heights import TALL_METRES, decode_height
-from canopygrid.functions.paths import name_matches
+from canopygrid.functions.paths import FINISHED_RASTERS, name_matches
 from canopygrid.joins import attach
 from canopygrid.layouts import Clustered
 from canopygrid.operators.frames import frame_headers, in_frames
@@ -64,7 +64,7 @@ def merge_tile_folder(
     source: Source,
     output: Output = None,
     *,
-    pattern: str = "*[!empty].tif",
+    pattern: str = FINISHED_RASTERS,
     drop_last: bool = True,
 ) -> DataFrame:
     """Merge the rasters that a pattern selects in each site's folder, and describe the mosaics.

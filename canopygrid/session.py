@@ -17,6 +17,8 @@ DEFAULT_SETTINGS = {
     # A stored pixel can take less than a byte, so splits of the usual size would be far too large.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "512k",
+    # Rows reach their writers grouped by part already, and needn't be sorted once more.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Recording the Python call site of every column costs more than planning most jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

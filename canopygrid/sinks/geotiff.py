@@ -51,7 +51,7 @@ def write_geotiffs(
     compress: bool = True,
     tile_size: int = TILE_SIZE,
 ) -> DataFrame:
-    """Write a file into ``folder`` for every header, replacing a file of that name.
+    """Write a file into ``folder`` for every header that has a size, replacing one of that name.
 
     A file is named ``<id>.tif``, or ``<id>/<file name>`` after a path in the header's
     ``name_column``, and gets that name only when it is complete. It takes the first ``band_count``

@@ -15,6 +15,7 @@ from __future__ import annotations
 import dataclasses
 import functools
 import json
+import logging
 import os
 import uuid
 from collections.abc import Callable, Collection, Sequence
@@ -29,6 +30,8 @@ from canopygrid.layouts import Clustered, Parted, Table, cluster_of, default_buc
 from canopygrid.scratch import materialise, scratch_folder
 from canopygrid.session import run_together
 
+log = logging.getLogger(__name__)
+
 Output = str | os.PathLike | None
 
 COMMITS = "_commits"
@@ -99,10 +102,9 @@ class Store:
 
     def read_id(self, name: str, value: int) -> DataFrame:
         """One id's rows in a clustered table. Unless that is cut by area, one part is read."""
-        table = self._table(name)
-        key = table["keys"][0]
+        (key, *_), by_area = self._clustering(name)
         wanted = self.spark.range(1).select(F.lit(value).alias(key))
-        parts = None if table["by_area"] else self.parts_of(name, wanted)
+        parts = None if by_area else self.parts_of(name, wanted)
         return self.read(name, parts).where(F.col(key) == value)
 
     def read_near(self, name: str, rows: DataFrame) -> DataFrame:
@@ -111,9 +113,8 @@ class Store:
         return self._read_clusters(name, self._parts_of(clusters), clusters, "left_semi")
 
     def gather(self, rows: DataFrame, keys: Sequence[str], by_area: bool = False) -> DataFrame:
-        """Shuffle rows into tasks of even size that each serve few parts of a clustered table."""
-        writer = writer_of(self._bucket(cluster_of(keys, by_area)), keys)
-        return rows.withColumn("_writer", writer).hint("rebalance", "_writer").drop("_writer")
+        """Shuffle and sort rows as for a clustered table, ahead of steps that keep their order."""
+        return self._arrange(Clustered(rows, keys, by_area)).drop(_PART)
 
     def put(self, name: str, table: Table, *, file_format: str = "parquet") -> None:
         """Write a table, or some parts of it."""
@@ -163,7 +164,9 @@ class Store:
 
     def stage(self, name: str, build: Callable[[], Table]) -> DataFrame:
         """Read a table, first building and committing it unless a complete one is stored."""
-        if name not in self:
+        if name in self:
+            log.info("reusing %s in %s", name, self.root)
+        else:
             self.put(name, build())
             self.commit()
         return self.read(name)
@@ -190,6 +193,7 @@ class Store:
         record_name = f"{COMMITS}/{self._version:010d}.json"
         self._location.create_text(record_name, json.dumps(record))
         self._made_here.add(record_name)
+        log.info("commit %d in %s: %s", self._version, self.root, ", ".join(self.names))
 
         in_force = {record_name}.union(*(table["folders"] for table in self._tables.values()))
         for outdated in self._made_here - in_force - self._last_commit:
@@ -202,9 +206,14 @@ class Store:
             raise FileNotFoundError(f"no complete table {name!r} in {self.root}")
         return self._tables[name]
 
-    def _cluster(self, name: str) -> Column:
+    def _clustering(self, name: str) -> tuple[list[str], bool]:
         table = self._table(name)
-        return cluster_of(table["keys"], table["by_area"]).alias("_cluster")
+        if "keys" not in table:
+            raise ValueError(f"table {name!r} in {self.root} is not clustered")
+        return table["keys"], table["by_area"]
+
+    def _cluster(self, name: str) -> Column:
+        return cluster_of(*self._clustering(name)).alias("_cluster")
 
     def _bucket(self, cluster: Column) -> Column:
         return F.pmod(cluster, F.lit(self._buckets)).cast("int")
@@ -221,13 +230,20 @@ class Store:
         return attach(stored, clusters, "_cluster", how).drop("_cluster")
 
     def _arrange(self, table: Table) -> DataFrame:
+        """Give rows their part; clustered ones go to even tasks that each serve few parts."""
         if isinstance(table, DataFrame):
             return table
         if isinstance(table, Parted):
             return table.rows.withColumn(_PART, table.part)
-        rows = table.rows if table.gathered else self.gather(table.rows, table.keys, table.by_area)
-        parted = rows.withColumn(_PART, self._bucket(cluster_of(table.keys, table.by_area)))
-        return parted.sortWithinPartitions(_PART, *table.keys)
+        parted = table.rows.withColumn(_PART, self._bucket(cluster_of(table.keys, table.by_area)))
+        if table.gathered:
+            return parted
+        return (
+            parted.withColumn("_writer", writer_of(F.col(_PART), table.keys))
+            .hint("rebalance", "_writer")
+            .drop("_writer")
+            .sortWithinPartitions(_PART, *table.keys)
+        )
 
     def _kept(self, name: str, replacing: Collection[int] | None) -> dict[str, int]:
         if replacing is None or name not in self:

@@ -49,6 +49,9 @@ def apply_batches(
 
     Returns once the files now present are done or, with ``follow``, when the query is stopped.
     """
+    checkpoint = Location(store.spark, f"{store.root}/stream")
+    if "batch_no" in store.notes and not checkpoint.is_folder():
+        raise FileNotFoundError(f"without {checkpoint.uri}, the files already applied are unknown")
 
     def apply_once(batch: DataFrame, batch_no: int) -> None:
         if batch_no > store.notes.get("batch_no", -1):
@@ -56,7 +59,7 @@ def apply_batches(
             store.commit(batch_no=batch_no)
 
     writer = arrivals.writeStream.foreachBatch(apply_once)
-    writer = writer.option("checkpointLocation", f"{store.root}/stream")
+    writer = writer.option("checkpointLocation", checkpoint.uri)
     query = (writer if follow else writer.trigger(availableNow=True)).start()
     try:
         query.awaitTermination()

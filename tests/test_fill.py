@@ -85,7 +85,7 @@ def test_a_stopped_fill_goes_on_from_its_last_commit(
     unknown = stopped.read(GRID).where("height IS NULL").count()
     assert stopped.notes["null_heights"] == [list(heights.values()).count(None), unknown]
 
-    with caplog.at_level("INFO", "canopygrid"):
+    with caplog.at_level("INFO", "canopygrid.operators.fill"):
         resumed = job(spark, source, output)
     assert caplog.messages[0].startswith("fill round 2:")
     assert_same_rows(resumed, run_sql(sql, source))

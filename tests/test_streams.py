@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -10,7 +13,7 @@ from canopygrid.plans import enrichment_sql
 from canopygrid.schemas import TABLES
 from canopygrid.streaming import pixels, pixels_sql, points, points_sql
 from tests.compare import assert_same_rows, rows_of, run_sql
-from tests.tables import header, write_tables
+from tests.tables import echoes, header, write_table, write_tables
 
 STREAMS = {
     points.stream_cell_grid: ("lidar_points", points_sql.COUNTED_CELL_GRID),
@@ -48,6 +51,32 @@ def test_a_stream_can_start_before_any_file_has_come(spark, tmp_path):
     assert points.stream_cell_grid(spark, {"lidar_points": tmp_path}).count() == 0
 
 
+def test_a_stream_does_not_go_on_without_its_checkpoint(spark, awkward, tmp_path):
+    Store(spark, tmp_path).commit(batch_no=3)
+    with pytest.raises(FileNotFoundError, match="already applied"):
+        points.stream_cell_grid(spark, awkward, tmp_path)
+
+
+def test_a_following_stream_takes_up_files_until_it_is_stopped(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", tmp_path / "out"
+    inbox.mkdir()
+    with ThreadPoolExecutor() as pool:
+        source = {"lidar_points": inbox}
+        running = pool.submit(points.stream_cell_grid, spark, source, output, follow=True)
+        try:
+            for number, height in enumerate((1.0, 5.0)):
+                write_table(tmp_path / "draft", "lidar_points", echoes(1, {(0, 0): height}))
+                (tmp_path / "draft").rename(inbox / f"{number}.parquet")
+                deadline = time.monotonic() + 120
+                while not (output / "stream" / "commits" / str(number)).exists():
+                    assert time.monotonic() < deadline and not running.done()
+                    time.sleep(0.1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(running.result(), "height", "n_points") == [(5.0, 4)]
+
+
 def test_pixels_that_cannot_be_enriched_are_set_aside(spark, tmp_path):
     source = write_tables(
         tmp_path,
