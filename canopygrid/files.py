@@ -46,7 +46,8 @@ class Location:
     def fingerprint(self) -> str:
         """A text that changes when files are added, removed or replaced here."""
         files = size = modified = 0
-        for entry in self._fs.globStatus(self._path) or []:
+        pattern = self._new_path(literal(self.uri)) if self.is_folder() else self._path
+        for entry in self._fs.globStatus(pattern) or []:
             content = self._fs.getContentSummary(entry.getPath())
             files += content.getFileCount()
             size += content.getLength()
@@ -75,6 +76,11 @@ class Location:
         self._fs.delete(self._new_path(self._path, name), True)
 
 
+def literal(path: str) -> str:
+    """Escape a path for Spark's readers, which would take brackets or stars in it as a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def task_file_system(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     """Resolve a Hadoop-style path inside a task, where Hadoop's own client is out of reach."""
     scheme, authority, path = re.fullmatch(r"(?s)(?:(\w+):(?://([^/]*))?)?(.*)", uri).groups()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from canopygrid.functions.arrays import median, percentile, sorted_values
 from canopygrid.operators.cells import SITE_SURVEY, TILE, TILE_CELL, cell_grid, survey_grid
-from canopygrid.operators.fill import fill_from_adjacent, fill_from_scan_order
+from canopygrid.operators.fill import GRID, fill_from_adjacent, fill_from_scan_order
 from canopygrid.operators.growth import grow_ground
 from canopygrid.operators.neighbours import with_adjacent_heights, with_axis_neighbours
 from canopygrid.operators.regions import find_gaps
@@ -29,7 +29,7 @@ def neighbour_fill(
     ``fill_round`` shows how deep in a gap a value lies. Writes ``filled_grid`` after every round,
     notes the null heights left, and goes on from there after a stop.
     """
-    store = Store(spark, output).resuming(fingerprints(spark, source, "lidar_points"))
+    store = Store(spark, output).resuming(fingerprints(spark, source, "lidar_points"), GRID)
     heights = _tile_heights(spark, source)
     return fill_from_adjacent(heights, TILE, store, rounds_per_commit=rounds_per_commit)
 
@@ -41,7 +41,8 @@ def scan_order_fill(spark: SparkSession, source: Source, output: Output = None)
     as ``neighbour_fill`` does.
     """
     inputs = [*fingerprints(spark, source, "lidar_points"), "scan order"]
-    return fill_from_scan_order(_tile_heights(spark, source), Store(spark, output).resuming(inputs))
+    store = Store(spark, output).resuming(inputs, GRID)
+    return fill_from_scan_order(_tile_heights(spark, source), store)
 
 
 def seamless_site_fill(
@@ -50,7 +51,7 @@ def seamless_site_fill(
     """Build and fill one height grid per site and survey, so that tile borders leave no seams."""
     tables = ("lidar_points", "lidar_files")
     cells = survey_grid(*read_tables(spark, source, *tables)).drop("z_veg", "z_ground")
-    store = Store(spark, output).resuming(fingerprints(spark, source, *tables))
+    store = Store(spark, output).resuming(fingerprints(spark, source, *tables), GRID)
     filled = fill_from_adjacent(cells, SITE_SURVEY, store, rounds_per_commit=rounds_per_commit)
     return filled.selectExpr(
         *SITE_SURVEY, "cx", "cy", "height", "(fill_round > 0) IS TRUE AS was_filled", "n_tiles"

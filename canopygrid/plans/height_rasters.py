@@ -29,7 +29,7 @@ def point_cloud_to_cell_grid(
     Writes ``cells``. A complete grid that was stored from the same points is reused.
     """
     points = read_table(spark, source, "lidar_points")
-    store = Store(spark, output).resuming(fingerprints(spark, source, "lidar_points"))
+    store = Store(spark, output).resuming(fingerprints(spark, source, "lidar_points"), "cells")
     return store.stage("cells", lambda: Clustered(cell_grid(points), TILE_CELL))
 
 

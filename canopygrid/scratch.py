@@ -8,7 +8,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from canopygrid.files import Location
+from canopygrid.files import Location, literal
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -29,7 +29,7 @@ def materialise(rows: DataFrame) -> DataFrame:
     """
     folder = scratch_folder(rows.sparkSession)
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal(folder))
 
 
 def release_scratch(spark: SparkSession) -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopygrid.files import Location
+from canopygrid.files import Location, literal
 from canopygrid.functions.paths import file_name, name_matches
 
 
@@ -23,7 +23,7 @@ def list_files(
     """
     root = Location(spark, folder).uri.rstrip("/")
     files = (
-        spark.read.load(root, "binaryFile", recursiveFileLookup=True)
+        spark.read.load(literal(root), "binaryFile", recursiveFileLookup=True)
         .where(name_matches(pattern, "path"))
         .withColumn("below", F.substr("path", F.lit(len(root) + 2)))
         .withColumn("number", _as_number(F.regexp_replace(file_name("path"), r"\.[^.]*\z", "")))

@@ -17,6 +17,7 @@ import functools
 import json
 import logging
 import os
+import posixpath
 import uuid
 from collections.abc import Callable, Collection, Sequence
 
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from canopygrid.files import Location
+from canopygrid.files import Location, literal
 from canopygrid.joins import attach
 from canopygrid.layouts import Clustered, Parted, Table, cluster_of, default_buckets, writer_of
 from canopygrid.scratch import materialise, scratch_folder
@@ -56,6 +57,7 @@ class Store:
         self._version: int = record.get("version", 0)
         self._tables: dict[str, dict] = record.get("tables", {})
         self._buckets: int = record.get("buckets") or default_buckets(spark)
+        self._inputs: list[str] | None = None
         self._made_here: set[str] = set()
         self._last_commit: set[str] = set()
 
@@ -67,15 +69,18 @@ class Store:
         """The names of the stored tables."""
         return sorted(self._tables)
 
-    def resuming(self, inputs: Sequence[str]) -> Store:
-        """Go on from the stored tables only if they were made from the same inputs."""
-        if self.notes.get("inputs") != list(inputs):
-            self._tables, self.notes = {}, {"inputs": list(inputs)}
+    def resuming(self, inputs: Sequence[str], *names: str) -> Store:
+        """Go on from the stored tables of these names only if they were made from these inputs."""
+        self._inputs = list(inputs)
+        for name in names:
+            if name in self and self._tables[name]["inputs"] != self._inputs:
+                del self._tables[name]
         return self
 
     def checkpoint(self, inputs: Sequence[str]) -> Store:
         """A store below this one for intermediate tables, from which a stopped job resumes."""
-        return Store(self.spark, f"{self.root}/checkpoint").resuming(inputs)
+        store = Store(self.spark, f"{self.root}/checkpoint")
+        return store.resuming(inputs, *store.names)
 
     def folders(self, name: str, parts: Collection[int] | None = None) -> list[str]:
         """The folders that hold a table's files, or those of some of its parts."""
@@ -98,7 +103,7 @@ class Store:
         table = self._table(name)
         reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
         reader = reader.options(recursiveFileLookup=True, **_FORMAT_OPTIONS[table["format"]])
-        return reader.load(self.folders(name, parts), table["format"])
+        return reader.load([literal(path) for path in self.folders(name, parts)], table["format"])
 
     def read_id(self, name: str, value: int) -> DataFrame:
         """One id's rows in a clustered table. Unless that is cut by area, one part is read."""
@@ -129,8 +134,13 @@ class Store:
             for child in self._location.names(folder):
                 if child.startswith(f"{_PART}="):
                     folders[f"{folder}/{child}"] = int(child.removeprefix(f"{_PART}="))
-        self._made_here.update(path for path in folders if path.startswith(folder))
-        entry = {"schema": schema.jsonValue(), "format": file_format, "folders": folders}
+        self._made_here.update([folder], (path for path in folders if path.startswith(folder)))
+        entry = {
+            "schema": schema.jsonValue(),
+            "format": file_format,
+            "folders": folders,
+            "inputs": self._inputs,
+        }
         if isinstance(table, Clustered):
             entry |= {"keys": list(table.keys), "by_area": table.by_area}
         self._tables[name] = entry
@@ -196,6 +206,7 @@ class Store:
         log.info("commit %d in %s: %s", self._version, self.root, ", ".join(self.names))
 
         in_force = {record_name}.union(*(table["folders"] for table in self._tables.values()))
+        in_force |= {posixpath.dirname(path) for path in in_force}
         for outdated in self._made_here - in_force - self._last_commit:
             self._location.remove(outdated)
             self._made_here.remove(outdated)

@@ -88,11 +88,11 @@ def test_an_archive_gives_sites_and_surveys_from_its_folders(spark, tmp_path):
         "14/5.las.bak": wide,
     }
     for name, content in files.items():
-        path = tmp_path / "my scans" / name
+        path = tmp_path / "scans [1]" / name
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(content)
 
-    points = import_point_folder(spark, tmp_path / "my scans", tmp_path / "out", survey=1999)
+    points = import_point_folder(spark, tmp_path / "scans [1]", tmp_path / "out", survey=1999)
     store = Store(spark, tmp_path / "out")
     listed = points.join(store.read("lidar_files"), "tile_id")
     others = [(12, 2014), (12, 2020), (13, 1999), (14, 1999)]

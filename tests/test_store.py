@@ -42,6 +42,14 @@ def test_the_second_of_two_writers_fails(spark, tmp_path):
     assert Store(spark, tmp_path).notes == {"writer": "first"}
 
 
+def test_other_inputs_drop_only_the_resumed_table(spark, tmp_path):
+    folder = tmp_path / "run [1] {*}"
+    Store(spark, folder).resuming(["old"]).publish(a=spark.range(1), b=spark.range(2))
+    assert Store(spark, folder).resuming(["old"], "a").names == ["a", "b"]
+    resumed = Store(spark, folder).resuming(["new"], "a")
+    assert (resumed.names, resumed.read("b").count()) == (["b"], 2)
+
+
 def test_one_id_is_read_from_one_folder(spark, tmp_path):
     store = Store(spark, tmp_path)
     store.publish(rows=Clustered(spark.range(400).selectExpr("id % 40 AS key", "id"), ["key"]))
@@ -78,9 +86,9 @@ def test_a_run_removes_its_own_outdated_files_and_no_others(spark, tmp_path):
     earlier = set(tmp_path.rglob("*"))
     store = Store(spark, tmp_path)
     for _ in range(4):
-        store.publish(a=spark.range(1).coalesce(1))
+        store.publish(a=Clustered(spark.range(1), ["id"]))
     assert all(path.exists() for path in earlier)
-    assert len(set(tmp_path.rglob("*.parquet")) - earlier) == 2
+    assert len(set(tmp_path.glob("a/*")) - earlier) == 2
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder_until_released(spark):
