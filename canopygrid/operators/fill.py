@@ -103,28 +103,23 @@ def _link_open_cells(cells: DataFrame) -> DataFrame:
     Each open cell gets ``around``, the heights that its neighbours have so far, and
     ``listeners``, the at most eight open cells whose neighbour it is.
     """
-    numbered = cells.select(*TILE_CELL, "height").withColumn(
-        "open", F.when(F.col("height").isNull(), pair_key("cx", "cy"))
-    )
-    scanned = with_scan_neighbours(numbered, ["height", "open"])
-    heights = sorted_values([f"height_{neighbour}" for neighbour in NEIGHBOURS])
-    awaited = F.array_compact(F.array(*(f"open_{neighbour}" for neighbour in NEIGHBOURS)))
-    is_open = F.col("open").isNotNull()
-
-    # Place 0 is the cell's own row; the others sign it up with the neighbours it waits for.
+    cells = cells.select(*TILE_CELL, "height")
+    numbered = cells.withColumn("open", F.when(F.col("height").isNull(), pair_key("cx", "cy")))
+    scanned = with_scan_neighbours(numbered, ["height", "open"]).where("open IS NOT NULL")
+
+    # Place 0 is the cell's own row; the others sign it up with the open neighbours it waits for.
     addressed = scanned.select(
         *numbered.columns,
-        F.when(is_open, heights).alias("around"),
-        F.posexplode(
-            F.concat(F.array(pair_key("cx", "cy")), F.when(is_open, awaited).otherwise(F.array()))
-        ).alias("place", "cell"),
-    )
+        sorted_values([f"height_{neighbour}" for neighbour in NEIGHBOURS]).alias("around"),
+        F.array("open", *(f"open_{neighbour}" for neighbour in NEIGHBOURS)).alias("addresses"),
+    ).selectExpr("*", "posexplode(addresses) AS (place, cell)")
     own = [
         F.expr(f"any_value(IF(place = 0, {name}, NULL), true) AS {name}")
-        for name in ("cx", "cy", "height", "around")
+        for name in ("cx", "cy", "around")
     ]
     listeners = F.expr("collect_list(IF(place > 0, open, NULL)) AS listeners")
-    return addressed.groupBy("tile_id", "cell").agg(*own, listeners)
+    linked = addressed.where("cell IS NOT NULL").groupBy("tile_id", "cell").agg(*own, listeners)
+    return linked.unionByName(cells.where("height IS NOT NULL"), allowMissingColumns=True)
 
 
 def _run_to_fixpoint(cells: DataFrame, step: Step, rounds_per_step: int, store: Store) -> DataFrame:

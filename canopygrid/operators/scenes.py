@@ -47,7 +47,9 @@ def refused(headers: DataFrame, demands: Demands, key: str = "scene_id") -> Data
 
 def distinct_pixels(pixels: DataFrame) -> DataFrame:
     """One row per scene pixel. Rows for the same pixel are copies, so any of them will do."""
-    return pixels.dropDuplicates(list(SCENE_PIXEL))
+    # Unlike dropDuplicates, a maximum shuffles no flag along with each value.
+    samples = [F.max(name).alias(name) for name in pixels.columns if name not in SCENE_PIXEL]
+    return pixels.groupBy(*SCENE_PIXEL).agg(*samples)
 
 
 def pixels_of(scenes: DataFrame, pixels: DataFrame, *fields: Column | str) -> DataFrame:
