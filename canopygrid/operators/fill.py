@@ -29,6 +29,9 @@ log = logging.getLogger(__name__)
 GRID = "filled_grid"
 _OPEN_PART = -1
 
+# Enough rounds per commit for most gaps, at a margin that adds about a quarter to a block.
+MANY_ROUNDS = 16
+
 # Takes the open cells and those filled last; returns the open cells, some of them now filled.
 Step = Callable[[DataFrame], DataFrame]
 

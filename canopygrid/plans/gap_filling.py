@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from canopygrid.functions.arrays import median, percentile, sorted_values
 from canopygrid.operators.cells import SITE_SURVEY, TILE, TILE_CELL, cell_grid, survey_grid
-from canopygrid.operators.fill import GRID, fill_from_adjacent, fill_from_scan_order
+from canopygrid.operators.fill import GRID, MANY_ROUNDS, fill_from_adjacent, fill_from_scan_order
 from canopygrid.operators.growth import grow_ground
 from canopygrid.operators.neighbours import with_adjacent_heights, with_axis_neighbours
 from canopygrid.operators.regions import find_gaps
@@ -46,7 +46,11 @@ def scan_order_fill(spark: SparkSession, source: Source, output: Output = None)
 
 
 def seamless_site_fill(
-    spark: SparkSession, source: Source, output: Output = None, *, rounds_per_commit: int = 16
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    *,
+    rounds_per_commit: int = MANY_ROUNDS,
 ) -> DataFrame:
     """Build and fill one height grid per site and survey, so that tile borders leave no seams."""
     tables = ("lidar_points", "lidar_files")

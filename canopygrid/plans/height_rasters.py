@@ -10,7 +10,7 @@ from canopygrid.functions.paths import POINT_FILES, name_matches, output_path
 from canopygrid.joins import attach
 from canopygrid.layouts import Clustered
 from canopygrid.operators.cells import TILE, TILE_CELL, cell_grid
-from canopygrid.operators.fill import fill_from_adjacent
+from canopygrid.operators.fill import MANY_ROUNDS, fill_from_adjacent
 from canopygrid.operators.frames import PIXELS_PER_METRE, frame_headers
 from canopygrid.operators.rasterise import scan_lines, tile_frames, tile_pixels, unknown_as_bare
 from canopygrid.schemas import HEIGHT_BANDS
@@ -87,13 +87,14 @@ def convert_survey_folder(
     output: Output = None,
     *,
     pattern: str = POINT_FILES,
+    fill: bool = False,
     batches: int = 1,
 ) -> DataFrame:
     """Convert every point file that a pattern selects into a grid and a raster, and list them.
 
     Adds to ``cells``, ``pixels`` and ``headers``, skipping the files that are there already. The
     files are committed in ``batches`` lots: more lots lose less work to a stop, but each one scans
-    the points.
+    the points. ``fill`` is as in ``point_cloud_to_height_raster``.
     """
     if batches < 1:
         raise ValueError("batches must be at least 1")
@@ -111,7 +112,7 @@ def convert_survey_folder(
             pending = pending.join(store.read("headers"), "tile_id", "left_anti")
             if pending.isEmpty():
                 continue
-        _convert_files(points, pending, store)
+        _convert_files(points, pending, store, fill)
 
     headers = store.read("headers").join(selected, "tile_id", "left_semi")
     return headers.selectExpr(
@@ -127,14 +128,18 @@ def convert_survey_folder(
     )
 
 
-def _convert_files(points: DataFrame, files: DataFrame, store: Store) -> None:
+def _convert_files(points: DataFrame, files: DataFrame, store: Store, fill: bool) -> None:
     grid = materialise(cell_grid(attach(points, files.select("tile_id"), TILE, "left_semi")))
-    cells = unknown_as_bare(grid.select(*TILE_CELL, "height"))
+    heights = grid.select(*TILE_CELL, "height")
+    if fill:
+        cells = fill_from_adjacent(heights, TILE, Store(store.spark), rounds_per_commit=MANY_ROUNDS)
+    else:
+        cells = unknown_as_bare(heights)
     per_cell = PIXELS_PER_METRE**2
     frames = materialise(
         tile_frames(
             cells,
-            (F.count("*") * per_cell).alias("n_pixels"),
+            (F.count("height") * per_cell).alias("n_pixels"),
             (F.sum(encode_height("height")) * per_cell).alias("code_sum"),
         )
     )

@@ -72,19 +72,28 @@ GREENEST_COMPOSITE = f"""
 
 SCENE_MOSAIC = f"""
     WITH {OBSERVED},
-    grids AS (
-        SELECT site_id, arg_min(affine.a, scene_id) AS x_step,
-               arg_min(affine.e, scene_id) AS y_step, min(affine.c) AS west, max(affine.f) AS north,
-               ceil((max(affine.c + affine.a * width_px) - west) / x_step)::INT AS n_cols,
-               ceil((min(affine.f + affine.e * height_px) - north) / y_step)::INT AS n_rows
+    upright AS (
         FROM scenes
         WHERE band_count = 4 AND sample_bits = 16 AND srid = 28992 AND affine.b = 0 AND affine.d = 0
-        GROUP BY site_id
+    ),
+    grids AS (
+        SELECT site_id, arg_min(affine.a, scene_id) AS x_step,
+               arg_min(affine.e, scene_id) AS y_step, min(affine.c) AS west, max(affine.f) AS north
+        FROM upright GROUP BY site_id
+    ),
+    windows AS (
+        SELECT grids.*,
+               floor((affine.f - north) / y_step)::INT AS row_from,
+               ceil((affine.f + affine.e * height_px - north) / y_step)::INT AS row_to,
+               floor((affine.c - west) / x_step)::INT AS col_from,
+               ceil((affine.c + affine.a * width_px - west) / x_step)::INT AS col_to
+        FROM grids JOIN upright USING (site_id)
     ),
     targets AS (
-        SELECT site_id, down, across, west + x_step * (across + 0.5) AS x,
+        SELECT DISTINCT site_id, down, across, west + x_step * (across + 0.5) AS x,
                north + y_step * (down + 0.5) AS y
-        FROM grids, range(n_rows) AS lines(down), range(n_cols) AS line(across)
+        FROM windows, range(row_from, row_to) AS lines(down),
+             range(col_from, col_to) AS line(across)
     )
     SELECT site_id, down::INT AS pix_row, across::INT AS pix_col, scene_id, b1, b2, b3, b4
     FROM ({_sampled("targets")}) WHERE affine.b = 0 AND affine.d = 0

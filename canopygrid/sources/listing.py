@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopygrid.files import Location, literal
+from canopygrid.functions.numeric import ColumnOrName
 from canopygrid.functions.paths import file_name, name_matches
 
 
@@ -30,11 +31,11 @@ def list_files(
     )
     unique = files.groupBy("number").agg(F.expr("IF(count(*) = 1, number, NULL) AS own_number"))
     site = F.substring_index("below", "/", 1)
-    site_id = F.coalesce(_as_number(site), F.xxhash64(site))
+    site_id = F.coalesce(_as_number(site), _hashed(site))
     # Files without a number get a key of their own, so that they don't all meet in one task.
-    keyed = files.withColumn("number", F.coalesce("number", F.xxhash64("below")))
+    keyed = files.withColumn("number", F.coalesce("number", _hashed("below")))
     return keyed.join(unique, "number", "left").select(
-        F.coalesce("own_number", F.xxhash64("below")).alias(key),
+        F.coalesce("own_number", _hashed("below")).alias(key),
         F.when(site != F.col("below"), site_id).otherwise(0).alias("site_id"),
         F.col("path").alias("file_path"),
         F.col("length").alias("file_length"),
@@ -50,3 +51,8 @@ def defects(checked: DataFrame, key: str) -> DataFrame:
 
 def _as_number(name: Column) -> Column:
     return F.regexp_substr(name, F.lit(r"\A-?\d+\z")).try_cast("bigint")
+
+
+def _hashed(name: ColumnOrName) -> Column:
+    """An id without a minus sign, as ids also name exported files."""
+    return F.shiftrightunsigned(F.xxhash64(name), 1)

@@ -7,14 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from canopygrid import Store
-from canopygrid.plans import file_export, file_import
+from canopygrid.plans import file_export, file_import, height_rasters
 from canopygrid.schemas import BANDS
 from canopygrid.sinks import geotiff as writer
 from canopygrid.sinks.rasters import Rasters
 from canopygrid.sources import geotiff as reader
 from canopygrid.sources.tables import read_tables
 from tests.compare import rows_of
-from tests.tables import echoes, header, write_tables
+from tests.tables import NEW_YEAR, echoes, header, write_tables
 from tests.tiffs import read_tiled_tiff, striped_tiff
 
 NOISE = np.random.default_rng(1).integers(0, 2**16, (37, 45, 4), np.uint16)
@@ -132,8 +132,15 @@ def test_enriched_files_have_their_bands_in_order(spark, tmp_path):
 
 def test_points_become_one_file_per_tile(spark, tmp_path):
     points = echoes(4, {(10, 20): 1.0, (11, 21): None, (13, 21): None})
-    source = write_tables(tmp_path, lidar_points=points)
+    files = [(4, 1, 2020, "/scans/dune.LAZ", NEW_YEAR), (5, 1, 2020, "/scans/sea.LAZ", NEW_YEAR)]
+    source = write_tables(tmp_path, lidar_points=points, lidar_files=files)
     file_export.point_cloud_to_geotiffs(spark, source, tmp_path / "out", fill=True)
-    fields, samples = read_tiled_tiff((tmp_path / "out" / "4.tif").read_bytes())
+    content = (tmp_path / "out" / "4.tif").read_bytes()
+    fields, samples = read_tiled_tiff(content)
     assert fields[33922][3:5] == (10, 21)
     assert np.array_equal(samples[..., 0], np.kron([[0, 51, 0, 0], [51, 0, 0, 0]], np.ones((2, 2))))
+
+    listing = height_rasters.convert_survey_folder(spark, source, tmp_path / "all", fill=True)
+    assert rows_of(listing, "tile_id", "n_pixels", "code_sum") == [(4, 8, 8 * 51), (5, 0, 0)]
+    file_export.export_geotiffs(spark, tmp_path / "all", tmp_path, name_column="raster_path")
+    assert (tmp_path / "4" / "dune.tif").read_bytes() == content
