@@ -46,14 +46,14 @@ def snapped(points: DataFrame) -> DataFrame:
     return kept.withColumns({"cx": snap("x"), "cy": snap("y")})
 
 
-def cell_grid(points: DataFrame, *extra: Column) -> DataFrame:
+def cell_grid(points: DataFrame, *extra: Column, keys: Sequence[str] = TILE) -> DataFrame:
     """One row per tile and cell, with ``z_veg``, ``z_ground``, ``height`` and extra aggregates.
 
     Both classes are summarised in one aggregation, so points are scanned once and combined before
-    the only shuffle, whose key is the cell and not the tile.
+    the only shuffle, whose key is the cell and not the tile. ``keys`` tell the grids apart.
     """
     levels = {"z_veg": elevation_of(VEGETATION), "z_ground": elevation_of(GROUND)}
-    return pool_cells(snapped(points).withColumns(levels), TILE, *extra)
+    return pool_cells(snapped(points).withColumns(levels), keys, *extra)
 
 
 def pool_cells(cells: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:

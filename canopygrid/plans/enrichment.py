@@ -115,7 +115,7 @@ def points_to_enriched_scenes(
     def newest_cells() -> DataFrame:
         newest = files.groupBy("site_id").agg(F.max("survey").alias("survey"))
         tiles = attach(files, newest, newest.columns, "left_semi").select("tile_id", "site_id")
-        return cell_grid(attach(points, tiles, TILE), F.max("site_id").alias("site_id"))
+        return attach(cell_grid(points), tiles, TILE)
 
     def tile_rasters() -> DataFrame:
         painted = paint(unknown_as_bare(stages.stage("cells", newest_cells)))

@@ -129,7 +129,8 @@ def convert_survey_folder(
 
 
 def _convert_files(points: DataFrame, files: DataFrame, store: Store, fill: bool) -> None:
-    grid = materialise(cell_grid(attach(points, files.select("tile_id"), TILE, "left_semi")))
+    # Spark applies a broadcast selection to the points; a larger one shuffles only their cells.
+    grid = materialise(attach(cell_grid(points), files.select("tile_id"), TILE, "left_semi"))
     heights = grid.select(*TILE_CELL, "height")
     if fill:
         cells = fill_from_adjacent(heights, TILE, Store(store.spark), rounds_per_commit=MANY_ROUNDS)

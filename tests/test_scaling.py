@@ -59,6 +59,12 @@ def test_the_grid_takes_one_pruned_scan_and_one_shuffle(spark, sample, plan_of):
     assert "intensity" not in details
 
 
+def test_a_small_selection_of_tiles_is_applied_before_the_shuffle(spark, sample, plan_of):
+    points, files = read_tables(spark, sample, "lidar_points", "lidar_files")
+    plan = plan_of(attach(cell_grid(points), files.select("tile_id"), "tile_id", "left_semi"))
+    assert plan.index("partial_max") < plan.index("BroadcastHashJoin")
+
+
 def test_enrichment_stays_in_the_jvm(spark, sample, plan_of):
     scenes, pixels = read_tables(spark, sample, "scenes", "scene_pixels")
     plan = plan_of(six_band_pixels(scenes, pixels, mosaics.read_mosaic(spark, sample), ndvi_byte()))
