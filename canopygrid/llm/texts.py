@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +14,8 @@ from canopygrid.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+Batches = Iterator[pa.RecordBatch]
+
 # Working arrays take some thirty times the text they describe, so tasks go through it in slices.
 SLICE_BYTES = 2 << 20
 
@@ -70,26 +72,26 @@ def binary_array(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Runs of whole texts that hold about ``SLICE_BYTES`` together, or one longer text."""
+def text_slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Runs of whole texts that hold about ``n_bytes`` together, or end in a longer text."""
     before = bounds_of(pc.binary_length(texts).to_numpy())[:-1]
-    bounds = run_bounds(before // SLICE_BYTES).tolist()
+    bounds = run_bounds(before // n_bytes).tolist()
     return map(slice, bounds, bounds[1:])
 
 
-def sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def sliced(batches: Batches, n_bytes: int = SLICE_BYTES) -> Batches:
     """Cut batches down by the size of their column ``text``."""
     for batch in batches:
-        for rows in text_slices(batch["text"]):
+        for rows in text_slices(batch["text"], n_bytes):
             yield batch[rows]
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+def whole_groups(batches: Batches, key: str) -> Batches:
     """Cut batches that are sorted by an integer key anew, so that none parts equal keys."""
     held: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
         last_group = run_bounds(batch[key].to_numpy())[-2]
-        if last_group:
+        if last_group or (held and held[0][key][0] != batch[key][0]):
             yield pa.concat_batches([*held, batch[:last_group]])
             held = []
         held.append(batch[last_group:])
@@ -97,7 +99,7 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         yield pa.concat_batches(held)
 
 
-def groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+def groups(batches: Batches, key: str) -> Batches:
     """One batch for each value of the integer key by which the batches are sorted."""
     for batch in whole_groups(batches, key):
         bounds = run_bounds(batch[key].to_numpy()).tolist()
@@ -130,6 +132,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def multipliers(count: int) -> np.ndarray:
+    """Odd 64-bit numbers that look random and are the same in every task."""
+    return mix(np.arange(1, count + 1, dtype=np.uint64) * _GOLDEN) | np.uint64(1)
+
+
 def gram_hashes(symbols: np.ndarray, width: int) -> np.ndarray:
     """A hash of every run of ``width`` unsigned 64-bit symbols, by where it starts."""
     hashes = np.full(max(len(symbols) - width + 1, 0), width, np.uint64)

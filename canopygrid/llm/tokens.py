@@ -8,10 +8,13 @@ from __future__ import annotations
 
 import itertools
 import os
+import re
+import string
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -22,12 +25,18 @@ ship_with_tasks(__name__)
 
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers this many parts of at most this many bytes: about 100 MB.
-_REMEMBERED_PARTS = 680_000
-_REMEMBERED_LENGTH = 40
+# Texts are best encoded this many bytes at a time, as each call goes through all known parts.
+ENCODING_SLICE_BYTES = 4 << 20
+
+# How much a worker remembers of parts and their ids.
+_MEMORY_BYTES = 48 << 20
+
+# The letters of ASCII and Latin-1.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
 
 # A vocabulary may be applied part by part only if that changes nothing for this text.
-_PROBE = "It's 12.50, e.g. Café.  Two\n\nlines,\tthen   gaps.\nThe U.S. end ,a.com \n"
+_PROBE = "It's 12.50, e.g. Café.  Two\n\nlines,\tthen   gaps.\nThe U.S. camelCase ,a.com \n"
 
 
 def vocabulary_file(name: str, folder: str | os.PathLike | None = None) -> Path:
@@ -64,42 +73,70 @@ class PartEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        self._may_cut = True
-        in_parts, _ = self.encode(pa.array([_PROBE]))
-        self._may_cut = in_parts.tobytes() == self._encode_anew([_PROBE.encode()])[0]
+        self._spelling = {ord(letter): self._spelled(letter) for letter in _LETTERS}
+        self._spelling[ord(" ")] = self._spelled(" a").removesuffix("a")
+        self._known = self._known_ids = pa.array([], pa.binary())
+        whole = self._tokenizer.encode(_PROBE, add_special_tokens=False)
+        self._may_cut = self._encode_in_parts(pa.array([_PROBE]))[0].tolist() == whole.ids
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text's ids."""
+        if self._may_cut:
+            return self._encode_in_parts(texts)
+        return _flattened([self._ids(text.decode(errors="replace")) for text in as_bytes(texts)])
+
+    def _encode_in_parts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        if self._may_cut:
-            is_cut[2:-1] = _token_borders(data)
+        is_cut[2:-1] = _token_borders(data)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         parts = binary_array(data, cuts).dictionary_encode()
-        encoded = pa.array(self._look_up(as_bytes(parts.dictionary)), pa.large_binary())
-        ids, part_bounds = flat_bytes(encoded.take(parts.indices))
+        ids, part_bounds = flat_bytes(self._look_up(parts.dictionary).take(parts.indices))
         return ids.view(ID_TYPE), part_bounds[cuts.searchsorted(text_bounds)] // ID_TYPE.itemsize
 
-    def _look_up(self, parts: np.ndarray) -> np.ndarray:
-        found = np.fromiter(map(self._known.get, parts), object, len(parts))
-        new = np.flatnonzero(np.equal(found, None))
-        found[new] = self._encode_anew(parts[new])
-        # The parts that turned up last are the rarest, so they make room.
-        for _ in range(min(len(self._known), len(self._known) + len(new) - _REMEMBERED_PARTS)):
-            self._known.popitem()
-        self._known.update(
-            pair for pair in zip(parts[new], found[new]) if len(pair[0]) <= _REMEMBERED_LENGTH
-        )
-        return found
-
-    def _encode_anew(self, parts: np.ndarray | list[bytes]) -> np.ndarray:
-        texts = [part.decode(errors="replace") for part in parts]
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        lists = [encoding.ids for encoding in encodings]
-        ids = np.fromiter(itertools.chain.from_iterable(lists), ID_TYPE)
-        return as_bytes(binary_array(ids, bounds_of(list(map(len, lists)))))
+    def _look_up(self, parts: pa.Array) -> pa.Array:
+        """The ids of distinct parts, as bytes."""
+        if self._known.nbytes + self._known_ids.nbytes > _MEMORY_BYTES:
+            # The parts that turned up last are the rarest, so they make room.
+            half = len(self._known) // 2
+            self._known, self._known_ids = self._known[:half], self._known_ids[:half]
+        wanted_as = pc.index_in(self._known, value_set=parts)
+        places = np.full(len(parts), -1)
+        places[wanted_as.drop_null().to_numpy()] = np.flatnonzero(wanted_as.is_valid())
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._known) + np.arange(len(new))
+        self._known = pa.concat_arrays([self._known, parts.take(new)])
+        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_anew(parts.take(new))])
+        return self._known_ids.take(places)
+
+    def _encode_anew(self, parts: pa.Array) -> pa.Array:
+        """A plain word needs no splitting, so it goes straight to the vocabulary's model."""
+        tokenize = self._tokenizer.model.tokenize
+        lists = [
+            [token.id for token in tokenize(text.translate(self._spelling))]
+            if _PLAIN_WORD.fullmatch(text := part.decode(errors="replace"))
+            else self._ids(text)
+            for part in as_bytes(parts)
+        ]
+        return binary_array(*_flattened(lists))
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _spelled(self, text: str) -> str:
+        """A text in the form in which the vocabulary's model gets it."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer is not None:
+            text = normalizer.normalize_str(text)
+        if splitter is not None:
+            text = "".join(part for part, _ in splitter.pre_tokenize_str(text))
+        return text
+
+
+def _flattened(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    ids = np.fromiter(itertools.chain.from_iterable(lists), ID_TYPE)
+    return ids, bounds_of(list(map(len, lists)))
 
 
 def _token_borders(data: np.ndarray) -> np.ndarray:
