@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import functools
-import tempfile
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,17 +39,19 @@ def release_scratch(spark: SparkSession) -> None:
 
 
 def _shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a session on one machine may lack it."""
+    """The session's checkpoint folder or, on one machine only, its warehouse if it names none."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    return _temporary_folder().name
+    return _borrowed_warehouse(spark)
 
 
 @functools.cache
-def _temporary_folder() -> tempfile.TemporaryDirectory:
-    """A folder that lasts as long as the process."""
-    return tempfile.TemporaryDirectory(prefix="canopygrid-", ignore_cleanup_errors=True)
+def _borrowed_warehouse(spark: SparkSession) -> str:
+    """Nobody expects scratch tables in the warehouse, so they go when the process ends."""
+    warehouse = Location(spark, spark.conf.get("spark.sql.warehouse.dir"))
+    atexit.register(warehouse.remove, _OWN_FOLDER)
+    return warehouse.uri
