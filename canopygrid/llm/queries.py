@@ -8,23 +8,48 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopygrid.llm.decontamination import find_contamination
 from canopygrid.llm.documents import WHITE_SPACE
+from canopygrid.llm.embeddings import near_duplicate_vectors
+from canopygrid.llm.labels import held_out
 from canopygrid.llm.lines import drop_repeated_lines
 from canopygrid.llm.near_duplicates import near_duplicate_groups
 from canopygrid.llm.packing import cut_documents, pack_pieces
+from canopygrid.llm.quality import quality, train_classifier
 from canopygrid.llm.substrings import remove_repeated_passages
 from canopygrid.llm.token_files import read_token_files, write_token_files
 from canopygrid.llm.tokens import vocabulary_file
+from canopygrid.llm.toxicity import learn_lexicon, toxicity
+from canopygrid.llm.url_rules import pattern_rule, site_rule
+from canopygrid.llm.urls import judge_urls
 
 END_ID = 2
 SEQUENCE_TOKENS = 1024
 PACKING_VOCABULARY = "byte_bpe_50k.json"
 TOKEN_FILE_VOCABULARY = "word_bpe_49k.json"
 
+TOXIC_FROM = 0.5
+GOOD_FROM = 0.3
+
+SITE_RULES = (
+    site_rule("block", "net", "/"),
+    site_rule("allow", "example.net", "/en/"),
+    site_rule("block", "example.com", "/de/"),
+    site_rule("allow", "org", "/fr/"),
+)
+
+# Words that mark gambling, adult and spam sites, and addresses that lead to no prose.
+BLOCKED_PATTERNS = (
+    *("^casino^", "^poker^", "^betting^", "^lottery^"),
+    *("||adult^", "^porn^", "^xxx^", "^escort^"),
+    *("||spam^", "^viagra^", "^cheap^*^pills^", "^warez^", "^payday^*^loans^"),
+    *("/wp-admin/", "/wp-login.php^", "/cart/", "/checkout/", "?*^sessionid=", ".exe|", ".apk|"),
+)
+URL_RULES = (*SITE_RULES, *(pattern_rule("block", pattern) for pattern in BLOCKED_PATTERNS))
+
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The table ``<folder>/<table>.parquet``."""
@@ -52,6 +77,11 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", digest)
 
 
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's number of links and its group, at a cosine of 0.93 within its label."""
+    return near_duplicate_vectors(read(spark, folder, "embeddings"), threshold=0.93)
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that hold four fifths or more of a benchmark item, with those items."""
     docs, benchmark = read(spark, folder, "documents"), read(spark, folder, "benchmark")
@@ -69,8 +99,40 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return cut.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def learnt_toxicity(spark: SparkSession, folder: str) -> Column:
+    """The toxicity of the column ``text``, by a lexicon learnt from the folder's training labels."""
+    return toxicity(learn_lexicon(read(spark, folder, "documents"), _training_labels(spark, folder)))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was held out from learning."""
+    return _predictions(read(spark, folder, "documents"), learnt_toxicity(spark, folder), TOXIC_FROM)
+
+
 def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files, and list what those files hold for each."""
     docs, vocabulary = read(spark, folder, "documents"), vocabulary_file(TOKEN_FILE_VOCABULARY)
     read_back = read_token_files(spark, write_token_files(docs, vocabulary, end_id=END_ID))
     return read_back.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality, and whether its label was held out from learning."""
+    docs = read(spark, folder, "documents")
+    model = train_classifier(docs, _training_labels(spark, folder))
+    return _predictions(docs, quality(spark, model), GOOD_FROM)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page is allowed, by the site rules or else the blocked patterns."""
+    judged = judge_urls(read(spark, folder, "pages"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "pattern")
+
+
+def _training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return read(spark, folder, "labels").where(~held_out())
+
+
+def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
+    scored = docs.select("doc_id", held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
