@@ -194,7 +194,7 @@ def _count_windows(window: int, table: bytes, batches: Batches) -> Batches:
         order = keys.argsort(kind="stable")
         counts = np.diff(run_bounds(keys[order]))
         repeated = np.sort(order[np.repeat(counts > 1, counts)])
-        runs = run_bounds(starts[repeated] - np.arange(len(repeated)))
+        runs = run_bounds(row[repeated], repeated - np.arange(len(repeated)))
         first, last = repeated[runs[:-1]], repeated[runs[1:] - 1]
         shift = (batch["first"].to_numpy() - words.bounds[:-1])[row[first]]
         spans = batch.select(["doc_id", "text_hash"]).take(row[first])
