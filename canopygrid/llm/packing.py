@@ -63,15 +63,13 @@ def cut_documents(
     return texts_of(docs).drop("text_hash").mapInArrow(cut, schema)
 
 
-def pack_pieces(
-    pieces: DataFrame, *, capacity: int = 1024, n_groups: int = 128, small_share: float = 0.25
-) -> DataFrame:
+def pack_pieces(pieces: DataFrame, *, capacity: int = 1024, n_groups: int = 128) -> DataFrame:
     """Add ``sequence_id`` (from 0) and ``offset`` to rows with a ``length`` of 1 to ``capacity``.
 
-    Pieces longer than ``small_share`` of a sequence are rounded up within ``n_groups`` equally
-    large groups, whose few sizes are packed by a linear program. Actual pieces then take those
-    slots, and best fit places the rest. Ties go by a hash of the row, so the result doesn't depend
-    on the order or partitioning of the input. Any other length raises ``ValueError``.
+    Large pieces are rounded up within ``n_groups`` equally large groups, whose few sizes are packed
+    by a linear program. Actual pieces then take those slots, and best fit places the rest. Ties go
+    by a hash of the row, so the result doesn't depend on the order or partitioning of the input.
+    Other columns stay, no rows give no sequences, and any other length raises ``ValueError``.
     """
     pieces = pieces.drop("sequence_id", "offset")
     length = F.when(F.col("length").between(1, capacity), F.col("length").cast("long"))
@@ -79,7 +77,7 @@ def pack_pieces(
     histogram = dict(pieces.groupBy("length").count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
-    layouts = plan_layouts(histogram, capacity, n_groups, small_share)
+    layouts = plan_layouts(histogram, capacity, n_groups)
     salts = max(_MIN_SALTS, max(histogram.values(), default=0) // _ROWS_PER_SALT)
     # There are a few layouts for each possible length, however many pieces there are.
     slots = F.broadcast(_slots(pieces.sparkSession, layouts))

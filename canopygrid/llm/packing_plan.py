@@ -15,6 +15,9 @@ from typing import NamedTuple
 
 import numpy as np
 
+# Pieces up to one of these shares of a sequence count as small.
+_SMALL_SHARES = (1 / 4, 1 / 6, 1 / 12)
+
 _TOLERANCE = 1e-9
 
 # Every basis of the simplex method is a valid plan, so a stalling search can be broken off.
@@ -33,10 +36,19 @@ class Layout(NamedTuple):
         return sum(length * times for length, times in self.runs)
 
 
-def plan_layouts(
+def plan_layouts(histogram: Mapping[int, int], capacity: int, n_groups: int) -> list[Layout]:
+    """Layouts that hold exactly the pieces of a histogram of lengths from 1 to ``capacity``.
+
+    Where best to draw the line between large and small pieces depends on the lengths, and plans
+    are cheap, so several are made and the one with the fewest sequences is taken.
+    """
+    plans = (_plan(histogram, capacity, n_groups, share) for share in _SMALL_SHARES)
+    return min(plans, key=lambda layouts: sum(layout.copies for layout in layouts))
+
+
+def _plan(
     histogram: Mapping[int, int], capacity: int, n_groups: int, small_share: float
 ) -> list[Layout]:
-    """Layouts that hold exactly the pieces of a histogram of lengths from 1 to ``capacity``."""
     large = Counter({n: count for n, count in histogram.items() if small_share < n / capacity < 1})
     others = Counter(histogram) - large
     layouts = []
