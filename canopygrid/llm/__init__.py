@@ -1 +1 @@
-"""Operators that prepare a text corpus for training language models; see README.md in this folder."""
+"""Operators that prepare a text corpus for training language models; see the README here."""

@@ -110,7 +110,8 @@ def _traverse(tree: VectorTree, limit: float) -> DataFrame:
         has_ended = F.expr("is_close OR (a.is_leaf AND b.is_leaf)")
         ended.append(near.where(has_ended))
         if children is not None:
-            pairs = _pairs_below(near.where(~has_ended), children.select("parent", node.alias("child")))
+            by_parent = children.select("parent", node.alias("child"))
+            pairs = _pairs_below(near.where(~has_ended), by_parent)
     return functools.reduce(DataFrame.union, ended)
 
 
@@ -139,13 +140,15 @@ def _accept_whole(tree: VectorTree, pairs: DataFrame) -> DataFrame:
     )
     members = tree.points.select("vec_id", F.explode("path").alias("node")).join(gains, "node")
     bridges = pairs.selectExpr(
-        "greatest(a.lowest, b.lowest) AS vec_id", "0L AS n_links", "least(a.lowest, b.lowest) AS root"
+        "greatest(a.lowest, b.lowest) AS vec_id",
+        "0L AS n_links",
+        "least(a.lowest, b.lowest) AS root",
     )
     return members.drop("node").unionByName(bridges)
 
 
 def _compare_leaves(tree: VectorTree, pairs: DataFrame, threshold: float) -> DataFrame:
-    """For each pair of leaves and ``vec_id`` with ``n_links`` there, the lowest ``root`` reached."""
+    """For each pair of leaves, each ``vec_id``'s ``n_links`` there and its lowest ``root``."""
     schema = "node long, ids binary, points binary, centres binary"
     leaves = tree.points.select("node", "vec_id", "unit").groupBy("node")
     leaves = stored(leaves.applyInArrow(lambda rows: _build_leaf(threshold, rows), schema))

@@ -118,7 +118,7 @@ class _Search:
         return least_reachable(roots.union(self._confirmed_links(panels, suspects)))
 
     def _seat_with_leaders(self, members: DataFrame, suspects: DataFrame) -> DataFrame:
-        """``doc_id``, its lowest similar ``leader``, and which ``panel`` of that leader it joins."""
+        """``doc_id``, its lowest similar ``leader``, and that leader's ``panel`` which it joins."""
         led = suspects.selectExpr("doc_id AS leader", "signature AS leader_signature")
         candidates = (
             members.where("doc_id != leader")
@@ -127,7 +127,8 @@ class _Search:
             .join(suspects.drop("text"), "doc_id")
             .join(led, "leader")
         )
-        similar = candidates.mapInArrow(self.judge.like_leader, "doc_id long, seats long, leader long")
+        schema = "doc_id long, seats long, leader long"
+        similar = candidates.mapInArrow(self.judge.like_leader, schema)
         followers = stored(similar.groupBy("doc_id", "seats").agg(F.min("leader").alias("leader")))
         sizes = stored(followers.groupBy("leader").agg(self._blocks(F.sum("seats")).alias("n")))
         panel = _panel(F.col("leader"), F.pmod(F.xxhash64("doc_id"), "n")).alias("panel")

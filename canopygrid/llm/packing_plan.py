@@ -70,7 +70,7 @@ def rounded_up(histogram: Mapping[int, int], n_groups: int) -> Counter[int]:
 
 
 def configurations(demand: Mapping[int, int], capacity: int) -> list[tuple[list[int], int]]:
-    """The slot sizes, largest first, and whole number of sequences of the best fractional packing."""
+    """The slot sizes, largest first, and whole sequences of the best fractional packing."""
     if not demand:
         return []
     sizes = np.array(sorted(demand, reverse=True))

@@ -144,7 +144,8 @@ def _subwords(texts: pa.Array) -> _Subwords:
     for size, count in zip(GRAM_SIZES, counts):
         hashes[ranges(filled, count)] = gram_hashes(letters, size)[ranges(spaces[:-1], count)]
         filled += count
-    return _Subwords((hashes & np.uint64(N_BUCKETS - 1)).astype(np.int32), bounds, ids, words.bounds)
+    buckets = (hashes & np.uint64(N_BUCKETS - 1)).astype(np.int32)
+    return _Subwords(buckets, bounds, ids, words.bounds)
 
 
 def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:

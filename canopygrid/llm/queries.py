@@ -100,13 +100,15 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def learnt_toxicity(spark: SparkSession, folder: str) -> Column:
-    """The toxicity of the column ``text``, by a lexicon learnt from the folder's training labels."""
-    return toxicity(learn_lexicon(read(spark, folder, "documents"), _training_labels(spark, folder)))
+    """The toxicity of the column ``text``, by a lexicon learnt from the folder's labels."""
+    docs = read(spark, folder, "documents")
+    return toxicity(learn_lexicon(docs, _training_labels(spark, folder)))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity, and whether its label was held out from learning."""
-    return _predictions(read(spark, folder, "documents"), learnt_toxicity(spark, folder), TOXIC_FROM)
+    docs = read(spark, folder, "documents")
+    return _predictions(docs, learnt_toxicity(spark, folder), TOXIC_FROM)
 
 
 def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,8 @@ WITH split AS (
     FROM counted
 )
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256
 FROM documents LEFT JOIN judged USING (doc_id)
 GROUP BY doc_id
 """
@@ -34,7 +35,8 @@ WITH split AS (
                         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS line_key
     FROM placed
 ), judged AS (
-    SELECT *, line_key != '' AND count(DISTINCT doc_id) OVER (PARTITION BY line_key) >= 10 AS dropped
+    SELECT *,
+           line_key != '' AND count(DISTINCT doc_id) OVER (PARTITION BY line_key) >= 10 AS dropped
     FROM keyed
 )
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,

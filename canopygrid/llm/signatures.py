@@ -83,7 +83,8 @@ class MinHash:
             sets = self.shingle_sets(batch["text"])
             minima = self._minima(sets)
             buckets = mix(minima.reshape(-1, self.rows) @ multipliers(self.rows)).view(np.int64)
-            slots = (minima & np.uint64((1 << self.bits) - 1)).reshape(len(sets), -1, 64 // self.bits)
+            low_bits = minima & np.uint64((1 << self.bits) - 1)
+            slots = low_bits.reshape(len(sets), -1, 64 // self.bits)
             signatures = (slots << np.arange(0, 64, self.bits, dtype=np.uint64)).sum(axis=2)
             yield pa.record_batch(
                 {

@@ -144,7 +144,7 @@ def _super_kmers(words: Words, window: int, minimiser: int, crowded: np.ndarray)
 def _send(
     window: int, minimiser: int, crowded: Broadcast, table: bytes, batches: Batches
 ) -> Batches:
-    """Super-k-mers with their buckets. Those known to be copies go anywhere, without their words."""
+    """Super-k-mers with their buckets. Known copies go anywhere, without their words."""
     compressor = zstandard.ZstdCompressor(
         dict_data=zstandard.ZstdCompressionDict(table), write_dict_id=False
     )

@@ -8,7 +8,6 @@ text's length, so one insult in a book weighs less than in a comment.
 from __future__ import annotations
 
 import functools
-import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass

@@ -33,11 +33,12 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], *, default: str = "allow
     If none does, the longest pattern rule decides, and failing that ``default``. Of equally long
     rules, one that blocks wins. A null url, or one without "://", has an empty host and path.
 
-    Returns a row for every row, repeated or without an id: ``page_id``, ``url``, ``host``, ``path``,
+    Every row comes back, repeated or without an id, as ``page_id``, ``url``, ``host``, ``path``,
     the site ``rule`` or the ``pattern`` that decided, and the ``verdict``.
     """
     url = F.col("url").cast("string")
-    host, path, query = (F.regexp_extract(F.ifnull(url, F.lit("")), _URL_PARTS, n) for n in (1, 2, 3))
+    known = F.coalesce(url, F.lit(""))
+    host, path, query = (F.regexp_extract(known, _URL_PARTS, part) for part in (1, 2, 3))
     host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
     parsed = pages.select(
         "page_id",

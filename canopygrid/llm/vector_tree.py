@@ -24,7 +24,7 @@ from canopygrid.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# A vector, the nodes from its root down to its present one, and its distance from that one's centre.
+# A vector, the nodes from its root down to its present one, and its distance from the last centre.
 POINT = "vec_id long, unit binary, path array<long>, node long, centre binary, gap double"
 
 _SAMPLE_SIZE, _MAX_BUNDLES = 256, 32
@@ -106,7 +106,8 @@ def _descend(by_id_below: float, rows: pa.Table, choice: pa.Table) -> pa.Table:
     if not len(rows):
         return kept
     (choice,), points = choice.to_pylist(), as_matrix(rows["unit"])
-    centres, n_dense = np.frombuffer(choice["centres"]).reshape(-1, points.shape[1]), choice["n_dense"]
+    centres = np.frombuffer(choice["centres"]).reshape(-1, points.shape[1])
+    n_dense = choice["n_dense"]
     names = mix(rows["node"].to_numpy()[:1].view(np.uint64) + multipliers(len(centres)))
     # Lots break ties, and decide alone in a node that is too tight to be worth splitting by place.
     lots = mix(rows["vec_id"].to_numpy().view(np.uint64)[:, None] + names) / 2.0**64

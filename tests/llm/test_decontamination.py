@@ -21,7 +21,9 @@ def shingles(text: str | None) -> set[tuple[str, ...]]:
     return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
 
 
-@pytest.mark.parametrize("session, threshold", [("spark", 0.8), ("scattered_spark", 0.5), ("spark", 1)])
+@pytest.mark.parametrize(
+    "session, threshold", [("spark", 0.8), ("scattered_spark", 0.5), ("spark", 1)]
+)
 def test_items_of_all_sizes_in_all_degrees(request, session, threshold):
     spark = request.getfixturevalue(session)
     items = [prose(("item", n), n) for n in (5, 6, 9, 14, 20, 21, 36, 37, 59, 300)]

@@ -27,7 +27,8 @@ def brute_force(rows, threshold: float = 0.93) -> list[tuple]:
     ids, vectors, labels = map(np.array, zip(*rows))
     close = (units(vectors) @ units(vectors).T >= threshold) & (labels[:, None] == labels)
     root = components(ids.tolist(), ids[np.argwhere(close)].tolist())
-    return sorted((i, n - 1, root[i], root[i] == i) for i, n in zip(ids.tolist(), close.sum(axis=1)))
+    n_links = dict(zip(ids.tolist(), close.sum(axis=1) - 1))
+    return sorted((i, n_links[i], root[i], root[i] == i) for i in root)
 
 
 def test_levels_nest_cover_and_separate():
@@ -47,7 +48,8 @@ def test_levels_nest_cover_and_separate():
 def test_traversal_finds_exactly_the_close_pairs(dimensions, threshold):
     random = np.random.default_rng(dimensions)
     centres = random.normal(size=(12, dimensions))[random.integers(12, size=700)]
-    points = units(centres + random.normal(size=centres.shape) * random.choice([0, 0.1, 1], (700, 1)))
+    noise = random.normal(size=centres.shape) * random.choice([0, 0.1, 1], (700, 1))
+    points = units(centres + noise)
     first, second = (cover_tree.build(part, threshold) for part in (points[:300], points[300:]))
     expected = first.points @ second.points.T >= threshold
     assert np.array_equal(cover_tree.close_pairs(first, second, threshold), expected)
@@ -62,7 +64,8 @@ def test_crowds_and_odd_rows(request, session, leaf_size):
     rows = [(n * 7 % 600 - 300, vector, int(n % 9 == 0)) for n, vector in enumerate(vectors)]
     like = vectors[0]
     unusable = [None, [], [0.0] * 6, like[:5], *([x, *like[1:]] for x in (None, np.nan, np.inf))]
-    alone = [*((1000 + n, v, 0) for n, v in enumerate(unusable)), (1100, like, None), (1101, like, None)]
+    alone = [(1000 + n, vector, 0) for n, vector in enumerate(unusable)]
+    alone += [(1100, like, None), (1101, like, None)]
     extreme = [(2000, [1e300, 1e300], 0), (2001, [1e-300, 1e-300], 0)]
     given = [*rows, *rows[:20], *alone, *extreme, (None, like, 0)]
     found = near_duplicate_vectors(

@@ -46,7 +46,8 @@ def test_lines_of_all_frequencies_and_odd_rows(request, session, min_documents,
         texts.append("\n".join(chance.sample(lines, len(lines))))
     texts.append("only here\n" * 30)
     texts.append("\n".join(f"{n}" if n % 7 else "everywhere" for n in range(1000)))
-    rows = [*enumerate(texts), *[(10, texts[10])] * 12, (11, "other\n\ntext"), (None, "In 9 documents")]
+    rows = [*enumerate(texts), *[(10, texts[10])] * 12]
+    rows += [(11, "other\n\ntext"), (None, "In 9 documents")]
     docs = documents(request.getfixturevalue(session), rows)
     result = drop_repeated_lines(docs, min_documents=min_documents, keep_first=keep_first)
     found = rows_of(result, "doc_id", "n_lines", "n_dropped", "text")
@@ -65,7 +66,8 @@ def test_bitmaps_hold_only_the_words_with_dropped_lines(spark):
 
 def test_short_keys_are_measured_in_characters(spark):
     docs = documents(spark, [(n, "éé\nabc") for n in range(2)])
-    assert rows_of(drop_repeated_lines(docs, min_documents=2, min_length=3), "text") == [("éé",)] * 2
+    result = drop_repeated_lines(docs, min_documents=2, min_length=3)
+    assert rows_of(result, "text") == [("éé",)] * 2
 
 
 def test_no_documents(spark):

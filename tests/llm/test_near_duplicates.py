@@ -72,7 +72,8 @@ def test_realistic_documents(spark, sample):
 
 def test_one_row_of_each_group_and_id_stays(spark):
     text = prose(0, 200)
-    rows = [(2, text), (2, text), (3, edited(text, 2, 0)), (4, None), (5, "a"), (5, "b"), (None, "c")]
+    rows = [(2, text), (2, text), (3, edited(text, 2, 0))]
+    rows += [(4, None), (5, "a"), (5, "b"), (None, "c")]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

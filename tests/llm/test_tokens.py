@@ -17,6 +17,7 @@ from canopygrid.llm.tokens import PartEncoder, vocabulary_file
 from tests.llm.corpus import ODD_TEXTS, prose
 
 TRICKY = [*"aZs'.,  \n\t1éÞßÿ×\u00a0\u0085\u2003\u0301İ日", "'ll", "<|endoftext|>"]
+TRICKY_TEXTS = st.lists(st.sampled_from(TRICKY), max_size=25).map("".join)
 
 
 @pytest.fixture(scope="module", params=[PACKING_VOCABULARY, TOKEN_FILE_VOCABULARY])
@@ -37,7 +38,7 @@ def test_realistic_and_odd_texts(coders, sample):
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(TRICKY), max_size=25).map("".join) | st.text(), max_size=4))
+@given(st.lists(TRICKY_TEXTS | st.text(), max_size=4))
 def test_any_text(coders, texts):
     assert_same_ids(*coders, texts)
 

@@ -27,7 +27,7 @@ def test_verdicts_worked_by_hand(request, session):
         "https://a.net": ("a.net", "", None, None, "allow"),
         "https://a.net:80/": ("a.net:80", "/", None, None, "allow"),
         "https://planet/": ("planet", "/", None, None, "allow"),
-        "x://casino.example.net/en/1": ("casino.example.net", "/en/1", "example.net/en/", None, "allow"),
+        "x://xxx.example.net/en/": ("xxx.example.net", "/en/", "example.net/en/", None, "allow"),
         "x://example.net/EN/": ("example.net", "/EN/", "net/", None, "block"),
         "x://myexample.com/de/": ("myexample.com", "/de/", None, None, "allow"),
         "x://É\n.org/fr/\n": ("É\n.org", "/fr/\n", "org/fr/", None, "allow"),
