@@ -88,7 +88,9 @@ def remove_repeated_passages(
     table = _substring_table(texts)
     send = functools.partial(_send, window, minimiser, crowded, table)
     spans = (
-        texts.mapInArrow(send, f"{_SPAN}, bucket long, packed binary")
+        # Which copies a task holds back depends on their order, which a retry must find again.
+        texts.sortWithinPartitions("doc_id", "text_hash")
+        .mapInArrow(send, f"{_SPAN}, bucket long, packed binary")
         .repartition("bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(functools.partial(_count_windows, window, table), _SPAN)
