@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Callable, Iterable
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,15 +16,9 @@ from canopygrid.functions.bands import SENSOR_MAX, ndvi
 from canopygrid.functions.heights import MAX_CODE
 from canopygrid.functions.numeric import clamp
 from canopygrid.schemas import BANDS
-from canopygrid.scratch import materialise
 
 SEED = 7
 
-# Training sums up pixels in bins of features. Pixels that fill too few bins are kept apart instead.
-_BINS_PER_UNIT = 32
-_BINS_PER_CLUSTER = 20
-_BINS_FOR_EVERY_VALUE = 1e12
-
 # Spark 4.1 can't always ship a forest of two classes to the tasks, so unused ones are declared.
 _MIN_CLASSES = 3
 
@@ -34,9 +27,8 @@ Model = Callable[[DataFrame], DataFrame]
 
 
 def spectral_features() -> dict[str, Column]:
-    """The four bands on a scale of 0 to 1, with stuck samples capped, and the vegetation index."""
-    scaled = {band: F.least(band, F.lit(SENSOR_MAX)) / SENSOR_MAX for band in BANDS}
-    return scaled | {"ndvi": ndvi()}
+    """The four bands as shares of the sensor's range, and the vegetation index."""
+    return {band: F.col(band) / SENSOR_MAX for band in BANDS} | {"ndvi": ndvi()}
 
 
 def pixel_features() -> dict[str, Column]:
@@ -44,6 +36,12 @@ def pixel_features() -> dict[str, Column]:
     return spectral_features() | {"height": F.col("height_code") / MAX_CODE}
 
 
+def cluster_features() -> dict[str, Column]:
+    """The pixel features with stuck samples capped, as those would outweigh all other distances."""
+    features = pixel_features()
+    return features | {band: F.least(features[band], F.lit(1.0)) for band in BANDS}
+
+
 def train_cover_model(examples: DataFrame) -> Model:
     """Learn ``cover`` with a random forest. The model adds ``predicted_cover``.
 
@@ -65,65 +63,38 @@ def train_cover_model(examples: DataFrame) -> Model:
 def train_height_model(examples: DataFrame) -> Model:
     """Learn ``height_code`` from the bands alone. The model adds ``predicted_code``.
 
-    It is a quadratic least-squares fit, applied as a plain column expression. Without examples it
-    gives null.
+    It is a regression tree, grown on all examples. Without examples it gives null.
     """
-    features = spectral_features()
-    bins = _summarise(examples, features, _BINS_PER_UNIT, F.avg("height_code").alias("label"))
-    if bins.isEmpty():
+    if examples.isEmpty():
         return lambda rows: rows.withColumn("predicted_code", F.lit(None).cast("double"))
-    fit = LinearRegression(weightCol="weight", solver="normal").fit(
-        _with_vector(bins, _quadratic_terms(map(F.col, features)))
-    )
-    terms = zip(_quadratic_terms(features.values()), fit.coefficients.toArray().tolist())
-    estimate = sum((term * factor for term, factor in terms), F.lit(fit.intercept))
-    return lambda rows: rows.withColumn("predicted_code", clamp(estimate, 1.0, float(MAX_CODE)))
+    features = spectral_features().values()
+    tree = DecisionTreeRegressor(
+        labelCol="height_code", maxDepth=7, maxBins=64, minInstancesPerNode=5, seed=SEED
+    ).fit(_with_vector(examples, features))
+    code = clamp(F.col("prediction"), 1.0, float(MAX_CODE)).alias("predicted_code")
+    return lambda rows: tree.transform(_with_vector(rows, features)).select(*rows.columns, code)
 
 
 def train_cluster_model(pixels: DataFrame, n_clusters: int) -> Model:
-    """Find clusters of the pixel features by k-means. The model adds ``cluster_no``."""
-    features = pixel_features()
-    bins = _summarise(pixels, features, _BINS_PER_UNIT)
-    n_bins = bins.count()
-    if not n_bins:
+    """Find clusters of all pixels by k-means. The model adds ``cluster_no``."""
+    if pixels.isEmpty():
         return lambda rows: rows.withColumn("cluster_no", F.lit(None).cast("int"))
-    if n_bins < _BINS_PER_CLUSTER * n_clusters:
-        bins = _summarise(pixels, features, _BINS_FOR_EVERY_VALUE)
-
-    vectors = _with_vector(bins, map(F.col, features))
+    features = cluster_features().values()
     # Seeding can miss kinds of pixel that are nearly alike; more steps then find them.
     for steps in (2, 10 * n_clusters):
-        k_means = KMeans(k=n_clusters, weightCol="weight", initSteps=steps, tol=1e-3, maxIter=50)
-        centres = k_means.setSeed(SEED).fit(vectors).clusterCenters()
+        k_means = KMeans(k=n_clusters, initSteps=steps, maxIter=40, seed=SEED)
+        centres = k_means.fit(_with_vector(pixels, features)).clusterCenters()
         if len(centres) == n_clusters:
             break
-    distances = F.array(*(_squared_distance(features.values(), c.tolist()) for c in centres))
+    distances = F.array(*(_squared_distance(features, centre.tolist()) for centre in centres))
     nearest = (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
     return lambda rows: rows.withColumn("cluster_no", nearest)
 
 
-def _summarise(
-    rows: DataFrame, features: dict[str, Column], bins_per_unit: float, *extra: Column
-) -> DataFrame:
-    """The mean features, ``weight`` and extra aggregates of the rows in each bin of features.
-
-    All rows count, but the number of bins is bounded. So one pass over the pixels is enough,
-    however often the training goes over its input.
-    """
-    cuts = (F.floor(value * bins_per_unit).alias(f"{name}_bin") for name, value in features.items())
-    means = (F.avg(value).alias(name) for name, value in features.items())
-    return materialise(rows.groupBy(*cuts).agg(*means, F.count("*").alias("weight"), *extra))
-
-
 def _with_vector(rows: DataFrame, features: Iterable[Column]) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.array(*features)))
 
 
-def _quadratic_terms(features: Iterable[Column]) -> list[Column]:
-    linear = list(features)
-    return linear + [a * b for a, b in itertools.combinations_with_replacement(linear, 2)]
-
-
 def _squared_distance(features: Iterable[Column], centre: list[float]) -> Column:
     offsets = (feature - value for feature, value in zip(features, centre))
     return sum(offset * offset for offset in offsets)

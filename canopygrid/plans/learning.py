@@ -88,7 +88,8 @@ def pixel_clusters(
     """
     pixels = _observed_with_heights(spark, source)
     grouped = models.train_cluster_model(pixels, n_clusters)(pixels)
-    means = [F.avg(value).alias(f"mean_{name}") for name, value in models.pixel_features().items()]
+    features = models.cluster_features()
+    means = [F.avg(value).alias(f"mean_{name}") for name, value in features.items()]
     store = Store(spark, output)
     store.publish(
         pixels=Clustered(grouped.select(*SCENE_PIXEL, "cluster_no"), SCENE_PIXEL),

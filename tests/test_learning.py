@@ -66,8 +66,18 @@ def test_estimated_heights_beat_the_mean(spark, sample, tmp_path):
     assert tuple(report) == pytest.approx((len(unseen), error(unseen.predicted_code)))
 
 
-def test_clusters_are_tighter_than_slices_of_the_index(spark, sample, tmp_path):
-    pixels = with_truth(learning.pixel_clusters(spark, sample, tmp_path), sample)
+@pytest.fixture
+def nearly_alike(tmp_path):
+    """Two crowds of pixels that differ by few sample values, and single ones around them."""
+    crowds = [(v, v, 1990, 2000 + n * 6 // 80_000) for n in range(80_000) for v in (257, 319)]
+    singles = [(32 + 64 * (n % 11), 32 + 64 * (n // 11), 1990, 2002) for n in range(110)]
+    return one_scene(tmp_path / "in", 1, crowds + singles)
+
+
+@pytest.mark.parametrize("tables", ["sample", "nearly_alike"])
+def test_clusters_are_tighter_than_slices_of_the_index(spark, tables, tmp_path, request):
+    source = request.getfixturevalue(tables)
+    pixels = with_truth(learning.pixel_clusters(spark, source, tmp_path), source)
     features = pixels[list(BANDS)].clip(upper=2047) / 2047
     features = features.assign(ndvi=pixels.ndvi, height=pixels.height_code / 255)
 
@@ -78,12 +88,27 @@ def test_clusters_are_tighter_than_slices_of_the_index(spark, sample, tmp_path):
     nearest = ((features.to_numpy()[:, None] - means.to_numpy()) ** 2).sum(axis=2).argmin(axis=1)
     assert means.index.tolist() == list(range(6))
     assert (nearest == pixels.cluster_no).mean() >= 0.95
-    assert scatter(pixels.cluster_no) <= scatter(pd.qcut(features.ndvi, 6, labels=False))
+    slices = pd.qcut(features.ndvi.rank(method="first"), 6, labels=False)
+    assert scatter(pixels.cluster_no) <= scatter(slices)
     stored = np.array(rows_of(Store(spark, tmp_path).read("clusters")))
     assert stored[:, 1].tolist() == np.bincount(pixels.cluster_no).tolist()
     assert stored[:, 2:] == pytest.approx(means.to_numpy())
 
 
+def test_heights_are_learnt_from_small_differences_in_a_band(spark, tmp_path):
+    places = [(row, column) for row in range(40) for column in range(40)]
+    source = write_tables(
+        tmp_path,
+        scenes=[header(scene, 1, 0, 0, 40, 40, 4, 16) for scene in (1, 5)],
+        scene_pixels=[(s, r, c, 260 + c, 300, 300, 910) for s in (1, 5) for r, c in places],
+        height_rasters=[header(1, 1, 0, 0, 40, 40)],
+        height_pixels=[(1, row, column, 10 + 5 * column) for row, column in places],
+    )
+    learning.height_from_bands(spark, source, tmp_path / "out")
+    report = Store(spark, tmp_path / "out").read("report").first()
+    assert report.rmse < 0.1 * np.std(range(0, 200, 5))
+
+
 def test_rare_kinds_of_pixel_get_their_own_clusters(spark, tmp_path):
     samples = [(9, 9, 9, 9)] * 2000 + [(b1, 9, 9, 9) for b1 in (10, 11, 300, 65535)]
     clusters = learning.pixel_clusters(spark, one_scene(tmp_path, 1, samples))
