@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 import uuid
@@ -44,15 +45,17 @@ class Location:
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._at(folder)))
 
     def fingerprint(self) -> str:
-        """A text that changes when files are added, removed or replaced here."""
-        files = size = modified = 0
+        """A text that changes with the path, length or time of any file here, at any depth."""
         pattern = self._new_path(literal(self.uri)) if self.is_folder() else self._path
-        for entry in self._fs.globStatus(pattern) or []:
-            content = self._fs.getContentSummary(entry.getPath())
-            files += content.getFileCount()
-            size += content.getLength()
-            modified = max(modified, entry.getModificationTime())
-        return f"{self.uri}: {files} files, {size} bytes, modified {modified}"
+        unvisited, files = list(self._fs.globStatus(pattern) or []), []
+        while unvisited:
+            entry = unvisited.pop()
+            if entry.isDirectory():
+                unvisited += self._fs.listStatus(entry.getPath())
+            else:
+                path = entry.getPath().toString()
+                files.append((path, entry.getLen(), entry.getModificationTime()))
+        return f"{self.uri}: {hashlib.sha256(repr(sorted(files)).encode()).hexdigest()}"
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))

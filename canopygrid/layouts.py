@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from canopygrid.functions.numeric import floor_div
 
+# The column by which parts are written.
+PART = "part"
+
 BUCKETS_SETTING = "spark.canopygrid.buckets"
 _MIN_BUCKETS = 4
 
@@ -17,20 +20,15 @@ _MIN_BUCKETS = 4
 _WRITERS_PER_PART = 8
 _STRIPE_WIDTH = 32
 
-# The side, in cells or pixels, of the areas into which a grid can be cut.
-AREA_SIDE = 1024
-
 
 @dataclass(frozen=True)
 class Clustered:
     """Rows to be stored so that those of one tile, scene or site lie together.
 
     The first key is that id. Of three or more keys, the last two must be a position on its grid.
-    The rows of an id form a *cluster*. With ``by_area``, each area of its grid forms one instead,
-    so that a local change to a huge tile touches little of the table.
 
-    Clusters are hashed to a fixed number of parts, so many small tiles don't make many small
-    files. Rows are sorted by the keys, so Parquet's statistics skip the other ids.
+    Ids are hashed to a fixed number of parts, so many small tiles don't make many small files.
+    Rows are sorted by the keys, so Parquet's statistics skip the other ids.
 
     The rows replace the whole table, or only the parts listed in ``replacing``; with an empty list
     they are added. ``gathered`` rows stem from ``Store.gather`` and are written as they come.
@@ -38,7 +36,6 @@ class Clustered:
 
     rows: DataFrame
     keys: Sequence[str]
-    by_area: bool = False
     replacing: Collection[int] | None = None
     gathered: bool = False
 
@@ -61,10 +58,9 @@ def default_buckets(spark: SparkSession) -> int:
     return int(spark.conf.get(BUCKETS_SETTING, str(max(_MIN_BUCKETS, for_all_cores))))
 
 
-def cluster_of(keys: Sequence[str], by_area: bool) -> Column:
-    """A hash that the rows of one cluster share."""
-    area = [floor_div(axis, AREA_SIDE) for axis in keys[-2:]] if by_area else []
-    return F.xxhash64(F.col(keys[0]).cast("bigint"), *area)
+def bucket_of(key: str, buckets: int) -> Column:
+    """The part that holds an id."""
+    return F.pmod(F.xxhash64(F.col(key).cast("bigint")), F.lit(buckets)).cast("int")
 
 
 def writer_of(part: Column, keys: Sequence[str]) -> Column:

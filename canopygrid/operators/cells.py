@@ -72,9 +72,15 @@ def with_survey(rows: DataFrame, files: DataFrame) -> DataFrame:
     return attach(rows, files.select("tile_id", *SITE_SURVEY), "tile_id")
 
 
+def grid_of_files(points: DataFrame, files: DataFrame) -> DataFrame:
+    """The ``cell_grid`` of some tiles only."""
+    # Spark applies a broadcast selection to the points; a larger one shuffles only their cells.
+    return attach(cell_grid(points), files.select("tile_id"), TILE, "left_semi")
+
+
 def survey_grid(points: DataFrame, files: DataFrame) -> DataFrame:
     """One grid per site and survey across tile borders; ``n_tiles`` counts a cell's tiles."""
-    cells = with_survey(cell_grid(points), files)
+    cells = with_survey(grid_of_files(points, files), files)
     return pool_cells(cells, SITE_SURVEY, F.count("*").alias("n_tiles"))
 
 

@@ -9,7 +9,7 @@ from canopygrid.functions.heights import encode_height
 from canopygrid.functions.paths import POINT_FILES, name_matches, output_path
 from canopygrid.joins import attach
 from canopygrid.layouts import Clustered
-from canopygrid.operators.cells import TILE, TILE_CELL, cell_grid
+from canopygrid.operators.cells import TILE, TILE_CELL, cell_grid, grid_of_files
 from canopygrid.operators.fill import MANY_ROUNDS, fill_from_adjacent
 from canopygrid.operators.frames import PIXELS_PER_METRE, frame_headers
 from canopygrid.operators.rasterise import scan_lines, tile_frames, tile_pixels, unknown_as_bare
@@ -92,26 +92,35 @@ def convert_survey_folder(
 ) -> DataFrame:
     """Convert every point file that a pattern selects into a grid and a raster, and list them.
 
-    Adds to ``cells``, ``pixels`` and ``headers``, skipping the files that are there already. The
-    files are committed in ``batches`` lots: more lots lose less work to a stop, but each one scans
-    the points. ``fill`` is as in ``point_cloud_to_height_raster``.
+    Adds to ``cells``, ``pixels`` and ``headers``, skipping the files that are there already. A
+    file is converted anew if its header, its number of points or ``fill`` has changed. The files
+    are committed in ``batches`` lots: more lots lose less work to a stop, but each one scans the
+    points. ``fill`` is as in ``point_cloud_to_height_raster``.
     """
     if batches < 1:
         raise ValueError("batches must be at least 1")
     points, files = read_tables(spark, source, "lidar_points", "lidar_files")
-    selected = files.where(name_matches(pattern)).select(
-        "tile_id",
-        "site_id",
-        output_path("cell_grid").alias("grid_path"),
-        output_path("height_raster").alias("raster_path"),
+    selected = materialise(
+        files.where(name_matches(pattern))
+        .join(points.groupBy("tile_id").agg(F.count("*").alias("n_points")), "tile_id", "left")
+        .withColumns(
+            {
+                "grid_path": output_path("cell_grid"),
+                "raster_path": output_path("height_raster"),
+                "filled": F.lit(fill),
+            }
+        )
     )
     store = Store(spark, output)
     for batch in range(batches):
         pending = selected.where(F.pmod(F.hash("tile_id"), F.lit(batches)) == batch)
         if "headers" in store:
-            pending = pending.join(store.read("headers"), "tile_id", "left_anti")
+            pending = materialise(pending.subtract(store.read("headers").select(*pending.columns)))
             if pending.isEmpty():
                 continue
+            outdated = pending.join(store.read("headers"), "tile_id", "left_semi")
+            for name in ("cells", "pixels", "headers"):
+                store.drop_ids(name, outdated)
         _convert_files(points, pending, store, fill)
 
     headers = store.read("headers").join(selected, "tile_id", "left_semi")
@@ -129,8 +138,7 @@ def convert_survey_folder(
 
 
 def _convert_files(points: DataFrame, files: DataFrame, store: Store, fill: bool) -> None:
-    # Spark applies a broadcast selection to the points; a larger one shuffles only their cells.
-    grid = materialise(attach(cell_grid(points), files.select("tile_id"), TILE, "left_semi"))
+    grid = materialise(grid_of_files(points, files))
     heights = grid.select(*TILE_CELL, "height")
     if fill:
         cells = fill_from_adjacent(heights, TILE, Store(store.spark), rounds_per_commit=MANY_ROUNDS)

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import atexit
+import contextlib
 import functools
 import re
 import uuid
+from collections.abc import Iterator
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,11 +18,12 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # All scratch tables of this process lie in one folder, which no other process uses.
 _OWN_FOLDER = f"canopygrid-{uuid.uuid4().hex}"
+_current_folder = ContextVar("scratch folder", default=_OWN_FOLDER)
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """Name a new folder that all executors can reach."""
-    return f"{_shared_root(spark)}/{_OWN_FOLDER}/{uuid.uuid4().hex}"
+    return f"{_shared_root(spark)}/{_current_folder.get()}/{uuid.uuid4().hex}"
 
 
 def materialise(rows: DataFrame) -> DataFrame:
@@ -33,6 +37,18 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(literal(folder))
 
 
+@contextlib.contextmanager
+def passing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove on leaving the scratch tables that this thread has made in the meantime."""
+    folder = f"{_OWN_FOLDER}/{uuid.uuid4().hex}"
+    token = _current_folder.set(folder)
+    try:
+        yield
+    finally:
+        _current_folder.reset(token)
+        Location(spark, _shared_root(spark)).remove(folder)
+
+
 def release_scratch(spark: SparkSession) -> None:
     """Remove this process's scratch tables. DataFrames that rest on them stop working."""
     Location(spark, _shared_root(spark)).remove(_OWN_FOLDER)

@@ -21,6 +21,7 @@ ship_with_tasks(__name__)
 # The public header: its least size, its size in version 1.4, and (offset, bytes) of the fields.
 MIN_HEADER_BYTES = 227
 FULL_HEADER_BYTES = 375
+GLOBAL_ENCODING = (6, 2)
 MINOR_VERSION = (25, 1)
 RECORDS_START = (96, 4)
 POINT_FORMAT = (104, 1)
@@ -35,6 +36,14 @@ COMPRESSED_FLAG = 128
 # From this format on, the class has a byte to itself, one place further in the record.
 FIRST_WIDE_FORMAT = 6
 
+# These formats hold no time. In the others it counts from 10^9 seconds after the GPS epoch, if the
+# lowest bit of the global encoding is set; else it counts within an unknown week.
+UNTIMED_FORMATS = (0, 2)
+ADJUSTED_GPS_EPOCH = 315_964_800 + 10**9
+# GPS time was 13 s ahead of UTC in 1999, and gained a leap second on each of these days.
+_GPS_LEAD_IN_1999 = 13
+_LEAP_DAYS = np.array(["2006-01", "2009-01", "2012-07", "2015-07", "2017-01"], "datetime64[s]")
+
 RECORDS_PER_RUN = 250_000
 
 _POINT_COLUMNS = "point_no bigint, x double, y double, z double, classification int"
@@ -87,12 +96,13 @@ def check_files(files: DataFrame) -> DataFrame:
 
 
 def decode_files(checked: DataFrame, records_per_run: int = RECORDS_PER_RUN) -> DataFrame:
-    """The points of the sound files, with ``tile_id``. Each task reads only its runs' bytes.
+    """The points of the sound files, with ``tile_id`` and ``scanned_at``, null if it is unknown.
 
-    LAZ files need the ``laspy`` package, with one of its LAZ back ends, on the executors.
+    Each task reads only its runs' bytes. LAZ files need the ``laspy`` package, with one of its LAZ
+    back ends, on the executors.
     """
     runs = _into_runs(checked, records_per_run).select(
-        "tile_id", "first_record", *_LAYOUT, "file_path", "run_start", "run_bytes"
+        "tile_id", "first_record", *_LAYOUT, "is_dated", "file_path", "run_start", "run_bytes"
     )
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,12 +111,14 @@ def decode_files(checked: DataFrame, records_per_run: int = RECORDS_PER_RUN) ->
                 file_system, path = task_file_system(run["file_path"])
                 with file_system.open_input_file(path) as file:
                     if run["point_format"] >= COMPRESSED_FLAG:
-                        columns = _decompress(file, run)
+                        records = _decompress(file, run)
                     else:
-                        columns = _unpack(file.read_at(run["run_bytes"], run["run_start"]), run)
-                yield _as_batch("tile_id", run, columns)
+                        records = file.read_at(run["run_bytes"], run["run_start"])
+                run["point_format"] %= COMPRESSED_FLAG
+                points = _as_batch("tile_id", run, _unpack(records, run))
+                yield points.append_column("scanned_at", _times(records, run))
 
-    schema = f"tile_id bigint, {_POINT_COLUMNS}"
+    schema = f"tile_id bigint, {_POINT_COLUMNS}, scanned_at timestamp"
     return spread(runs, "tile_id", "first_record").mapInArrow(decode, schema)
 
 
@@ -122,6 +134,7 @@ def _with_header(files: DataFrame, is_supported: str) -> DataFrame:
     scaling_start, scaling_bytes = SCALES_AND_OFFSETS
     fields = files.selectExpr(
         "*",
+        f"{_unsigned(GLOBAL_ENCODING)} % 2 = 1 AS is_dated",
         f"{_unsigned(RECORDS_START)} AS records_start",
         f"{_unsigned(POINT_FORMAT)} AS point_format",
         f"{_unsigned(RECORD_LENGTH)} AS record_length",
@@ -168,8 +181,21 @@ def _unpack(records: bytes, run: dict) -> list[np.ndarray]:
     return [*(stored["position"] * scale + offset).T, stored["class"] & class_mask]
 
 
-def _decompress(file: pa.NativeFile, run: dict) -> list[np.ndarray]:
-    """The x, y, z and class of a run in a LAZ file, whose chunk table allows seeking."""
+def _times(records: bytes, run: dict) -> pa.Array:
+    """The UTC time of each uncompressed record."""
+    kind, size = pa.timestamp("us", "UTC"), run["record_length"]
+    offset = 22 if run["point_format"] >= FIRST_WIDE_FORMAT else 20
+    if not run["is_dated"] or run["point_format"] in UNTIMED_FORMATS or size < offset + 8:
+        return pa.nulls(len(records) // size, kind)
+    stored = np.ndarray(len(records) // size, "<f8", records, offset, size)
+    is_time = np.abs(stored) < 1e10
+    seconds = np.where(is_time, stored, 0) + ADJUSTED_GPS_EPOCH - _GPS_LEAD_IN_1999
+    seconds -= (_LEAP_DAYS.astype(int) + np.arange(_LEAP_DAYS.size)).searchsorted(seconds)
+    return pa.array(np.rint(seconds * 1e6).astype(np.int64), kind, mask=~is_time)
+
+
+def _decompress(file: pa.NativeFile, run: dict) -> bytes:
+    """The records of a run in a LAZ file, whose chunk table allows seeking."""
     try:
         import laspy
     except ImportError as error:
@@ -178,7 +204,7 @@ def _decompress(file: pa.NativeFile, run: dict) -> list[np.ndarray]:
     with laspy.open(file, closefd=False) as reader:
         reader.seek(run["first_record"])
         points = reader.read_points(run["run_bytes"] // run["record_length"])
-    return [np.asarray(values) for values in (points.x, points.y, points.z, points.classification)]
+    return points.array.tobytes()
 
 
 def _as_batch(key: str, run: dict, columns: list[np.ndarray]) -> pa.RecordBatch:

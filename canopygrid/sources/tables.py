@@ -1,8 +1,13 @@
 """Input tables, read with their declared schemas.
 
-A job's ``source`` is a folder that holds ``<table>.parquet`` for each table it reads, the output
-folder of other jobs, or a mapping from table names to paths or DataFrames. A path may name a
-Parquet file, folder or glob, ORC or CSV files (by their ending), or a table in an output folder.
+A job's ``source`` is one of these:
+
+- a folder that holds ``<table>.parquet`` for each table it reads;
+- the output folder of other jobs, where rasters of heights serve as ``height_rasters`` and
+  ``height_pixels``, and rasters of scene bands as ``scenes`` and ``scene_pixels``;
+- a list of such folders, of which the first that has a table gives it;
+- a mapping from table names to DataFrames or paths. A path may name a Parquet file, folder or glob,
+  ORC or CSV files (by their ending), an output folder, or a table in one.
 """
 
 from __future__ import annotations
@@ -10,26 +15,39 @@ from __future__ import annotations
 import functools
 import os
 import posixpath
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from canopygrid.files import Location
-from canopygrid.schemas import TABLES, check_schema
+from canopygrid.schemas import TABLES, TIMED_POINTS, SchemaError, check_schema
+from canopygrid.sources import products
 from canopygrid.store import COMMITS, Store
 
-Source = str | os.PathLike | Mapping[str, str | os.PathLike | DataFrame]
+Folder = str | os.PathLike
+Source = Folder | Sequence[Folder] | Mapping[str, Folder | DataFrame]
 
 
 def locate(spark: SparkSession, source: Source, name: str) -> str | DataFrame:
     """The path or DataFrame that ``source`` gives for a table."""
-    if not isinstance(source, Mapping):
-        is_output = Location(spark, source).is_folder(COMMITS)
-        return posixpath.join(source, name if is_output else f"{name}.parquet")
-    if name not in source:
-        raise KeyError(f"this job also reads the table {name}")
-    return source[name] if isinstance(source[name], DataFrame) else os.fspath(source[name])
+    if isinstance(source, Mapping):
+        if name not in source:
+            raise KeyError(f"this job also reads the table {name}")
+        if isinstance(place := source[name], DataFrame):
+            return place
+        return posixpath.join(place, name) if _is_output(spark, place) else os.fspath(place)
+    *earlier, last = [source] if isinstance(source, Folder) else source
+    folder = next((each for each in earlier if _has_table(spark, each, name)), last)
+    return posixpath.join(folder, name if _is_output(spark, folder) else f"{name}.parquet")
+
+
+def output_holding(spark: SparkSession, place: str | DataFrame) -> tuple[Store, str] | None:
+    """The output folder and the table in it that a located place names, if it names one."""
+    if isinstance(place, DataFrame) or place.endswith((".parquet", ".orc", ".csv")):
+        return None
+    root, table = posixpath.split(place.rstrip("/"))
+    return (Store(spark, root or "."), table) if _is_output(spark, root or ".") else None
 
 
 def read_table(
@@ -44,18 +62,25 @@ def read_table(
         rows = _read_csv(spark, place, schema)
     elif place.endswith(".orc"):
         rows = spark.read.orc(place)
-    elif not place.endswith(".parquet") and Location(spark, f"{place}/..").is_folder(COMMITS):
-        root, table = posixpath.split(place.rstrip("/"))
-        rows = Store(spark, root).read(table)
+    elif output := output_holding(spark, place):
+        store, table = output
+        rows = products.as_table(store, table) if products.serve_as(*output) else store.read(table)
     else:
         # Spark would read a missing Parquet column as nulls, so look at the stored schema first.
-        stored = _parquet_schema(spark, place, Location(spark, place).fingerprint())
-        check_schema(name, stored, schema)
+        check_schema(name, _parquet_schema(spark, place), schema)
         return spark.read.schema(schema).parquet(place)
     check_schema(name, rows.schema, schema)
     return rows.select(*schema.names)
 
 
+def read_points(spark: SparkSession, source: Source) -> DataFrame:
+    """The table ``lidar_points``, with ``scanned_at`` if it has that."""
+    try:
+        return read_table(spark, source, "lidar_points", TIMED_POINTS)
+    except SchemaError:
+        return read_table(spark, source, "lidar_points")
+
+
 def read_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFrame]:
     """Read several tables, in the order given."""
     return [read_table(spark, source, name) for name in names]
@@ -63,18 +88,37 @@ def read_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFr
 
 def fingerprints(spark: SparkSession, source: Source, *names: str) -> list[str]:
     """Describe the tables' present state, so that a job can tell whether stored work is stale."""
-    places = [locate(spark, source, name) for name in names]
-    return [
-        Location(spark, place).fingerprint()
-        if isinstance(place, str)
-        else f"DataFrame {place.semanticHash()} of {spark.sparkContext.applicationId}"
-        for place in places
-    ]
+    return [_fingerprint(spark, locate(spark, source, name)) for name in names]
+
+
+def _fingerprint(spark: SparkSession, place: str | DataFrame) -> str:
+    if isinstance(place, DataFrame):
+        return f"DataFrame {place.semanticHash()} of {spark.sparkContext.applicationId}"
+    if (output := output_holding(spark, place)) and products.serve_as(*output):
+        place = f"{output[0].root}/{COMMITS}"
+    return Location(spark, place).fingerprint()
+
+
+def _is_output(spark: SparkSession, folder: Folder) -> bool:
+    return Location(spark, folder).is_folder(COMMITS)
+
+
+def _has_table(spark: SparkSession, folder: Folder, name: str) -> bool:
+    if _is_output(spark, folder):
+        return name in (store := Store(spark, folder)) or products.serve_as(store, name)
+    return f"{name}.parquet" in Location(spark, folder).names("")
+
+
+def _parquet_schema(spark: SparkSession, path: str) -> StructType:
+    location = Location(spark, path)
+    if location.is_file():
+        return _file_schema(spark, path, location.fingerprint())
+    return spark.read.parquet(path).schema
 
 
 @functools.lru_cache(maxsize=64)
-def _parquet_schema(spark: SparkSession, path: str, fingerprint: str) -> StructType:
-    """The stored schema, looked up once for each state of the files."""
+def _file_schema(spark: SparkSession, path: str, fingerprint: str) -> StructType:
+    """A single file's schema, looked up once for each state of the file."""
     return spark.read.parquet(path).schema
 
 

@@ -12,23 +12,23 @@ which object stores can't do atomically. One job may write to a folder at a time
 
 from __future__ import annotations
 
-import dataclasses
 import functools
 import json
 import logging
 import os
 import posixpath
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from canopygrid.files import Location, literal
 from canopygrid.joins import attach
-from canopygrid.layouts import Clustered, Parted, Table, cluster_of, default_buckets, writer_of
-from canopygrid.scratch import materialise, scratch_folder
+from canopygrid.layouts import PART, Clustered, Parted, Table, bucket_of, default_buckets, writer_of
+from canopygrid.scratch import scratch_folder
 from canopygrid.session import run_together
 
 log = logging.getLogger(__name__)
@@ -37,7 +37,7 @@ Output = str | os.PathLike | None
 
 COMMITS = "_commits"
 
-_PART = "part"
+_MAX_FOLDERS_PER_PART = 8
 _FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": "true"}}
 
 
@@ -94,9 +94,15 @@ class Store:
         """The parts of a table that hold rows."""
         return set(self._table(name)["folders"].values())
 
+    def crowded_parts(self, name: str) -> set[int]:
+        """The parts of a table that have been added to so often that they are worth rewriting."""
+        folders = Counter(self._table(name)["folders"].values())
+        return {part for part, count in folders.items() if count >= _MAX_FOLDERS_PER_PART}
+
     def parts_of(self, name: str, rows: DataFrame) -> set[int]:
-        """The parts of a clustered table to which rows with its keys belong."""
-        return self._parts_of(rows.select(self._cluster(name)))
+        """The parts of a clustered table that hold the ids of these rows."""
+        parts = rows.select(bucket_of(self._id_of(name), self._buckets)).distinct()
+        return {part for (part,) in parts.collect()}
 
     def read(self, name: str, parts: Collection[int] | None = None) -> DataFrame:
         """A table, or only some of its parts."""
@@ -106,20 +112,14 @@ class Store:
         return reader.load([literal(path) for path in self.folders(name, parts)], table["format"])
 
     def read_id(self, name: str, value: int) -> DataFrame:
-        """One id's rows in a clustered table. Unless that is cut by area, one part is read."""
-        (key, *_), by_area = self._clustering(name)
+        """One id's rows in a clustered table, from the one part that holds them."""
+        key = self._id_of(name)
         wanted = self.spark.range(1).select(F.lit(value).alias(key))
-        parts = None if by_area else self.parts_of(name, wanted)
-        return self.read(name, parts).where(F.col(key) == value)
-
-    def read_near(self, name: str, rows: DataFrame) -> DataFrame:
-        """Those clusters of a table to which rows with its keys belong."""
-        clusters = materialise(rows.select(self._cluster(name)).distinct())
-        return self._read_clusters(name, self._parts_of(clusters), clusters, "left_semi")
+        return self.read(name, self.parts_of(name, wanted)).where(F.col(key) == value)
 
-    def gather(self, rows: DataFrame, keys: Sequence[str], by_area: bool = False) -> DataFrame:
+    def gather(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Shuffle and sort rows as for a clustered table, ahead of steps that keep their order."""
-        return self._arrange(Clustered(rows, keys, by_area)).drop(_PART)
+        return self._arrange(Clustered(rows, keys)).drop(PART)
 
     def put(self, name: str, table: Table, *, file_format: str = "parquet") -> None:
         """Write a table, or some parts of it."""
@@ -129,11 +129,11 @@ class Store:
             writer.save(f"{self.root}/{folder}", file_format)
             folders, schema = {folder: 0}, table.schema
         else:
-            writer.partitionBy(_PART).save(f"{self.root}/{folder}", file_format)
-            folders, schema = self._kept(name, table.replacing), table.rows.schema
+            writer.partitionBy(PART).save(f"{self.root}/{folder}", file_format)
+            folders, schema = self._kept(name, table.replacing), table.rows.drop(PART).schema
             for child in self._location.names(folder):
-                if child.startswith(f"{_PART}="):
-                    folders[f"{folder}/{child}"] = int(child.removeprefix(f"{_PART}="))
+                if child.startswith(f"{PART}="):
+                    folders[f"{folder}/{child}"] = int(child.removeprefix(f"{PART}="))
         self._made_here.update([folder], (path for path in folders if path.startswith(folder)))
         entry = {
             "schema": schema.jsonValue(),
@@ -142,7 +142,7 @@ class Store:
             "inputs": self._inputs,
         }
         if isinstance(table, Clustered):
-            entry |= {"keys": list(table.keys), "by_area": table.by_area}
+            entry["keys"] = list(table.keys)
         self._tables[name] = entry
 
     def put_all(self, **tables: Table) -> None:
@@ -150,27 +150,11 @@ class Store:
         writes = [functools.partial(self.put, name, table) for name, table in tables.items()]
         run_together(self.spark, writes)
 
-    def upsert(
-        self, name: str, changes: Clustered, merge: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> set[int]:
-        """Replace the clusters that ``changes`` touch by ``merge(stored, changes)``.
-
-        Only their parts are rewritten, and returned. The other clusters there are copied without a
-        shuffle. The changes are computed once; without a stored table they become the table.
-        """
-        if name not in self:
-            self.put(name, changes)
-            return self.parts(name)
-        incoming = materialise(changes.rows)
-        clusters = incoming.select(self._cluster(name)).distinct()
-        parts = self._parts_of(clusters)
-        touched, others = (
-            self._read_clusters(name, parts, clusters, how) for how in ("left_semi", "left_anti")
-        )
-        merged = self.gather(merge(touched, incoming), changes.keys, changes.by_area)
-        rows = merged.unionByName(others)
-        self.put(name, dataclasses.replace(changes, rows=rows, replacing=parts, gathered=True))
-        return parts
+    def drop_ids(self, name: str, ids: DataFrame) -> None:
+        """Rewrite those parts of a clustered table that hold some ids, without these."""
+        keys, parts = self._table(name)["keys"], self.parts_of(name, ids)
+        others = attach(self.read(name, parts), ids.select(keys[0]), keys[0], "left_anti")
+        self.put(name, Clustered(others, keys, replacing=parts))
 
     def stage(self, name: str, build: Callable[[], Table]) -> DataFrame:
         """Read a table, first building and committing it unless a complete one is stored."""
@@ -217,43 +201,26 @@ class Store:
             raise FileNotFoundError(f"no complete table {name!r} in {self.root}")
         return self._tables[name]
 
-    def _clustering(self, name: str) -> tuple[list[str], bool]:
+    def _id_of(self, name: str) -> str:
         table = self._table(name)
         if "keys" not in table:
             raise ValueError(f"table {name!r} in {self.root} is not clustered")
-        return table["keys"], table["by_area"]
-
-    def _cluster(self, name: str) -> Column:
-        return cluster_of(*self._clustering(name)).alias("_cluster")
-
-    def _bucket(self, cluster: Column) -> Column:
-        return F.pmod(cluster, F.lit(self._buckets)).cast("int")
-
-    def _parts_of(self, clusters: DataFrame) -> set[int]:
-        """Collects at most one row per bucket."""
-        parts = clusters.select(self._bucket(F.col("_cluster"))).distinct()
-        return {part for (part,) in parts.collect()}
-
-    def _read_clusters(
-        self, name: str, parts: Collection[int], clusters: DataFrame, how: str
-    ) -> DataFrame:
-        stored = self.read(name, parts).select("*", self._cluster(name))
-        return attach(stored, clusters, "_cluster", how).drop("_cluster")
+        return table["keys"][0]
 
     def _arrange(self, table: Table) -> DataFrame:
         """Give rows their part; clustered ones go to even tasks that each serve few parts."""
         if isinstance(table, DataFrame):
             return table
         if isinstance(table, Parted):
-            return table.rows.withColumn(_PART, table.part)
-        parted = table.rows.withColumn(_PART, self._bucket(cluster_of(table.keys, table.by_area)))
+            return table.rows.withColumn(PART, table.part)
+        parted = table.rows.withColumn(PART, bucket_of(table.keys[0], self._buckets))
         if table.gathered:
             return parted
         return (
-            parted.withColumn("_writer", writer_of(F.col(_PART), table.keys))
+            parted.withColumn("_writer", writer_of(F.col(PART), table.keys))
             .hint("rebalance", "_writer")
             .drop("_writer")
-            .sortWithinPartitions(_PART, *table.keys)
+            .sortWithinPartitions(PART, *table.keys)
         )
 
     def _kept(self, name: str, replacing: Collection[int] | None) -> dict[str, int]:

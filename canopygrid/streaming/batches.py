@@ -9,39 +9,52 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from canopygrid.files import Location
 from canopygrid.schemas import TABLES
-from canopygrid.sources.tables import Source, locate, read_table
-from canopygrid.store import Store
+from canopygrid.scratch import passing_scratch
+from canopygrid.sources.tables import Source, locate, output_holding, read_table
+from canopygrid.store import COMMITS, Store
 
 FILES_PER_BATCH = 10_000
 
 
 def read_arrivals(
-    spark: SparkSession,
-    source: Source,
-    name: str,
-    files_per_batch: int,
-    schema: StructType | None = None,
+    store: Store, source: Source, name: str, files_per_batch: int, schema: StructType | None = None
 ) -> DataFrame:
-    """Stream a table's Parquet files with its declared schema, checking those already there."""
-    path = locate(spark, source, name)
+    """Stream a table's Parquet files into ``store``, checking the schema of those already there."""
+    spark, path = store.spark, locate(store.spark, source, name)
     if isinstance(path, DataFrame):
         raise TypeError(f"{name} is read as a stream, so it must be given as a path")
-    location = Location(spark, path)
+    location, reader = Location(spark, path), spark.readStream.schema(schema or TABLES[name])
     if not location.is_folder() or any(file[0] not in "._" for file in location.names("")):
         read_table(spark, source, name, schema)
-    if location.is_file():
+    if output := output_holding(spark, path):
+        path, reader = _committed_files(*output, store), reader.option("recursiveFileLookup", True)
+    elif location.is_file():
         # The file source takes folders and globs only.
         path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(schema or TABLES[name])
     # By default, Spark would ignore a file that was copied in with a date over a week old.
     return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(path)
 
 
+def _committed_files(source: Store, table: str, store: Store) -> str:
+    """A glob of the files that another job's table has now. ``store`` notes which were streamed."""
+    if table not in source:
+        raise ValueError(f"the rasters in {source.root} can't be streamed as {table}")
+    folders = source.folders(table)
+    if not set(store.notes.get("streamed", ())) <= set(folders):
+        raise ValueError(
+            f"{table} in {source.root} was rewritten since it was streamed, so its rows would "
+            "count twice; stream it into a new output folder"
+        )
+    store.notes["streamed"] = folders
+    below = ",".join(literal(folder.removeprefix(f"{source.root}/")) for folder in folders)
+    return f"{literal(source.root)}/{{{below or COMMITS}}}/*.parquet"
+
+
 def apply_batches(
     arrivals: DataFrame, store: Store, apply: Callable[[DataFrame], object], follow: bool
 ) -> None:
@@ -55,7 +68,8 @@ def apply_batches(
 
     def apply_once(batch: DataFrame, batch_no: int) -> None:
         if batch_no > store.notes.get("batch_no", -1):
-            apply(batch)
+            with passing_scratch(store.spark):
+                apply(batch)
             store.commit(batch_no=batch_no)
 
     writer = arrivals.writeStream.foreachBatch(apply_once)

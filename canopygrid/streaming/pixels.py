@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from canopygrid.areas import AREA_SIDE, AreaTable
 from canopygrid.functions.bands import ndvi_byte
+from canopygrid.functions.numeric import floor_div
 from canopygrid.joins import attach
-from canopygrid.layouts import Clustered
 from canopygrid.operators.frames import grid_centre, grid_pixel
 from canopygrid.operators.mosaic import SITE_PIXEL, build_mosaic, first_wins
 from canopygrid.operators.scenes import (
@@ -20,6 +21,7 @@ from canopygrid.operators.scenes import (
     with_centres,
 )
 from canopygrid.plans.mosaics import HEIGHT_TABLES, read_mosaic
+from canopygrid.scratch import materialise
 from canopygrid.sources.tables import Source, fingerprints, read_table
 from canopygrid.store import Output, Store
 from canopygrid.streaming.batches import FILES_PER_BATCH, apply_batches, read_arrivals
@@ -40,10 +42,9 @@ def stream_site_mosaic(
     store = Store(spark, output)
 
     def apply(pixels: DataFrame) -> None:
-        changes = Clustered(build_mosaic(rasters, pixels), SITE_PIXEL, by_area=True)
-        store.upsert("mosaic", changes, lambda stored, new: first_wins(stored.unionByName(new)))
+        AreaTable(store, "mosaic", SITE_PIXEL).upsert(build_mosaic(rasters, pixels), first_wins)
 
-    arrivals = read_arrivals(spark, source, "height_pixels", files_per_batch)
+    arrivals = read_arrivals(store, source, "height_pixels", files_per_batch)
     apply_batches(arrivals, store, apply, follow)
     centres = store.read("mosaic").withColumns(grid_centre())
     return centres.select("site_id", "x", "y", "code", "raster_id")
@@ -66,23 +67,23 @@ def stream_enrich_scenes(
     scenes = read_table(spark, source, "scenes")
     verdicts = scenes.select("scene_id", F.coalesce(refusal(ENRICHABLE), F.lit("")).alias("reason"))
     store = Store(spark, output)
-    heights = store.checkpoint(fingerprints(spark, source, *HEIGHT_TABLES))
-    heights.stage("mosaic", lambda: Clustered(read_mosaic(spark, source), SITE_PIXEL, by_area=True))
+    checkpoint = store.checkpoint(fingerprints(spark, source, *HEIGHT_TABLES))
+    mosaic = AreaTable(checkpoint, "mosaic", SITE_PIXEL)
+    if "mosaic" not in checkpoint:
+        mosaic.append(read_mosaic(spark, source))
+        checkpoint.commit()
+    written, set_aside = (AreaTable(store, name, SCENE_PIXEL) for name in ("pixels", "set_aside"))
 
     def apply(pixels: DataFrame) -> None:
         fresh = distinct_pixels(pixels)
         if "pixels" in store:
-            written = store.read_near("pixels", pixels).hint("merge")
-            fresh = fresh.join(written, list(SCENE_PIXEL), "left_anti")
+            fresh = fresh.join(written.read_near(pixels).hint("merge"), [*SCENE_PIXEL], "left_anti")
         covered = with_centres(pixels, scenes, "scene_id").withColumns(grid_pixel())
-        enriched = six_band_pixels(scenes, fresh, heights.read_near("mosaic", covered), ndvi_byte())
+        written.append(six_band_pixels(scenes, fresh, mosaic.read_near(covered), ndvi_byte()))
         judged = attach(pixels, verdicts, "scene_id", "left").fillna("no_header", ["reason"])
-        store.put_all(
-            pixels=Clustered(enriched, SCENE_PIXEL, by_area=True, replacing=()),
-            set_aside=Clustered(judged.where("reason != ''"), SCENE, replacing=()),
-        )
+        set_aside.append(judged.where("reason != ''"))
 
-    arrivals = read_arrivals(spark, source, "scene_pixels", files_per_batch)
+    arrivals = read_arrivals(store, source, "scene_pixels", files_per_batch)
     apply_batches(arrivals, store, apply, follow)
     return store.read("pixels")
 
@@ -102,6 +103,8 @@ def stream_scene_completeness(
     sizes = read_table(spark, source, "scenes").select("scene_id", "width_px", "height_px")
     store = Store(spark, output)
     word = ("scene_id", "pix_row", "word_no")
+    # Areas are stripes of whole lines, so that a line's fullness can be told from one part.
+    seen = AreaTable(store, "seen", word, [floor_div("pix_row", AREA_SIDE)])
 
     def unite(words: DataFrame) -> DataFrame:
         return words.groupBy(*word).agg(F.bit_or("bits").alias("bits"))
@@ -113,26 +116,35 @@ def stream_scene_completeness(
             f"pix_col DIV {_WORD_BITS} AS word_no",
             f"shiftleft(1L, pix_col % {_WORD_BITS}) AS bits",
         )
-        parts = store.upsert(
-            "seen", Clustered(unite(bits), word), lambda stored, new: unite(stored.unionByName(new))
-        )
-        status = _completeness(store.read("seen", parts), sizes)
-        store.put("status", Clustered(status, ["scene_id"], replacing=parts))
-
-    arrivals = read_arrivals(spark, source, "scene_pixels", files_per_batch)
+        arrived = materialise(unite(bits))
+        before = seen.read_near(arrived) if "seen" in store else arrived.limit(0)
+        words = before.selectExpr("*", "bits AS old").union(arrived.selectExpr("*", "0L AS old"))
+        words = words.groupBy(*word).agg(*(F.bit_or(name).alias(name) for name in ("bits", "old")))
+        AreaTable(store, "status", SCENE).upsert(_sum_status(_gains(words, sizes)), _sum_status)
+        seen.upsert(arrived, unite)
+
+    arrivals = read_arrivals(store, source, "scene_pixels", files_per_batch)
     apply_batches(arrivals, store, apply, follow)
     return store.read("status")
 
 
-def _completeness(seen: DataFrame, sizes: DataFrame) -> DataFrame:
-    lines = seen.groupBy("scene_id", "pix_row").agg(F.expr("sum(bit_count(bits)) AS n_seen"))
-    scenes = (
-        attach(lines, sizes, "scene_id", "left")
-        .groupBy("scene_id")
-        .agg(
-            F.expr("sum(n_seen) AS n_pixels"),
-            F.expr("max(CAST(width_px AS BIGINT) * height_px) AS n_expected"),
-            F.expr("sum(CAST(n_seen = width_px AS INT)) AS n_full_lines"),
-        )
+def _gains(words: DataFrame, sizes: DataFrame) -> DataFrame:
+    """What each line adds to its scene's counts as its ``old`` bits become ``bits``."""
+    lines = words.groupBy("scene_id", "pix_row").agg(
+        F.expr("sum(bit_count(bits)) AS n_seen"), F.expr("sum(bit_count(old)) AS n_before")
+    )
+    return attach(lines.where("n_seen > n_before"), sizes, "scene_id", "left").selectExpr(
+        "scene_id",
+        "n_seen - n_before AS n_pixels",
+        "CAST(width_px AS BIGINT) * height_px AS n_expected",
+        "CAST(n_seen = width_px AS BIGINT) AS n_full_lines",
+    )
+
+
+def _sum_status(counts: DataFrame) -> DataFrame:
+    scenes = counts.groupBy("scene_id").agg(
+        F.sum("n_pixels").alias("n_pixels"),
+        F.max("n_expected").alias("n_expected"),
+        F.sum("n_full_lines").alias("n_full_lines"),
     )
     return scenes.selectExpr("*", "n_pixels <=> n_expected AS complete")

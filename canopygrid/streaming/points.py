@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopygrid.functions.numeric import finite
-from canopygrid.layouts import Clustered
+from canopygrid.areas import AreaTable
+from canopygrid.functions.numeric import finite, floor_div
 from canopygrid.operators.cells import (
     GROUND,
     TILE,
@@ -33,14 +33,14 @@ def stream_cell_grid(
     """Keep the one-metre height grid, with each cell's point count, current in ``cells``."""
     store = Store(spark, output)
 
-    def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return pool_cells(stored.unionByName(new), TILE, F.sum("n_points").alias("n_points"))
+    def merge(both: DataFrame) -> DataFrame:
+        return pool_cells(both, TILE, F.sum("n_points").alias("n_points"))
 
     def apply(points: DataFrame) -> None:
         cells = cell_grid(points, F.count("*").alias("n_points"))
-        store.upsert("cells", Clustered(cells, TILE_CELL, by_area=True), merge)
+        AreaTable(store, "cells", TILE_CELL).upsert(cells, merge)
 
-    arrivals = read_arrivals(spark, source, "lidar_points", files_per_batch)
+    arrivals = read_arrivals(store, source, "lidar_points", files_per_batch)
     apply_batches(arrivals, store, apply, follow)
     return store.read("cells")
 
@@ -66,8 +66,7 @@ def stream_scan_progress(
         "n_broken": ~has_position() | finite("z").isNull(),
     }
 
-    def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
-        both = stored.unionByName(new)
+    def merge(both: DataFrame) -> DataFrame:
         return both.groupBy(*key).agg(*(F.sum(name).alias(name) for name in counted))
 
     def apply(points: DataFrame) -> None:
@@ -78,8 +77,9 @@ def stream_scan_progress(
             .groupBy(*key)
             .agg(*(F.count_if(test).alias(name) for name, test in counted.items()))
         )
-        store.upsert("minutes", Clustered(minutes, key), merge)
+        hour = floor_div(F.unix_seconds("minute_start"), 3600)
+        AreaTable(store, "minutes", key, [hour]).upsert(minutes, merge)
 
-    arrivals = read_arrivals(spark, source, "lidar_points", files_per_batch, TIMED_POINTS)
+    arrivals = read_arrivals(store, source, "lidar_points", files_per_batch, TIMED_POINTS)
     apply_batches(arrivals, store, apply, follow)
     return store.read("minutes")

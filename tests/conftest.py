@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from canopygrid import Store, build_session
+from canopygrid.areas import PART_ROWS_SETTING
 from tests.tables import awkward_tables, write_tables
 
 
@@ -19,6 +20,7 @@ from tests.tables import awkward_tables, write_tables
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        PART_ROWS_SETTING: "300",
         "spark.driver.memory": "6g",
         # Many tiny jobs run fastest with quick compiling, small pages and much reuse of code.
         "spark.driver.extraJavaOptions": (

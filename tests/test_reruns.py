@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from canopygrid import Store
@@ -14,8 +18,9 @@ from canopygrid.plans import (
     upserts,
     upserts_sql,
 )
+from canopygrid.schemas import TABLES
 from tests.compare import assert_same_rows, rows_of, run_sql
-from tests.tables import echoes, write_tables
+from tests.tables import NEW_YEAR, echoes, write_table, write_tables
 
 
 def test_a_grid_is_reused_only_if_complete_and_current(spark, tmp_path, stopping):
@@ -108,3 +113,43 @@ def test_no_survey_is_applied_twice(spark, awkward, tmp_path, stopping):
     upserts.newest_survey_merge(spark, awkward, tmp_path)
     again = upserts.newest_survey_merge(spark, awkward, tmp_path)
     assert_same_rows(again, run_sql(upserts_sql.NEWEST_HEIGHTS, awkward))
+
+
+@pytest.mark.parametrize(
+    ("job", "sql", "table", "key"),
+    [
+        (upserts.cell_grid_upsert, upserts_sql.MERGED_CELL_GRID, "lidar_points", "tile_id"),
+        (upserts.newest_survey_merge, upserts_sql.NEWEST_HEIGHTS, "lidar_points", "tile_id"),
+        (upserts.mosaic_upsert, upserts_sql.MERGED_MOSAIC, "height_pixels", "raster_id"),
+    ],
+    ids=["cells", "surveys", "mosaic"],
+)
+def test_a_rerun_with_added_files_and_rows_equals_a_fresh_run(
+    spark, awkward, tmp_path, job, sql, table, key
+):
+    for name in (name for name, schema in TABLES.items() if key in schema.names):
+        rows = pq.read_table(awkward / f"{name}.parquet")
+        rows = rows.filter(pc.bit_wise_and(rows[key], 1).cast("bool"))
+        pq.write_table(rows[20:] if name == table else rows, tmp_path / f"{name}.parquet")
+    job(spark, tmp_path, tmp_path / "out")
+    assert_same_rows(job(spark, awkward, tmp_path / "out"), run_sql(sql, awkward))
+
+
+def test_another_fill_option_converts_a_file_anew(spark, tmp_path):
+    points, files = echoes(1, {(0, 0): 4.0, (1, 0): None}), [(1, 1, 2020, "a.LAZ", NEW_YEAR)]
+    source = write_tables(tmp_path, lidar_points=points, lidar_files=files)
+    for fill, code_sum in [(False, 4 * 103), (True, 8 * 102)]:
+        listing = height_rasters.convert_survey_folder(spark, source, tmp_path / "out", fill=fill)
+        assert rows_of(listing, "code_sum") == [(code_sum,)]
+        assert Store(spark, tmp_path / "out").read("pixels").count() == 8
+
+
+def test_a_file_replaced_at_the_same_size_is_noticed(spark, tmp_path):
+    part, sizes = tmp_path / "lidar_points.parquet" / "part.parquet", set()
+    for height in (4.0, 8.0):
+        write_table(part, "lidar_points", echoes(1, {(0, 0): height}))
+        os.utime(part.parent, (0, 0))
+        sizes.add(part.stat().st_size)
+        cells = height_rasters.point_cloud_to_cell_grid(spark, tmp_path, tmp_path / "out")
+        assert rows_of(cells, "height") == [(height,)]
+    assert len(sizes) == 1

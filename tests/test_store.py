@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from canopygrid import Store, release_scratch
-from canopygrid.layouts import AREA_SIDE, Clustered
+from canopygrid.layouts import Clustered
 from canopygrid.scratch import CHECKPOINT_SETTING, materialise, scratch_folder
 from tests.compare import rows_of
 
@@ -58,26 +58,13 @@ def test_one_id_is_read_from_one_folder(spark, tmp_path):
     assert len({Path(file).parent for file in one.inputFiles()}) == 1 < len(store.folders("rows"))
 
 
-def test_an_upsert_rewrites_only_the_parts_it_touches(spark, tmp_path):
+def test_dropping_an_id_rewrites_only_its_part(spark, tmp_path):
     store = Store(spark, tmp_path)
     store.publish(rows=Clustered(spark.range(40), ["id"]))
     before = set(store.folders("rows"))
-    store.upsert("rows", Clustered(spark.range(40, 41), ["id"]), lambda old, new: old.union(new))
+    store.drop_ids("rows", spark.range(39, 40))
     assert len(before - set(store.folders("rows"))) == 1
-    assert rows_of(store.read("rows")) == [(number,) for number in range(41)]
-
-
-def test_a_local_change_to_a_huge_tile_touches_only_its_area(spark, tmp_path):
-    keys = ("tile_id", "cx", "cy")
-    cells = spark.range(0, 20 * AREA_SIDE, AREA_SIDE // 2).selectExpr("1L", "id", "0L").toDF(*keys)
-    store, change = Store(spark, tmp_path), cells.where("cx = 0")
-    store.publish(cells=Clustered(cells, keys, by_area=True))
-    before = set(store.folders("cells"))
-    assert rows_of(store.read_near("cells", change)) == [(1, 0, 0), (1, AREA_SIDE // 2, 0)]
-
-    store.upsert("cells", Clustered(change, keys, by_area=True), lambda stored, new: new)
-    assert len(before - set(store.folders("cells"))) == 1 < len(before)
-    assert store.read_id("cells", 1).count() == 39
+    assert rows_of(store.read("rows")) == [(number,) for number in range(39)]
 
 
 def test_a_run_removes_its_own_outdated_files_and_no_others(spark, tmp_path):
@@ -102,9 +89,10 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_until_released(spark):
     assert (shared / "someone else's").exists()
 
 
-def test_a_cluster_must_name_its_checkpoint_folder():
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_checkpoint_folder(master):
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
-    cluster.sparkContext.master = "yarn"
+    cluster.sparkContext.master = master
     with pytest.raises(ValueError, match=CHECKPOINT_SETTING):
         scratch_folder(cluster)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import struct
 import time
 from concurrent.futures import ThreadPoolExecutor
 
@@ -9,11 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from canopygrid import Store
-from canopygrid.plans import enrichment_sql
+from canopygrid.plans import enrichment_sql, file_import, ingest, upserts, upserts_sql
 from canopygrid.schemas import TABLES
 from canopygrid.streaming import pixels, pixels_sql, points, points_sql
 from tests.compare import assert_same_rows, rows_of, run_sql
-from tests.tables import echoes, header, write_table, write_tables
+from tests.tables import echoes, header, las_file, write_table, write_tables
 
 STREAMS = {
     points.stream_cell_grid: ("lidar_points", points_sql.COUNTED_CELL_GRID),
@@ -88,3 +89,31 @@ def test_pixels_that_cannot_be_enriched_are_set_aside(spark, tmp_path):
     pixels.stream_enrich_scenes(spark, source, tmp_path / "out")
     aside = Store(spark, tmp_path / "out").read("set_aside")
     assert rows_of(aside, "scene_id", "reason") == [(2, "not_four_bands"), (3, "no_header")]
+
+
+def test_an_import_can_be_streamed_until_it_is_replaced(spark, tmp_path):
+    content = bytearray(las_file([(0, 0, 0, 2), (0, 0, 300, 1)], point_format=1, length=28))
+    # Dated records, the first of them from 30 seconds into the year 2020.
+    content[6] = 1
+    struct.pack_into("<d", content, 227 + 20, 261_872_048)
+    struct.pack_into("<d", content, 227 + 48, float("nan"))
+    (tmp_path / "1.las").write_bytes(content)
+    imported, grid = tmp_path / "tables [1]", tmp_path / "grid"
+    file_import.import_point_folder(spark, tmp_path, imported)
+
+    times = Store(spark, imported).read("lidar_points").selectExpr("unix_seconds(scanned_at)")
+    assert rows_of(times) == [(None,), (1_577_836_830,)]
+    assert rows_of(points.stream_scan_progress(spark, imported), "n_ground") == [(1,)]
+    assert rows_of(points.stream_cell_grid(spark, imported, grid), "height", "n_points") == [(3, 2)]
+    file_import.import_point_folder(spark, tmp_path, imported)
+    with pytest.raises(ValueError, match="rewritten"):
+        points.stream_cell_grid(spark, imported, grid)
+
+
+def test_ingested_points_can_be_streamed_and_keep_their_times(spark, awkward, tmp_path):
+    ingest.ingest_points(spark, awkward, tmp_path)
+    for job, sql in [
+        (points.stream_cell_grid, points_sql.COUNTED_CELL_GRID),
+        (upserts.cell_grid_upsert, upserts_sql.MERGED_CELL_GRID),
+    ]:
+        assert_same_rows(job(spark, tmp_path), run_sql(sql, awkward))
