@@ -35,6 +35,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 def run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run the chosen job. One that writes nothing itself has its rows stored as ``result``."""
     job, source = JOBS[arguments.job], arguments.source
+    if arguments.also:
+        source = [source, *arguments.also]
     if arguments.table:
         source = {name: locate(spark, source, name) for name in TABLES} | dict(arguments.table)
     options = {option.name: getattr(arguments, option.name) for option in _options(job)}
@@ -52,12 +54,13 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        command.set_defaults(table=[], conf=[])
+        command.set_defaults(also=[], table=[], conf=[])
         command.add_argument("source", help="the folder to read")
         command.add_argument("output", help="the folder to write")
         for option in _options(job):
             _add_option(command, option)
         if "source" in inspect.signature(job).parameters:
+            command.add_argument("--also", nargs="+", help="folders with the tables that it lacks")
             _add_pairs(command, "--table", "NAME=PATH", "read one table from elsewhere")
         _add_pairs(command, "--conf", "KEY=VALUE", "a Spark setting")
         command.add_argument("--master", help="the Spark master, unless spark-submit names it")
@@ -75,6 +78,10 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) ->
             form = {"action": argparse.BooleanOptionalAction}
         case (first, *_):
             form = {"nargs": "+", "type": type(first)}
+        case ():
+            form = {"nargs": "+"}
+        case inspect.Parameter.empty:
+            form = {"required": True, "help": "a folder"}
         case datetime():
             form = {"type": _utc_time}
         case None:
@@ -82,7 +89,7 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) ->
         case value:
             form = {"type": type(value)}
     flag = f"--{option.name.replace('_', '-')}"
-    command.add_argument(flag, default=option.default, help="default: %(default)s", **form)
+    command.add_argument(flag, default=option.default, **{"help": "default: %(default)s", **form})
 
 
 def _add_pairs(command: argparse.ArgumentParser, flag: str, form: str, about: str) -> None:

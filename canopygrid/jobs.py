@@ -2,11 +2,12 @@
 
 A job takes a session and a ``source`` of tables or a ``folder`` of files, and returns a DataFrame.
 Jobs that write tables also take an ``output`` folder, for which they use scratch space if it is
-left out. Their further parameters are keyword-only and have defaults.
+left out. Their further parameters are keyword-only.
 """
 
 from canopygrid.plans import (
     boundaries,
+    chains,
     cropping,
     enrichment,
     file_export,
@@ -31,6 +32,7 @@ _ALL = (
     file_import.import_boundary_folder,
     ingest.ingest_points,
     ingest.decode_las_files,
+    ingest.remove_stray_echoes,
     height_rasters.point_cloud_to_cell_grid,
     height_rasters.point_cloud_to_height_raster,
     height_rasters.point_cloud_to_filled_raster,
@@ -53,12 +55,14 @@ _ALL = (
     point_reports.canopy_metrics,
     point_reports.approx_elevation_quantiles,
     point_reports.approx_survey_coverage,
+    point_reports.terrain_slope_aspect,
     mosaics.site_mosaic,
     mosaics.merge_tile_folder,
     mosaics.mosaic_blocks,
     mosaics.mosaic_overviews,
     mosaics.mosaic_overlap_report,
     mosaics.vegetation_polygons,
+    mosaics.tree_crowns,
     boundaries.validate_shapes,
     boundaries.shape_edges,
     boundaries.reproject_shapes,
@@ -80,6 +84,13 @@ _ALL = (
     scene_quality.stretch_limits,
     scene_quality.approx_stretch_limits,
     scene_quality.normalise_scenes,
+    chains.merge_rasters,
+    chains.crop_rasters,
+    chains.crop_by_list,
+    chains.enrich_by_list,
+    chains.crop_and_enrich_by_list,
+    chains.survey_folder_to_cropped_mosaics,
+    chains.crop_stored_products,
     vegetation.zonal_height_stats,
     vegetation.zonal_ndvi_series,
     vegetation.ndvi_by_height_class,

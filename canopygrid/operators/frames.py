@@ -47,7 +47,7 @@ def frame_pixel() -> dict[str, Column]:
     }
 
 
-def with_frames(rasters: DataFrame) -> DataFrame:
+def with_frames(rasters: DataFrame, key: str = "raster_id") -> DataFrame:
     """Add its frame to each height raster's header. A raster off the grid fails the job."""
     column, row = F.col("affine.c") / PIXEL_SIZE, F.col("affine.f") / -PIXEL_SIZE
     on_grid = (
@@ -57,7 +57,7 @@ def with_frames(rasters: DataFrame) -> DataFrame:
         & (row % 1 == 0)
     )
     complaint = F.format_string(
-        f"height raster %d is not on the half-metre grid of EPSG:{GRID_SRID}", "raster_id"
+        f"height raster %d is not on the half-metre grid of EPSG:{GRID_SRID}", key
     )
     row_from = F.when(on_grid, row).otherwise(F.raise_error(complaint)).cast("bigint")
     col_from = column.cast("bigint")
@@ -71,9 +71,9 @@ def with_frames(rasters: DataFrame) -> DataFrame:
     )
 
 
-def bounding_frames(frames: DataFrame, key: str) -> DataFrame:
-    """The smallest frame around all frames of each key."""
-    return frames.groupBy(key).agg(
+def bounding_frames(frames: DataFrame, *keys: str) -> DataFrame:
+    """The smallest frame around all frames that share these keys."""
+    return frames.groupBy(*keys).agg(
         F.min("row_from").alias("row_from"),
         F.max("row_to").alias("row_to"),
         F.min("col_from").alias("col_from"),

@@ -15,21 +15,47 @@ from pyspark.sql import functions as F
 from canopygrid.functions.arrays import densify
 from canopygrid.functions.heights import NODATA
 from canopygrid.joins import attach
-from canopygrid.operators.frames import GRID_PIXEL, bounding_frames, grid_pixel, with_frames
+from canopygrid.operators.frames import FRAME, GRID_PIXEL, bounding_frames, grid_pixel, with_frames
 
 SITE = ("site_id",)
 SITE_PIXEL = ("site_id", *GRID_PIXEL)
 
 
-def place_pixels(rasters: DataFrame, pixels: DataFrame) -> DataFrame:
+def place_pixels(
+    rasters: DataFrame, pixels: DataFrame, keys: Sequence[str] = ("raster_id",)
+) -> DataFrame:
     """Put the pixels of listed rasters on the shared grid, leaving out nodata."""
-    origins = with_frames(rasters).select("raster_id", "site_id", "row_from", "col_from")
-    return attach(pixels.where(f"code != {NODATA}"), origins, "raster_id").selectExpr(
-        "site_id",
-        "row_from + pix_row AS grid_row",
-        "col_from + pix_col AS grid_col",
-        "code",
-        "raster_id",
+    placed = _on_grid(pixels, with_frames(rasters), keys, *SITE)
+    return placed.select(*SITE_PIXEL, "code", *keys)
+
+
+def place_pixels_within(rasters: DataFrame, pixels: DataFrame, windows: DataFrame) -> DataFrame:
+    """As ``place_pixels``, for only those within the frame that ``windows`` has for their site."""
+    wanted = windows.select(*SITE, F.struct(*FRAME).alias("w"))
+    reached = attach(with_frames(rasters), wanted, SITE).where(
+        "row_from < w.row_to AND w.row_from < row_to "
+        "AND col_from < w.col_to AND w.col_from < col_to"
+    )
+    inside = _on_grid(pixels, reached, ["raster_id"], *SITE, "w").where(
+        "grid_row >= w.row_from AND grid_row < w.row_to "
+        "AND grid_col >= w.col_from AND grid_col < w.col_to"
+    )
+    return inside.select(*SITE_PIXEL, "code", "raster_id")
+
+
+def merge_by_rank(
+    pixels: DataFrame, frames: DataFrame, keys: Sequence[str], by: Sequence[str]
+) -> DataFrame:
+    """One mosaic for each value of ``by``, in which the frame with the lowest ``rank`` wins."""
+    winner = [F.min_by(name, "rank").alias(name) for name in ("code", *keys) if name not in by]
+    return _on_grid(pixels, frames, keys, *by, "rank").groupBy(*by, *GRID_PIXEL).agg(*winner)
+
+
+def _on_grid(pixels: DataFrame, frames: DataFrame, keys: Sequence[str], *fields: str) -> DataFrame:
+    valid = pixels.select(*keys, "pix_row", "pix_col", "code").where(f"code != {NODATA}")
+    origins = frames.select(*dict.fromkeys([*keys, *fields]), "row_from", "col_from")
+    return attach(valid, origins, keys).selectExpr(
+        "*", "row_from + pix_row AS grid_row", "col_from + pix_col AS grid_col"
     )
 
 
@@ -54,14 +80,15 @@ def site_frames(rasters: DataFrame) -> DataFrame:
     return bounding_frames(with_frames(rasters), "site_id")
 
 
-def with_height_code(rows: DataFrame, mosaic: DataFrame) -> DataFrame:
-    """Add ``height_code``: the mosaic's code at each row's ``site_id``, ``x`` and ``y``, else 0.
+def with_height_code(rows: DataFrame, mosaic: DataFrame, keys: Sequence[str] = SITE) -> DataFrame:
+    """Add ``height_code``: the mosaic's code at each row's ``keys``, ``x`` and ``y``, else 0.
 
     With pixel centres as the positions, this is nearest-neighbour resampling onto any grid.
     """
-    codes = mosaic.select(*SITE_PIXEL, F.col("code").alias("height_code"))
+    place = [*keys, *GRID_PIXEL]
+    codes = mosaic.select(*place, F.col("code").alias("height_code"))
     # A stored mosaic compresses too well for its size to tell whether it could be broadcast.
-    found = rows.withColumns(grid_pixel()).join(codes.hint("merge"), list(SITE_PIXEL), "left")
+    found = rows.withColumns(grid_pixel()).join(codes.hint("merge"), place, "left")
     return found.select(*rows.columns, "height_code").fillna(NODATA, ["height_code"])
 
 

@@ -1,9 +1,9 @@
 """Connected stands of tall vegetation, and their outlines as polygons.
 
 An outline is made of the pixel sides that face out of the stand, directed so that the stand lies
-on their left. Rings that stay within one block are traced there. Only the sides of rings that
-cross a block's border are brought together per stand, so what a stand gathers in one place is
-about as large as its outline's text, not its area.
+on their left. Rings that stay within one block are traced there. Of the others, a block traces the
+open *chains* that lie in it and keeps only their corners. A stand stitches its chains together, so
+what it gathers in one place is no larger than its outline's text.
 """
 
 from __future__ import annotations
@@ -54,19 +54,26 @@ def find_stands(tall: DataFrame, *, whole: bool = True, block_size: int = BLOCK_
         order = np.argsort(sides)
         sides, piece, own = sides[order], block.piece[pixel[order]], block.at_home[pixel[order]]
 
-        firsts, rings, loose = [], [], own.copy()
-        for ring in _trace_rings(sides, piece):
+        # Where two pixels meet at a corner, the way on depends on whether they are one stand.
+        is_shared = np.diff(sides // 4) == 0
+        at_fork = np.append(is_shared, False) | np.append(False, is_shared)
+        firsts, rings, chains = [], [], []
+        for ring in map(np.array, _trace_rings(sides, sides, piece)):
             if own[ring].all():
                 firsts.append(ring[0])
                 rings.append(_describe_ring(sides[ring]))
-                loose[ring] = False
+            else:
+                chains += _open_chains(ring, sides, own, at_fork)
         return block.pieces(
             "site_id",
             n_pixels=block.total(1),
             n_sides=block.total((block.beside < 0).sum(axis=1)),
             max_code=block.extreme(np.maximum, block.cells["code"].to_numpy()),
             rings=block.lists(piece[firsts], pa.array(rings, _RING)),
-            loose=block.lists(piece[loose], sides[loose]),
+            chains=block.lists(
+                piece[[chain[0] for chain in chains]],
+                pa.array([sides[chain] for chain in chains], pa.list_(pa.int64())),
+            ),
         )
 
     # Counting rows northward makes the first pixel the one with the least x, then the least y.
@@ -77,7 +84,7 @@ def find_stands(tall: DataFrame, *, whole: bool = True, block_size: int = BLOCK_
         .applyInArrow(
             label,
             f"site_id bigint, {PIECE_COLUMNS}, n_pixels bigint, n_sides bigint, max_code int, "
-            f"rings {_RINGS}, loose array<bigint>",
+            f"rings {_RINGS}, chains array<array<bigint>>",
         )
     )
     stands = (
@@ -88,10 +95,10 @@ def find_stands(tall: DataFrame, *, whole: bool = True, block_size: int = BLOCK_
             F.max("max_code").alias("max_code"),
             (F.sum("n_sides") * PIXEL_SIZE).alias("perimeter_m"),
             F.flatten(F.collect_list("rings")).alias("rings"),
-            F.flatten(F.collect_list("loose")).alias("loose"),
+            F.flatten(F.collect_list("chains")).alias("chains"),
         )
     )
-    rings = F.sort_array(F.concat("rings", F.arrow_udf(_close_rings, _RINGS)("loose")))
+    rings = F.sort_array(F.concat("rings", F.arrow_udf(_close_rings, _RINGS)("chains")))
     return stands.select(
         "site_id",
         ((F.col("cx") + 0.5) * PIXEL_SIZE).alias("x"),
@@ -103,31 +110,47 @@ def find_stands(tall: DataFrame, *, whole: bool = True, block_size: int = BLOCK_
     )
 
 
-def _close_rings(loose: pa.Array) -> pa.Array:
-    """For each stand, the rings that its leftover sides form."""
+def _open_chains(
+    ring: np.ndarray, sides: np.ndarray, own: np.ndarray, at_fork: np.ndarray
+) -> Iterator[np.ndarray]:
+    """The block's own stretches of a ring, each as its first and last side and those that turn."""
+    ring = np.roll(ring, -np.argmin(own[ring]))
+    cuts = np.flatnonzero(np.diff(own[ring]) | at_fork[ring[1:]]) + 1
+    for stretch in np.split(ring, cuts):
+        if own[stretch[0]]:
+            is_kept = np.diff(sides[stretch] % 4, prepend=-1) != 0
+            is_kept[-1] = True
+            yield stretch[is_kept]
 
-    def rings_of(stand: pa.ListScalar) -> list[tuple[bool, str]]:
-        sides = np.sort(stand.values.to_numpy())
-        return [_describe_ring(sides[ring]) for ring in _trace_rings(sides, np.zeros(sides.size))]
 
-    return pa.array([rings_of(stand) if len(stand) else [] for stand in loose], pa.list_(_RING))
+def _close_rings(stands: pa.Array) -> pa.Array:
+    """For each stand, the rings that its chains form."""
 
+    def rings_of(stand: pa.ListScalar) -> Iterator[tuple[bool, str]]:
+        chains = sorted((chain.values.to_numpy() for chain in stand), key=lambda chain: chain[0])
+        firsts, lasts = (np.array([chain[end] for chain in chains]) for end in (0, -1))
+        for ring in _trace_rings(firsts, lasts, np.zeros(len(chains))):
+            sides = np.concatenate([chains[number] for number in ring])
+            yield _describe_ring(np.roll(sides, -sides.argmin()))
 
-def _trace_rings(sides: np.ndarray, owner: np.ndarray) -> Iterator[list[int]]:
-    """Follow sorted sides into closed rings, given as indexes from their least corner on.
+    return pa.array([[*rings_of(stand)] if len(stand) else [] for stand in stands], pa.list_(_RING))
+
+
+def _trace_rings(firsts: np.ndarray, lasts: np.ndarray, owner: np.ndarray) -> Iterator[list[int]]:
+    """Follow chains, given by their end sides and sorted by the first, into rings of indexes.
 
     Where two pixels of one owner meet only at a corner, the ring turns right, over to the other
     pixel. That makes an outline and a hole that touch, instead of a ring that touches itself.
     """
-    start, number = np.divmod(sides, 4)
+    start, number = np.divmod(lasts, 4)
     end = start + _SIDE_STEP[number]
-    following = np.full(sides.size, -1)
+    following = np.full(firsts.size, -1)
     for left_turns in (1, 0, -1):
-        found = index_of(sides, end * 4 + (number + left_turns) % 4)
+        found = index_of(firsts, end * 4 + (number + left_turns) % 4)
         following = np.where((found >= 0) & (owner[found] == owner), found, following)
 
     unvisited = dict(enumerate(following.tolist()))
-    for side in range(sides.size):
+    for side in range(firsts.size):
         ring = []
         while side in unvisited:
             ring.append(side)

@@ -111,7 +111,7 @@ def with_regions(pieces: DataFrame, scope: str, block_size: int) -> DataFrame:
 
     pieces = materialise(pieces)
     side = block_size * BLOCKS_PER_DISTRICT
-    rims = _with_cell(pieces.select(scope, "piece", F.explode("rim").alias("cell")), "cell")
+    rims = with_cell(pieces.select(scope, "piece", F.explode("rim").alias("cell")), "cell")
     links = (
         rims.withColumns({"cx": floor_div("cx", side), "cy": floor_div("cy", side)})
         .groupBy(scope, "cx", "cy")
@@ -119,10 +119,11 @@ def with_regions(pieces: DataFrame, scope: str, block_size: int) -> DataFrame:
     )
     roots = component_roots(links, scope).withColumnRenamed("node", "piece")
     joined = pieces.join(roots, [scope, "piece"], "left")
-    return _with_cell(joined, "coalesce(root, piece)").drop("piece", "rim", "root")
+    return with_cell(joined, "coalesce(root, piece)").drop("piece", "rim", "root")
 
 
-def _with_cell(rows: DataFrame, key: str) -> DataFrame:
+def with_cell(rows: DataFrame, key: str) -> DataFrame:
+    """Add the ``cx`` and ``cy`` of a cell key, which is given as SQL."""
     x = f"shiftright({key} + {X_UNIT // 2}, 32)"
     return rows.selectExpr("*", f"{x} AS cx", f"{key} - {x} * {X_UNIT} AS cy")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,10 +63,12 @@ def located_pixels(scenes: DataFrame, pixels: DataFrame, *fields: Column | str)
 
 
 def with_centres(
-    pixels: DataFrame, headers: DataFrame, key: str, *fields: Column | str
+    pixels: DataFrame, headers: DataFrame, key: str | Sequence[str], *fields: Column | str
 ) -> DataFrame:
     """Add ``site_id``, the centre ``x`` and ``y`` and header fields to any raster's pixels."""
-    placed = attach(pixels, headers.select(key, "site_id", "affine", *fields), key)
+    keys = [key] if isinstance(key, str) else list(key)
+    facts = headers.select(*dict.fromkeys([*keys, "site_id"]), "affine", *fields)
+    placed = attach(pixels, facts, keys)
     return placed.withColumns(affine.pixel_centre()).drop("affine")
 
 
@@ -92,7 +94,10 @@ def six_band_pixels(
     scenes: DataFrame, pixels: DataFrame, mosaic: DataFrame, index: Column
 ) -> DataFrame:
     """The enrichable scenes' distinct pixels, with ``index`` as ``ndvi`` and a height code."""
-    located = located_pixels(accepted(scenes, ENRICHABLE), pixels, "sample_bits")
+    usable = accepted(scenes, ENRICHABLE)
+    # Spark applies a broadcast selection before repeats are removed, and so before any shuffle.
+    wanted = attach(distinct_pixels(pixels), usable.select(*SCENE), SCENE, "left_semi")
+    located = with_centres(wanted, usable, SCENE, "sample_bits")
     indexed = located.withColumn("ndvi", index)
     return with_height_code(indexed, mosaic).select(*SCENE_PIXEL, *SIX_BANDS)
 

@@ -8,22 +8,21 @@ that is wrong for the job, else ``nothing_to_crop``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from canopygrid.functions.heights import NODATA
 from canopygrid.joins import attach
 from canopygrid.layouts import Clustered
 from canopygrid.operators import crop
 from canopygrid.operators.cells import located
-from canopygrid.operators.frames import frame_headers, one_byte_band
-from canopygrid.operators.mosaic import site_frames
-from canopygrid.operators.scenes import ON_GRID, accepted, located_pixels, refused, with_centres
+from canopygrid.operators.frames import bounding_frames, frame_headers, one_byte_band
+from canopygrid.operators.mosaic import first_wins, place_pixels_within, site_frames
+from canopygrid.operators.scenes import ON_GRID, SCENE, distinct_pixels, refused
 from canopygrid.operators.zones import SHAPE, inside_zones
-from canopygrid.plans.boundaries import read_polygons, read_shapes
-from canopygrid.plans.mosaics import HEIGHT_TABLES, read_mosaic
+from canopygrid.plans.boundaries import read_polygons, unused_shapes
+from canopygrid.plans.mosaics import HEIGHT_TABLES
 from canopygrid.schemas import BANDS, HEIGHT_BANDS
 from canopygrid.scratch import materialise
-from canopygrid.sinks.rasters import PIXEL, Rasters, publish_rasters
+from canopygrid.sinks.rasters import Rasters, publish_rasters
 from canopygrid.sources.geojson import DEGREES, GRID
 from canopygrid.sources.tables import Source, read_table, read_tables
 from canopygrid.store import Output, Store
@@ -38,14 +37,15 @@ def mosaic_and_crop(
 
     Writes one raster per shape as ``pixels``, without nodata, and ``headers``.
     """
-    rasters = read_table(spark, source, "height_rasters")
+    rasters, pixels = read_tables(spark, source, *HEIGHT_TABLES)
     polygons = read_polygons(spark, source, systems)
     frames = materialise(crop.cut_frames(crop.shape_bounds(polygons), site_frames(rasters)))
-    cropped = crop.crop_mosaic(read_mosaic(spark, source, sites=frames), polygons, frames)
+    mosaic = first_wins(place_pixels_within(rasters, pixels, bounding_frames(frames, "site_id")))
+    cropped = crop.crop_mosaic(mosaic, polygons, frames)
     return publish_rasters(
         Store(spark, output),
         Rasters(SHAPE, HEIGHT_BANDS, frame_headers(frames), cropped),
-        refused=_unused_shapes(read_shapes(spark, source), frames, systems),
+        refused=unused_shapes(spark, source, frames, systems),
     )
 
 
@@ -65,17 +65,15 @@ def crop_height_rasters(
     Writes every pixel of each window as ``pixels``, and ``headers``.
     """
     rasters, pixels = read_tables(spark, source, *HEIGHT_TABLES)
-    polygons = read_polygons(spark, source, systems)
-    headers = materialise(crop.crop_headers(rasters, polygons))
-    centres = with_centres(pixels.where(f"code != {NODATA}"), rasters, "raster_id")
-    inside = crop.crop_pixels(centres, "raster_id", polygons, headers)
-
-    pair = ("raster_id", "shape_id")
-    padded = crop.pad_with_nodata(inside, headers, pair)
+    heights = Rasters(["raster_id"], HEIGHT_BANDS, rasters, pixels.where(f"code != {NODATA}"))
+    crops = crop.crop_all(heights, read_polygons(spark, source, systems))
+    store = Store(spark, output)
+    padded = crop.pad_with_nodata(crops.pixels, crops.headers, crops.keys, store.gather)
     return publish_rasters(
-        Store(spark, output),
-        Rasters(pair, HEIGHT_BANDS, headers.withColumns(one_byte_band()), padded),
-        refused=_unused_shapes(read_shapes(spark, source), headers, systems),
+        store,
+        Rasters(crops.keys, HEIGHT_BANDS, crops.headers.withColumns(one_byte_band()), padded),
+        gathered=True,
+        refused=unused_shapes(spark, source, crops.headers, systems),
     )
 
 
@@ -88,15 +86,12 @@ def crop_scenes(
     ``refused_scenes`` for those on another grid than the boundaries'.
     """
     scenes, pixels = read_tables(spark, source, "scenes", "scene_pixels")
-    polygons = read_polygons(spark, source, systems)
-    headers = materialise(crop.crop_headers(scenes, polygons))
-    centres = located_pixels(accepted(scenes, ON_GRID), pixels)
-    pair = ("scene_id", "shape_id")
-    cropped = crop.crop_pixels(centres, "scene_id", polygons, headers).select(*pair, *PIXEL, *BANDS)
+    whole = Rasters(SCENE, BANDS, scenes, distinct_pixels(pixels))
+    crops = crop.crop_all(whole, read_polygons(spark, source, systems))
     return publish_rasters(
         Store(spark, output),
-        Rasters(pair, BANDS, headers.withColumn("nodata", F.lit(NODATA)), cropped),
-        refused=_unused_shapes(read_shapes(spark, source), headers, systems),
+        crops,
+        refused=unused_shapes(spark, source, crops.headers, systems),
         refused_scenes=refused(scenes, ON_GRID),
     )
 
@@ -131,10 +126,3 @@ def clip_points(
     store = Store(spark, output)
     store.publish(points=Clustered(clipped, ("shape_id", "tile_id")))
     return store.read("points")
-
-
-def _unused_shapes(shapes: DataFrame, used: DataFrame, systems: Systems) -> DataFrame:
-    status = F.col("status")
-    reason = F.when(status.isin(*systems), "nothing_to_crop").otherwise(status)
-    listed = shapes.select("shape_id", "file_path", reason.alias("reason"))
-    return listed.join(used.select("shape_id").distinct(), "shape_id", "left_anti")

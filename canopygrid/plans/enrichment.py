@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from canopygrid.functions.bands import NEAR_INFRARED, RED, ndvi, ndvi_byte, ndvi_clamped_byte
 from canopygrid.functions.paths import CROPPED_SCENES, file_name, name_matches, output_path
 from canopygrid.joins import attach
-from canopygrid.operators.cells import TILE, cell_grid
+from canopygrid.operators.cells import TILE, grid_of_files
 from canopygrid.operators.frames import grid_centre
 from canopygrid.operators.mosaic import SITE_PIXEL, first_wins, with_height_code
 from canopygrid.operators.rasterise import paint, unknown_as_bare
@@ -35,8 +35,16 @@ from canopygrid.operators.scenes import (
 from canopygrid.operators.zones import SHAPE, inside_zones
 from canopygrid.plans.boundaries import read_polygons
 from canopygrid.plans.mosaics import read_mosaic
-from canopygrid.sinks.rasters import PIXEL, Rasters, publish_rasters
-from canopygrid.sources.tables import Source, fingerprints, read_tables
+from canopygrid.sinks.rasters import PIXEL, Rasters, publish_rasters, read_rasters
+from canopygrid.sources import products
+from canopygrid.sources.tables import (
+    Source,
+    fingerprints,
+    locate,
+    output_holding,
+    read_table,
+    read_tables,
+)
 from canopygrid.store import Output, Store
 
 SCENE_TABLES = ("scenes", "scene_pixels")
@@ -65,7 +73,8 @@ def enrich_scenes(
     count or coordinate system.
     """
     scenes, pixels = read_tables(spark, source, *SCENE_TABLES)
-    mosaic, index = read_mosaic(spark, source), ndvi_byte(red, infrared, wrap)
+    mosaic = read_mosaic(spark, source, sites=accepted(scenes, ENRICHABLE))
+    index = ndvi_byte(red, infrared, wrap)
     return _publish_six_bands(Store(spark, output), scenes, pixels, mosaic, index)
 
 
@@ -79,9 +88,8 @@ def enrich_scene_folder(
     """Run ``enrich_scenes`` on the scenes that a pattern selects, and list what was written."""
     scenes, pixels = read_tables(spark, source, *SCENE_TABLES)
     selected = scenes.where(name_matches(pattern))
-    wanted = attach(pixels, selected.select("scene_id"), "scene_id", "left_semi")
     mosaic = read_mosaic(spark, source, sites=selected)
-    written = _publish_six_bands(Store(spark, output), selected, wanted, mosaic, ndvi_byte())
+    written = _publish_six_bands(Store(spark, output), selected, pixels, mosaic, ndvi_byte())
     totals = written.groupBy("scene_id").agg(
         F.expr("count(*) AS n_pixels"),
         F.expr("count_if(height_code != 0) AS n_with_height"),
@@ -115,7 +123,7 @@ def points_to_enriched_scenes(
     def newest_cells() -> DataFrame:
         newest = files.groupBy("site_id").agg(F.max("survey").alias("survey"))
         tiles = attach(files, newest, newest.columns, "left_semi").select("tile_id", "site_id")
-        return attach(cell_grid(points), tiles, TILE)
+        return attach(grid_of_files(points, tiles), tiles, TILE)
 
     def tile_rasters() -> DataFrame:
         painted = paint(unknown_as_bare(stages.stage("cells", newest_cells)))
@@ -157,12 +165,10 @@ def ndvi_height_stack(spark: SparkSession, source: Source, output: Output = None
     """Stack stored vegetation-index rasters with the site's heights, on the index raster's grid.
 
     Writes the two-band ``pixels`` and ``headers``, and ``refused`` for other coordinate systems.
+    The output of ``ndvi_only_rasters`` can stand for the index tables.
     """
-    rasters, lines = read_tables(spark, source, "ndvi_rasters", "ndvi_lines")
+    rasters, samples = read_table(spark, source, "ndvi_rasters"), _index_pixels(spark, source)
     usable = accepted(rasters, ON_GRID)
-    samples = lines.dropDuplicates(["ndvi_id", "pix_row"]).selectExpr(
-        "ndvi_id", "pix_row", "posexplode(samples) AS (pix_col, ndvi)"
-    )
     centres = with_centres(samples, usable, "ndvi_id")
     bands = ("ndvi", "height_code")
     stacked = with_height_code(centres, read_mosaic(spark, source, sites=usable))
@@ -180,6 +186,15 @@ def ndvi_height_stack(spark: SparkSession, source: Source, output: Output = None
     )
 
 
+def _index_pixels(spark: SparkSession, source: Source) -> DataFrame:
+    output = output_holding(spark, locate(spark, source, "ndvi_rasters"))
+    if output and products.serve_as(*output):
+        pixels = products.with_one_id(read_rasters(output[0]), "ndvi_id").pixels
+        return pixels.select("ndvi_id", *PIXEL, "ndvi")
+    lines = read_table(spark, source, "ndvi_lines").dropDuplicates(["ndvi_id", "pix_row"])
+    return lines.selectExpr("ndvi_id", "pix_row", "posexplode(samples) AS (pix_col, ndvi)")
+
+
 def georeferenced_ndvi(
     spark: SparkSession, source: Source, *, red: str = RED, infrared: str = NEAR_INFRARED
 ) -> DataFrame:

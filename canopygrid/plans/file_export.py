@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from canopygrid.operators.crop import into_sheets
 from canopygrid.operators.frames import one_byte_band
 from canopygrid.plans.enrichment import enrich_scenes
 from canopygrid.plans.height_rasters import point_cloud_to_height_raster
@@ -23,33 +24,52 @@ def export_geotiffs(
     *,
     name_column: str | None = None,
     compress: bool = True,
+    sheet_px: int = 0,
 ) -> DataFrame:
     """Export the rasters in another job's output ``folder``, and list the files.
 
     Files are named by their ids. With ``name_column``, such as ``out_name`` or ``file_path``, they
     take their name from that header column and lie in a subfolder per id.
+
+    One task puts each file together. ``sheet_px`` bounds that work by cutting rasters into square
+    sheets of so many pixels, whose row and column follow the id in the name.
     """
     rasters = read_rasters(Store(spark, folder))
     target = Store(spark, output).root
-    return write_geotiffs(rasters, target, name_column=name_column, compress=compress)
+    if sheet_px > 0:
+        rasters = into_sheets(rasters, sheet_px)
+    return write_geotiffs(
+        rasters, target, name_column=name_column, compress=compress, repeats=False
+    )
 
 
 def point_cloud_to_geotiffs(
-    spark: SparkSession, source: Source, output: Output = None, *, fill: bool = False
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    *,
+    fill: bool = False,
+    sheet_px: int = 0,
 ) -> DataFrame:
-    """Run the main job and export each tile's height raster as ``<tile_id>.tif``."""
+    """Run the main job and export each tile's height raster as ``<tile_id>.tif``.
+
+    For very large tiles, give ``sheet_px``; see ``export_geotiffs``.
+    """
     tables = scratch_folder(spark)
     point_cloud_to_height_raster(spark, source, tables, fill=fill)
-    return export_geotiffs(spark, tables, output)
+    return export_geotiffs(spark, tables, output, sheet_px=sheet_px)
 
 
 def enriched_scenes_to_geotiffs(
-    spark: SparkSession, source: Source, output: Output = None
+    spark: SparkSession, source: Source, output: Output = None, *, sheet_px: int = 0
 ) -> DataFrame:
-    """Enrich the scenes and export each one's six bands as ``<scene_id>.tif``."""
+    """Enrich the scenes and export each one's six bands as ``<scene_id>.tif``.
+
+    For very large scenes, give ``sheet_px``; see ``export_geotiffs``.
+    """
     tables = scratch_folder(spark)
     enrich_scenes(spark, source, tables)
-    return export_geotiffs(spark, tables, output)
+    return export_geotiffs(spark, tables, output, sheet_px=sheet_px)
 
 
 def write_geotiff_files(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from canopygrid.functions.heights import NODATA
 from canopygrid.joins import attach
 from canopygrid.operators.scenes import SCENE_PIXEL, with_centres
-from canopygrid.schemas import BANDS, TABLES
+from canopygrid.schemas import TABLES
 from canopygrid.scratch import materialise
 from canopygrid.sinks.rasters import PIXEL
 from canopygrid.sources import geotiff, las
@@ -34,15 +34,15 @@ def import_point_folder(
     """Decode LAS and LAZ files into one row per point.
 
     A file's survey is the year that names one of its subfolders, else ``survey``. Writes
-    ``lidar_points``, ``lidar_files`` and ``refused_lidar_files``. LAZ files need ``laspy[lazrs]``
-    on the executors.
+    ``lidar_points``, ``lidar_files`` and ``refused_lidar_files``. The stored points have
+    ``scanned_at`` where their file holds dates. LAZ files need ``laspy[lazrs]`` on the executors.
     """
     year = F.regexp_extract("below", r"/((?:19|20)\d\d)/", 1).try_cast("int")
     flown = F.coalesce(year, F.lit(survey)).alias("survey")
     checked = materialise(las.check_files(list_files(spark, folder, pattern, "tile_id", flown)))
     store = Store(spark, output)
     store.publish(lidar_points=las.decode_files(checked), **_listings(checked, "lidar_files"))
-    return store.read("lidar_points")
+    return store.read("lidar_points").drop("scanned_at")
 
 
 def import_scene_folder(
@@ -50,13 +50,14 @@ def import_scene_folder(
 ) -> DataFrame:
     """Read GeoTIFF scenes into pixels with their map positions.
 
-    Writes ``scene_pixels``, ``scenes`` and ``refused_scenes``.
+    Writes ``scene_pixels``, ``scenes`` and ``refused_scenes``. Bands beyond the fourth become
+    ``b5`` and so on, which ``crop_rasters`` and ``export_geotiffs`` carry along.
     """
     files = geotiff.describe_files(list_files(spark, folder, pattern, "scene_id"))
     store = Store(spark, output)
     pixels = _import_geotiffs(store, files, "scenes", "scene_pixels", lambda decoded: decoded)
     placed = with_centres(pixels, store.read("scenes"), "scene_id")
-    return placed.select(*SCENE_PIXEL, "x", "y", *BANDS)
+    return placed.select(*SCENE_PIXEL, "x", "y", *pixels.drop(*SCENE_PIXEL).columns)
 
 
 def import_height_folder(
@@ -64,14 +65,16 @@ def import_height_folder(
 ) -> DataFrame:
     """Read finished GeoTIFF height rasters into their pixels, leaving out nodata.
 
-    Writes ``height_pixels``, ``height_rasters`` and ``refused_height_rasters``. In a mosaic the
-    lowest id wins, so number the files to choose their order.
+    Writes ``height_pixels``, ``height_rasters`` and ``refused_height_rasters``, which also lists
+    the files that hold no one-byte codes with nodata 0.
     """
 
     def codes(decoded: DataFrame) -> DataFrame:
         return decoded.where(f"NOT b1 <=> {NODATA}").selectExpr("raster_id", *PIXEL, "b1 AS code")
 
     files = _one_band_files(spark, folder, pattern, "raster_id")
+    unfit = f"IF(sample_bits != 8, 'not_8_bit', IF(nodata != {NODATA}, 'other_nodata', NULL))"
+    files = files.withColumn("defect", F.coalesce("defect", F.expr(unfit)))
     return _import_geotiffs(Store(spark, output), files, "height_rasters", "height_pixels", codes)
 
 

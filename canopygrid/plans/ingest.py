@@ -9,10 +9,12 @@ from canopygrid.functions.numeric import finite
 from canopygrid.joins import attach
 from canopygrid.layouts import Clustered
 from canopygrid.operators.cells import TILE, has_position, is_kept_class, located
+from canopygrid.operators.strays import with_stray_flag
+from canopygrid.schemas import TABLES
 from canopygrid.scratch import materialise
 from canopygrid.sources import las
 from canopygrid.sources.listing import defects
-from canopygrid.sources.tables import Source, read_table, read_tables
+from canopygrid.sources.tables import Source, read_points, read_table
 from canopygrid.store import Output, Store
 
 _POINT_COUNTS = ["n_rows", "n_rejected", "n_stored", "n_no_z", "n_usable"]
@@ -24,7 +26,7 @@ def ingest_points(spark: SparkSession, source: Source, output: Output = None) ->
     Writes ``lidar_points``, with unusable elevations as null, and ``quarantine``, the rows without
     a position. The tiles in ``source`` replace their earlier rows; other stored tiles stay.
     """
-    points, files = read_tables(spark, source, "lidar_points", "lidar_files")
+    points, files = read_points(spark, source), read_table(spark, source, "lidar_files")
     placed = has_position()
     counts = points.groupBy("tile_id").agg(
         F.count("*").alias("n_rows"),
@@ -69,3 +71,32 @@ def decode_las_files(spark: SparkSession, source: Source, output: Output = None)
     store = Store(spark, output)
     store.publish(points=las.decode_deliveries(checked), refused=defects(checked, "delivery_id"))
     return store.read("points")
+
+
+def remove_stray_echoes(
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    *,
+    metres: float = 3.0,
+    min_neighbours: int = 3,
+) -> DataFrame:
+    """Take out lone echoes, such as birds, that would decide a cell's highest or lowest value.
+
+    A point is stray if fewer than ``min_neighbours`` other positions of its tile lie within
+    ``metres``. Writes the rest as ``lidar_points``, so the output can be any job's source, and a
+    ``quarantine`` of strays and broken rows. Returns all points with finite coordinates, flagged.
+    """
+    points = read_points(spark, source)
+    is_whole = has_position() & finite("z").isNotNull()
+    judged = with_stray_flag(points.where(is_whole), metres, min_neighbours)
+    strays = judged.where("stray").drop("stray").withColumn("reason", F.lit("stray"))
+    store = Store(spark, output)
+    store.publish(
+        lidar_points=judged.where("NOT stray").drop("stray"),
+        quarantine=strays.union(points.where(~is_whole).withColumn("reason", F.lit("not_finite"))),
+    )
+    columns = TABLES["lidar_points"].names
+    kept = store.read("lidar_points").select(*columns, F.lit(False).alias("stray"))
+    removed = store.read("quarantine").where("reason = 'stray'").select(*columns, F.lit(True))
+    return kept.union(removed)

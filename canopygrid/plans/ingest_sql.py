@@ -1,4 +1,6 @@
-"""What ``ingest.ingest_points`` returns, as DuckDB SQL."""
+"""What the jobs on point tables in ``ingest`` return, as DuckDB SQL."""
+
+from canopygrid.plans.common_sql import STEPS, half_even
 
 POINT_ACCOUNT = """
     WITH points AS (
@@ -10,3 +12,22 @@ POINT_ACCOUNT = """
            count(*) FILTER (stored AND classification IN (1, 2)) AS n_usable
     FROM points FULL JOIN lidar_files USING (tile_id)
     GROUP BY ALL"""
+
+FLAGGED_STRAYS = f"""
+    WITH placed AS (
+        SELECT *, {half_even("x * 1000")}::BIGINT AS i, {half_even("y * 1000")}::BIGINT AS j,
+               {half_even("z * 1000")}::BIGINT AS k
+        FROM lidar_points WHERE isfinite(x) AND isfinite(y) AND isfinite(z)
+    ),
+    spots AS (
+        SELECT DISTINCT tile_id, i, j, k, floor(i / 3000) AS u, floor(j / 3000) AS v FROM placed
+    ),
+    verdicts AS (
+        SELECT tile_id, a.i, a.j, a.k, count(*) - 1 < 3 AS stray
+        FROM (SELECT * REPLACE (u + dx AS u, v + dy AS v) FROM spots, {STEPS}) a
+        JOIN spots b USING (tile_id, u, v)
+        WHERE (a.i - b.i) ** 2 + (a.j - b.j) ** 2 + (a.k - b.k) ** 2 <= 3000 ** 2
+        GROUP BY ALL
+    )
+    SELECT tile_id, x, y, z, classification, stray
+    FROM placed JOIN verdicts USING (tile_id, i, j, k)"""

@@ -11,6 +11,7 @@ from canopygrid.functions.heights import TALL_METRES, decode_height
 from canopygrid.functions.paths import FINISHED_RASTERS, name_matches
 from canopygrid.joins import attach
 from canopygrid.layouts import Clustered
+from canopygrid.operators.crowns import find_crowns
 from canopygrid.operators.frames import frame_headers, in_frames
 from canopygrid.operators.mosaic import (
     SITE,
@@ -149,3 +150,22 @@ def vegetation_polygons(
     """
     tall = read_mosaic(spark, source).where(decode_height("code") >= min_metres)
     return publish_vector(Store(spark, output), "stands", find_stands(tall, whole=whole))
+
+
+def tree_crowns(
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    *,
+    min_metres: float = TALL_METRES,
+    radius_m: float = 1.5,
+) -> DataFrame:
+    """List the single trees in each site's mosaic, with their top, height and crown area.
+
+    A top is a tall pixel with no higher one within ``radius_m``, and its crown is the tall pixels
+    that climb to it. Writes ``trees`` as CSV with WKT points.
+    """
+    tall = read_mosaic(spark, source).where(decode_height("code") >= min_metres)
+    point = F.format_string("POINT(%.2f %.2f)", "x", "y")
+    trees = find_crowns(tall, radius_m).withColumn("wkt", point)
+    return publish_vector(Store(spark, output), "trees", trees).drop("wkt")

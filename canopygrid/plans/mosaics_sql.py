@@ -57,3 +57,27 @@ OVERLAPS = f"""
            n_pixels - n_used - n_agree AS n_conflict, max(diff) FILTER (diff > 0) AS max_diff
     FROM height_rasters LEFT JOIN compared USING (raster_id)
     GROUP BY raster_id"""
+
+TREE_CROWNS = f"""
+    WITH RECURSIVE {MOSAIC},
+    tall AS (SELECT site_id, x, y, (code - 1) ** 2 / 2550 AS metres FROM mosaic WHERE code >= 73),
+    leads AS (
+        SELECT site_id, x, y, to_x, to_y
+        FROM tall JOIN (
+            SELECT site_id, x + dx / 2 AS x, y + dy / 2 AS y, x AS to_x, y AS to_y,
+                   metres AS offered
+            FROM tall, range(-3, 4) AS across(dx), range(-3, 4) AS up(dy)
+            WHERE dx * dx + dy * dy <= 9
+        ) USING (site_id, x, y)
+        QUALIFY row_number() OVER (PARTITION BY site_id, x, y ORDER BY offered DESC, to_x, to_y) = 1
+    ),
+    walks AS (
+        SELECT site_id, x, y, metres FROM tall
+        UNION ALL
+        SELECT site_id, to_x, to_y, metres
+        FROM walks JOIN leads USING (site_id, x, y) WHERE to_x != x OR to_y != y
+    )
+    SELECT site_id, x, y, max(metres) AS top_height, count(*) / 4 AS crown_area,
+           avg(metres) AS mean_height
+    FROM walks JOIN leads USING (site_id, x, y) WHERE to_x = x AND to_y = y
+    GROUP BY ALL"""

@@ -67,3 +67,22 @@ CANOPY_METRICS = f"""
            list(lift ORDER BY lift NULLS LAST)[count(lift) * 95 // 100 + 1] AS p95_lift,
            max(lift) AS max_lift
     FROM lifts GROUP BY tile_id, square_x, square_y"""
+
+SLOPES_AND_ASPECTS = f"""
+    WITH {SURVEY_CELLS},
+    ground AS (SELECT site_id, survey, cx, cy, z_ground FROM survey_cells WHERE z_ground NOTNULL),
+    rises AS (
+        SELECT site_id, survey, cx, cy, z_ground,
+               coalesce((e - w) / 2, e - z_ground, z_ground - w) AS eastward,
+               coalesce((n - s) / 2, n - z_ground, z_ground - s) AS northward
+        FROM ground
+        NATURAL LEFT JOIN (SELECT site_id, survey, cx - 1 AS cx, cy, z_ground AS e FROM ground)
+        NATURAL LEFT JOIN (SELECT site_id, survey, cx + 1 AS cx, cy, z_ground AS w FROM ground)
+        NATURAL LEFT JOIN (SELECT site_id, survey, cx, cy - 1 AS cy, z_ground AS n FROM ground)
+        NATURAL LEFT JOIN (SELECT site_id, survey, cx, cy + 1 AS cy, z_ground AS s FROM ground)
+    )
+    SELECT site_id, survey, cx, cy, z_ground,
+           degrees(atan(sqrt(eastward ** 2 + northward ** 2))) AS slope_deg,
+           if(slope_deg > 0, (degrees(atan2(-eastward, -northward)) + 360) % 360, NULL)
+               AS aspect_deg
+    FROM rises"""

@@ -51,6 +51,7 @@ TABLES = {
     "ndvi_rasters": _columns(ndvi_id=_LONG, **_RASTER_HEADER),
     "ndvi_lines": _columns(ndvi_id=_LONG, pix_row=_INT, samples=T.ArrayType(_INT)),
     "crop_shapes": _columns(shape_id=_LONG, site_id=_LONG, file_path=_TEXT, geojson=_TEXT),
+    "crop_list": _columns(scene=_TEXT, height_raster=_TEXT, boundary=_TEXT),
     "field_plots": _columns(plot_id=_LONG, site_id=_LONG, x=_DOUBLE, y=_DOUBLE, cover=_TEXT),
 }
 

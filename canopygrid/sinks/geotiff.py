@@ -7,6 +7,7 @@ Files beyond 4 GB become big TIFFs.
 
 from __future__ import annotations
 
+import dataclasses
 import itertools
 import posixpath
 import struct
@@ -50,12 +51,14 @@ def write_geotiffs(
     name_column: str | None = None,
     compress: bool = True,
     tile_size: int = TILE_SIZE,
+    repeats: bool = True,
 ) -> DataFrame:
     """Write a file into ``folder`` for every header that has a size, replacing one of that name.
 
     A file is named ``<id>.tif``, or ``<id>/<file name>`` after a path in the header's
     ``name_column``, and gets that name only when it is complete. It takes the first ``band_count``
-    of the bands. Absent pixels and null samples are stored as 0.
+    of the bands. Absent pixels and null samples are stored as 0. Turn ``repeats`` off if no pixel
+    occurs twice, which saves a shuffle.
 
     Returns the keys, ``file_name`` and ``n_bytes`` of each file, with the number of its non-zero
     samples, ``n_samples``, and their ``sample_sum``.
@@ -70,6 +73,9 @@ def write_geotiffs(
         for ids, raster in itertools.groupby(rows, lambda row: {key: row[key] for key in keys}):
             yield pa.RecordBatch.from_pylist([ids | _write_file(target, raster, compress)])
 
+    if repeats:
+        distinct = rasters.pixels.select(*keys, *PIXEL, *rasters.bands).distinct()
+        rasters = dataclasses.replace(rasters, pixels=distinct)
     headers = _file_headers(rasters, name_column, tile_size)
     tiles = (
         _packed_tiles(rasters, headers, compress)
@@ -127,10 +133,10 @@ def _packed_tiles(rasters: Rasters, headers: DataFrame, compress: bool) -> DataF
         }
         return pa.Table.from_pylist([{key: facts[key] for key in tile_key} | packed])
 
-    distinct = rasters.pixels.select(*rasters.keys, *PIXEL, *bands).distinct()
+    pixels = rasters.pixels.select(*rasters.keys, *PIXEL, *bands)
     tile_no = F.expr("pix_row DIV side * ceil(width_px / side) + pix_col DIV side")
     return (
-        attach(distinct, headers.select(*rasters.keys, *_LAYOUT), rasters.keys)
+        attach(pixels, headers.select(*rasters.keys, *_LAYOUT), rasters.keys)
         .where("pix_row BETWEEN 0 AND height_px - 1 AND pix_col BETWEEN 0 AND width_px - 1")
         .withColumn("tile_no", tile_no)
         .groupBy(*tile_key)

@@ -12,6 +12,8 @@ from canopygrid.store import Store
 
 PIXEL = ("pix_row", "pix_col")
 
+_IMPORTED_TABLES = (("scenes", "scene_pixels"), ("height_rasters", "height_pixels"))
+
 
 @dataclass(frozen=True)
 class Rasters:
@@ -42,8 +44,15 @@ def publish_rasters(
 
 
 def read_rasters(store: Store) -> Rasters:
-    """The rasters that a job has published."""
-    if "bands" not in store.notes:
+    """The rasters that a job has published, or the scenes or height rasters of an import."""
+    if "bands" in store.notes:
+        keys, bands = store.notes["raster_keys"], store.notes["bands"]
+        return Rasters(keys, bands, store.read("headers"), store.read("pixels"))
+    imported = [tables for tables in _IMPORTED_TABLES if tables[0] in store]
+    if not imported:
         raise FileNotFoundError(f"no complete rasters in {store.root}")
-    keys, bands = store.notes["raster_keys"], store.notes["bands"]
-    return Rasters(keys, bands, store.read("headers"), store.read("pixels"))
+    if len(imported) > 1:
+        raise ValueError(f"{store.root} holds both scenes and height rasters; import them apart")
+    headers, pixels = map(store.read, imported[0])
+    key, *bands = pixels.drop(*PIXEL).columns
+    return Rasters([key], bands, headers, pixels)

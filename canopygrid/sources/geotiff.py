@@ -3,8 +3,8 @@
 Tasks first read just each file's directory. That lists its *chunks*, the strips or tiles that are
 stored independently, and Spark deals those out, so a large scene is decoded by many tasks.
 
-Supported are classic and big TIFF in either byte order, with up to four unsigned bands of 8 or 16
-bits, interleaved or not, uncompressed or compressed with deflate or LZW.
+Supported are classic and big TIFF in either byte order, with any number of unsigned bands of 8 or
+16 bits, interleaved or not, uncompressed or compressed with deflate or LZW.
 """
 
 from __future__ import annotations
@@ -35,11 +35,10 @@ PIXELS_PER_READ = 1 << 20
 _DESCRIPTION = """
     width_px int, height_px int, srid int,
     affine struct<a: double, b: double, c: double, d: double, e: double, f: double>,
-    band_count int, sample_bits int, defect string,
+    band_count int, sample_bits int, nodata double, defect string,
     encoding struct<byte_order: string, compression: int, differenced: boolean, chunk_width: int>,
     chunks array<struct<row: int, col: int, rows: int, starts: array<bigint>, sizes: array<bigint>>>
 """
-_PIXEL_COLUMNS = ("pix_row", "pix_col", *BANDS)
 _USER_DEFINED_SYSTEM = 32767
 
 
@@ -66,10 +65,14 @@ def describe_files(files: DataFrame) -> DataFrame:
 
 
 def decode_pixels(described: DataFrame, key: str) -> DataFrame:
-    """Every pixel of the sound files: ``key``, ``pix_row``, ``pix_col`` and ``b1`` to ``b4``.
+    """Every pixel of the sound files: ``key``, ``pix_row``, ``pix_col``, ``b1``, ``b2`` and so on.
 
-    A chunk that turns out to be damaged gives one row that is null but for its ``key``.
+    There are as many band columns as any file needs, and at least four. A chunk that turns out to
+    be damaged gives one row that is null but for its ``key``.
     """
+    (most_bands,) = described.where("defect IS NULL").agg(F.max("band_count")).first()
+    bands = [f"b{number + 1}" for number in range(max(most_bands or 0, len(BANDS)))]
+    columns = ("pix_row", "pix_col", *bands)
     layout = ("width_px", "band_count", "sample_bits", "encoding.*")
     chunks = (
         described.where("defect IS NULL")
@@ -84,12 +87,12 @@ def decode_pixels(described: DataFrame, key: str) -> DataFrame:
             with file_system.open_input_file(path) as file:
                 for chunk in same_file:
                     try:
-                        yield _as_batch(key, chunk, _read_chunk(file, chunk))
+                        yield _as_batch(key, bands, chunk, _read_chunk(file, chunk))
                     except (zlib.error, ValueError):
-                        nulls = dict.fromkeys(_PIXEL_COLUMNS, pa.nulls(1, pa.int32()))
+                        nulls = dict.fromkeys(columns, pa.nulls(1, pa.int32()))
                         yield pa.record_batch({key: [chunk[key]], **nulls})
 
-    schema = ", ".join([f"{key} bigint", *(f"{name} int" for name in _PIXEL_COLUMNS)])
+    schema = ", ".join([f"{key} bigint", *(f"{name} int" for name in columns)])
     return spread(chunks, key, "read_no").mapInArrow(decode, schema)
 
 
@@ -127,8 +130,9 @@ def _describe(file: pa.NativeFile) -> dict:
     single = {tag: values[0] for tag, values in fields.items()}
     width, height = single[Tag.WIDTH], single[Tag.HEIGHT]
     bands, bits = single.get(Tag.SAMPLES_PER_PIXEL, 1), single.get(Tag.BITS_PER_SAMPLE, 1)
-    if bands > len(BANDS) or bits not in (8, 16) or single.get(Tag.SAMPLE_FORMAT, 1) != 1:
-        raise ValueError("only up to four unsigned bands of 8 or 16 bits are supported")
+    if bits not in (8, 16) or single.get(Tag.SAMPLE_FORMAT, 1) != 1:
+        raise ValueError("only unsigned bands of 8 or 16 bits are supported")
+    nodata = bytes(fields.get(Tag.NODATA, ())).strip(b"\0 ")
     compression = Compression(single.get(Tag.COMPRESSION, Compression.NONE))
 
     chunk_width = single.get(Tag.TILE_WIDTH, width)
@@ -163,6 +167,7 @@ def _describe(file: pa.NativeFile) -> dict:
         "height_px": height,
         "band_count": bands,
         "sample_bits": bits,
+        "nodata": float(nodata) if nodata else None,
         "encoding": {
             "byte_order": order,
             "compression": compression.value,
@@ -241,14 +246,14 @@ def _expand_lzw(data: bytes) -> bytes:
     return bytes(expanded)
 
 
-def _as_batch(key: str, chunk: dict, samples: np.ndarray) -> pa.RecordBatch:
+def _as_batch(key: str, bands: list[str], chunk: dict, samples: np.ndarray) -> pa.RecordBatch:
     rows, columns = np.indices(samples.shape[:2], np.int32).reshape(2, -1)
-    stored = dict(zip(BANDS, samples.reshape(rows.size, -1).T))
+    stored = dict(zip(bands, samples.reshape(rows.size, -1).T))
     return pa.record_batch(
         {
             key: np.full(rows.size, chunk[key]),
             "pix_row": rows + chunk["row"],
             "pix_col": columns + chunk["col"],
-            **{band: stored.get(band, pa.nulls(rows.size, pa.int32())) for band in BANDS},
+            **{band: stored.get(band, pa.nulls(rows.size, pa.int32())) for band in bands},
         }
     )

@@ -144,3 +144,32 @@ def test_points_become_one_file_per_tile(spark, tmp_path):
     assert rows_of(listing, "tile_id", "n_pixels", "code_sum") == [(4, 8, 8 * 51), (5, 0, 0)]
     file_export.export_geotiffs(spark, tmp_path / "all", tmp_path, name_column="raster_path")
     assert (tmp_path / "4" / "dune.tif").read_bytes() == content
+
+
+def test_height_files_that_hold_no_byte_codes_are_refused(spark, tmp_path):
+    source = write_tables(
+        tmp_path,
+        height_rasters=[header(raster, 1, 0, 0, 1, 1) for raster in (1, 2, 3)],
+        height_pixels=[(raster, 0, 0, 9) for raster in (1, 2, 3)],
+    )
+    headers, pixels = read_tables(spark, source, "height_rasters", "height_pixels")
+    headers = headers.selectExpr(
+        "*",
+        "1 AS band_count",
+        "IF(raster_id = 2, 16, 8) AS sample_bits",
+        "IF(raster_id = 3, 255, 0) AS nodata",
+    )
+    writer.write_geotiffs(Rasters(["raster_id"], ["code"], headers, pixels), tmp_path / "files")
+    codes = file_import.import_height_folder(spark, tmp_path / "files", tmp_path / "out")
+    assert rows_of(codes) == [(1, 0, 0, 9)]
+    refused = Store(spark, tmp_path / "out").read("refused_height_rasters")
+    assert rows_of(refused, "raster_id", "reason") == [(2, "not_8_bit"), (3, "other_nodata")]
+
+
+def test_a_huge_raster_is_exported_in_sheets(spark, tmp_path):
+    source = write_tables(tmp_path, lidar_points=echoes(4, {(0, 0): 1.0, (9_000_001, -800): 4.0}))
+    files = file_export.point_cloud_to_geotiffs(spark, source, tmp_path / "out", sheet_px=16)
+    assert rows_of(files, "file_name") == [("4_0_0.tif",), ("4_100_1125000.tif",)]
+    fields, samples = read_tiled_tiff((tmp_path / "out" / "4_100_1125000.tif").read_bytes())
+    assert fields[33922][3:5] == (9_000_000, -800)
+    assert samples[..., 0].tolist() == [[0, 0, 102, 102]] * 2

@@ -9,6 +9,8 @@ import pytest
 from canopygrid.plans import (
     boundaries,
     boundaries_sql,
+    chains,
+    chains_sql,
     cropping,
     cropping_sql,
     enrichment,
@@ -87,6 +89,11 @@ SQL_OF_JOB = {
     vegetation.colourise_points: vegetation_sql.COLOURED_POINTS,
     vegetation.sample_rasters_at_plots: vegetation_sql.PLOT_SAMPLES,
     ingest.ingest_points: ingest_sql.POINT_ACCOUNT,
+    ingest.remove_stray_echoes: ingest_sql.FLAGGED_STRAYS,
+    point_reports.terrain_slope_aspect: point_reports_sql.SLOPES_AND_ASPECTS,
+    mosaics.tree_crowns: mosaics_sql.TREE_CROWNS,
+    chains.survey_folder_to_cropped_mosaics: chains_sql.CROPPED_SURVEY_MOSAICS,
+    chains.crop_stored_products: chains_sql.CROPPED_PRODUCTS,
     upserts.cell_grid_upsert: upserts_sql.MERGED_CELL_GRID,
     upserts.mosaic_upsert: upserts_sql.MERGED_MOSAIC,
     upserts.newest_survey_merge: upserts_sql.NEWEST_HEIGHTS,

@@ -12,13 +12,15 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from canopygrid import Store
+from canopygrid.operators import outlines
 from canopygrid.operators.components import component_roots, least_connected
+from canopygrid.operators.crowns import find_crowns
 from canopygrid.operators.outlines import find_stands
 from canopygrid.operators.regions import find_gaps
 from canopygrid.plans.common_sql import MOSAIC
 from canopygrid.plans.mosaics import vegetation_polygons
 from tests.brute_force import SIDES, SIDES_AND_CORNERS, Cell, beside, is_inside, regions
-from tests.compare import rows_of, run_sql
+from tests.compare import assert_same_rows, rows_of, run_sql
 
 AREA = list(itertools.product(range(-14, 14), repeat=2))
 TALL_PIXELS = "site_id bigint, grid_col bigint, grid_row bigint, code int"
@@ -108,3 +110,27 @@ def test_the_job_outlines_the_tall_pixels_of_the_mosaic(spark, tables, request,
     expected = [stand for site in sorted(sites) for stand in stands_of(site, sites[site])]
     assert [(*row[:-1], covered_pixels(row[-1])) for row in found] == expected
     assert Store(spark, tmp_path).notes["srid"] == 28992
+
+
+def test_a_huge_stand_gathers_corners_and_not_sides(spark, monkeypatch):
+    gathered, join = [], outlines.with_regions
+
+    def counting(pieces, *arguments):
+        gathered.append(pieces.selectExpr("sum(size(flatten(chains)))").first()[0])
+        return join(pieces, *arguments)
+
+    monkeypatch.setattr(outlines, "with_regions", counting)
+    tall = spark.range(600 * 600).selectExpr("1L", "id % 600", "-1 - id DIV 600", "80")
+    (stand,) = find_stands(tall.toDF("site_id", "grid_col", "grid_row", "code")).collect()
+    assert stand.wkt == "POLYGON((0.0 0.0,300.0 0.0,300.0 300.0,0.0 300.0,0.0 0.0))"
+    assert gathered == [20]
+
+
+def test_crowns_do_not_depend_on_where_blocks_end(spark):
+    chance = random.Random(3)
+    pixels = [(1, x, y, chance.choice([80, 80, 90, 200])) for x, y in AREA if chance.random() < 0.4]
+    ridge = [(2, x, 0, 80) for x in range(100)]
+    tall = spark.createDataFrame(pixels + ridge, TALL_PIXELS)
+    crowns = find_crowns(tall, 1.5, block_size=4)
+    assert_same_rows(crowns, find_crowns(tall, 1.5))
+    assert rows_of(crowns.where("site_id = 2"), "x", "y", "crown_area") == [(0.25, -0.25, 25)]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from canopygrid import Store
 from canopygrid.functions.bands import ndvi_byte
 from canopygrid.joins import attach, join_index
-from canopygrid.operators.cells import cell_grid
+from canopygrid.operators.cells import cell_grid, grid_of_files, with_survey
 from canopygrid.operators.scenes import six_band_pixels
 from canopygrid.operators.zones import SHAPE, inside_zones
 from canopygrid.plans import (
@@ -61,14 +61,15 @@ def test_the_grid_takes_one_pruned_scan_and_one_shuffle(spark, sample, plan_of):
 
 def test_a_small_selection_of_tiles_is_applied_before_the_shuffle(spark, sample, plan_of):
     points, files = read_tables(spark, sample, "lidar_points", "lidar_files")
-    plan = plan_of(attach(cell_grid(points), files.select("tile_id"), "tile_id", "left_semi"))
-    assert plan.index("partial_max") < plan.index("BroadcastHashJoin")
+    plan = plan_of(with_survey(grid_of_files(points, files.where("survey > 2015")), files))
+    assert plan.index("partial_max") < plan.index("LeftSemi")
 
 
 def test_enrichment_stays_in_the_jvm(spark, sample, plan_of):
     scenes, pixels = read_tables(spark, sample, "scenes", "scene_pixels")
     plan = plan_of(six_band_pixels(scenes, pixels, mosaics.read_mosaic(spark, sample), ndvi_byte()))
     assert "Python" not in plan
+    assert plan.index("partial_max(b1") < plan.index("LeftSemi")
     assert plan.count("Exchange hashpartitioning") <= 3
 
 
