@@ -5,7 +5,7 @@ character n-grams are hashed into a table of vectors. A document is the mean of
 vectors, and a softmax over a linear layer gives the classes.
 
 Shards of the labelled documents run stochastic gradient descent side by side, and their models are
-averaged after each round (McDonald et al., 2010). The driver holds the model and no texts.
+averaged after each round (McDonald et al., 2010). No text leaves the executors.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from canopygrid.llm.documents import stored, text_or_empty
 from canopygrid.llm.labels import labelled_texts
 from canopygrid.llm.texts import (
     bounds_of,
+    flat_bytes,
     gram_hashes,
     ranges,
     run_bounds,
@@ -41,6 +42,9 @@ GRAM_SIZES = (2, 3, 4)
 
 _MAX_SHARDS, _MIN_SHARD_ROWS = 8, 1000
 
+# Models are averaged by tasks, in so many chunks, so that only their mean is collected.
+_CHUNKS = 64
+
 # In each round a shard passes over its rows at least once, and often enough for so many steps.
 _MIN_STEPS = 4000
 
@@ -118,10 +122,15 @@ def _train_round(
 ) -> Classifier:
     shared = examples.sparkSession.sparkContext.broadcast(tuple(model))
     shards = spread(examples, "shard").groupBy("shard")
-    schema = ", ".join(f"{name} binary" for name in Classifier._fields)
-    models = shards.applyInArrow(lambda rows: _descend(shared, rates, seed, rows), schema).collect()
-    shared.unpersist()
-    return Classifier(*map(_mean, zip(*sorted(models)), model)) if models else model
+    schema = "chunk long, values binary"
+    versions = shards.applyInArrow(lambda rows: _descend(shared, rates, seed, rows), schema)
+    chunks = versions.groupBy("chunk").applyInArrow(_average, schema).toArrow().sort_by("chunk")
+    shared.destroy()
+    if not len(chunks):
+        return model
+    values = flat_bytes(chunks["values"].combine_chunks())[0].view(np.float32)
+    parts = np.split(values, bounds_of([part.size for part in model])[1:-1])
+    return Classifier(*(part.reshape(old.shape) for part, old in zip(parts, model)))
 
 
 def _subwords(texts: pa.Array) -> _Subwords:
@@ -178,13 +187,14 @@ def _descend(shared: Broadcast, rates: tuple[float, float], seed: int, shard: pa
         weights -= rate * np.outer(hidden, errors)
         # Unlike a vector, the biases take part in every step with their full weight.
         biases -= rate * errors / 100
-    model = Classifier(vectors, weights, biases)
-    return pa.table({name: [part.tobytes()] for name, part in model._asdict().items()})
+    chunks = np.array_split(np.concatenate([vectors, weights, biases], axis=None), _CHUNKS)
+    return pa.table({"chunk": range(_CHUNKS), "values": [chunk.tobytes() for chunk in chunks]})
 
 
-def _mean(versions: tuple[bytes, ...], like: np.ndarray) -> np.ndarray:
-    total = sum(np.frombuffer(version, np.float32) for version in versions)
-    return (total / len(versions)).reshape(like.shape)
+def _average(versions: pa.Table) -> pa.Table:
+    """The mean of one chunk of all shards' models, summed in a fixed order."""
+    total = sum(np.frombuffer(each, np.float32) for each in sorted(versions["values"].to_pylist()))
+    return pa.table({"chunk": versions["chunk"][:1], "values": [(total / len(versions)).tobytes()]})
 
 
 def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
