@@ -92,6 +92,18 @@ def with_height_code(rows: DataFrame, mosaic: DataFrame, keys: Sequence[str] = S
     return found.select(*rows.columns, "height_code").fillna(NODATA, ["height_code"])
 
 
+def distinct_with_height_code(rows: DataFrame, mosaic: DataFrame) -> DataFrame:
+    """As ``with_height_code``, without repeated rows and without ``site_id``, ``x`` and ``y``.
+
+    Repeats fall on the same mosaic pixel. Gathering the few rows of each such pixel into a set
+    removes them before the shuffle that the join needs anyway.
+    """
+    content = F.collect_set(F.struct(*rows.drop(*SITE, "x", "y").columns)).alias("rows")
+    places = rows.withColumns(grid_pixel()).groupBy(*SITE_PIXEL).agg(content)
+    found = places.join(mosaic.select(*SITE_PIXEL, "code").hint("merge"), list(SITE_PIXEL), "left")
+    return found.select(F.inline("rows"), F.coalesce("code", F.lit(NODATA)).alias("height_code"))
+
+
 def compare_with_winners(placed: DataFrame) -> DataFrame:
     """Add to each distinct pixel whether it ``wins`` its place, and its ``diff`` to the winner."""
     rivals = Window.partitionBy(*SITE_PIXEL).orderBy("raster_id")

@@ -11,7 +11,7 @@ from canopygrid.functions import affine
 from canopygrid.functions.bands import is_observed, ndvi
 from canopygrid.functions.paths import file_name, output_path, shot_time
 from canopygrid.joins import attach
-from canopygrid.operators.mosaic import with_height_code
+from canopygrid.operators.mosaic import distinct_with_height_code
 from canopygrid.schemas import BANDS, GRID_SRID
 
 SCENE = ("scene_id",)
@@ -94,12 +94,9 @@ def six_band_pixels(
     scenes: DataFrame, pixels: DataFrame, mosaic: DataFrame, index: Column
 ) -> DataFrame:
     """The enrichable scenes' distinct pixels, with ``index`` as ``ndvi`` and a height code."""
-    usable = accepted(scenes, ENRICHABLE)
-    # Spark applies a broadcast selection before repeats are removed, and so before any shuffle.
-    wanted = attach(distinct_pixels(pixels), usable.select(*SCENE), SCENE, "left_semi")
-    located = with_centres(wanted, usable, SCENE, "sample_bits")
-    indexed = located.withColumn("ndvi", index)
-    return with_height_code(indexed, mosaic).select(*SCENE_PIXEL, *SIX_BANDS)
+    located = with_centres(pixels, accepted(scenes, ENRICHABLE), SCENE, "sample_bits")
+    indexed = located.withColumn("ndvi", index).drop("sample_bits")
+    return distinct_with_height_code(indexed, mosaic).select(*SCENE_PIXEL, *SIX_BANDS)
 
 
 def six_band_headers(scenes: DataFrame) -> DataFrame:

@@ -75,9 +75,10 @@ def stream_enrich_scenes(
     written, set_aside = (AreaTable(store, name, SCENE_PIXEL) for name in ("pixels", "set_aside"))
 
     def apply(pixels: DataFrame) -> None:
-        fresh = distinct_pixels(pixels)
+        fresh = pixels
         if "pixels" in store:
-            fresh = fresh.join(written.read_near(pixels).hint("merge"), [*SCENE_PIXEL], "left_anti")
+            earlier = written.read_near(pixels).hint("merge")
+            fresh = distinct_pixels(pixels).join(earlier, list(SCENE_PIXEL), "left_anti")
         covered = with_centres(pixels, scenes, "scene_id").withColumns(grid_pixel())
         written.append(six_band_pixels(scenes, fresh, mosaic.read_near(covered), ndvi_byte()))
         judged = attach(pixels, verdicts, "scene_id", "left").fillna("no_header", ["reason"])

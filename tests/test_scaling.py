@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from canopygrid import Store
 from canopygrid.functions.bands import ndvi_byte
 from canopygrid.joins import attach, join_index
 from canopygrid.operators.cells import cell_grid, grid_of_files, with_survey
-from canopygrid.operators.scenes import six_band_pixels
+from canopygrid.operators.scenes import SCENE_PIXEL, six_band_pixels
 from canopygrid.operators.zones import SHAPE, inside_zones
 from canopygrid.plans import (
     cropping,
@@ -65,12 +67,16 @@ def test_a_small_selection_of_tiles_is_applied_before_the_shuffle(spark, sample,
     assert plan.index("partial_max") < plan.index("LeftSemi")
 
 
-def test_enrichment_stays_in_the_jvm(spark, sample, plan_of):
+def test_enrichment_stays_in_the_jvm_and_shuffles_scene_pixels_twice(spark, sample, plan_of):
     scenes, pixels = read_tables(spark, sample, "scenes", "scene_pixels")
-    plan = plan_of(six_band_pixels(scenes, pixels, mosaics.read_mosaic(spark, sample), ndvi_byte()))
+    stacked = six_band_pixels(scenes, pixels, mosaics.read_mosaic(spark, sample), ndvi_byte())
+    plan = plan_of(Store(spark).gather(stacked, SCENE_PIXEL))
+    above_scene_pixels = plan[: plan.index("FileScan")]
     assert "Python" not in plan
-    assert plan.index("partial_max(b1") < plan.index("LeftSemi")
-    assert plan.count("Exchange hashpartitioning") <= 3
+    assert plan.count("Exchange hashpartitioning") == 3
+    assert above_scene_pixels.count("Exchange") == 2
+    # Refused scenes and repeats go before the first shuffle.
+    assert re.search("partial_collect_set.*BroadcastHashJoin", above_scene_pixels, re.DOTALL)
 
 
 def test_few_boundaries_crop_points_without_shuffling_them(spark, sample, plan_of):
