@@ -8,7 +8,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from canopygrid import Store, release_scratch
+from canopygrid import Store, release_scratch, scratch
 from canopygrid.layouts import Clustered
 from canopygrid.scratch import CHECKPOINT_SETTING, materialise, scratch_folder
 from tests.compare import rows_of
@@ -89,6 +89,12 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_until_released(spark):
     assert (shared / "someone else's").exists()
 
 
+def test_one_machine_without_a_checkpoint_folder_uses_its_warehouse(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "CHECKPOINT_SETTING", "never.set")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    assert scratch_folder(spark).startswith(spark.conf.get("spark.sql.warehouse.dir"))
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_checkpoint_folder(master):
     cluster = mock.Mock()
