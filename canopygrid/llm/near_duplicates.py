@@ -9,6 +9,10 @@ brought together in *panels* of bounded size, and a panel reports one link for e
    nearly all candidates, in linear time even for a huge group of near copies.
 3. Buckets that still span several groups are cut into blocks. Every block outside the bucket's main
    group meets every other block, and the members with a similar partner there form a panel.
+
+A passage that many documents share would make huge buckets of documents that are no copies at all.
+So before step 3, the shingles in large buckets are counted, and a document leaves them if too few
+of its own occur in any other group. That takes linear time and loses no link.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ from pyspark.sql import functions as F
 from canopygrid.llm.documents import stored, text_hash, texts_of
 from canopygrid.llm.graph import least_reachable, lowest_linked
 from canopygrid.llm.signatures import SKETCH, MinHash, reach_threshold
-from canopygrid.llm.texts import Batches, groups
+from canopygrid.llm.texts import Batches, groups, sliced
 from canopygrid.session import ship_with_tasks, spread
 
 ship_with_tasks(__name__)
@@ -48,7 +52,7 @@ def near_duplicate_groups(
     one with the least such hash stands for all. Rows without an id are left out.
     """
     texts = texts_of(docs)
-    sketches = stored(_least_per(texts.mapInArrow(minhash.sketch, SKETCH), "doc_id", "text_hash"))
+    sketches = _least_per(stored(texts.mapInArrow(minhash.sketch, SKETCH)), "doc_id", "text_hash")
     distinct = stored(_least_per(sketches.where("n_shingles > 0"), "fingerprint", "doc_id"))
     roots = _Search(_Judge(minhash, threshold), panel_size).roots(distinct, texts)
     components = distinct.join(roots, F.col("doc_id") == F.col("node"), "left").select(
@@ -72,8 +76,9 @@ def drop_near_duplicates(docs: DataFrame, *, threshold: float = 0.8) -> DataFram
 
 
 def _least_per(rows: DataFrame, key: str, order: str) -> DataFrame:
-    least = F.min_by(F.struct(*rows.drop(key).columns), order).alias("least")
-    return rows.groupBy(key).agg(least).select(key, "least.*")
+    """The row with the least ``order`` for each key. Rows that tie must be equal."""
+    others = rows.drop(key).columns
+    return rows.groupBy(key).agg(*(F.min_by(name, order).alias(name) for name in others))
 
 
 @dataclass(frozen=True)
@@ -86,9 +91,10 @@ class _Search:
     def roots(self, sketches: DataFrame, texts: DataFrame) -> DataFrame:
         """For documents with different sets, each ``node`` that is linked to a lower ``root``."""
         filed = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
-        ends = F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")
-        leaders = stored(filed.groupBy("bucket").agg(*ends).where("leader < last").drop("last"))
-        members = stored(filed.join(leaders, "bucket"))
+        buckets = filed.groupBy("bucket").agg(
+            F.min("doc_id").alias("leader"), F.count("*").alias("n_members")
+        )
+        members = stored(filed.join(stored(buckets.where("n_members > 1")), "bucket"))
         seats = F.ceil(F.col("n_shingles") / _SHINGLES_PER_SEAT).alias("seats")
         suspects = stored(
             sketches.join(members.select("doc_id").distinct(), "doc_id")
@@ -99,23 +105,20 @@ class _Search:
 
         seated = self._seat_with_leaders(members, suspects)
         panels = seated.selectExpr("panel", "explode(array(doc_id, leader)) AS doc_id").distinct()
-        roots = least_reachable(self._confirmed_links(panels, suspects))
-
-        standing = (
-            suspects.join(seated, "doc_id", "left")
-            .join(roots, F.col("doc_id") == F.col("node"), "left")
-            .select(
-                "doc_id",
-                "signature",
-                "seats",
-                F.coalesce("panel", _panel(F.col("doc_id"), F.lit(0))).alias("panel"),
-                F.coalesce("root", "doc_id").alias("root"),
-            )
+        texts = suspects.select("doc_id", "text")
+        links = stored(self._confirmed_links(panels, texts))
+
+        # Documents with the same root are in one group, though a group may still have several.
+        roots = links.groupBy(F.col("node").alias("doc_id")).agg(F.min("root").alias("root"))
+        suspects = (
+            suspects.join(seated.drop("leader"), "doc_id", "left")
+            .join(roots, "doc_id", "left")
+            .withColumn("panel", F.coalesce("panel", _panel(F.col("doc_id"), F.lit(0))))
+            .withColumn("root", F.coalesce("root", "doc_id"))
         )
-        panels = self._remaining_panels(members.drop("leader").join(standing, "doc_id"))
-        if panels.isEmpty():
-            return roots
-        return least_reachable(roots.union(self._confirmed_links(panels, suspects)))
+        remaining = self._thinned(members, suspects).join(suspects.drop("text"), "doc_id")
+        panels = self._remaining_panels(stored(remaining))
+        return least_reachable(links.union(self._confirmed_links(panels, texts)))
 
     def _seat_with_leaders(self, members: DataFrame, suspects: DataFrame) -> DataFrame:
         """``doc_id``, its lowest similar ``leader``, and that leader's ``panel`` which it joins."""
@@ -134,8 +137,38 @@ class _Search:
         panel = _panel(F.col("leader"), F.pmod(F.xxhash64("doc_id"), "n")).alias("panel")
         return followers.join(sizes, "leader").select("doc_id", "leader", panel)
 
+    def _thinned(self, members: DataFrame, suspects: DataFrame) -> DataFrame:
+        """The members, except those of large buckets who share too little with other groups."""
+        is_crowded = F.col("n_members") > self.panel_size
+        crowd = members.where(is_crowded).select("doc_id", "bucket")
+        texts = suspects.join(crowd.select("doc_id").distinct(), "doc_id")
+        schema = "doc_id long, root long, size long, shingle long"
+        shingles = texts.select("doc_id", "root", "text").mapInArrow(self.judge.shingles, schema)
+        holders = shingles.groupBy("shingle").agg(F.expr("min(root) < max(root) AS is_shared"))
+        shared = stored(holders.where("is_shared").select("shingle"))
+        counts = shingles.join(shared, "shingle").groupBy("doc_id", "size").count()
+        linkable = counts.where(F.col("count") / F.col("size") >= self.judge.threshold)
+        others = members.where(~is_crowded).select(*crowd.columns)
+        return others.union(crowd.join(linkable, "doc_id", "left_semi"))
+
     def _remaining_panels(self, members: DataFrame) -> DataFrame:
         """Panels for all similar candidates that are in different groups and haven't yet met."""
+        meetings = self._in_open_buckets(members).selectExpr(
+            "*",
+            "IF(root = main, n_other + pmod(xxhash64(doc_id), n_main),"
+            " pmod(xxhash64(doc_id), n_other)) AS block",
+            "explode(sequence(0, n_other - 1 + IF(root = main, 0, n_main))) AS other",
+        ).selectExpr(
+            "xxhash64(bucket, least(block, other), greatest(block, other)) AS meeting",
+            "block <= other AS is_first",
+            "block >= other AS is_second",
+            *("doc_id", "signature", "panel", "root"),
+        )
+        in_order = spread(meetings, "meeting").sortWithinPartitions("meeting")
+        return in_order.mapInArrow(self.judge.meet, "panel long, doc_id long").distinct()
+
+    def _in_open_buckets(self, members: DataFrame) -> DataFrame:
+        """The members of unsettled buckets, with their ``main`` group and numbers of blocks."""
         by_group = members.groupBy("bucket", "root").agg(
             F.sum("seats").alias("seats"), F.min("panel").alias("low"), F.max("panel").alias("high")
         )
@@ -153,27 +186,10 @@ class _Search:
             self._blocks(F.col("seats") - main_seats).alias("n_other"),
             self._blocks(main_seats).alias("n_main"),
         )
-        meetings = (
-            members.join(stored(blocks), "bucket")
-            .selectExpr(
-                "*",
-                "IF(root = main, n_other + pmod(xxhash64(doc_id), n_main),"
-                " pmod(xxhash64(doc_id), n_other)) AS block",
-                "explode(sequence(0, n_other - 1 + IF(root = main, 0, n_main))) AS other",
-            )
-            .selectExpr(
-                "xxhash64(bucket, least(block, other), greatest(block, other)) AS meeting",
-                "block <= other AS is_first",
-                "block >= other AS is_second",
-                *("doc_id", "signature", "panel", "root"),
-            )
-        )
-        in_order = spread(meetings, "meeting").sortWithinPartitions("meeting")
-        return stored(in_order.mapInArrow(self.judge.meet, "panel long, doc_id long").distinct())
+        return members.join(stored(blocks), "bucket")
 
-    def _confirmed_links(self, panels: DataFrame, suspects: DataFrame) -> DataFrame:
-        texts = panels.join(suspects.select("doc_id", "text"), "doc_id")
-        in_order = spread(texts, "panel").sortWithinPartitions("panel")
+    def _confirmed_links(self, panels: DataFrame, texts: DataFrame) -> DataFrame:
+        in_order = spread(panels.join(texts, "doc_id"), "panel").sortWithinPartitions("panel")
         return in_order.mapInArrow(self.judge.confirm, "node long, root long")
 
     def _blocks(self, seats: Column) -> Column:
@@ -198,6 +214,15 @@ class _Judge:
             is_similar = self.minhash.similarity(own, leaders) >= self._least_estimate
             yield batch.select(["doc_id", "seats", "leader"]).filter(is_similar)
 
+    def shingles(self, batches: Batches) -> Batches:
+        """One row for each ``shingle`` of each text, with the ``size`` of its set."""
+        for batch in sliced(batches):
+            sets = self.minhash.shingle_sets(batch["text"])
+            sizes = np.array([len(shingles) for shingles in sets])
+            rows = batch.drop_columns("text").append_column("size", pa.array(sizes))
+            rows = rows.take(np.repeat(np.arange(len(sets)), sizes))
+            yield rows.append_column("shingle", pa.array(np.concatenate(sets).view(np.int64)))
+
     def meet(self, batches: Batches) -> Batches:
         """For each meeting of two blocks, a panel of those with a new, similar partner there."""
         for meeting in groups(batches, "meeting"):

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from canopygrid.llm import near_duplicates
 from canopygrid.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from canopygrid.llm.queries import near_duplicate_documents
 from canopygrid.llm.signatures import MinHash
@@ -64,6 +65,19 @@ def test_crowds_chains_ties_and_odd_texts(request, session, panel_size):
     assert rows_of(groups, *COLUMNS) == brute_force(rows, 85)
 
 
+def test_documents_that_only_share_a_passage_never_meet(spark, monkeypatch):
+    met, spread = [], near_duplicates.spread
+
+    def counting(rows, key):
+        met.extend([rows.count()] * (key == "meeting"))
+        return spread(rows, key)
+
+    monkeypatch.setattr(near_duplicates, "spread", counting)
+    docs = documents(spark, [(n, f"{prose('passage', 80)} {prose(n, 25)}") for n in range(3000)])
+    assert near_duplicate_groups(docs, panel_size=20).where("kept").count() == 3000
+    assert met[0] < 3000
+
+
 def test_realistic_documents(spark, sample):
     docs = pq.read_table(sample / "documents.parquet").to_pydict()
     expected = brute_force(zip(docs["doc_id"], docs["text"]), 85)
