@@ -64,8 +64,10 @@ def find_contamination(
         .agg(F.collect_list(F.struct("item_id", "shingles")).alias("items"))
     )
     overlaps = let(spelled, lambda own: F.transform("items", lambda item: _overlap(item, own)))
+    # While the stored candidates are few, Spark broadcasts them and the corpus isn't shuffled.
     return (
-        texts.join(wanted, ["doc_id", "text_hash"])
+        texts.join(candidates, ["doc_id", "text_hash"], "left_semi")
+        .join(wanted, ["doc_id", "text_hash"])
         .select("doc_id", F.inline(overlaps), "text_hash")
         .where(F.col("containment") >= threshold)
         .distinct()
