@@ -74,14 +74,14 @@ def _describe(points: DataFrame, leaf_size: int) -> DataFrame:
 
 
 def _split(points: DataFrame, leaf_size: int, by_id_below: float) -> DataFrame:
-    """Move points down to children of their nodes, in groups of about ``leaf_size``."""
+    """Move points down to children of their nodes, in groups of the size of the sample."""
     lot = F.pmod(F.xxhash64("vec_id", "node"), "size")
     schema = "node long, size long, centres binary, n_dense long, dense_radius double"
     samples = points.where(lot < _SAMPLE_SIZE).groupBy("node")
     choices = samples.applyInArrow(lambda sample: _choose_centres(leaf_size, sample), schema)
-    salts = F.expr(f"explode(sequence(0L, (size - 1) div {leaf_size}))")
+    salts = F.expr(f"explode(sequence(0L, (size - 1) div {_SAMPLE_SIZE}))")
     return (
-        points.withColumn("salt", F.floor(lot / leaf_size))
+        points.withColumn("salt", F.floor(lot / _SAMPLE_SIZE))
         .groupBy("node", "salt")
         .cogroup(stored(choices).withColumn("salt", salts).groupBy("node", "salt"))
         .applyInArrow(lambda rows, choice: _descend(by_id_below, rows, choice), POINT)
