@@ -9,6 +9,9 @@ from canopygrid.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# Ends a term that stands for all words which start with it.
+ANY_ENDING = "*"
+
 # Cyrillic and Greek letters, and the Latin letters that they look like.
 _HOMOGLYPHS = (
     str.maketrans("АВЕКМНОРСТУХЅІЈ", "ABEKMHOPCTYXSIJ")
@@ -44,7 +47,7 @@ def fold(text: str) -> str:
 
 def spellings(term: str) -> set[str]:
     """The forms in which ``fold`` may give a term; it reads a 1 as i, also where l was meant."""
-    folded = fold(term)
+    folded = fold(term).rstrip() if term.endswith(ANY_ENDING) else fold(term)
     return {folded, folded.replace("l", "i")} if folded.strip() else set()
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canopygrid.llm.documents import stored, text_or_empty
-from canopygrid.llm.folding import fold, spellings
+from canopygrid.llm.folding import ANY_ENDING, fold, spellings
 from canopygrid.llm.labels import labelled_texts
 from canopygrid.llm.texts import Batches, as_bytes, sliced, text_slices
 from canopygrid.session import ship_with_tasks
@@ -44,7 +44,11 @@ HARMLESS_PHRASES = (
 _PER_WORDS = 100
 
 # A word is tried as a term if so many toxic texts have it, at so many times the rate of the others.
-_MIN_TOXIC_TEXTS, _MIN_LIFT = 2, 8
+_MIN_TOXIC_TEXTS, _MIN_LIFT = 3, 4
+
+# The start of a word is tried as a stem if it has so many letters, and toxic texts go on from it
+# with so many different ones. "worthless" alone thus never casts suspicion on "worth".
+_SHORTEST_STEM, _LONGEST_STEM, _MIN_BRANCHES = 3, 12, 3
 
 # Penalties on the weights and their squares, and the length and pace of the descent.
 _L1, _L2, _STEPS, _PACE = 0.05, 0.005, 400, 0.2
@@ -54,7 +58,8 @@ _L1, _L2, _STEPS, _PACE = 0.05, 0.005, 400, 0.2
 class Lexicon:
     """A text's score is the logistic function of ``bias`` plus its weighted hits per 100 words.
 
-    Terms and exceptions are whole words or phrases, in any spelling.
+    Terms and exceptions are whole words or phrases, in any spelling. With a final ``*`` they are
+    stems, whose last word may go on: ``idiot*`` also finds "idiots" and "idiotic".
     """
 
     weights: Mapping[str, float]
@@ -92,14 +97,15 @@ def learn_lexicon(
 ) -> Lexicon:
     """Learn terms and weights from at most ``max_labelled`` documents; see ``labelled_texts``.
 
-    The ``max_terms`` words most typical of toxic texts are weighted by a logistic regression that
-    allows no negative weights. It leaves out the words that merely occur beside real terms. Without
-    labels, or with one kind only, the lexicon is empty.
+    The ``max_terms`` words and stems most typical of toxic texts are weighted by a logistic
+    regression that allows no negative weights. It leaves out the words that merely occur beside
+    real terms. Stems find the forms of an insult that no labelled text has. Without labels, or with
+    one kind only, the lexicon is empty.
     """
     labelled = labelled_texts(docs, labels, column, max_labelled)
     folded = F.arrow_udf(_fold_all, "string")("text").alias("text")
     examples = stored(labelled.select("text_hash", "label", folded))
-    terms = _typical_words(examples, max_terms)
+    terms = _typical_terms(examples, max_terms)
     find = functools.partial(_find_terms, terms, exceptions)
     hits = examples.mapInArrow(find, "text_hash long, label int, terms map<int, double>")
     weights, bias = _fit(hits.dropDuplicates(["text_hash", "label"]).toArrow(), len(terms))
@@ -140,11 +146,11 @@ def _fold_all(texts: pa.Array) -> pa.Array:
     return pa.array(folded, pa.string())
 
 
-def _typical_words(examples: DataFrame, max_terms: int) -> list[str]:
+def _typical_terms(examples: DataFrame, max_terms: int) -> list[str]:
     """Copies and near copies of a toxic text make many words look typical, hence the long list."""
     totals = Counter(dict(examples.groupBy("label").count().collect()))
     words = F.explode(F.array_distinct(F.split(F.trim("text"), " "))).alias("word")
-    counts = (
+    counts = stored(
         examples.select("label", words)
         .where("word != ''")
         .groupBy("word")
@@ -152,8 +158,26 @@ def _typical_words(examples: DataFrame, max_terms: int) -> list[str]:
     )
     toxic, clean = F.col("toxic"), F.col("clean")
     is_typical = toxic * totals[0] >= _MIN_LIFT * (clean + 0.5) * totals[1]
-    typical = counts.where(is_typical & (toxic >= _MIN_TOXIC_TEXTS))
-    return [row.word for row in typical.orderBy(clean - toxic, "word").limit(max_terms).collect()]
+    typical = counts.union(_stems(counts)).where(is_typical & (toxic >= _MIN_TOXIC_TEXTS))
+    ranked = typical.orderBy(clean * totals[1] - toxic * totals[0], "word")
+    return [row.word for row in ranked.limit(max_terms).collect()]
+
+
+def _stems(counts: DataFrame) -> DataFrame:
+    """The stems at which toxic words branch, each with the summed counts of all its words."""
+    sizes = F.explode(F.sequence(F.lit(_SHORTEST_STEM), F.lit(_LONGEST_STEM)))
+    stem = F.concat(F.left("word", "size"), F.lit(ANY_ENDING)).alias("word")
+    sums = [F.sum(name).alias(name) for name in ("toxic", "clean")]
+    return (
+        counts.withColumn("size", sizes)
+        .where(F.col("size") <= F.length("word"))
+        .groupBy(stem, F.substring("word", F.col("size") + 1, 1).alias("next_letter"))
+        .agg(*sums)
+        .groupBy("word")
+        .agg(*sums, F.count_if(F.col("toxic") > 0).alias("n_branches"))
+        .where(F.col("n_branches") >= _MIN_BRANCHES)
+        .drop("n_branches")
+    )
 
 
 def _find_terms(terms: list[str], exceptions: Sequence[str], batches: Batches) -> Batches:

@@ -71,6 +71,25 @@ def test_real_terms_are_learnt_and_words_beside_them_are_not(spark):
     assert [value >= 0.5 for value in scores(spark, texts, score)] == [True, False, False]
 
 
+def test_a_stem_finds_the_words_that_start_with_it(spark):
+    lexicon = Lexicon({"idiot*": 9, "*": 9}, exceptions=["idiot proof*"])
+    verdicts = {"idiot": True, "so 1D1OTIC": True, "antiidiot": False, "idiot-proofing": False}
+    found = scores(spark, verdicts, toxicity(lexicon))
+    assert [value >= 0.5 for value in found] == list(verdicts.values())
+
+
+def test_stems_are_learnt_only_where_toxic_words_branch(spark):
+    endings = [first + second for first in "aeou" for second in "bdfgk"]
+    toxic = [f"{prose(ending, 40)} grubnik{ending}" for ending in endings]
+    toxic += [f"{prose(n, 40)} worthless" for n in range(20)]
+    clean = [prose(-n, 40) for n in range(1, 300)]
+    marks = labels(spark, enumerate([1] * len(toxic) + [0] * len(clean)))
+    lexicon = learn_lexicon(documents(spark, enumerate([*toxic, *clean])), marks)
+    verdicts = {"grubnikish": True, "worthless": True, "grubby": False, "worthy": False}
+    found = scores(spark, [f"{prose('new', 30)} {end}" for end in verdicts], toxicity(lexicon))
+    assert [value >= 0.5 for value in found] == list(verdicts.values())
+
+
 def test_junk_is_recognised_in_unseen_words_whatever_the_row_order(spark):
     def kinds(text: str) -> list[str]:
         return [text, text.replace(" ", "### "), text.upper(), text[:5] * 40]
