@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from canopygrid.joins import join_index
+from canopygrid.joins import attach, join_index
 from canopygrid.llm.url_rules import BETWEEN_TOKENS, Rule
 
 # The host, path and query after the first "://".
@@ -70,9 +70,11 @@ def rule_index(tokens: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     table = pa.Table.from_pylist([rule._asdict() for rule in rules], _RULE_SCHEMA)
     choices = tokens.sparkSession.createDataFrame(table)
     choices = choices.withColumn("token", F.explode_outer("tokens")).fillna(_ANY_ADDRESS, "token")
+    # Most tokens are numbers and names that no rule has, and needn't be shuffled to be counted.
+    in_rules = attach(tokens.select("token"), choices.select("token"), "token", "left_semi")
     rarity = F.struct(F.coalesce("count", F.lit(0)), "token")
     return (
-        choices.join(tokens.groupBy("token").count(), "token", "left")
+        choices.join(in_rules.groupBy("token").count(), "token", "left")
         .groupBy("name", "verdict", "is_site", "regex")
         .agg(F.min(rarity)["token"].alias("token"))
     )
