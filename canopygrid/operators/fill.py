@@ -4,6 +4,9 @@ The grid is stored after every round, with one part for the cells that are still
 for the cells that each round filled. An open cell can only change because of a neighbour that was
 filled in the round before. So a round reads just those two parts and replaces the open one, and
 its cost follows the gaps that are left, not the size of the grid.
+
+Where gaps prove deep, the open cells that the next rounds can't reach are set aside as *distant*.
+Those rounds then touch only the rims of the gaps.
 """
 
 from __future__ import annotations
@@ -16,8 +19,9 @@ from pyspark.sql import functions as F
 
 from canopygrid.functions.arrays import median, sorted_values
 from canopygrid.functions.numeric import pair_key
-from canopygrid.layouts import Parted
-from canopygrid.operators.blocks import BLOCK_SIZE
+from canopygrid.joins import attach
+from canopygrid.layouts import PART, Parted
+from canopygrid.operators.blocks import BLOCK, BLOCK_SIZE, into_blocks
 from canopygrid.operators.cells import TILE_CELL
 from canopygrid.operators.growth import grow_into_open_cells
 from canopygrid.operators.neighbours import with_adjacent_heights
@@ -27,7 +31,10 @@ from canopygrid.store import Store
 log = logging.getLogger(__name__)
 
 GRID = "filled_grid"
-_OPEN_PART = -1
+_OPEN_PART, _DISTANT_PART = -1, -2
+
+# After every so many commits, the open cells are parted anew into near and distant ones.
+COMMITS_PER_PARTING = 16
 
 # Enough rounds per commit for most gaps, at a margin that adds about a quarter to a block.
 MANY_ROUNDS = 16
@@ -65,7 +72,7 @@ def fill_from_adjacent(
 
     outcome = {"height": median("around"), "fill_round": F.col("this_round")}
     step = one_round if rounds_per_commit == 1 else several_rounds
-    return _run_to_fixpoint(cells, step, rounds_per_commit, store)
+    return _run_to_fixpoint(cells, step, rounds_per_commit, store, adjacent_within=keys)
 
 
 def fill_from_scan_order(cells: DataFrame, store: Store) -> DataFrame:
@@ -125,18 +132,41 @@ def _link_open_cells(cells: DataFrame) -> DataFrame:
     return linked.unionByName(cells.where("height IS NOT NULL"), allowMissingColumns=True)
 
 
-def _run_to_fixpoint(cells: DataFrame, step: Step, rounds_per_step: int, store: Store) -> DataFrame:
+def _run_to_fixpoint(
+    cells: DataFrame,
+    step: Step,
+    rounds_per_step: int,
+    store: Store,
+    adjacent_within: Sequence[str] | None = None,
+) -> DataFrame:
+    """``adjacent_within`` has the keys of a grid, if a round carries values only one cell far."""
+    reach = COMMITS_PER_PARTING * rounds_per_step
     if GRID not in store:
         start = cells.withColumn("fill_round", F.expr("IF(height IS NULL, NULL, 0)"))
+        store.notes["parted_until"] = reach
         _commit_rounds(store, start, range(1))
     done = store.notes["round"]
-    while store.parts(GRID) >= {_OPEN_PART, done}:
-        active = store.read(GRID, {_OPEN_PART, done})
-        _commit_rounds(store, step(active), range(done + 1, done + 1 + rounds_per_step))
-        done += rounds_per_step
+    while done in store.parts(GRID) and store.parts(GRID) & {_OPEN_PART, _DISTANT_PART}:
+        rounds = range(done + 1, done + 1 + rounds_per_step)
+        if adjacent_within is not None and rounds[-1] > store.notes.get("parted_until", 0):
+            _part_open_cells(store, adjacent_within, done, reach)
+        _commit_rounds(store, step(store.read(GRID, {_OPEN_PART, done})), rounds)
+        done = rounds[-1]
     return store.read(GRID)
 
 
+def _part_open_cells(store: Store, keys: Sequence[str], done: int, reach: int) -> None:
+    """Set aside the open cells in blocks that lie more than ``reach`` from the last fills."""
+    unfilled, block = {_OPEN_PART, _DISTANT_PART}, [*keys, *BLOCK]
+    last_fills = store.read(GRID, {done})
+    in_reach = into_blocks(last_fills, reach, reach).select(*block).distinct()
+    cells = into_blocks(store.read(GRID, unfilled), 0, reach)
+    cells = attach(cells, in_reach.withColumn(PART, F.lit(_OPEN_PART)), block, "left")
+    part = F.coalesce(PART, F.lit(_DISTANT_PART))
+    store.put(GRID, Parted(cells.select(*last_fills.columns, PART), part, replacing=unfilled))
+    store.commit(parted_until=done + reach, n_distant=store.read(GRID, {_DISTANT_PART}).count())
+
+
 def _commit_rounds(store: Store, cells: DataFrame, rounds: range) -> None:
     """Store some rounds, and report the null heights after each in the log and in the notes."""
     counts = Observation()
@@ -144,7 +174,8 @@ def _commit_rounds(store: Store, cells: DataFrame, rounds: range) -> None:
     part = F.expr(f"coalesce(fill_round, {_OPEN_PART})")
     store.put(GRID, Parted(cells.observe(counts, *left), part, replacing={_OPEN_PART}))
 
-    null_heights = [counts.get[f"after_{number}"] for number in rounds]
+    n_distant = store.notes["n_distant"] if _DISTANT_PART in store.parts(GRID) else 0
+    null_heights = [n_distant + counts.get[f"after_{number}"] for number in rounds]
     earlier = store.notes.get("null_heights", [])[: rounds.start]
     store.commit(round=rounds[-1], null_heights=earlier + null_heights)
     for number, n_null in zip(rounds, null_heights):

@@ -9,6 +9,7 @@ import statistics
 import pytest
 
 from canopygrid import Store
+from canopygrid.operators import fill
 from canopygrid.operators.cells import TILE, TILE_CELL, cell_grid
 from canopygrid.operators.fill import GRID, fill_from_adjacent
 from canopygrid.operators.growth import grow_ground
@@ -56,6 +57,26 @@ def test_blocks_and_commits_do_not_affect_the_fill(spark, heights, source, round
         assert n_null == sum(row[-1] is None or row[-1] > number for row in expected)
 
 
+@pytest.mark.parametrize("resumed_with", [1, 5])
+def test_a_deep_gap_is_worked_on_only_at_its_rim(
+    spark, tmp_path, monkeypatch, stopping, resumed_with
+):
+    monkeypatch.setattr(fill, "COMMITS_PER_PARTING", 3)
+    ditch = itertools.product(range(-5, 7), range(2))
+    heights = dict.fromkeys([*ditch, (90, 90)]) | {(-5, 0): 1.0, (-5, 1): 4.0}
+    rows = [(1, *cell, height) for cell, height in heights.items()]
+    cells = spark.createDataFrame(rows, "tile_id long, cx long, cy long, height double")
+    with stopping(7):
+        fill_from_adjacent(cells, TILE, Store(spark, tmp_path))
+
+    store, expected = Store(spark, tmp_path), filled_by_hand(heights)
+    assert store.notes["n_distant"] == sum(cx >= 3 for cx, _ in heights)
+    filled = fill_from_adjacent(cells, TILE, store, rounds_per_commit=resumed_with)
+    assert rows_of(filled) == expected
+    for number, n_null in enumerate(store.notes["null_heights"]):
+        assert n_null == sum(row[-1] is None or row[-1] > number for row in expected)
+
+
 def test_blocks_do_not_affect_the_ground_model(spark, source):
     cells = cell_grid(read_table(spark, source, "lidar_points"))
     expected = run_sql(gap_filling_sql.GROUND_MODEL, source)
