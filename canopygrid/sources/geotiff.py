@@ -1,7 +1,7 @@
 """GeoTIFF files as header and pixel tables.
 
 Tasks first read just each file's directory. That lists its *chunks*, the strips or tiles that are
-stored independently, and Spark deals those out, so a large scene is decoded by many tasks.
+stored independently. Each becomes a row that Spark deals out, so many tasks decode a large scene.
 
 Supported are classic and big TIFF in either byte order, with any number of unsigned bands of 8 or
 16 bits, interleaved or not, uncompressed or compressed with deflate or LZW.
@@ -13,6 +13,7 @@ import itertools
 import struct
 import zlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,14 +37,29 @@ _DESCRIPTION = """
     width_px int, height_px int, srid int,
     affine struct<a: double, b: double, c: double, d: double, e: double, f: double>,
     band_count int, sample_bits int, nodata double, defect string,
-    encoding struct<byte_order: string, compression: int, differenced: boolean, chunk_width: int>,
-    chunks array<struct<row: int, col: int, rows: int, starts: array<bigint>, sizes: array<bigint>>>
+    encoding struct<byte_order: string, compression: int, differenced: boolean, chunk_width: int>
 """
+_CHUNK = "row int, col int, rows int, starts array<bigint>, sizes array<bigint>"
+_CHUNKS_PER_BATCH = 4096
 _USER_DEFINED_SYSTEM = 32767
 
 
+class _Layout(NamedTuple):
+    """How an image is stored. ``starts`` and ``sizes`` go by plane, then down, then across."""
+
+    width: int
+    height: int
+    bands: int
+    bits: int
+    compression: Compression
+    chunk_width: int
+    chunk_height: int
+    starts: np.ndarray
+    sizes: np.ndarray
+
+
 def describe_files(files: DataFrame) -> DataFrame:
-    """Add to a listing each file's header columns and ``chunks``, or else its ``defect``."""
+    """Add to a listing each file's header columns and ``encoding``, or else its ``defect``."""
     schema = StructType.fromDDL(_DESCRIPTION)
     arrow_type = to_arrow_type(schema)
 
@@ -74,11 +90,9 @@ def decode_pixels(described: DataFrame, key: str) -> DataFrame:
     bands = [f"b{number + 1}" for number in range(max(most_bands or 0, len(BANDS)))]
     columns = ("pix_row", "pix_col", *bands)
     layout = ("width_px", "band_count", "sample_bits", "encoding.*")
-    chunks = (
-        described.where("defect IS NULL")
-        .select(key, "file_path", *layout, F.inline("chunks"))
-        .withColumn("read_no", F.expr(f"CAST(row AS BIGINT) * width_px DIV {PIXELS_PER_READ}"))
-    )
+    chunks = _list_chunks(described.where("defect IS NULL").select(key, "file_path", *layout))
+    pixels_before = "CAST(row AS BIGINT) * width_px + CAST(col AS BIGINT) * rows"
+    chunks = chunks.withColumn("read_no", F.expr(f"({pixels_before}) DIV {PIXELS_PER_READ}"))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         listed = (chunk for batch in batches for chunk in batch.to_pylist())
@@ -96,6 +110,26 @@ def decode_pixels(described: DataFrame, key: str) -> DataFrame:
     return spread(chunks, key, "read_no").mapInArrow(decode, schema)
 
 
+def _list_chunks(files: DataFrame) -> DataFrame:
+    """Repeat each file's row for all its chunks, which are listed a batch at a time."""
+    added = StructType.fromDDL(_CHUNK)
+    arrow_type = to_arrow_type(added)
+
+    def list_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, uri in enumerate(batch["file_path"].to_pylist()):
+                file_system, path = task_file_system(uri)
+                with file_system.open_input_file(path) as file:
+                    chunks = _chunks(_layout(_read_directory(file)[1]))
+                while some := list(itertools.islice(chunks, _CHUNKS_PER_BATCH)):
+                    own = batch.take(np.full(len(some), number))
+                    columns = own.columns + pa.array(some, arrow_type).flatten()
+                    yield pa.record_batch(columns, own.column_names + added.names)
+
+    schema = StructType(files.schema.fields + added.fields)
+    return spread(files, "file_path").mapInArrow(list_all, schema)
+
+
 def _read_directory(file: pa.NativeFile) -> tuple[str, dict[int, tuple]]:
     """The byte order and the numeric fields of a file's first image."""
 
@@ -125,14 +159,12 @@ def _read_directory(file: pa.NativeFile) -> tuple[str, dict[int, tuple]]:
     return order, fields
 
 
-def _describe(file: pa.NativeFile) -> dict:
-    order, fields = _read_directory(file)
+def _layout(fields: dict[int, tuple]) -> _Layout:
     single = {tag: values[0] for tag, values in fields.items()}
     width, height = single[Tag.WIDTH], single[Tag.HEIGHT]
     bands, bits = single.get(Tag.SAMPLES_PER_PIXEL, 1), single.get(Tag.BITS_PER_SAMPLE, 1)
     if bits not in (8, 16) or single.get(Tag.SAMPLE_FORMAT, 1) != 1:
         raise ValueError("only unsigned bands of 8 or 16 bits are supported")
-    nodata = bytes(fields.get(Tag.NODATA, ())).strip(b"\0 ")
     compression = Compression(single.get(Tag.COMPRESSION, Compression.NONE))
 
     chunk_width = single.get(Tag.TILE_WIDTH, width)
@@ -141,44 +173,55 @@ def _describe(file: pa.NativeFile) -> dict:
     shape = (planes, -(-height // chunk_height), -(-width // chunk_width))
     starts = np.reshape(fields.get(Tag.TILE_OFFSETS) or fields[Tag.STRIP_OFFSETS], shape)
     sizes = np.reshape(fields.get(Tag.TILE_BYTES) or fields[Tag.STRIP_BYTES], shape)
-    if (starts + sizes).max() > file.size():
-        raise ValueError("the pixels are cut off")
+    return _Layout(
+        width, height, bands, bits, compression, chunk_width, chunk_height, starts, sizes
+    )
 
-    # Uncompressed chunks can be entered at any line, so even a file with one strip is split.
-    line_bytes = chunk_width * (bands // planes) * bits // 8
-    splittable = compression == Compression.NONE and sizes.all()
-    step = max(1, PIXELS_PER_READ // chunk_width) if splittable else chunk_height
-    chunks = []
-    for down, across in np.ndindex(shape[1:]):
-        lines = min(chunk_height, height - down * chunk_height)
-        for skipped in range(0, lines, step):
-            rows = min(step, lines - skipped)
-            chunks.append(
-                {
-                    "row": down * chunk_height + skipped,
-                    "col": across * chunk_width,
-                    "rows": rows,
-                    "starts": starts[:, down, across] + skipped * line_bytes,
-                    "sizes": [rows * line_bytes] * planes if splittable else sizes[:, down, across],
-                }
-            )
+
+def _describe(file: pa.NativeFile) -> dict:
+    order, fields = _read_directory(file)
+    layout = _layout(fields)
+    if (layout.starts + layout.sizes).max() > file.size():
+        raise ValueError("the pixels are cut off")
+    nodata = bytes(fields.get(Tag.NODATA, ())).strip(b"\0 ")
+    is_compressed = layout.compression != Compression.NONE
     return {
-        "width_px": width,
-        "height_px": height,
-        "band_count": bands,
-        "sample_bits": bits,
+        "width_px": layout.width,
+        "height_px": layout.height,
+        "band_count": layout.bands,
+        "sample_bits": layout.bits,
         "nodata": float(nodata) if nodata else None,
         "encoding": {
             "byte_order": order,
-            "compression": compression.value,
-            "differenced": compression != Compression.NONE and single.get(Tag.PREDICTOR) == 2,
-            "chunk_width": chunk_width,
+            "compression": layout.compression.value,
+            "differenced": is_compressed and fields.get(Tag.PREDICTOR) == (2,),
+            "chunk_width": layout.chunk_width,
         },
-        "chunks": chunks,
         **_position(fields),
     }
 
 
+def _chunks(layout: _Layout) -> Iterator[dict]:
+    """Uncompressed chunks can be entered at any line, so even a file with one strip is split."""
+    planes = len(layout.starts)
+    line_bytes = layout.chunk_width * (layout.bands // planes) * layout.bits // 8
+    splittable = layout.compression == Compression.NONE and layout.sizes.all()
+    step = max(1, PIXELS_PER_READ // layout.chunk_width) if splittable else layout.chunk_height
+    for down, across in np.ndindex(layout.starts.shape[1:]):
+        top = down * layout.chunk_height
+        lines = min(layout.chunk_height, layout.height - top)
+        starts, sizes = layout.starts[:, down, across], layout.sizes[:, down, across]
+        for skipped in range(0, lines, step):
+            rows = min(step, lines - skipped)
+            yield {
+                "row": top + skipped,
+                "col": across * layout.chunk_width,
+                "rows": rows,
+                "starts": starts + skipped * line_bytes,
+                "sizes": [rows * line_bytes] * planes if splittable else sizes,
+            }
+
+
 def _position(fields: dict[int, tuple]) -> dict:
     """The ``affine`` and ``srid`` that a file's fields state."""
     if Tag.TRANSFORMATION in fields:

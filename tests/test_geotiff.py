@@ -28,6 +28,7 @@ def as_rows(scene: int, samples: np.ndarray) -> list[tuple]:
 
 def test_scenes_in_all_supported_layouts_are_read(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(reader, "PIXELS_PER_READ", 300)
+    monkeypatch.setattr(reader, "_CHUNKS_PER_BATCH", 3)
     layouts = [
         (NOISE, {"lines": 100}),
         (NOISE, {"order": ">", "planar": 2}),
