@@ -2,8 +2,9 @@
 
 Spark walks the tree's upper levels as a table of node pairs. Covering radii drop the pairs that are
 too far apart, and accept those whose vectors must all be close; a huge group of near copies is
-thus counted without comparing its members. Each pair of leaves that remains open goes to a task,
-which carries on through the leaves' own levels and reports one count and one link per vector.
+thus counted without comparing its members. The pairs of leaves that remain open between two *racks*
+of sibling leaves go to one task, which gets each of those leaves once. It carries on through the
+leaves' own levels and reports one count and one link per vector.
 
 How much is pruned depends on the data. Vectors that fill many dimensions evenly leave most pairs of
 leaves open, and then cost time in proportion to the square of a label's size.
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from canopygrid.llm.cover_tree import SLACK, CoverTree, build, close_pairs, distance, finest_radius
 from canopygrid.llm.documents import stored
 from canopygrid.llm.graph import least_reachable, lowest_linked
-from canopygrid.llm.texts import Batches, as_bytes
+from canopygrid.llm.texts import Batches, as_bytes, bounds_of
 from canopygrid.llm.vector_tree import VectorTree, as_matrix, grow
 from canopygrid.session import ship_with_tasks, spread
 
@@ -100,7 +101,7 @@ def _normalise(batches: Batches) -> Batches:
 
 def _traverse(tree: VectorTree, limit: float) -> DataFrame:
     """The node pairs ``a``, ``b`` in which all vectors are close, and the open pairs of leaves."""
-    node = F.struct("node", "centre", "radius", "size", "lowest", "is_leaf")
+    node = F.struct("node", "centre", "radius", "size", "lowest", "is_leaf", "rack")
     gap = F.arrow_udf(_gaps, "double")("a.centre", "b.centre")
     reach = F.col("a.radius") + F.col("b.radius") + SLACK
     pairs, ended = tree.levels[0].select(node.alias("a"), node.alias("b")), []
@@ -148,16 +149,21 @@ def _accept_whole(tree: VectorTree, pairs: DataFrame) -> DataFrame:
 
 
 def _compare_leaves(tree: VectorTree, pairs: DataFrame, threshold: float) -> DataFrame:
-    """For each pair of leaves, each ``vec_id``'s ``n_links`` there and its lowest ``root``."""
+    """For each meeting of two racks, each ``vec_id``'s ``n_links`` there and its lowest ``root``."""
     schema = "node long, ids binary, points binary, centres binary"
     leaves = tree.points.select("node", "vec_id", "unit").groupBy("node")
     leaves = stored(leaves.applyInArrow(lambda rows: _build_leaf(threshold, rows), schema))
-    work = pairs.selectExpr("a.node AS a", "b.node AS b")
-    for side in "ab":
-        content = F.struct("ids", "points", "centres").alias(f"leaf_{side}")
-        work = work.join(leaves.select(F.col("node").alias(side), content), side)
-    compare = functools.partial(_compare, threshold)
-    return spread(work, "a", "b").mapInArrow(compare, "vec_id long, n_links long, root long")
+    guests = (
+        pairs.selectExpr(
+            "xxhash64(least(a.rack, b.rack), greatest(a.rack, b.rack)) AS meeting",
+            "stack(2, a.node, b.node, b.node, NULL) AS (node, partner)",
+        )
+        .groupBy("meeting", "node")
+        .agg(F.collect_list("partner").alias("partners"))
+    )
+    meetings = spread(guests.join(leaves, "node"), "meeting").groupBy("meeting")
+    schema = "vec_id long, n_links long, root long"
+    return meetings.applyInArrow(lambda meeting: _compare(threshold, meeting), schema)
 
 
 def _build_leaf(threshold: float, rows: pa.Table) -> pa.Table:
@@ -167,23 +173,28 @@ def _build_leaf(threshold: float, rows: pa.Table) -> pa.Table:
     return pa.table({"node": rows["node"][:1]} | {n: [part.tobytes()] for n, part in parts.items()})
 
 
-def _load_leaf(leaf: pa.StructScalar) -> tuple[np.ndarray, CoverTree]:
-    ids = np.frombuffer(leaf["ids"].as_py(), np.int64)
-    points = np.frombuffer(leaf["points"].as_py()).reshape(len(ids), -1)
-    centres = np.frombuffer(leaf["centres"].as_py(), np.int32).reshape(-1, len(ids))
+def _load_leaf(leaf: dict) -> tuple[np.ndarray, CoverTree]:
+    ids = np.frombuffer(leaf["ids"], np.int64)
+    points = np.frombuffer(leaf["points"]).reshape(len(ids), -1)
+    centres = np.frombuffer(leaf["centres"], np.int32).reshape(-1, len(ids))
     return ids, CoverTree(points, centres)
 
 
-def _compare(threshold: float, batches: Batches) -> Batches:
-    for batch in batches:
-        for leaves in zip(batch["leaf_a"], batch["leaf_b"]):
-            (ids, first), (other_ids, second) = map(_load_leaf, leaves)
-            close = close_pairs(first, second, threshold)
-            if ids[0] == other_ids[0]:
-                a, b = np.nonzero(np.triu(close, 1))
-            else:
-                a, b = np.nonzero(close)
-                ids, b = np.concatenate([ids, other_ids]), b + len(ids)
-            n_links = np.bincount(np.concatenate([a, b]), minlength=len(ids))
-            found = {"vec_id": ids, "n_links": n_links, "root": lowest_linked(ids, a, b)}
-            yield pa.record_batch(found).filter(n_links > 0)
+def _compare(threshold: float, meeting: pa.Table) -> pa.Table:
+    """Traverse each leaf with its ``partners``. Vectors go by their *place* among all of them."""
+    leaves = meeting.to_pylist()
+    number = {leaf["node"]: n for n, leaf in enumerate(leaves)}
+    leaf_ids, trees = zip(*map(_load_leaf, leaves))
+    ids, bounds = np.concatenate(leaf_ids), bounds_of(list(map(len, leaf_ids)))
+    n_links, links = np.zeros(len(ids), np.int64), []
+    for own, leaf in enumerate(leaves):
+        for other in map(number.get, leaf["partners"]):
+            close = close_pairs(trees[own], trees[other], threshold)
+            a, b = np.nonzero(np.triu(close, 1) if own == other else close)
+            a, b = a + bounds[own], b + bounds[other]
+            degrees = np.bincount(np.concatenate([a, b]), minlength=len(ids))
+            n_links += degrees
+            places, rank = np.flatnonzero(degrees), bounds_of(degrees > 0)
+            links.append((places, lowest_linked(places, rank[a], rank[b])))
+    root = lowest_linked(ids, *np.concatenate(links, axis=1))
+    return pa.table({"vec_id": ids, "n_links": n_links, "root": root}).filter(n_links > 0)

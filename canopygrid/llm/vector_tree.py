@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from canopygrid.llm.cover_tree import TOP_RADIUS, refine
@@ -35,6 +35,9 @@ _DENSE_SHARE = 1 / 16
 # From this depth on, nodes are split by id, which ends the descent for any data.
 _MAX_DEPTH = 12
 
+# Leaves of one parent travel together, in racks of about so many bytes of vectors.
+RACK_BYTES = 16 << 20
+
 
 class VectorTree(NamedTuple):
     """``points`` are in their leaves. A level has the columns of ``_describe`` for its nodes."""
@@ -65,12 +68,16 @@ def grow(points: DataFrame, leaf_size: int, finest_radius: float) -> VectorTree:
 
 
 def _describe(points: DataFrame, leaf_size: int) -> DataFrame:
-    return points.groupBy("node", F.expr("try_element_at(path, -2) AS parent"), "centre").agg(
+    nodes = points.groupBy("node", F.expr("try_element_at(path, -2) AS parent"), "centre").agg(
         F.max("gap").alias("radius"),
         F.min("vec_id").alias("lowest"),
         F.count("*").alias("size"),
         (F.count("*") <= leaf_size).alias("is_leaf"),
     )
+    family = F.coalesce("parent", "node")
+    n_bytes = F.when(F.col("is_leaf"), F.col("size") * F.length("centre"))
+    so_far = F.sum(n_bytes).over(Window.partitionBy(family).orderBy("node"))
+    return nodes.withColumn("rack", F.xxhash64(family, F.floor(so_far / RACK_BYTES)))
 
 
 def _split(points: DataFrame, leaf_size: int, by_id_below: float) -> DataFrame:

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from canopygrid.llm import cover_tree, embeddings
+from canopygrid.llm import cover_tree, embeddings, vector_tree
 from canopygrid.llm.embeddings import near_duplicate_vectors
 from canopygrid.llm.queries import near_duplicate_embeddings
 from tests.compare import rows_of
@@ -86,6 +86,15 @@ def test_a_crowd_of_near_copies_is_counted_without_comparing_it(spark, monkeypat
     assert rows_of(found) == [(n, 299, 0, n == 0) for n in range(300)]
 
 
+@pytest.mark.parametrize("rack_bytes", [1, 4000])
+def test_racks_do_not_affect_the_links(spark, monkeypatch, rack_bytes):
+    monkeypatch.setattr(vector_tree, "RACK_BYTES", rack_bytes)
+    vectors = np.random.default_rng(3).normal(size=(600, 6))
+    rows = [(n, vector, 0) for n, vector in enumerate(vectors.tolist())]
+    found = near_duplicate_vectors(vector_table(spark, rows), leaf_size=60)
+    assert rows_of(found) == brute_force(rows)
+
+
 def test_realistic_embeddings(spark, sample):
     given = pq.read_table(sample / "embeddings.parquet").to_pydict()
     expected = brute_force(zip(given["vec_id"], given["embedding"], given["label"]))
