@@ -35,8 +35,9 @@ _DENSE_SHARE = 1 / 16
 # From this depth on, nodes are split by id, which ends the descent for any data.
 _MAX_DEPTH = 12
 
-# Leaves of one parent travel together, in racks of about so many bytes of vectors.
-RACK_BYTES = 16 << 20
+# Leaves of one parent travel together, in racks of about so many bytes of vectors. Larger racks
+# are shuffled less often, but make fewer and longer tasks.
+RACK_BYTES = 4 << 20
 
 
 class VectorTree(NamedTuple):
