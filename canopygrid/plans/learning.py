@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import contextlib
 import logging
+from collections.abc import Iterator
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopygrid.functions.heights import NODATA
 from canopygrid.layouts import Clustered
+from canopygrid.lots import gather_pixels, lot_rows
 from canopygrid.operators import models
 from canopygrid.operators.mosaic import with_height_code
 from canopygrid.operators.sampling import sample_scenes
-from canopygrid.operators.scenes import COMPARABLE, SCENE_PIXEL, accepted, observations
+from canopygrid.operators.scenes import COMPARABLE, SCENE, SCENE_PIXEL, accepted, observations
 from canopygrid.plans.enrichment import SCENE_TABLES
 from canopygrid.plans.mosaics import read_mosaic
 from canopygrid.plans.vegetation import read_plots
@@ -31,6 +35,23 @@ def _observed_with_heights(spark: SparkSession, source: Source) -> DataFrame:
     return materialise(stacked.select(*SCENE_PIXEL, *BANDS, "height_code"))
 
 
+@contextlib.contextmanager
+def _for_training(pixels: DataFrame) -> Iterator[DataFrame]:
+    """All these pixels, in partitions of a bounded number of rows and in a repeatable order.
+
+    Training caches each partition as vectors, at many times the size of its file split.
+    """
+    n_rows = pixels.count()
+    if n_rows <= lot_rows(pixels.sparkSession):
+        yield pixels
+        return
+    dealt = gather_pixels(pixels, SCENE, n_rows).persist(StorageLevel.DISK_ONLY)
+    try:
+        yield dealt
+    finally:
+        dealt.unpersist()
+
+
 def _publish_with_report(store: Store, pixels: DataFrame, report: DataFrame) -> DataFrame:
     store.publish(pixels=Clustered(pixels, SCENE_PIXEL), report=report)
     log.info("on the held-out data: %s", store.read("report").first().asDict())
@@ -87,7 +108,8 @@ def pixel_clusters(
     Writes ``pixels``, and ``clusters`` with each cluster's size and mean features.
     """
     pixels = _observed_with_heights(spark, source)
-    grouped = models.train_cluster_model(pixels, n_clusters)(pixels)
+    with _for_training(pixels) as examples:
+        grouped = models.train_cluster_model(examples, n_clusters)(pixels)
     features = models.cluster_features()
     means = [F.avg(value).alias(f"mean_{name}") for name, value in features.items()]
     store = Store(spark, output)
