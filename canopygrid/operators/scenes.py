@@ -11,6 +11,7 @@ from canopygrid.functions import affine
 from canopygrid.functions.bands import is_observed, ndvi
 from canopygrid.functions.paths import file_name, output_path, shot_time
 from canopygrid.joins import attach
+from canopygrid.lots import gather_pixels
 from canopygrid.operators.mosaic import distinct_with_height_code
 from canopygrid.schemas import BANDS, GRID_SRID
 
@@ -53,12 +54,13 @@ def distinct_pixels(pixels: DataFrame) -> DataFrame:
 
 
 def pixels_of(scenes: DataFrame, pixels: DataFrame, *fields: Column | str) -> DataFrame:
-    """The distinct pixels of these scenes, with some fields of their header."""
-    return attach(distinct_pixels(pixels), scenes.select("scene_id", *fields), "scene_id")
+    """The distinct pixels of these scenes in sorted lots, with some fields of their header."""
+    listed = attach(pixels, scenes.select("scene_id", *fields), "scene_id")
+    return gather_pixels(listed, SCENE, pixels.count())
 
 
 def located_pixels(scenes: DataFrame, pixels: DataFrame, *fields: Column | str) -> DataFrame:
-    """As ``pixels_of``, with the ``site_id`` and the centre ``x`` and ``y`` of each pixel."""
+    """The scenes' distinct pixels with header fields, ``site_id`` and centre ``x`` and ``y``."""
     return with_centres(distinct_pixels(pixels), scenes, "scene_id", *fields)
 
 

@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from canopygrid.plans import learning
+from canopygrid.plans import learning, scene_quality
 from tests.tables import NEW_YEAR, collection, header, polygon, rectangle, write_tables
 from tests.task_metrics import small_lots, tasks_of
 
@@ -47,3 +47,7 @@ def tasks(spark, site, tmp_path):
 
 def test_no_task_of_the_clustering_reads_much_more_than_a_lot(tasks):
     assert tasks(learning.pixel_clusters, 4000).read.max() < 40 * N_ROWS
+
+
+def test_contrast_limits_remove_repeats_without_a_table_of_all_pixels(tasks):
+    assert tasks(scene_quality.stretch_limits).held.max() < 40 * N_ROWS
