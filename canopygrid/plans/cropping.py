@@ -16,7 +16,7 @@ from canopygrid.operators import crop
 from canopygrid.operators.cells import located
 from canopygrid.operators.frames import bounding_frames, frame_headers, one_byte_band
 from canopygrid.operators.mosaic import first_wins, place_pixels_within, site_frames
-from canopygrid.operators.scenes import ON_GRID, SCENE, distinct_pixels, refused
+from canopygrid.operators.scenes import ON_GRID, SCENE, refused
 from canopygrid.operators.zones import SHAPE, inside_zones
 from canopygrid.plans.boundaries import read_polygons, unused_shapes
 from canopygrid.plans.mosaics import HEIGHT_TABLES
@@ -86,11 +86,12 @@ def crop_scenes(
     ``refused_scenes`` for those on another grid than the boundaries'.
     """
     scenes, pixels = read_tables(spark, source, "scenes", "scene_pixels")
-    whole = Rasters(SCENE, BANDS, scenes, distinct_pixels(pixels))
+    whole = Rasters(SCENE, BANDS, scenes, pixels)
     crops = crop.crop_all(whole, read_polygons(spark, source, systems))
     return publish_rasters(
         Store(spark, output),
         crops,
+        gathered=True,
         refused=unused_shapes(spark, source, crops.headers, systems),
         refused_scenes=refused(scenes, ON_GRID),
     )

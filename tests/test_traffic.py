@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from canopygrid.plans import learning, scene_quality
+from canopygrid.plans import chains, learning, scene_quality
 from tests.tables import NEW_YEAR, collection, header, polygon, rectangle, write_tables
 from tests.task_metrics import small_lots, tasks_of
 
@@ -51,3 +51,7 @@ def test_no_task_of_the_clustering_reads_much_more_than_a_lot(tasks):
 
 def test_contrast_limits_remove_repeats_without_a_table_of_all_pixels(tasks):
     assert tasks(scene_quality.stretch_limits).held.max() < 40 * N_ROWS
+
+
+def test_making_and_cropping_products_shuffles_few_bytes_a_pixel(tasks):
+    assert tasks(chains.crop_stored_products, N_ROWS).shuffled.sum() < 150 * N_ROWS
