@@ -55,3 +55,7 @@ def test_contrast_limits_remove_repeats_without_a_table_of_all_pixels(tasks):
 
 def test_making_and_cropping_products_shuffles_few_bytes_a_pixel(tasks):
     assert tasks(chains.crop_stored_products, N_ROWS).shuffled.sum() < 150 * N_ROWS
+
+
+def test_enriching_by_list_shuffles_few_bytes_a_pixel(tasks):
+    assert tasks(chains.crop_and_enrich_by_list, N_ROWS).shuffled.sum() < 30 * N_ROWS
