@@ -2,18 +2,33 @@
 
 from __future__ import annotations
 
+import functools
+import itertools
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canopygrid.functions.numeric import floor_div
 from canopygrid.joins import attach
+from canopygrid.lots import LOT, count_lots, in_lots, lot_of, lot_rows, one_row_per, ordered, runs
+from canopygrid.operators.blocks import BLOCK, into_blocks, is_at_home
 from canopygrid.scratch import materialise
+from canopygrid.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 _MM_PER_METRE = 1000
-_SPOT = ["tile_id", "spot_x", "spot_y", "spot_z"]
-_CUBE = ["tile_id", "cube_x", "cube_y", "cube_z"]
+_AXES = ["cx", "cy", "cz"]
+_SPOT = ["tile_id", *_AXES]
+_TILE_BLOCK = ["tile_id", *BLOCK]
+_CUBE = [*_TILE_BLOCK, "cube_x", "cube_y", "cube_z"]
+
+_REACHES_PER_BLOCK = 16
+_PAIRS_AT_ONCE = 500_000
 
 
 def with_stray_flag(points: DataFrame, metres: float, min_neighbours: int) -> DataFrame:
@@ -23,29 +38,102 @@ def with_stray_flag(points: DataFrame, metres: float, min_neighbours: int) -> Da
     a small cube all reach each other, which clears those of full cubes by counting alone. Any space
     holds a bounded number of the rest, so comparing them with their surroundings takes linear time
     however dense the cloud is.
+
+    Spots are shuffled once, into blocks with a margin, and compared within the tasks. Blocks with
+    more points than a lot may hold are judged by joins instead, with the same outcome.
     """
     reach = round(metres * _MM_PER_METRE)
     if reach < 1:
         raise ValueError("the distance must be at least a millimetre")
+    spark, side = points.sparkSession, _REACHES_PER_BLOCK * max(reach, _MM_PER_METRE)
     placed = points.withColumns(
-        {f"spot_{axis}": F.rint(F.col(axis) * _MM_PER_METRE).cast("bigint") for axis in "xyz"}
+        {f"c{axis}": F.rint(F.col(axis) * _MM_PER_METRE).cast("bigint") for axis in "xyz"}
     )
-    spots = materialise(placed.select(*_SPOT).distinct())
-    in_small_cubes = spots.withColumns(_cube(int(reach / math.sqrt(3)) + 1))
+    spots = into_blocks(placed.select(*_SPOT), reach, side).withColumn("at_home", is_at_home(side))
+    sizes = spots.groupBy(*_TILE_BLOCK).count()
+    n_spots, largest = (n or 0 for n in sizes.agg(F.sum("count"), F.max("count")).first())
+
+    found = []
+    if largest > lot_rows(spark):
+        crowded = materialise(sizes.where(F.col("count") > lot_rows(spark)).drop("count"))
+        in_crowds = attach(spots, crowded, _TILE_BLOCK, "left_semi")
+        found.append(_strays_by_joins(reach, min_neighbours, in_crowds))
+        spots = attach(spots, crowded, _TILE_BLOCK, "left_anti")
+    n_lots = count_lots(spark, n_spots)
+    tables = [(spots.withColumn(LOT, lot_of(_TILE_BLOCK, n_lots)), one_row_per(spots.columns))]
+    judge = functools.partial(_strays_of_lot, reach, min_neighbours)
+    found.append(in_lots(tables, n_lots, judge, spots.select(*_SPOT).schema))
+
+    flags = materialise(functools.reduce(DataFrame.union, found).withColumn("stray", F.lit(True)))
+    flagged = attach(placed, flags, _SPOT, "left").fillna(False, "stray")
+    return flagged.select(*points.columns, "stray")
+
+
+def _small_side(reach: int) -> int:
+    """The side of a cube whose spots all reach each other."""
+    return int(reach / math.sqrt(3)) + 1
+
+
+def _strays_of_lot(reach: int, min_neighbours: int, spots: pa.Table) -> Iterator[pa.Table]:
+    if not len(spots):
+        return
+    spots = ordered(spots, _TILE_BLOCK)
+    sizes = [span.stop - span.start for span in runs(spots, _TILE_BLOCK).values()]
+    block = np.repeat(np.arange(len(sizes)), sizes)
+    places = np.array([spots[axis].to_numpy() for axis in _AXES])
+    places[:2] -= np.minimum.reduceat(places[:2], np.cumsum(sizes) - sizes, axis=1)[:, block]
+
+    small, _ = _cube_numbers(block, places, _small_side(reach))
+    _, which, counts = np.unique(small, return_inverse=True, return_counts=True)
+    is_doubtful = (counts[which] <= min_neighbours) & spots["at_home"].to_numpy()
+
+    cubes, to_columns = _cube_numbers(block, places, reach)
+    order = np.argsort(cubes)
+    cubes, places, doubtful = cubes[order], places[:, order], np.flatnonzero(is_doubtful[order])
+    # Each spot finds itself as well.
+    n_found = np.zeros(len(cubes), np.int64)
+    for step in to_columns:
+        seekers = doubtful
+        at, end = (np.searchsorted(cubes, cubes[seekers] + step + up) for up in (-1, 2))
+        while (is_open := (at < end) & (n_found[seekers] <= min_neighbours)).any():
+            seekers, at, end = seekers[is_open], at[is_open], end[is_open]
+            width = min(max(1, _PAIRS_AT_ONCE // len(seekers)), math.ceil((end - at).mean()))
+            others = at[:, None] + np.arange(width)
+            gaps = (axis.take(others, mode="clip") - axis[seekers, None] for axis in places)
+            is_near = (sum(gap * gap for gap in gaps) <= reach**2) & (others < end[:, None])
+            n_found[seekers] += is_near.sum(axis=1)
+            at = at + width
+        doubtful = doubtful[n_found[doubtful] <= min_neighbours]
+    yield spots.take(order[doubtful])
+
+
+def _cube_numbers(block: np.ndarray, places: np.ndarray, side: int) -> tuple[np.ndarray, list[int]]:
+    """Number the cubes upward in each column, and give the steps to the nine columns around."""
+    x, y, z = places // side + 1
+    # Empty layers are closed up to one, so that the numbers stay small whatever the heights are.
+    layers, layer = np.unique(z, return_inverse=True)
+    z = np.minimum(np.diff(layers, prepend=layers[0] - 1), 2).cumsum()[layer]
+    n_x, n_y, n_z = (int(axis.max()) + 2 for axis in (x, y, z))
+    steps = [(east * n_y + north) * n_z for east, north in itertools.product((0, -1, 1), repeat=2)]
+    return ((block * n_x + x) * n_y + y) * n_z + z, steps
+
+
+def _strays_by_joins(reach: int, min_neighbours: int, spots: DataFrame) -> DataFrame:
+    spots = materialise(spots.distinct())
+    in_small_cubes = spots.withColumns(_cube(_small_side(reach)))
     sparse = in_small_cubes.groupBy(*_CUBE).count().where(F.col("count") <= min_neighbours)
-    doubtful = in_small_cubes.join(sparse, _CUBE, "left_semi").withColumns(_cube(reach))
-    for name in _CUBE[1:]:
+    doubtful = in_small_cubes.where("at_home").join(sparse, _CUBE, "left_semi")
+    doubtful = doubtful.withColumns(_cube(reach))
+    for name in _CUBE[-3:]:
         doubtful = doubtful.withColumn(name, F.expr(f"explode(sequence({name} - 1, {name} + 1))"))
 
-    others = spots.withColumns(_cube(reach)).withColumnsRenamed({f"spot_{a}": a for a in "xyz"})
-    squared = " + ".join(f"(spot_{axis} - {axis}) * (spot_{axis} - {axis})" for axis in "xyz")
+    others = spots.withColumns(_cube(reach)).withColumnsRenamed(dict(zip(_AXES, "xyz")))
+    squared = " + ".join(f"(c{axis} - {axis}) * (c{axis} - {axis})" for axis in "xyz")
     # Each spot finds itself as well.
     within_reach = doubtful.join(others, _CUBE).where(f"{squared} <= {reach**2}")
-    strays = within_reach.groupBy(*_SPOT).count().where(F.col("count") <= min_neighbours)
-    flags = materialise(strays.select(*_SPOT, F.lit(True).alias("stray")))
-    flagged = attach(placed, flags, _SPOT, "left").fillna(False, "stray")
-    return flagged.select(*points.columns, "stray")
+    counted = within_reach.groupBy(*_SPOT).count()
+    return counted.where(F.col("count") <= min_neighbours).select(*_SPOT)
 
 
 def _cube(side: int) -> dict[str, Column]:
-    return {f"cube_{axis}": floor_div(f"spot_{axis}", side) for axis in "xyz"}
+    return {f"cube_{axis}": floor_div(f"c{axis}", side) for axis in "xyz"}

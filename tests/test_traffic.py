@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from canopygrid.plans import chains, learning, scene_quality
+from canopygrid.plans import chains, ingest, learning, scene_quality
 from tests.tables import NEW_YEAR, collection, header, polygon, rectangle, write_tables
 from tests.task_metrics import small_lots, tasks_of
 
@@ -59,3 +59,7 @@ def test_making_and_cropping_products_shuffles_few_bytes_a_pixel(tasks):
 
 def test_enriching_by_list_shuffles_few_bytes_a_pixel(tasks):
     assert tasks(chains.crop_and_enrich_by_list, N_ROWS).shuffled.sum() < 30 * N_ROWS
+
+
+def test_finding_strays_shuffles_few_bytes_a_point(tasks):
+    assert tasks(ingest.remove_stray_echoes, N_ROWS).shuffled.sum() < 20 * N_ROWS
