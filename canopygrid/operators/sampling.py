@@ -6,32 +6,42 @@ each scene's affine then gives the one pixel to join with.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from canopygrid.functions import affine
 from canopygrid.functions.bands import is_observed
+from canopygrid.functions.numeric import floor_div
 from canopygrid.functions.paths import shot_time
 from canopygrid.joins import attach
+from canopygrid.lots import LOT, count_lots, in_lots, one_row_per, ordered, runs
 from canopygrid.operators.boxes import BOX, points_in_boxes
 from canopygrid.operators.scenes import SCENE_PIXEL, distinct_pixels
 from canopygrid.schemas import BANDS
 from canopygrid.scratch import materialise
-from canopygrid.session import spread
+from canopygrid.session import ship_with_tasks, spread
+
+ship_with_tasks(__name__)
 
-# A patch of this many pixels a side has one bit of a word for each.
-_PATCH_SIDE = 8
-_FIRST_ROW = f"pix_row - pmod(pix_row, {_PATCH_SIDE})"
-_FIRST_COL = f"pix_col - pmod(pix_col, {_PATCH_SIDE})"
-_BIT = f"pmod(pix_row, {_PATCH_SIDE}) * {_PATCH_SIDE} + pmod(pix_col, {_PATCH_SIDE})"
-# Its box is wider by this part of a pixel, so that rounding loses no point on its border.
-_PATCH_MARGIN = 1e-6
+# Points and pixels meet in square patches of the map, of this many metres a side.
+_PATCH_METRES = 32.0
+_PATCH = ("site_id", "patch_x", "patch_y")
+# Patches take turns at the lots northward, and skip this many turns eastward.
+_TURNS_EASTWARD = 7919
+# A pixel's box is wider by this part of it, so that rounding loses no point on its border.
+_PIXEL_MARGIN = 1e-6
 
 # A scene's precedence leaves room for this many with one shot time, and puts the undated ones last.
 _SCENES_PER_SECOND = 2**25
 _UNDATED = 2**62
 
 _COPIES_PER_LOT = 10_000
+_AXES = ("row", "col")
 
 
 def sample_scenes(points: DataFrame, scenes: DataFrame, pixels: DataFrame) -> DataFrame:
@@ -45,31 +55,30 @@ def sample_scenes(points: DataFrame, scenes: DataFrame, pixels: DataFrame) -> Da
 def with_newest_pixel(points: DataFrame, scenes: DataFrame, pixels: DataFrame) -> DataFrame:
     """Add the ``scene_id`` and bands of the newest observed pixel at each point, or nulls.
 
-    Scenes without a shot time count as oldest, and ties go to the lowest id. A point chooses its
-    pixel from bitmaps, within the task that joins it to them. So the shuffles don't grow with the
-    number of scenes that show a spot, nor with the copies of a point.
+    Scenes without a shot time count as oldest, and ties go to the lowest id. Points and pixels are
+    shuffled once, by patch of the map, and a point chooses its pixel within the task. So it travels
+    once however many scenes show its spot, and its copies travel as a count.
     """
-    # Testing this in a projection rather than a filter works out each pixel only once.
-    is_hit = (
-        f"first_row = {_FIRST_ROW} AND first_col = {_FIRST_COL} AND getbit(observed, {_BIT}) = 1"
-    )
-    offers = (
-        points_in_boxes(points, _observed_patches(scenes, pixels), ["site_id"], per_side=2)
-        .withColumns(affine.containing_pixel("x", "y"))
-        .selectExpr(*points.columns, *SCENE_PIXEL, f"IF({is_hit}, precedence, NULL) AS precedence")
-    )
-    chosen = (
-        points.unionByName(offers, allowMissingColumns=True)
-        .groupBy(*points.columns)
-        .agg(
-            F.expr("count_if(scene_id IS NULL) AS copies"),
-            *(F.min_by(name, "precedence").alias(name) for name in SCENE_PIXEL),
-        )
-    )
-    # Points without a pixel get keys that match nothing and differ, so no task receives them all.
-    nowhere = {"pix_row": F.coalesce("pix_row", F.hash("x", "y"))}
-    coloured = chosen.withColumns(nowhere).join(_observed(pixels), list(SCENE_PIXEL), "left")
-    return _repeat(coloured.select(*points.columns, "scene_id", *BANDS, "copies"))
+    observed = pixels.where(is_observed()).select(*SCENE_PIXEL, *BANDS).dropna(subset=SCENE_PIXEL)
+    # Adding zero makes the two zeros of a double one, as Spark's own grouping does.
+    doubles = {name: F.col(name) + 0.0 for name, kind in points.dtypes if kind == "double"}
+    patch = {f"patch_{axis}": floor_div(axis, _PATCH_METRES) for axis in "xy"}
+    placed = points.withColumns(doubles | patch | {"copies": F.lit(1).cast("bigint")})
+    patches = materialise(placed.groupBy(*_PATCH).count())
+    views = materialise(_views(patches.drop("count"), scenes, observed))
+
+    n_points = patches.agg(F.sum("count")).first()[0] or 0
+    n_lots = count_lots(points.sparkSession, n_points + pixels.count())
+    turn = f"pmod(patch_x, {n_lots}) * {_TURNS_EASTWARD} + pmod(patch_y, {n_lots})"
+    lot = F.expr(f"pmod(hash(site_id) + {turn}, {n_lots}) AS {LOT}")
+    offered = _into_patches(observed, views, n_lots).select(*observed.columns, lot)
+    tables = [
+        (placed.select("*", lot), one_row_per(placed.drop("copies").columns, "sum")),
+        (views.select(*_PATCH, "precedence", "scene_id", "affine.*", lot), None),
+        (offered, one_row_per(SCENE_PIXEL)),
+    ]
+    schema = StructType([*placed.drop(*patch).schema, *observed.select("scene_id", *BANDS).schema])
+    return _repeat(materialise(in_lots(tables, n_lots, _colour_lot, schema)))
 
 
 def _observed(pixels: DataFrame) -> DataFrame:
@@ -77,28 +86,64 @@ def _observed(pixels: DataFrame) -> DataFrame:
     return distinct_pixels(pixels.where(is_observed())).hint("merge")
 
 
-def _observed_patches(scenes: DataFrame, pixels: DataFrame) -> DataFrame:
-    """The box of each patch of a scene, and the bitmap of its ``observed`` pixels.
-
-    Of patches that show the very same pixels, as in a series on one grid, only the newest is kept.
-    """
-    bitmaps = (
-        pixels.where(is_observed())
-        .withColumns({"first_row": F.expr(_FIRST_ROW), "first_col": F.expr(_FIRST_COL)})
-        .groupBy("scene_id", "first_row", "first_col")
-        .agg(F.expr(f"bit_or(shiftleft(1L, {_BIT})) AS observed"))
+def _views(patches: DataFrame, scenes: DataFrame, observed: DataFrame) -> DataFrame:
+    """Pair patches with each scene of their site whose observed pixels may reach into them."""
+    extents = observed.groupBy("scene_id").agg(
+        *(F.expr(f"{end}(pix_{axis}) AS {end}_{axis}") for end in ("min", "max") for axis in _AXES)
     )
+    spans = ((F.col(f"min_{axis}") - 1.0, F.col(f"max_{axis}") + 2.0) for axis in _AXES)
+    margins = (sign * _PATCH_METRES / 2 for sign in (-1, -1, 1, 1))
+    grown = {side: at + by for (side, at), by in zip(affine.bounds(*spans).items(), margins)}
     ranked = scenes.select("scene_id", "site_id", "affine", _precedence().alias("precedence"))
-    patches = (
-        attach(bitmaps, ranked, "scene_id")
-        .groupBy("site_id", "affine", "first_row", "first_col", "observed")
-        .agg(*(F.min_by(name, "precedence").alias(name) for name in ("scene_id", "precedence")))
-    )
-    rows, columns = (
-        (F.col(first) - _PATCH_MARGIN, F.col(first) + _PATCH_SIDE + _PATCH_MARGIN)
-        for first in ("first_row", "first_col")
+    boxes = ranked.join(extents, "scene_id").withColumns(grown).select(*ranked.columns, *BOX)
+    middles = patches.withColumns({a: (F.col(f"patch_{a}") + 0.5) * _PATCH_METRES for a in "xy"})
+    return points_in_boxes(middles, materialise(boxes), ["site_id"], per_side=2).drop("x", "y")
+
+
+def _into_patches(pixels: DataFrame, views: DataFrame, n_lots: int) -> DataFrame:
+    """Give each pixel to the patches that it touches, as far as its scene has points below it."""
+    in_use = views.groupBy("scene_id", "site_id", "affine").agg(
+        *(F.expr(f"{end}(patch_{axis}) AS {end}_{axis}") for end in ("min", "max") for axis in "xy")
     )
-    return materialise(patches.withColumns(affine.bounds(rows, columns)))
+    pixels = attach(pixels, in_use, "scene_id").withColumns(affine.pixel_centre())
+    for axis, (across, down) in (("x", "ab"), ("y", "de")):
+        half = F.expr(f"abs(affine.{across}) + abs(affine.{down})") * (0.5 + _PIXEL_MARGIN)
+        first = F.greatest(floor_div(F.col(axis) - half, _PATCH_METRES), f"min_{axis}")
+        last = F.least(floor_div(F.col(axis) + half, _PATCH_METRES), f"max_{axis}")
+        # Beyond so many patches in a line, the same lots come round again.
+        touched = f"IF(first <= last, sequence(first, least(last, first + {n_lots - 1})), NULL)"
+        spanned = pixels.withColumns({"first": first, "last": last})
+        pixels = spanned.withColumn(f"patch_{axis}", F.explode(F.expr(touched)))
+    return pixels
+
+
+def _colour_lot(points: pa.Table, views: pa.Table, pixels: pa.Table) -> Iterator[pa.Table]:
+    """Try the scenes above each patch from the newest on, for the points that still lack one."""
+    points, pixels = ordered(points, _PATCH), ordered(pixels, SCENE_PIXEL)
+    patches, scenes = runs(points, _PATCH), runs(pixels, ["scene_id"])
+    x, y = points["x"].to_numpy(), points["y"].to_numpy()
+    places = _place(pixels["pix_row"].to_numpy(), pixels["pix_col"].to_numpy())
+    chosen = np.full(len(points), -1)
+    for view in ordered(views, ["precedence"]).to_pylist():
+        patch, scene = patches[tuple(view[k] for k in _PATCH)], scenes.get((view["scene_id"],))
+        waiting = patch.start + np.flatnonzero(chosen[patch] < 0)
+        a, b, c, d, e, f = (view[term] for term in "abcdef")
+        area = a * e - b * d
+        if scene is None or not len(waiting) or not area:
+            continue
+        east, north = x[waiting] - c, y[waiting] - f
+        row, column = np.floor([(a * north - d * east) / area, (e * east - b * north) / area])
+        fits = (np.minimum(row, column) >= -(2**31)) & (np.maximum(row, column) < 2**31)
+        wanted = _place(row[fits], column[fits])
+        at = np.minimum(scene.start + np.searchsorted(places[scene], wanted), scene.stop - 1)
+        chosen[waiting[fits]] = np.where(places[at] == wanted, at, -1)
+    colours = pixels.select(["scene_id", *BANDS]).take(pa.array(chosen, mask=chosen < 0))
+    yield pa.table(points.columns + colours.columns, points.column_names + colours.column_names)
+
+
+def _place(row: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """One number that sorts like a pixel's row and column."""
+    return (row.astype(np.int64) << 32) + column.astype(np.int64) + 2**31
 
 
 def _precedence() -> Column:

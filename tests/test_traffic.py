@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from canopygrid.plans import chains, ingest, learning, scene_quality
+from canopygrid.plans import chains, ingest, learning, scene_quality, vegetation
 from tests.tables import NEW_YEAR, collection, header, polygon, rectangle, write_tables
 from tests.task_metrics import small_lots, tasks_of
 
@@ -63,3 +63,7 @@ def test_enriching_by_list_shuffles_few_bytes_a_pixel(tasks):
 
 def test_finding_strays_shuffles_few_bytes_a_point(tasks):
     assert tasks(ingest.remove_stray_echoes, N_ROWS).shuffled.sum() < 20 * N_ROWS
+
+
+def test_colouring_shuffles_few_bytes_a_point(tasks):
+    assert tasks(vegetation.colourise_points, N_ROWS).shuffled.sum() < 35 * N_ROWS
