@@ -93,7 +93,8 @@ def height_from_bands(
     )
     measured = pixels.where(F.col("height_code") != NODATA)
 
-    predict = models.train_height_model(measured.where("NOT held_out"))
+    with _for_training(measured.where("NOT held_out")) as examples:
+        predict = models.train_height_model(examples)
     report = predict(measured.where("held_out")).selectExpr(
         "count(*) AS n_held_out", "sqrt(avg(pow(predicted_code - height_code, 2))) AS rmse"
     )

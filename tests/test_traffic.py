@@ -49,6 +49,10 @@ def test_no_task_of_the_clustering_reads_much_more_than_a_lot(tasks):
     assert tasks(learning.pixel_clusters, 4000).read.max() < 40 * N_ROWS
 
 
+def test_no_task_of_the_height_model_reads_much_more_than_a_lot(tasks):
+    assert tasks(learning.height_from_bands, 4000).read.max() < 40 * N_ROWS
+
+
 def test_contrast_limits_remove_repeats_without_a_table_of_all_pixels(tasks):
     assert tasks(scene_quality.stretch_limits).held.max() < 40 * N_ROWS
 
