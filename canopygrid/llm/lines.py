@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from canopygrid.llm.documents import let, revised, stored, texts_of
+from canopygrid.llm.documents import let, revised, small_batches, stored, texts_of
 from canopygrid.llm.texts import Batches, as_bytes, bounds_of, run_bounds, sliced
 from canopygrid.session import ship_with_tasks
 
@@ -59,7 +59,8 @@ def keep_bitmaps(
     """
     hash_lines = functools.partial(_hash_lines, min_length)
     # Stored, since choosing the ranges takes a pass of its own.
-    lines = stored(texts_of(docs).mapInArrow(hash_lines, _OCCURRENCE))
+    with small_batches(docs.sparkSession):
+        lines = stored(texts_of(docs).mapInArrow(hash_lines, _OCCURRENCE))
     judge = functools.partial(_judge_lines, min_documents, keep_first)
     judged = stored(
         lines.repartitionByRange(*_KEY, *_PLACE)

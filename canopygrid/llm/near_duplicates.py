@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from canopygrid.llm.documents import stored, text_hash, texts_of
+from canopygrid.llm.documents import small_batches, stored, text_hash, texts_of
 from canopygrid.llm.graph import least_reachable, lowest_linked
 from canopygrid.llm.signatures import SKETCH, MinHash, reach_threshold
 from canopygrid.llm.texts import Batches, groups, sliced
@@ -52,9 +52,11 @@ def near_duplicate_groups(
     one with the least such hash stands for all. Rows without an id are left out.
     """
     texts = texts_of(docs)
-    sketches = _least_per(stored(texts.mapInArrow(minhash.sketch, SKETCH)), "doc_id", "text_hash")
-    distinct = stored(_least_per(sketches.where("n_shingles > 0"), "fingerprint", "doc_id"))
-    roots = _Search(_Judge(minhash, threshold), panel_size).roots(distinct, texts)
+    with small_batches(docs.sparkSession):
+        sketches = stored(texts.mapInArrow(minhash.sketch, SKETCH))
+        sketches = _least_per(sketches, "doc_id", "text_hash")
+        distinct = stored(_least_per(sketches.where("n_shingles > 0"), "fingerprint", "doc_id"))
+        roots = _Search(_Judge(minhash, threshold), panel_size).roots(distinct, texts)
     components = distinct.join(roots, F.col("doc_id") == F.col("node"), "left").select(
         "fingerprint", F.coalesce("root", "doc_id").alias("root")
     )

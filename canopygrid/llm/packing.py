@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from canopygrid.llm.documents import stored, texts_of
+from canopygrid.llm.documents import small_batches, stored, texts_of
 from canopygrid.llm.packing_plan import Layout, plan_layouts
 from canopygrid.llm.texts import Batches, binary_array, bounds_of, ranges, sliced
 from canopygrid.llm.tokens import ENCODING_SLICE_BYTES, DocumentEncoder
@@ -73,7 +73,8 @@ def pack_pieces(pieces: DataFrame, *, capacity: int = 1024, n_groups: int = 128)
     """
     pieces = pieces.drop("sequence_id", "offset")
     length = F.when(F.col("length").between(1, capacity), F.col("length").cast("long"))
-    pieces = stored(pieces.select(length.alias("length"), F.struct("*").alias("piece")))
+    with small_batches(pieces.sparkSession):
+        pieces = stored(pieces.select(length.alias("length"), F.struct("*").alias("piece")))
     histogram = dict(pieces.groupBy("length").count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")

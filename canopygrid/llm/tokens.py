@@ -82,7 +82,10 @@ class PartEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text's ids."""
         if self._may_cut:
-            return self._encode_in_parts(texts)
+            encoded = self._encode_in_parts(texts)
+            # Arrow would keep the room of outgrown arrays for as long as the worker lives.
+            pa.default_memory_pool().release_unused()
+            return encoded
         return _flattened([self._ids(text.decode(errors="replace")) for text in as_bytes(texts)])
 
     def _encode_in_parts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

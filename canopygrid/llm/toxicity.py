@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from canopygrid.llm.documents import stored, text_or_empty
+from canopygrid.llm.documents import small_batches, stored, text_or_empty
 from canopygrid.llm.folding import ANY_ENDING, fold, spellings
 from canopygrid.llm.labels import labelled_texts
 from canopygrid.llm.texts import Batches, as_bytes, sliced, text_slices
@@ -104,11 +104,12 @@ def learn_lexicon(
     """
     labelled = labelled_texts(docs, labels, column, max_labelled)
     folded = F.arrow_udf(_fold_all, "string")("text").alias("text")
-    examples = stored(labelled.select("text_hash", "label", folded))
-    terms = _typical_terms(examples, max_terms)
-    find = functools.partial(_find_terms, terms, exceptions)
-    hits = examples.mapInArrow(find, "text_hash long, label int, terms map<int, double>")
-    weights, bias = _fit(hits.dropDuplicates(["text_hash", "label"]).toArrow(), len(terms))
+    with small_batches(docs.sparkSession):
+        examples = stored(labelled.select("text_hash", "label", folded))
+        terms = _typical_terms(examples, max_terms)
+        find = functools.partial(_find_terms, terms, exceptions)
+        hits = examples.mapInArrow(find, "text_hash long, label int, terms map<int, double>")
+        weights, bias = _fit(hits.dropDuplicates(["text_hash", "label"]).toArrow(), len(terms))
     return Lexicon({t: w for t, w in zip(terms, weights.tolist()) if w > 0}, bias, exceptions)
 
 

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from canopygrid.llm import queries
 from canopygrid.llm.decontamination import drop_contaminated
-from canopygrid.llm.documents import stored
+from canopygrid.llm.documents import drop_where, stored
 from canopygrid.llm.lines import drop_repeated_lines
 from canopygrid.llm.near_duplicates import drop_near_duplicates
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a lexicon learnt from the folder's labels finds toxic."""
-    return docs.where(queries.learnt_toxicity(spark, sf_dir) < queries.TOXIC_FROM)
+    return drop_where(docs, queries.learnt_toxicity(spark, sf_dir) >= queries.TOXIC_FROM)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from canopygrid.llm.documents import stored
+from canopygrid.llm.texts import text_slices
 from tests.compare import rows_of
 from tests.llm.corpus import documents, edited, prose, table
 
 ITEM, FOOTER = prose("item", 30), "All rights reserved."
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def write_folder(spark, folder, rows, toxic_ids=()):
@@ -52,6 +57,45 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert {doc_id for (doc_id,) in rows_of(packed, "doc_id")} == ids
 
 
+def test_rows_that_share_or_lack_an_id_are_toxic_by_their_own_text(scattered_spark, tmp_path):
+    clean, toxic = prose(0, 80), f"{prose(100, 60)} grubnik snarfle"
+    rows = [
+        *((n, prose(n, 80)) for n in range(100)),
+        *((n, f"{prose(n, 60)} grubnik snarfle") for n in range(100, 120)),
+    ]
+    write_folder(scattered_spark, tmp_path, rows, toxic_ids=range(100, 120))
+    staying = [(1, clean), (1, clean), (1, None), (None, clean), (None, None)]
+    docs = documents(scattered_spark, [*staying, (1, toxic), (1, toxic), (None, toxic)])
+    kept = corpus_pipeline.remove_toxic(scattered_spark, docs, str(tmp_path))
+    assert Counter(map(tuple, kept.select("doc_id", "text").collect())) == Counter(staying)
+
+
+@pytest.mark.parametrize(
+    ("name", "own_limit", "most_bytes"),
+    [
+        *((name, None, 5 << 20) for name in ("toxicity", "line_dedup", "near_dedup", "packing")),
+        ("packing", "1m", 2 << 20),
+    ],
+)
+def test_texts_come_in_small_batches(spark, tmp_path, monkeypatch, name, own_limit, most_bytes):
+    def watched_slices(texts, *size):
+        if texts.nbytes > most_bytes:
+            raise MemoryError(f"a batch of {texts.nbytes} bytes")
+        return text_slices(texts, *size)
+
+    for module in ("texts", "toxicity"):
+        monkeypatch.setattr(f"canopygrid.llm.{module}.text_slices", watched_slices)
+    session = spark.newSession()
+    if own_limit:
+        session.conf.set(BATCH_LIMIT, own_limit)
+    # Each of the three files holds about 7 MB of text.
+    write_folder(session, tmp_path, [(n, f"{n:059} " * 4000) for n in range(90)])
+    docs = session.read.parquet(str(tmp_path / "documents.parquet"))
+    result = dict(corpus_pipeline.STAGES)[name](session, docs, str(tmp_path))
+    assert {doc_id for (doc_id,) in rows_of(result, "doc_id")} == set(range(90))
+    assert session.conf.get(BATCH_LIMIT, None) == own_limit
+
+
 def test_empty_tables(spark, tmp_path):
     write_folder(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import itertools
+import mmap
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -49,6 +51,19 @@ def test_forgetting_parts_changes_nothing(coders, monkeypatch):
         assert_same_ids(*coders, [prose(seed, 500)])
 
 
+def test_encoding_gives_its_working_memory_back(coders):
+    def resident_bytes() -> int:
+        return int(Path("/proc/self/statm").read_text().split()[1]) * mmap.PAGESIZE
+
+    texts = pa.array([prose(0, 1000)] * 800)
+    pa.default_memory_pool().release_unused()
+    encoded = coders[0].encode(texts)
+    held = resident_bytes()
+    pa.default_memory_pool().release_unused()
+    assert held - resident_bytes() < 2 << 20
+    assert len(encoded[1]) == len(texts) + 1
+
+
 def test_a_vocabulary_that_cutting_would_change_gets_whole_texts():
     tokenizer = Tokenizer.from_file(str(vocabulary_file(PACKING_VOCABULARY)))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
