@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from canopygrid.llm.documents import let, revised, small_batches, stored, texts_of
+from canopygrid.llm.documents import let, revised, small_batches, stored, stored_outcome, texts_of
 from canopygrid.llm.texts import Batches, as_bytes, bounds_of, run_bounds, sliced
 from canopygrid.session import ship_with_tasks
 
@@ -39,10 +39,9 @@ def drop_repeated_lines(
     these replace columns of the same names. A null or empty text is one empty line and comes back
     empty. Repeated rows all come back, alike. Rows without an id are left out.
     """
-    bitmaps = keep_bitmaps(
-        docs, min_documents=min_documents, min_length=min_length, keep_first=keep_first
-    )
-    return revised(docs, stored(bitmaps), _apply_bitmap)
+    settings = {"min_documents": min_documents, "min_length": min_length, "keep_first": keep_first}
+    bitmaps = stored_outcome(docs.sparkSession, lambda: keep_bitmaps(docs, **settings))
+    return revised(docs, bitmaps, _apply_bitmap)
 
 
 def keep_bitmaps(

@@ -26,7 +26,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from canopygrid.llm.documents import small_batches, stored, text_hash, texts_of
+from canopygrid.llm.documents import (
+    identified,
+    sift,
+    small_batches,
+    stored,
+    stored_outcome,
+    text_hash,
+    texts_of,
+)
 from canopygrid.llm.graph import least_reachable, lowest_linked
 from canopygrid.llm.signatures import SKETCH, MinHash, reach_threshold
 from canopygrid.llm.texts import Batches, groups, sliced
@@ -51,30 +59,21 @@ def near_duplicate_groups(
     lead to), ``kept`` (whether that is its own) and ``text_hash``. Of rows that share an id, the
     one with the least such hash stands for all. Rows without an id are left out.
     """
-    texts = texts_of(docs)
+    search = _Search(_Judge(minhash, threshold), panel_size)
     with small_batches(docs.sparkSession):
-        sketches = stored(texts.mapInArrow(minhash.sketch, SKETCH))
-        sketches = _least_per(sketches, "doc_id", "text_hash")
-        distinct = stored(_least_per(sketches.where("n_shingles > 0"), "fingerprint", "doc_id"))
-        roots = _Search(_Judge(minhash, threshold), panel_size).roots(distinct, texts)
-    components = distinct.join(roots, F.col("doc_id") == F.col("node"), "left").select(
-        "fingerprint", F.coalesce("root", "doc_id").alias("root")
-    )
-    return sketches.join(components, "fingerprint", "left").selectExpr(
-        "doc_id",
-        "n_shingles",
-        "coalesce(root, doc_id) AS component_id",
-        "coalesce(root, doc_id) = doc_id AS kept",
-        "text_hash",
-    )
+        return stored_outcome(docs.sparkSession, lambda: search.components(texts_of(docs)))
 
 
 def drop_near_duplicates(docs: DataFrame, *, threshold: float = 0.8) -> DataFrame:
     """Keep one row, with all its columns, of each of the ``near_duplicate_groups``."""
-    kept = near_duplicate_groups(docs, threshold=threshold).where("kept")
+    grouped = near_duplicate_groups(docs, threshold=threshold)
+    shared_ids = texts_of(docs).groupBy("doc_id").count().where("count > 1").select("doc_id")
+    losing_rows = stored(grouped.where("NOT kept").select("doc_id").union(shared_ids))
+    doubtful, clear = sift(identified(docs), losing_rows)
     key = ["doc_id", "text_hash"]
-    rows = docs.select("doc_id", text_hash().alias("text_hash"), F.struct("*").alias("row"))
-    return rows.join(kept, key, "left_semi").dropDuplicates(key).select("row.*")
+    rows = doubtful.select("doc_id", text_hash().alias("text_hash"), F.struct("*").alias("row"))
+    kept = rows.join(grouped.where("kept"), key, "left_semi").dropDuplicates(key)
+    return clear.union(kept.select("row.*"))
 
 
 def _least_per(rows: DataFrame, key: str, order: str) -> DataFrame:
@@ -90,6 +89,23 @@ class _Search:
     judge: _Judge
     panel_size: int
 
+    def components(self, texts: DataFrame) -> DataFrame:
+        """The rows of ``near_duplicate_groups``."""
+        sketches = stored(texts.mapInArrow(self.judge.minhash.sketch, SKETCH))
+        sketches = _least_per(sketches, "doc_id", "text_hash")
+        distinct = stored(_least_per(sketches.where("n_shingles > 0"), "fingerprint", "doc_id"))
+        roots = self.roots(distinct, texts)
+        components = distinct.join(roots, F.col("doc_id") == F.col("node"), "left").select(
+            "fingerprint", F.coalesce("root", "doc_id").alias("root")
+        )
+        return sketches.join(components, "fingerprint", "left").selectExpr(
+            "doc_id",
+            "n_shingles",
+            "coalesce(root, doc_id) AS component_id",
+            "coalesce(root, doc_id) = doc_id AS kept",
+            "text_hash",
+        )
+
     def roots(self, sketches: DataFrame, texts: DataFrame) -> DataFrame:
         """For documents with different sets, each ``node`` that is linked to a lower ``root``."""
         filed = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
@@ -98,6 +114,7 @@ class _Search:
         )
         members = stored(filed.join(stored(buckets.where("n_members > 1")), "bucket"))
         seats = F.ceil(F.col("n_shingles") / _SHINGLES_PER_SEAT).alias("seats")
+        texts, _ = sift(texts, members)
         suspects = stored(
             sketches.join(members.select("doc_id").distinct(), "doc_id")
             .join(texts, ["doc_id", "text_hash"])

@@ -18,10 +18,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from canopygrid.llm.documents import small_batches, stored, text_or_empty
+from canopygrid.llm.documents import passing_shuffles, small_batches, stored, text_or_empty
 from canopygrid.llm.folding import ANY_ENDING, fold, spellings
 from canopygrid.llm.labels import labelled_texts
 from canopygrid.llm.texts import Batches, as_bytes, sliced, text_slices
+from canopygrid.scratch import passing_scratch
 from canopygrid.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -102,9 +103,10 @@ def learn_lexicon(
     real terms. Stems find the forms of an insult that no labelled text has. Without labels, or with
     one kind only, the lexicon is empty.
     """
-    labelled = labelled_texts(docs, labels, column, max_labelled)
+    spark = docs.sparkSession
     folded = F.arrow_udf(_fold_all, "string")("text").alias("text")
-    with small_batches(docs.sparkSession):
+    with passing_scratch(spark), passing_shuffles(spark), small_batches(spark):
+        labelled = labelled_texts(docs, labels, column, max_labelled)
         examples = stored(labelled.select("text_hash", "label", folded))
         terms = _typical_terms(examples, max_terms)
         find = functools.partial(_find_terms, terms, exceptions)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from canopygrid.llm import queries
 from canopygrid.llm.decontamination import drop_contaminated
-from canopygrid.llm.documents import drop_where, stored
+from canopygrid.llm.documents import drop_where, stored_outcome
 from canopygrid.llm.lines import drop_repeated_lines
 from canopygrid.llm.near_duplicates import drop_near_duplicates
 
@@ -62,8 +62,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, writing each result as Parquet for the next."""
-    docs = queries.read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the folder's documents, writing each result as Parquet for the next.
+
+    A result is removed once the next one is written, so at most two are on disk at a time.
+    """
+
+    def after(n_stages: int) -> DataFrame:
+        if not n_stages:
+            return queries.read(spark, sf_dir, "documents")
+        _, stage = STAGES[n_stages - 1]
+        return stored_outcome(spark, lambda: stage(spark, after(n_stages - 1), sf_dir))
+
+    return after(len(STAGES))
