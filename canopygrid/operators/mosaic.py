@@ -7,24 +7,34 @@ A *mosaic* has one row per ``site_id``, ``grid_row`` and ``grid_col`` that holds
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from canopygrid.functions.arrays import densify
 from canopygrid.functions.heights import NODATA
 from canopygrid.functions.numeric import floor_div
 from canopygrid.joins import attach
-from canopygrid.lots import BLOCK_SIDE, LOT, count_lots, in_lots, lot_of, one_row_per, ordered
+from canopygrid.lots import gather_pixels
 from canopygrid.operators.frames import FRAME, GRID_PIXEL, bounding_frames, grid_pixel, with_frames
 
 SITE = ("site_id",)
 SITE_PIXEL = ("site_id", *GRID_PIXEL)
 
 
+class Gathering(NamedTuple):
+    """How the pixels of the rasters with these ``ids`` meet a mosaic in ``gather_pixels``.
+
+    There are lots for ``n_rows`` rows, made of blocks with ``side`` mosaic pixels a side.
+    """
+
+    ids: Sequence[str]
+    n_rows: int
+    side: int
+
+
 def place_pixels(
     rasters: DataFrame, pixels: DataFrame, keys: Sequence[str] = ("raster_id",)
 ) -> DataFrame:
@@ -96,16 +106,27 @@ def with_height_code(rows: DataFrame, mosaic: DataFrame, keys: Sequence[str] = S
     return found.select(*rows.columns, "height_code").fillna(NODATA, ["height_code"])
 
 
-def distinct_with_height_code(rows: DataFrame, mosaic: DataFrame) -> DataFrame:
+def distinct_with_height_code(
+    rows: DataFrame, mosaic: DataFrame, gathering: Gathering | None = None
+) -> DataFrame:
     """As ``with_height_code``, without repeated rows and without ``site_id``, ``x`` and ``y``.
 
     Repeats fall on the same mosaic pixel. Gathering the few rows of each such pixel into a set
     removes them before the shuffle that the join needs anyway.
+
+    With a ``gathering``, that shuffle is the compressed one of ``gather_pixels``, and the result
+    can be stored as it comes.
     """
-    content = F.collect_set(F.struct(*rows.drop(*SITE, "x", "y").columns)).alias("rows")
-    places = rows.withColumns(grid_pixel()).groupBy(*SITE_PIXEL).agg(content)
-    found = places.join(mosaic.select(*SITE_PIXEL, "code").hint("merge"), list(SITE_PIXEL), "left")
-    return found.select(F.inline("rows"), F.coalesce("code", F.lit(NODATA)).alias("height_code"))
+    placed = rows.withColumns(grid_pixel()).drop("x", "y")
+    codes = mosaic.select(*SITE_PIXEL, F.col("code").alias("height_code"))
+    if gathering:
+        found = gather_pixels(placed, *gathering, lookup=codes, on=SITE_PIXEL).drop(*SITE)
+    else:
+        content = F.collect_set(F.struct(*placed.drop(*SITE_PIXEL).columns)).alias("rows")
+        places = placed.groupBy(*SITE_PIXEL).agg(content)
+        found = places.join(codes.hint("merge"), list(SITE_PIXEL), "left")
+        found = found.select(F.inline("rows"), "height_code")
+    return found.fillna(NODATA, ["height_code"])
 
 
 def gather_with_height_code(
@@ -116,19 +137,11 @@ def gather_with_height_code(
     One shuffle looks up the heights, removes repeats and leaves sorted lots that can be stored as
     they come, without ``x`` and ``y``. Both tables are counted first, so should be cheap to read.
     """
-    key, place = [*ids, "pix_row", "pix_col"], [*keys, *GRID_PIXEL]
+    place = [*keys, *GRID_PIXEL]
     placed = pixels.withColumns(grid_pixel()).drop("x", "y")
-    alike = (F.col(name).cast(placed.schema[name].dataType) for name in place)
-    codes = mosaic.select(*alike, F.col("code").alias("height_code"))
-    n_lots = count_lots(pixels.sparkSession, placed.count() + codes.count())
-    lot = lot_of([*keys, *(floor_div(axis, BLOCK_SIDE) for axis in GRID_PIXEL)], n_lots)
-
-    def look_up(rows: pa.Table, heights: pa.Table) -> Iterator[pa.Table]:
-        yield ordered(rows.join(heights, place, join_type="left outer", use_threads=False), key)
-
-    tables = [(placed.withColumn(LOT, lot), one_row_per(key)), (codes.withColumn(LOT, lot), None)]
-    schema = StructType([*placed.drop(*GRID_PIXEL).schema, codes.schema["height_code"]])
-    return in_lots(tables, n_lots, look_up, schema).fillna(NODATA, ["height_code"])
+    codes = mosaic.select(*place, F.col("code").alias("height_code"))
+    found = gather_pixels(placed, ids, placed.count() + codes.count(), lookup=codes, on=place)
+    return found.fillna(NODATA, ["height_code"])
 
 
 def compare_with_winners(placed: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,10 +10,12 @@ from pyspark.sql import functions as F
 
 from canopygrid.functions import affine
 from canopygrid.functions.bands import is_observed, ndvi
+from canopygrid.functions.numeric import finite
 from canopygrid.functions.paths import file_name, output_path, shot_time
 from canopygrid.joins import attach
-from canopygrid.lots import gather_pixels
-from canopygrid.operators.mosaic import distinct_with_height_code
+from canopygrid.lots import BLOCK_SIDE, gather_pixels, lot_rows
+from canopygrid.operators.frames import PIXEL_SIZE
+from canopygrid.operators.mosaic import SITE, Gathering, distinct_with_height_code
 from canopygrid.schemas import BANDS, GRID_SRID
 
 SCENE = ("scene_id",)
@@ -28,6 +31,10 @@ ENRICHABLE: Demands = {**FOUR_BANDS, **ON_GRID}
 # Samples of different scenes can only be compared if they have the same depth.
 COMPARABLE: Demands = {**ENRICHABLE, **FULL_DEPTH}
 
+# On its way to the mosaic, a scene pixel has as many columns as this many mosaic pixels.
+_HEIGHTS_PER_PIXEL = 3
+_MIN_BLOCKS_PER_LOT = 8
+
 
 def refusal(demands: Demands) -> Column:
     """The reason of the first demand that a header fails; null if it meets them all."""
@@ -92,13 +99,41 @@ def band_samples(pixels: DataFrame, key: str) -> DataFrame:
     return samples.where("value IS NOT NULL")
 
 
+def plan_gathering(scenes: DataFrame, rasters: DataFrame, n_pixels: int) -> Gathering | None:
+    """How so many pixels of these scenes can meet the mosaic of these rasters in one shuffle.
+
+    That shuffles the mosaic once more, so there is no plan if the mosaic outweighs the pixels. Nor
+    is there one if a scene has two headers, which could put one pixel into two blocks.
+    """
+    size = F.col("width_px").cast("double") * F.col("height_px")
+    n_heights = int(rasters.agg(F.sum(size)).first()[0] or 0)
+    if n_heights > _HEIGHTS_PER_PIXEL * n_pixels:
+        return None
+    if not scenes.groupBy(*SCENE).count().where("count > 1").isEmpty():
+        return None
+    # At worst all scenes of a site lie on one block, which must still be a small part of a lot.
+    density = F.try_divide(F.lit(PIXEL_SIZE**2), F.abs(affine.determinant()))
+    depths = scenes.groupBy(*SITE).agg(F.sum(finite(density)).alias("depth"))
+    depth = max(1, depths.agg(F.max("depth")).first()[0] or 0)
+    side = int(math.sqrt(lot_rows(scenes.sparkSession) / _MIN_BLOCKS_PER_LOT / depth))
+    # The join copies the pixels, so they may fill only half of a lot.
+    return Gathering(SCENE, n_pixels + max(n_pixels, n_heights), max(1, min(side, BLOCK_SIDE)))
+
+
 def six_band_pixels(
-    scenes: DataFrame, pixels: DataFrame, mosaic: DataFrame, index: Column
+    scenes: DataFrame,
+    pixels: DataFrame,
+    mosaic: DataFrame,
+    index: Column,
+    gathering: Gathering | None = None,
 ) -> DataFrame:
-    """The enrichable scenes' distinct pixels, with ``index`` as ``ndvi`` and a height code."""
+    """The enrichable scenes' distinct pixels, with ``index`` as ``ndvi`` and a height code.
+
+    Given a ``gathering`` from ``plan_gathering``, they come in sorted lots.
+    """
     located = with_centres(pixels, accepted(scenes, ENRICHABLE), SCENE, "sample_bits")
     indexed = located.withColumn("ndvi", index).drop("sample_bits")
-    return distinct_with_height_code(indexed, mosaic).select(*SCENE_PIXEL, *SIX_BANDS)
+    return distinct_with_height_code(indexed, mosaic, gathering).select(*SCENE_PIXEL, *SIX_BANDS)
 
 
 def six_band_headers(scenes: DataFrame) -> DataFrame:

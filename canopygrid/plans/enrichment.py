@@ -15,7 +15,7 @@ from canopygrid.joins import attach
 from canopygrid.lots import gather_pixels
 from canopygrid.operators.cells import TILE, grid_of_files
 from canopygrid.operators.frames import grid_centre
-from canopygrid.operators.mosaic import SITE_PIXEL, first_wins, gather_with_height_code
+from canopygrid.operators.mosaic import SITE_PIXEL, Gathering, first_wins, gather_with_height_code
 from canopygrid.operators.rasterise import paint, unknown_as_bare
 from canopygrid.operators.scenes import (
     ENRICHABLE,
@@ -27,6 +27,7 @@ from canopygrid.operators.scenes import (
     accepted,
     located_pixels,
     pixels_of,
+    plan_gathering,
     refusal,
     refused,
     six_band_headers,
@@ -53,9 +54,16 @@ SCENE_TABLES = ("scenes", "scene_pixels")
 
 
 def _publish_six_bands(
-    store: Store, scenes: DataFrame, pixels: DataFrame, mosaic: DataFrame, index: Column
+    store: Store,
+    scenes: DataFrame,
+    pixels: DataFrame,
+    mosaic: DataFrame,
+    index: Column,
+    gathering: Gathering | None = None,
 ) -> DataFrame:
-    stacked = gather_pixels(six_band_pixels(scenes, pixels, mosaic, index), SCENE, pixels.count())
+    stacked = six_band_pixels(scenes, pixels, mosaic, index, gathering)
+    if not gathering:
+        stacked = gather_pixels(stacked, SCENE, pixels.count())
     rasters = Rasters(SCENE, SIX_BANDS, six_band_headers(scenes), stacked)
     return publish_rasters(store, rasters, gathered=True, refused=refused(scenes, ENRICHABLE))
 
@@ -77,7 +85,9 @@ def enrich_scenes(
     scenes, pixels = read_tables(spark, source, *SCENE_TABLES)
     mosaic = read_mosaic(spark, source, sites=accepted(scenes, ENRICHABLE))
     index = ndvi_byte(red, infrared, wrap)
-    return _publish_six_bands(Store(spark, output), scenes, pixels, mosaic, index)
+    heights = read_table(spark, source, "height_rasters")
+    gathering = plan_gathering(accepted(scenes, ENRICHABLE), heights, pixels.count())
+    return _publish_six_bands(Store(spark, output), scenes, pixels, mosaic, index, gathering)
 
 
 def enrich_scene_folder(

@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from canopygrid.plans import chains, ingest, learning, scene_quality, vegetation
+from canopygrid.plans import chains, enrichment, ingest, learning, scene_quality, vegetation
 from tests.tables import NEW_YEAR, collection, header, polygon, rectangle, write_tables
 from tests.task_metrics import small_lots, tasks_of
 
@@ -61,6 +61,10 @@ def test_making_and_cropping_products_shuffles_few_bytes_a_pixel(tasks):
     assert tasks(chains.crop_stored_products, N_ROWS).shuffled.sum() < 150 * N_ROWS
 
 
+def test_enriching_shuffles_few_bytes_a_pixel(tasks):
+    assert tasks(enrichment.enrich_scenes, N_ROWS).shuffled.sum() < 35 * N_ROWS
+
+
 def test_enriching_by_list_shuffles_few_bytes_a_pixel(tasks):
     assert tasks(chains.crop_and_enrich_by_list, N_ROWS).shuffled.sum() < 30 * N_ROWS
 
