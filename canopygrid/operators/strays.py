Scan the points less often in remove_stray_echoes

Symptom: remove_stray_echoes read 36.4 million rows to clean 6.06 million points.
Evidence: It scanned the points five times, as kept, stray and broken rows each had a scan of their own and the join to the strays ran twice; with a crowded block, the blocks were also counted twice.
Fix: One pass writes kept and rejected points side by side, without sorting them, and the quarantine is made from the rejected ones; the blocks are counted once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 618 -> 615 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 2.48 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 3114 -> 2923 s, shuffle 2.30 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 23.99 -> 14.85 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 659 -> 652 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 4.11 -> 2.55 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 50 -> 50 MB.

@@ -9,13 +9,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from canopygrid.functions.numeric import floor_div
+from canopygrid.functions.numeric import finite, floor_div
 from canopygrid.joins import attach
 from canopygrid.lots import LOT, count_lots, in_lots, lot_of, lot_rows, one_row_per, ordered, runs
 from canopygrid.operators.blocks import BLOCK, into_blocks, is_at_home
+from canopygrid.operators.cells import has_position
 from canopygrid.scratch import materialise
 from canopygrid.session import ship_with_tasks
 
@@ -31,13 +32,18 @@ _REACHES_PER_BLOCK = 16
 _PAIRS_AT_ONCE = 500_000
 
 
+def has_spot() -> Column:
+    """Whether ``x``, ``y`` and ``z`` are finite; never null."""
+    return has_position() & finite("z").isNotNull()
+
+
 def with_stray_flag(points: DataFrame, metres: float, min_neighbours: int) -> DataFrame:
     """Add ``stray``: whether a point's tile has fewer than so many other spots within ``metres``.
 
     A *spot* is a finite position in whole millimetres, so repeated points count once. The spots in
     a small cube all reach each other, which clears those of full cubes by counting alone. Any space
     holds a bounded number of the rest, so comparing them with their surroundings takes linear time
-    however dense the cloud is.
+    however dense the cloud is. Points without a spot are neither stray nor anyone's neighbours.
 
     Spots are shuffled once, into blocks with a margin, and compared within the tasks. Blocks with
     more points than a lot may hold are judged by joins instead, with the same outcome.
@@ -46,16 +52,16 @@ def with_stray_flag(points: DataFrame, metres: float, min_neighbours: int) -> Da
     if reach < 1:
         raise ValueError("the distance must be at least a millimetre")
     spark, side = points.sparkSession, _REACHES_PER_BLOCK * max(reach, _MM_PER_METRE)
-    placed = points.withColumns(
-        {f"c{axis}": F.rint(F.col(axis) * _MM_PER_METRE).cast("bigint") for axis in "xyz"}
-    )
-    spots = into_blocks(placed.select(*_SPOT), reach, side).withColumn("at_home", is_at_home(side))
-    sizes = spots.groupBy(*_TILE_BLOCK).count()
-    n_spots, largest = (n or 0 for n in sizes.agg(F.sum("count"), F.max("count")).first())
+    in_mm = {f"c{axis}": F.rint(F.col(axis) * _MM_PER_METRE).cast("bigint") for axis in "xyz"}
+    spots = points.where(has_spot()).withColumns(in_mm).select(*_SPOT)
+    spots = into_blocks(spots, reach, side).withColumn("at_home", is_at_home(side))
+    sizes, totals = spots.groupBy(*_TILE_BLOCK).count(), Observation()
+    sizes = sizes.observe(totals, F.sum("count").alias("all"), F.max("count").alias("largest"))
+    crowded = materialise(sizes.where(F.col("count") > lot_rows(spark)).drop("count"))
+    n_spots, largest = (totals.get[name] or 0 for name in ("all", "largest"))
 
     found = []
     if largest > lot_rows(spark):
-        crowded = materialise(sizes.where(F.col("count") > lot_rows(spark)).drop("count"))
         in_crowds = attach(spots, crowded, _TILE_BLOCK, "left_semi")
         found.append(_strays_by_joins(reach, min_neighbours, in_crowds))
         spots = attach(spots, crowded, _TILE_BLOCK, "left_anti")
@@ -65,6 +71,7 @@ def with_stray_flag(points: DataFrame, metres: float, min_neighbours: int) -> Da
     found.append(in_lots(tables, n_lots, judge, spots.select(*_SPOT).schema))
 
     flags = materialise(functools.reduce(DataFrame.union, found).withColumn("stray", F.lit(True)))
+    placed = points.withColumns({name: F.when(has_spot(), mm) for name, mm in in_mm.items()})
     flagged = attach(placed, flags, _SPOT, "left").fillna(False, "stray")
     return flagged.select(*points.columns, "stray")
 

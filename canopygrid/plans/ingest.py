@@ -7,17 +7,19 @@ from pyspark.sql import functions as F
 
 from canopygrid.functions.numeric import finite
 from canopygrid.joins import attach
-from canopygrid.layouts import Clustered
+from canopygrid.layouts import PART, Clustered, Parted
 from canopygrid.operators.cells import TILE, has_position, is_kept_class, located
-from canopygrid.operators.strays import with_stray_flag
+from canopygrid.operators.strays import has_spot, with_stray_flag
 from canopygrid.schemas import TABLES
 from canopygrid.scratch import materialise
+from canopygrid.session import parts_side_by_side
 from canopygrid.sources import las
 from canopygrid.sources.listing import defects
 from canopygrid.sources.tables import Source, read_points, read_table
 from canopygrid.store import Output, Store
 
 _POINT_COUNTS = ["n_rows", "n_rejected", "n_stored", "n_no_z", "n_usable"]
+_CLEAN_PART, _REJECTED_PART = range(2)
 
 
 def ingest_points(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
@@ -88,14 +90,16 @@ def remove_stray_echoes(
     ``quarantine`` of strays and broken rows. Returns all points with finite coordinates, flagged.
     """
     points = read_points(spark, source)
-    is_whole = has_position() & finite("z").isNotNull()
-    judged = with_stray_flag(points.where(is_whole), metres, min_neighbours)
-    strays = judged.where("stray").drop("stray").withColumn("reason", F.lit("stray"))
+    judged = with_stray_flag(points, metres, min_neighbours)
+    is_clean = has_spot() & ~F.col("stray")
+    sorted_out = judged.withColumn(PART, F.when(is_clean, _CLEAN_PART).otherwise(_REJECTED_PART))
     store = Store(spark, output)
-    store.publish(
-        lidar_points=judged.where("NOT stray").drop("stray"),
-        quarantine=strays.union(points.where(~is_whole).withColumn("reason", F.lit("not_finite"))),
-    )
+    # One pass over the points writes both parts, and the quarantine is made from the small one.
+    with parts_side_by_side(spark):
+        store.put("lidar_points", Parted(sorted_out.drop("stray"), F.col(PART)))
+    rejected = store.take_out("lidar_points", [_REJECTED_PART])
+    reason = F.when(has_spot(), "stray").otherwise("not_finite")
+    store.publish(quarantine=rejected.withColumn("reason", reason))
     columns = TABLES["lidar_points"].names
     kept = store.read("lidar_points").select(*columns, F.lit(False).alias("stray"))
     removed = store.read("quarantine").where("reason = 'stray'").select(*columns, F.lit(True))

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import contextlib
 import sys
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+_OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -18,7 +21,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "512k",
     # Rows reach their writers grouped by part already, and needn't be sorted once more.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    _OPEN_WRITERS: "8",
     # Recording the Python call site of every column costs more than planning most jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -34,6 +37,19 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextlib.contextmanager
+def parts_side_by_side(spark: SparkSession) -> Iterator[None]:
+    """Let tasks write a table's few parts at once meanwhile, instead of sorting all rows by part.
+
+    A limit on open files that the session has set stays.
+    """
+    with contextlib.ExitStack() as on_leaving:
+        if spark.conf.get(_OPEN_WRITERS, None) is None:
+            spark.conf.set(_OPEN_WRITERS, DEFAULT_SETTINGS[_OPEN_WRITERS])
+            on_leaving.callback(spark.conf.unset, _OPEN_WRITERS)
+        yield
+
+
 def spread(work: DataFrame, *keys: str) -> DataFrame:
     """Deal out small rows that each stand for much work.
 

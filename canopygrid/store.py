@@ -156,6 +156,12 @@ class Store:
         others = attach(self.read(name, parts), ids.select(keys[0]), keys[0], "left_anti")
         self.put(name, Clustered(others, keys, replacing=parts))
 
+    def take_out(self, name: str, parts: Collection[int]) -> DataFrame:
+        """Drop some parts from a table and return their rows, to be read before the next commit."""
+        rows = self.read(name, parts)
+        self._tables[name]["folders"] = self._kept(name, parts)
+        return rows
+
     def stage(self, name: str, build: Callable[[], Table]) -> DataFrame:
         """Read a table, first building and committing it unless a complete one is stored."""
         if name in self:

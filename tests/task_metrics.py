@@ -18,7 +18,10 @@ def small_lots(spark: SparkSession, rows: int) -> SparkSession:
 
 
 def tasks_of(spark: SparkSession, folder: Path, work: Callable[[], object]) -> pd.DataFrame:
-    """One row per task, with the bytes that it ``read``, ``shuffled`` and ``held`` at most."""
+    """One row per task, with the bytes that it ``read``, ``shuffled`` and ``held`` at most.
+
+    ``scanned`` is the number of rows that it read from files.
+    """
     jvm, context, logs = spark._jvm, spark.sparkContext._jsc.sc(), folder / "events"
     logs.mkdir()
     settings = context.getConf().set("spark.eventLog.compress", "false")
@@ -43,5 +46,6 @@ def tasks_of(spark: SparkSession, folder: Path, work: Callable[[], object]) -> p
             read = used["Input Metrics"]["Bytes Read"]
             read += used["Shuffle Read Metrics"]["Local Bytes Read"]
             shuffled = used["Shuffle Write Metrics"]["Shuffle Bytes Written"]
-            tasks.append((read, shuffled, used["Peak Execution Memory"]))
-    return pd.DataFrame(tasks, columns=["read", "shuffled", "held"])
+            scanned = used["Input Metrics"]["Records Read"]
+            tasks.append((read, shuffled, used["Peak Execution Memory"], scanned))
+    return pd.DataFrame(tasks, columns=["read", "shuffled", "held", "scanned"])

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from canopygrid import Store, release_scratch, scratch
-from canopygrid.layouts import Clustered
+from canopygrid.layouts import Clustered, Parted
 from canopygrid.scratch import CHECKPOINT_SETTING, materialise, scratch_folder
 from tests.compare import rows_of
 
@@ -67,6 +67,15 @@ def test_dropping_an_id_rewrites_only_its_part(spark, tmp_path):
     assert rows_of(store.read("rows")) == [(number,) for number in range(39)]
 
 
+def test_a_part_that_is_taken_out_can_become_another_table(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    store.put("even", Parted(spark.range(4), F.col("id") % 2))
+    store.publish(odd=store.take_out("even", [1]))
+    assert rows_of(Store(spark, tmp_path).read("even")) == [(0,), (2,)]
+    assert rows_of(Store(spark, tmp_path).read("odd")) == [(1,), (3,)]
+    assert [part.name for part in tmp_path.glob("even/*/part=*")] == ["part=0"]
+
+
 def test_a_run_removes_its_own_outdated_files_and_no_others(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     Store(spark, tmp_path).publish(a=spark.range(1).coalesce(1))

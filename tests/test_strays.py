@@ -5,9 +5,22 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from canopygrid import Store
 from canopygrid.operators.strays import with_stray_flag
+from canopygrid.plans.ingest import remove_stray_echoes
+from canopygrid.schemas import TIMED_POINTS
 from tests.compare import rows_of
-from tests.task_metrics import small_lots
+from tests.tables import NEW_YEAR, NOT_FINITE, write_tables
+from tests.task_metrics import small_lots, tasks_of
+
+SHRUB = [(1, 0.0, 0.0, z, kind, NEW_YEAR) for z, kind in enumerate((2, None, 1, 1))]
+BIRD = [(1, 0.0, 0.0, 50.0, 1, None)] * 2
+WITHOUT_TILE = [(None, 0.0, 0.0, 50.0, 1, None)]
+BROKEN = [
+    (1, *place, 1, NEW_YEAR)
+    for bad in NOT_FINITE
+    for place in ((bad, 0.0, 50.0), (0.0, bad, 50.0), (1e300, 0.0, bad))
+]
 
 
 @pytest.mark.parametrize(
@@ -25,3 +38,47 @@ def test_strays_around_block_corners_match_a_count_of_all_pairs(spark, lot_rows,
     points = small_lots(spark, lot_rows).createDataFrame([row[:4] for row in expected], schema)
     assert 0.1 < is_stray.mean() < 0.9
     assert rows_of(with_stray_flag(points, metres, least)) == expected
+
+
+@pytest.mark.parametrize(
+    ("session", "clean", "strays", "broken"),
+    [
+        ("spark", WITHOUT_TILE + SHRUB, BIRD, 2 * BROKEN),
+        ("shuffling_spark", WITHOUT_TILE + SHRUB, BIRD, 2 * BROKEN),
+        ("spark", SHRUB, [], []),
+        ("spark", [], [], BROKEN),
+        ("spark", [], [], []),
+    ],
+)
+def test_each_row_is_kept_or_in_quarantine(request, tmp_path, session, clean, strays, broken):
+    spark = request.getfixturevalue(session)
+    source = write_tables(tmp_path, lidar_points=clean + strays + broken)
+    flagged = remove_stray_echoes(spark, source, tmp_path / "out")
+    assert rows_of(flagged) == [(*row[:-1], row in strays) for row in clean + strays]
+
+    kept, quarantine = map(Store(spark, tmp_path / "out").read, ("lidar_points", "quarantine"))
+    assert (kept.columns, quarantine.columns) == (TIMED_POINTS.names, [*kept.columns, "reason"])
+    assert rows_of(kept.drop("scanned_at")) == [row[:-1] for row in clean]
+    reasons = [("not_finite",)] * len(broken) + [("stray",)] * len(strays)
+    assert rows_of(quarantine, "reason") == reasons
+
+
+def test_points_known_to_be_absent_give_no_flags(spark):
+    points = spark.createDataFrame([], TIMED_POINTS).limit(0)
+    assert with_stray_flag(points, 3, 3).isEmpty()
+
+
+def test_a_crowded_block_costs_only_one_more_scan(spark, tmp_path):
+    source = write_tables(tmp_path, lidar_points=1000 * SHRUB)
+    session = small_lots(spark, 1000)
+    tasks = tasks_of(session, tmp_path, lambda: remove_stray_echoes(session, source))
+    assert (tasks.scanned == 1000 * len(SHRUB)).sum() == 4
+
+
+def test_a_plain_session_writes_the_points_unsorted_and_keeps_its_settings(spark, tmp_path):
+    source, session = write_tables(tmp_path, lidar_points=SHRUB + BIRD), spark.newSession()
+    session.conf.unset("spark.sql.maxConcurrentOutputFileWriters")
+    tasks_of(session, tmp_path, lambda: remove_stray_echoes(session, source))
+    plans = (tmp_path / "events" / "tasks").read_text()
+    assert '"nodeName":"WriteFiles"' in plans and '"nodeName":"Sort"' not in plans
+    assert session.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None

@@ -73,5 +73,9 @@ def test_finding_strays_shuffles_few_bytes_a_point(tasks):
     assert tasks(ingest.remove_stray_echoes, N_ROWS).shuffled.sum() < 20 * N_ROWS
 
 
+def test_removing_strays_scans_the_points_three_times_and_its_result_once(tasks):
+    assert tasks(ingest.remove_stray_echoes, N_ROWS).scanned.sum() < 4.1 * N_ROWS
+
+
 def test_colouring_shuffles_few_bytes_a_point(tasks):
     assert tasks(vegetation.colourise_points, N_ROWS).shuffled.sum() < 35 * N_ROWS
